@@ -1,0 +1,335 @@
+"""Random forests, extremely randomised trees and boosted trees, held as Spark tables.
+
+A deep forest has more nodes than there are train rows, so it cannot live on one machine the way a
+Spark ML forest does. Here each tree is a trunk and many crowns (after Gieseke and Igel, 2018). The
+trunk divides the rows into regions that fit a task; one shuffle brings each region together, and
+a task grows its crowns. To predict, rows are shuffled to the crowns of their region.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import groupby
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hazeline.columns import LABEL, STATION
+from hazeline.functions.numeric import clip
+from hazeline.models.base import DOUBLES, PREDICTIONS, from_matrix, to_matrix
+from hazeline.models.data import VECTOR, TrainingData, coordinates
+from hazeline.models.regions import PART, PLACE, REGION, Regions, answer_by_region, spread
+from hazeline.models.trees import NODE, Points, prune, sum_of_trees
+from hazeline.operators.scoring import SEED
+from hazeline.session import TREE_REGION_ROWS
+from hazeline.sources.folders import materialize
+
+# A forest's trees are dealt to this many trunks, and the train rows are shuffled once for each.
+TRUNKS = 8
+# Trees on few points are grown together, up to about this many points in all.
+_BATCH_POINTS = 32_768
+# A row holds some trees of one region: their numbers, their nodes and the region's train rows.
+_CROWN_SCHEMA = (
+    "part bigint, region bigint, trees array<bigint>, nodes binary, weight double, mean double"
+)
+
+Grow = Callable[[int, int, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[list, np.ndarray]]]
+Vote = Callable[[dict[str, Any], np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How many trees, how deep, and the fewest distinct rows that a node needs to split."""
+
+    trees: int
+    max_depth: int
+    min_split: int = 2
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How many trees follow each other, how much of each is applied, and how deep they are."""
+
+    trees: int
+    learning_rate: float
+    max_depth: int
+
+
+@dataclass(frozen=True)
+class TreeTable:
+    """Trunks as regions, and the crowns that were grown in them."""
+
+    regions: Regions
+    crowns: DataFrame
+
+    @classmethod
+    def grow(cls, train: DataFrame, parts: Column, grow: Grow, by_station: bool) -> TreeTable:
+        """Call ``grow(part, region, x, y, weight)`` in every region of each of a row's ``parts``.
+
+        Rows with equal features become one weighted point first, so copies cannot crowd a region.
+        """
+        keys = [STATION] if by_station else []
+        merged = train.groupBy(*keys, *coordinates()).agg(
+            F.array(*coordinates()).alias(VECTOR),
+            F.avg(LABEL).alias(LABEL),
+            F.count("*").alias("weight"),
+        )
+        points = materialize(merged.select(*keys, VECTOR, LABEL, "weight"))
+        points = points.withColumn(PART, F.explode(parts.cast("array<bigint>")))
+        regions = Regions.divide(points, TREE_REGION_ROWS.of(train.sparkSession), by_label=True)
+
+        def grow_region(rows: pa.Table) -> pa.Table:
+            part, region = (rows[name][0].as_py() for name in PLACE)
+            # A fixed order makes the random draws the same when a lost task is run again.
+            rows = rows.take(np.lexsort(to_matrix(rows[VECTOR]).T))
+            x, y, weight = to_matrix(rows[VECTOR]), rows[LABEL].to_numpy(), rows["weight"].to_numpy()
+            about = {"weight": float(weight.sum()), "mean": np.average(y, weights=weight)}
+            return pa.Table.from_pylist(
+                [
+                    {PART: part, REGION: region, "trees": trees, "nodes": nodes.tobytes(), **about}
+                    for trees, nodes in grow(part, region, x, y, weight)
+                ]
+            )
+
+        crowns = spread(regions.locate(points), PLACE).applyInArrow(grow_region, _CROWN_SCHEMA)
+        return cls(regions, materialize(crowns))
+
+    def vote(self, rows: DataFrame, parts: Column, vote: Vote) -> DataFrame:
+        """Per row and part, the sum of ``vote(crown, nodes, x)`` over the crowns of its region."""
+
+        def answer(queries: pa.Table, crowns: pa.Table) -> pa.Array:
+            if not len(crowns):
+                return pa.nulls(len(queries), pa.list_(pa.float64()))
+            x = to_matrix(queries[VECTOR])
+            in_order = sorted(crowns.to_pylist(), key=lambda crown: crown["trees"])
+            return from_matrix(sum(vote(c, np.frombuffer(c["nodes"], NODE), x) for c in in_order))
+
+        located = self.regions.locate(rows.withColumn(PART, F.explode(parts.cast("array<bigint>"))))
+        voted = answer_by_region(located, self.crowns, answer, PREDICTIONS, DOUBLES)
+        return voted.drop(VECTOR, *PLACE)
+
+    def save(self, folder: str) -> int:
+        """Write trunks and crowns, and return the number of tiers that :meth:`load` needs."""
+        self.crowns.write.parquet(f"{folder}/crowns")
+        return self.regions.save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, n_tiers: int) -> TreeTable:
+        crowns = spark.read.schema(_CROWN_SCHEMA).parquet(f"{folder}/crowns")
+        return cls(Regions.load(spark, folder, n_tiers), crowns)
+
+
+def _trunk_depth(region: int) -> int:
+    return region.bit_length() - 1
+
+
+def _grow_forests(
+    grid: Sequence[ForestSettings],
+    trunks: int,
+    random_cuts: bool,
+    part: int,
+    region: int,
+    x: np.ndarray,
+    y: np.ndarray,
+    weight: np.ndarray,
+) -> Iterator[tuple[list, np.ndarray]]:
+    """Grow each tree once, as far as any configuration needs; the others are prunings of it."""
+
+    def limits(tree: int) -> tuple[int, int]:
+        users = [settings for settings in grid if tree < settings.trees]
+        return max(s.max_depth for s in users), min(s.min_split for s in users)
+
+    points, together = Points(x), max(1, _BATCH_POINTS // len(y))
+    numbers = range(part % trunks, max(settings.trees for settings in grid), trunks)
+    for (max_depth, min_split), alike in groupby(numbers, limits):
+        alike = list(alike)
+        for trees in (alike[at : at + together] for at in range(0, len(alike), together)):
+            rng = np.random.default_rng([SEED, region, trees[0]])
+            if random_cuts:
+                drawn = np.tile(weight, (len(trees), 1))
+            else:
+                drawn = rng.multinomial(weight.sum(), weight / weight.sum(), len(trees))
+            depth = max_depth - _trunk_depth(region)
+            yield trees, points.grow(y, drawn, depth, min_split, rng if random_cuts else None)
+
+
+def _pruned(
+    settings: ForestSettings, crown: dict[str, Any], nodes: np.ndarray
+) -> tuple[list, np.ndarray]:
+    trees = [tree for tree in crown["trees"] if tree < settings.trees]
+    depth = settings.max_depth - _trunk_depth(crown[REGION])
+    return trees, prune(nodes, len(crown["trees"]), len(trees), depth, settings.min_split)
+
+
+def _forest_vote(
+    grid: Sequence[ForestSettings], crown: dict[str, Any], nodes: np.ndarray, x: np.ndarray
+) -> np.ndarray:
+    votes = np.zeros((len(x), len(grid)))
+    for config, settings in enumerate(grid):
+        trees, kept = _pruned(settings, crown, nodes)
+        if _trunk_depth(crown[REGION]) > settings.max_depth:
+            votes[:, config] = crown["trunk_means"][config] * len(trees) / settings.trees
+        elif trees:
+            votes[:, config] = sum_of_trees(kept, len(trees), x) / settings.trees
+    return votes
+
+
+def _sum_over_parts(votes: DataFrame, n_configs: int) -> DataFrame:
+    sums = [F.sum(F.col(PREDICTIONS)[config]) for config in range(n_configs)]
+    return votes.groupBy(votes.drop(PREDICTIONS).columns).agg(F.array(*sums).alias(PREDICTIONS))
+
+
+@dataclass(frozen=True)
+class Forests:
+    """Forests of several sizes over the whole network or, ``by_station``, for each station."""
+
+    grid: Sequence[ForestSettings]
+    table: TreeTable
+    trunks: int
+    by_station: bool
+    label_range: tuple[float, float]
+
+    @classmethod
+    def fit(
+        cls,
+        data: TrainingData,
+        grid: Sequence[ForestSettings],
+        *,
+        random_cuts: bool = False,
+        by_station: bool = False,
+    ) -> Forests:
+        """Trees on bootstrap samples or, with ``random_cuts``, extremely randomised on all rows."""
+        trunks = 1 if by_station else min(TRUNKS, *(settings.trees for settings in grid))
+        grow = partial(_grow_forests, grid, trunks, random_cuts)
+        table = TreeTable.grow(data.train, cls._parts(trunks, by_station), grow, by_station)
+        return cls(grid, table, trunks, by_station, data.label_range)
+
+    @staticmethod
+    def _parts(trunks: int, by_station: bool) -> Column:
+        return F.array(STATION) if by_station else F.lit(list(range(trunks)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """With forests by station, a station that had no train rows gets null."""
+        table = TreeTable(self.table.regions, self._with_trunk_means())
+        parts = self._parts(self.trunks, self.by_station)
+        votes = table.vote(rows, parts, partial(_forest_vote, self.grid))
+        if self.trunks > 1:
+            votes = _sum_over_parts(votes, len(self.grid))
+
+        def tidy(mean: Column) -> Column:
+            # Leaves have single precision; further digits would only reflect the order of the sum.
+            return clip(mean.cast("float").cast("double"), *self.label_range)
+
+        return votes.withColumn(PREDICTIONS, F.transform(PREDICTIONS, tidy))
+
+    def _with_trunk_means(self) -> DataFrame:
+        """A tree whose depth ends inside the trunk predicts the mean of all regions below there."""
+        crowns = self.table.crowns
+        if not self.table.regions.tiers:
+            return crowns
+        depth = F.length(F.bin(REGION)) - 1
+        if crowns.where(depth > min(settings.max_depth for settings in self.grid)).isEmpty():
+            return crowns
+        means = []
+        for settings in self.grid:
+            same_node = Window.partitionBy(PART, F.substring(F.bin(REGION), 1, settings.max_depth + 1))
+            total = F.sum(F.col("weight") * F.col("mean")).over(same_node)
+            means.append(total / F.sum("weight").over(same_node))
+        regions = crowns.select(*PLACE, "weight", "mean").distinct()
+        return crowns.join(regions.select(*PLACE, F.array(*means).alias("trunk_means")), PLACE)
+
+    def for_stations(self, *station_ids: int) -> Forests:
+        """The forests of these stations alone; only their part of the saved tables is read."""
+        table = TreeTable(self.table.regions, self.table.crowns.where(F.col(PART).isin(*station_ids)))
+        return Forests(self.grid, table, self.trunks, self.by_station, self.label_range)
+
+    def save(self, folder: str, config: int) -> dict[str, Any]:
+        settings, crowns = self.grid[config], self.table.crowns
+
+        def keep_pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for crown in batch.to_pylist():
+                    trees, nodes = _pruned(settings, crown, np.frombuffer(crown["nodes"], NODE))
+                    pruned = {**crown, "trees": trees, "nodes": nodes.tobytes()}
+                    yield pa.RecordBatch.from_pylist([pruned], batch.schema)
+
+        if len(self.grid) > 1:
+            used = crowns.where(F.col("trees")[0] < settings.trees)
+            crowns = used.mapInArrow(keep_pruned, _CROWN_SCHEMA)
+        return {
+            "settings": asdict(settings),
+            "tiers": TreeTable(self.table.regions, crowns).save(folder),
+            "trunks": self.trunks,
+            "by_station": self.by_station,
+            "label_range": self.label_range,
+        }
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Forests:
+        table = TreeTable.load(spark, folder, state["tiers"])
+        grid = [ForestSettings(**state["settings"])]
+        return cls(grid, table, state["trunks"], state["by_station"], tuple(state["label_range"]))
+
+
+def _boost(
+    grid: Sequence[BoostingSettings],
+    part: int,
+    region: int,
+    x: np.ndarray,
+    y: np.ndarray,
+    weight: np.ndarray,
+) -> Iterator[tuple[list, np.ndarray]]:
+    """Fit each tree to what the earlier ones leave over. The first also carries the mean label."""
+    settings, points = grid[part], Points(x)
+    mean = np.average(y, weights=weight)
+    residual = y - mean
+    for tree in range(settings.trees):
+        nodes = points.grow(residual, weight[None], settings.max_depth)
+        nodes["value"] *= settings.learning_rate
+        residual -= sum_of_trees(nodes, 1, x)
+        if tree == 0:
+            nodes["value"] += mean
+        yield [tree], nodes
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Gradient boosting with squared error; each configuration is one of ``parts``.
+
+    Boosting across the cluster takes a pass over all rows for every level of every tree, thousands
+    in all. Here all trees of a configuration share one trunk. A row's residual then depends on its
+    own region alone, so each region runs the whole sequence in a single pass. ``max_depth`` counts
+    from the end of the trunk.
+    """
+
+    table: TreeTable
+    parts: Sequence[int]
+
+    @classmethod
+    def fit(cls, data: TrainingData, grid: Sequence[BoostingSettings]) -> BoostedTrees:
+        parts = list(range(len(grid)))
+        table = TreeTable.grow(data.train, F.lit(parts), partial(_boost, grid), by_station=False)
+        return cls(table, parts)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        parts = list(self.parts)
+
+        def vote(crown: dict[str, Any], nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+            return np.outer(sum_of_trees(nodes, 1, x), np.equal(parts, crown[PART]))
+
+        votes = self.table.vote(rows, F.lit(parts), vote)
+        return _sum_over_parts(votes, len(parts)) if len(parts) > 1 else votes
+
+    def save(self, folder: str, config: int) -> dict[str, Any]:
+        part = self.parts[config]
+        own = TreeTable(self.table.regions, self.table.crowns.where(F.col(PART) == part))
+        return {"part": part, "tiers": own.save(folder)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> BoostedTrees:
+        return cls(TreeTable.load(spark, folder, state["tiers"]), [state["part"]])
