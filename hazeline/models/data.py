@@ -52,9 +52,10 @@ class TrainingData:
     label_range: tuple[float, float]
 
     @classmethod
-    def prepare(cls, features: DataFrame) -> TrainingData:
-        """Split the feature rows, write them once, and measure the train rows."""
-        table = materialize(features.withColumn("data_split", data_split()))
+    def prepare(cls, features: DataFrame, split: Column | None = None) -> TrainingData:
+        """Split the feature rows, at random by default, write them, and measure the train rows."""
+        side = data_split() if split is None else split
+        table = materialize(features.withColumn("data_split", side))
 
         def deviation(name: str) -> Column:
             return F.when(is_constant(name), 1.0).otherwise(F.stddev_pop(name))

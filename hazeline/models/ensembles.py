@@ -26,7 +26,7 @@ from hazeline.models.data import VECTOR, TrainingData, coordinates
 from hazeline.models.regions import PART, PLACE, REGION, Regions, answer_by_region, spread
 from hazeline.models.trees import NODE, Points, prune, sum_of_trees
 from hazeline.operators.scoring import SEED
-from hazeline.session import TREE_REGION_ROWS
+from hazeline.session import BOOSTING_REGION_ROWS, FOREST_REGION_ROWS, Limit
 from hazeline.sources.folders import materialize
 
 # A forest's trees are dealt to this many trunks, and the train rows are shuffled once for each.
@@ -68,7 +68,9 @@ class TreeTable:
     crowns: DataFrame
 
     @classmethod
-    def grow(cls, train: DataFrame, parts: Column, grow: Grow, by_station: bool) -> TreeTable:
+    def grow(
+        cls, train: DataFrame, parts: Column, grow: Grow, limit: Limit, by_station: bool = False
+    ) -> TreeTable:
         """Call ``grow(part, region, x, y, weight)`` in every region of each of a row's ``parts``.
 
         Rows with equal features become one weighted point first, so copies cannot crowd a region.
@@ -81,7 +83,7 @@ class TreeTable:
         )
         points = materialize(merged.select(*keys, VECTOR, LABEL, "weight"))
         points = points.withColumn(PART, F.explode(parts.cast("array<bigint>")))
-        regions = Regions.divide(points, TREE_REGION_ROWS.of(train.sparkSession), by_label=True)
+        regions = Regions.divide(points, limit.of(train.sparkSession), by_label=True)
 
         def grow_region(rows: pa.Table) -> pa.Table:
             part, region = (rows[name][0].as_py() for name in PLACE)
@@ -206,7 +208,8 @@ class Forests:
         """Trees on bootstrap samples or, with ``random_cuts``, extremely randomised on all rows."""
         trunks = 1 if by_station else min(TRUNKS, *(settings.trees for settings in grid))
         grow = partial(_grow_forests, grid, trunks, random_cuts)
-        table = TreeTable.grow(data.train, cls._parts(trunks, by_station), grow, by_station)
+        parts = cls._parts(trunks, by_station)
+        table = TreeTable.grow(data.train, parts, grow, FOREST_REGION_ROWS, by_station)
         return cls(grid, table, trunks, by_station, data.label_range)
 
     @staticmethod
@@ -313,8 +316,8 @@ class BoostedTrees:
     @classmethod
     def fit(cls, data: TrainingData, grid: Sequence[BoostingSettings]) -> BoostedTrees:
         parts = list(range(len(grid)))
-        table = TreeTable.grow(data.train, F.lit(parts), partial(_boost, grid), by_station=False)
-        return cls(table, parts)
+        grow = partial(_boost, grid)
+        return cls(TreeTable.grow(data.train, F.lit(parts), grow, BOOSTING_REGION_ROWS), parts)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         parts = list(self.parts)

@@ -134,11 +134,9 @@ NEURAL = Family(
         "ANN_3": NetworkSettings((64, 64, 64), "tanh", alpha=0.0005),
     },
 )
+SMALL_FOREST = RANDOM_FOREST.only("RF_1")
 STATION_FORESTS = Family(
-    "station_forests",
-    partial(Forests.fit, by_station=True),
-    Forests,
-    {"RF_1": RANDOM_FOREST.grid["RF_1"]},
+    "station_forests", partial(Forests.fit, by_station=True), Forests, SMALL_FOREST.grid
 )
 
 # The families that compete for the forecast, in the order that breaks ties.

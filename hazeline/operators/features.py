@@ -11,8 +11,7 @@ from hazeline.functions.clock import DAY, calendar_features, shift
 from hazeline.operators.capping import capped_values, with_limits
 from hazeline.operators.cleaning import fill_with_zero, nans_to_nulls
 from hazeline.operators.dedup import keep_last, top_rows
-from hazeline.operators.skew import BusyStations
-from hazeline.operators.stations import Stations, per_station
+from hazeline.operators.stations import Stations
 
 FORECAST_DAYS = 3
 
@@ -36,35 +35,20 @@ def model_features(readings: DataFrame, stations: Stations, *keep: str) -> DataF
     return fill_with_zero(derived, [*POLLUTANTS, *WEATHER]).select(*KEY, LABEL, *FEATURES, *keep)
 
 
-def merged_features(
-    observations: DataFrame, records: DataFrame, busy: BusyStations | None = None
-) -> DataFrame:
-    """The feature rows of stored observations and newly arrived records together.
-
-    A stored row wins over a record. ``is_new`` marks the rows that come from a record.
-    """
+def history_and_queue(observations: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored observations and queued records that have a time, the latter marked ``is_new``."""
 
     def tagged(rows: DataFrame, row_id: str, is_new: bool) -> DataFrame:
         precedence = F.lit(is_new).alias("is_new"), F.col(row_id).alias("row_id")
         return rows.where("ts IS NOT NULL").select(*KEY, *MEASURES, *precedence)
 
-    def build(rows: DataFrame, stations: Stations) -> DataFrame:
-        readings = nans_to_nulls(top_rows(rows, KEY, ["is_new", "row_id"], 1))
-        return model_features(readings, stations, "is_new")
-
-    rows = tagged(observations, "obs_id", False).union(tagged(records, "record_id", True))
-    return per_station(rows, build, busy)
+    return tagged(observations, "obs_id", False).union(tagged(records, "record_id", True))
 
 
-def refreshed_features(observations: DataFrame, records: DataFrame) -> DataFrame:
-    """:func:`merged_features` for just the stations that have records.
-
-    A late record changes its successor's features and can move the station's fences, so these
-    stations are recomputed whole.
-    """
-    busy = BusyStations.find(observations.select(STATION).union(records.select(STATION)))
-    touched = busy.join(observations, records.select(STATION).distinct(), "left_semi")
-    return merged_features(touched, records, busy)
+def merged_features(rows: DataFrame, stations: Stations) -> DataFrame:
+    """The feature rows that :func:`history_and_queue` would give once merged, with ``is_new``."""
+    readings = nans_to_nulls(top_rows(rows, KEY, ["is_new", "row_id"], 1))
+    return model_features(readings, stations, "is_new")
 
 
 def future_features(features: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import finite
 from hazeline.operators.running import SUM, Ordering, running_in_slices
+from hazeline.sources.folders import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -44,7 +45,7 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
     x, count, below, last = F.col("_x"), F.col("_count"), F.col("_below"), F.col("_last")
 
     ranked = running_in_slices(counts, Ordering(group, [x], x), SUM, {"_below": count})
-    sizes = ranked.groupBy(*group).agg((F.sum(count) - 1).alias("_last"))
+    sizes = materialize(ranked.groupBy(*group).agg((F.sum(count) - 1).alias("_last")))
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((below <= rank) & (rank < below + count), x))
@@ -54,10 +55,8 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
         weight = F.max(last) * share % 1
         return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
-    # Rebalancing gives the sizes a shuffle of their own. Spark then broadcasts them if they turn
-    # out small, and is otherwise free to split the join's large partitions.
     found = (
-        ranked.join(sizes.hint("rebalance"), group)
+        ranked.join(sizes, group)
         .groupBy(*group)
         .agg(F.array(*map(quantile, QUARTILES.values())).alias("_quartiles"))
     )

@@ -87,13 +87,12 @@ def running_in_slices(
 ) -> DataFrame:
     """:func:`running` for groups of any size."""
     df = materialize(df)
-    cuts = _slice_cuts(df, ordering.position)
-    if not cuts:
+    n_rows = df.count()
+    n_slices = min(math.ceil(n_rows / GROUP_ROWS.of(df.sparkSession)), MAX_SLICES)
+    if n_slices < 2:
         return running(df, ordering, fold, values)
 
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol=_SLICE)
-    sliced = slicer.transform(df.withColumn("_at", ordering.position.cast("double")))
-    sliced = sliced.select(*df.columns, F.col(_SLICE).cast("int").alias(_SLICE, metadata={}))
+    sliced = with_slice_number(df, n_rows, ordering.position, n_slices, _SLICE)
     slice_key = [*ordering.keys, _SLICE]
 
     summaries = sliced.groupBy(*slice_key).agg(
@@ -112,13 +111,18 @@ def running_in_slices(
     )
 
 
-def _slice_cuts(df: DataFrame, position: Column) -> list[float]:
-    """Positions that divide the rows about evenly. They affect the balance, never a result."""
-    n_rows = df.count()
-    n_slices = min(math.ceil(n_rows / GROUP_ROWS.of(df.sparkSession)), MAX_SLICES)
-    if n_slices < 2:
-        return []
-    positions = df.select(position.cast("double").alias("position"))
-    sample = positions.sample(min(1.0, _SAMPLED_PER_SLICE * n_slices / n_rows), seed=0)
+def with_slice_number(
+    df: DataFrame, n_rows: int, position: Column, n_slices: int, name: str
+) -> DataFrame:
+    """Number, from 0, up to ``n_slices`` ranges of ``position`` with about equally many rows.
+
+    The cuts are estimated once and then fixed, so they affect the balance but never a result.
+    """
+    placed = df.withColumn("_position", position.cast("double"))
+    guide = placed.sample(min(1.0, _SAMPLED_PER_SLICE * n_slices / max(n_rows, 1)), seed=0)
     shares = [cut / n_slices for cut in range(1, n_slices)]
-    return sorted(set(sample.approxQuantile("position", shares, 0.1 / n_slices)))
+    cuts = sorted(set(guide.approxQuantile("_position", shares, 0.1 / n_slices))) if shares else []
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
+    return slicer.transform(placed).select(*df.columns, F.col(name).cast("int"))

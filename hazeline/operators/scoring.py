@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import STATION
-from hazeline.functions.clock import SECOND, period_number
+from hazeline.functions.clock import SECOND, instant, period_number
 from hazeline.functions.numeric import finite, is_constant
 from hazeline.operators.cleaning import named
 
@@ -41,6 +42,11 @@ def data_split(seed: int = SEED) -> Column:
     return F.when(draw % 10 < 2, TEST).otherwise(TRAIN)
 
 
+def time_split(test_from: datetime) -> Column:
+    """``test`` from the given time on, else ``train``, so that no model learns from the future."""
+    return F.when(F.col("ts") >= instant(test_from), TEST).otherwise(TRAIN)
+
+
 def score_predictions(df: DataFrame, keys: Sequence[str], actual: str, predicted: str) -> DataFrame:
     """Per group, the :data:`SCORES` over the rows where both values are finite, in one pass.
 

@@ -99,9 +99,7 @@ class _SlicedStations(Stations):
 StationJob = Callable[[DataFrame, Stations], DataFrame]
 
 
-def per_station(
-    rows: DataFrame, job: StationJob, busy: BusyStations | None = None
-) -> DataFrame:
+def per_station(rows: DataFrame, job: StationJob, busy: BusyStations | None = None) -> DataFrame:
     """Run ``job``, which must treat stations independently, on the small and on the busy ones.
 
     Pass ``busy`` if it is known already, from these rows or from a table that contains them.
@@ -115,6 +113,15 @@ def per_station(
     return small.unionByName(job(rows.where(busy.is_listed), _SlicedStations()))
 
 
+def per_touched_station(rows: DataFrame, records: DataFrame, job: StationJob) -> DataFrame:
+    """Run a per-station job on all ``rows`` of just the stations that have new ``records``.
+
+    A late record changes its successor and can move the station's fences, so less would not do.
+    """
+    busy = BusyStations.find(rows)
+    return per_station(busy.join(rows, records.select(STATION).distinct(), "left_semi"), job, busy)
+
+
 def to_readings(observations: DataFrame) -> DataFrame:
     """Readings: the first-written observation of each station and time, with NaN as null."""
     return nans_to_nulls(keep_first(observations.where("ts IS NOT NULL"), KEY, "obs_id"))

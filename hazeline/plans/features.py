@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES, KEY, LABEL
+from hazeline.functions.aqi import air_quality_index
 from hazeline.models.data import TrainingData
+from hazeline.operators.capping import clipped_concentrations
 from hazeline.operators.cleaning import aggregate_and_stack
-from hazeline.operators.features import (
-    future_features,
-    model_features,
-    raw_features,
-    refreshed_features,
-)
-from hazeline.operators.scoring import data_split
-from hazeline.operators.stations import over_readings
+from hazeline.operators.features import future_features, model_features, raw_features
+from hazeline.operators.scoring import TEST, TRAIN, data_split
+from hazeline.operators.stations import over_readings, per_touched_station, to_readings
 from hazeline.sources.feature_table import FeatureTable
 from hazeline.sources.folders import materialize
+from hazeline.sources.observation_store import INCOMING
 from hazeline.sources.tables import read_table, small_table
 from hazeline.sources.workspace import Workspace
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table's rows, computed from the observations without writing them."""
-    return over_readings(read_table(spark, data_dir, "observations"), model_features)
+def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The feature table's rows, computed from the history without writing them."""
+    return over_readings(workspace.history(data_dir), model_features)
 
 
-def _written_table(spark: SparkSession, data_dir: str, work_dir: str | None) -> FeatureTable:
-    table = Workspace(spark, work_dir).feature_table()
+def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
+    """The feature rows of the history, split and scaled."""
+    return TrainingData.prepare(feature_rows(workspace, data_dir))
+
+
+def _written_table(workspace: Workspace, data_dir: str) -> FeatureTable:
+    table = workspace.feature_table()
     if not table.exists():
-        table.replace(feature_rows(spark, data_dir))
+        table.replace(feature_rows(workspace, data_dir))
     return table
 
 
@@ -43,32 +46,36 @@ def build_feature_table(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Clean and cap the observations, derive their features, and replace the feature table."""
-    return Workspace(spark, work_dir).feature_table().replace(feature_rows(spark, data_dir))
+    workspace = Workspace(spark, work_dir)
+    return workspace.feature_table().replace(feature_rows(workspace, data_dir))
 
 
 def upsert_feature_table(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
-    """Bring the feature table up to date with the queued records, and return all of it.
+    """Store the queued records, bring the feature table up to date, and return all of it.
 
     Only rows that are new or whose values changed are written, so a repeat writes nothing.
+    ``is_new`` marks the rows that came from the queue.
     """
-    table = _written_table(spark, data_dir, work_dir)
-    observations = read_table(spark, data_dir, "observations")
+    workspace = Workspace(spark, work_dir)
+    table, store = _written_table(workspace, data_dir), workspace.observation_store()
     records = read_table(spark, data_dir, "incoming_records")
-    refreshed = materialize(refreshed_features(observations, records))
+    store.create_from(read_table(spark, data_dir, "observations"))
+    store.add(records, INCOMING, "record_id")
 
-    stored = table.read()
-    changed = materialize(refreshed.join(stored, stored.columns, "left_anti"))
+    refreshed = per_touched_station(store.readings(), records, model_features)
+    changed = materialize(refreshed.join(table.read(), refreshed.columns, "left_anti"))
     if not changed.isEmpty():
         table.upsert(changed)
-    new_keys = refreshed.where("is_new").select(*KEY, "is_new")
+    queued = store.read().where(F.col("origin") == INCOMING)
+    new_keys = queued.select(*KEY, F.lit(True).alias("is_new"))
     return table.read().join(new_keys, list(KEY), "left").fillna({"is_new": False})
 
 
 def feature_catalog(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Every column of the written feature table, with its type, key role, fill and meaning."""
-    table = _written_table(spark, data_dir, work_dir)
+    table = _written_table(Workspace(spark, work_dir), data_dir)
     key = table.properties()["primary_key"]
     entries = {
         field.name: {
@@ -85,15 +92,33 @@ def feature_catalog(spark: SparkSession, data_dir: str, *, work_dir: str | None
 
 def holdout_split(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """The written feature table with each row marked, reproducibly, as train or test (80/20)."""
-    rows = _written_table(spark, data_dir, work_dir).read()
+    rows = _written_table(Workspace(spark, work_dir), data_dir).read()
     return rows.select(*KEY, data_split().alias("data_split"), LABEL, *FEATURES)
 
 
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each index value occurs after capping, in both splits, with the cumulative share.
+
+    This shows what the models are asked to learn, such as the pile of fallbacks at 500.
+    """
+    side, n_rows = F.col("data_split"), F.col("train_rows") + F.col("test_rows")
+    counts = (
+        to_readings(read_table(spark, data_dir, "observations"))
+        .withColumns({**clipped_concentrations(), "data_split": data_split()})
+        .groupBy(air_quality_index().alias(LABEL))
+        .agg(*(F.count_if(side == split).alias(f"{split}_rows") for split in (TRAIN, TEST)))
+    )
+    # The index has one decimal and lies in 0 to 500, so these windows see at most 5,001 rows.
+    share = F.sum(n_rows).over(Window.orderBy(LABEL)) / F.sum(n_rows).over(Window.partitionBy())
+    return counts.withColumn("cumulative_share", share)
+
+
 def standardize_features(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """All rows scaled by the train rows' means and deviations, which go to ``feature_scaling``."""
-    data = TrainingData.prepare(feature_rows(spark, data_dir))
+    workspace = Workspace(spark, work_dir)
+    data = training_data(workspace, data_dir)
     scaler = data.scaler
     scaling = (
         {"feature_no": number, "feature": name, "mean": mean, "deviation": deviation}
@@ -101,10 +126,8 @@ def standardize_features(
             zip(scaler.names, scaler.means, scaler.deviations), start=1
         )
     )
-    Workspace(spark, work_dir).write_table(
-        "feature_scaling",
-        small_table(spark, scaling, "feature_no int, feature string, mean double, deviation double"),
-    )
+    schema = "feature_no int, feature string, mean double, deviation double"
+    workspace.write_table("feature_scaling", small_table(spark, scaling, schema))
     scaled = (value.alias(f"z_{name}") for name, value in scaler.scaled().items())
     return data.table.select(*KEY, "data_split", LABEL, *scaled)
 

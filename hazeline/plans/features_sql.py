@@ -28,6 +28,12 @@ SELECT features.*, origin = 'incoming' AS is_new FROM features JOIN readings USI
 
 SPLIT_ROWS = f"WITH {SPLIT} SELECT station_id, ts, data_split, aqi, {FEATURE_LIST} FROM split"
 
+LABEL_COUNTS = f"""
+WITH {SPLIT}
+SELECT aqi, count(*) FILTER (data_split = 'train') AS train_rows,
+    count(*) FILTER (data_split = 'test') AS test_rows, max(share) AS cumulative_share
+FROM (SELECT *, cume_dist() OVER (ORDER BY aqi) AS share FROM split) GROUP BY aqi"""
+
 _SCALED = ", ".join(
     f"""({name} - (SELECT avg({name}) FROM train)) / (
         SELECT CASE WHEN min({name}) = max({name}) THEN 1 ELSE stddev_pop({name}) END FROM train

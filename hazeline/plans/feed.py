@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import KEY, POLLUTANTS, STATION
 from hazeline.functions.aqi import air_quality_index
-from hazeline.functions.clock import HOUR, SLOT, epoch_micros, period_number, period_start, time_label
+from hazeline.functions.clock import (
+    HOUR,
+    SLOT,
+    epoch_micros,
+    floor_div,
+    period_number,
+    period_start,
+    time_label,
+)
 from hazeline.operators.cleaning import flatten_feed, stack
 from hazeline.operators.dedup import keep_first, top_rows
 from hazeline.operators.stations import Stations, per_station
@@ -16,6 +24,7 @@ from hazeline.sources.tables import read_table
 LAG_HOURS = (1, 5, 24)
 TREND_POINTS = 7
 
+_BLOCK_HOURS = 1_000
 _EARLIEST = ("ts", "reading_id")
 
 
@@ -33,17 +42,24 @@ def sample_feed_to_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampling_interval_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a station's index is the same 1, 5 and 24 hours later, to justify the interval."""
-    readings = _timed_feed(spark, data_dir).select(
-        *KEY, "reading_id", period_number("ts", HOUR).alias("hour"), air_quality_index().alias("aqi")
-    )
-    # One row per clock hour is left, so even the densest station has under 9,000 rows a year.
+    hour, aqi = F.col("hour"), F.col("aqi")
+    readings = _timed_feed(spark, data_dir).withColumn("hour", period_number("ts", HOUR))
     hourly = top_rows(readings, [STATION, "hour"], _EARLIEST, 1)
-    by_hour = Window.partitionBy(STATION).orderBy("hour")
-    earlier = {f"aqi_{lag}": F.max("aqi").over(by_hour.rangeBetween(-lag, -lag)) for lag in LAG_HOURS}
-    changes = {lag: {"change": F.abs(F.col("aqi") - F.col(f"aqi_{lag}"))} for lag in LAG_HOURS}
+
+    # Series are cut into blocks, and the last day of each is repeated in the next to look back on.
+    own_block = floor_div(hour, _BLOCK_HOURS)
+    blocks = F.sequence(own_block, floor_div(hour + max(LAG_HOURS), _BLOCK_HOURS))
+    by_hour = Window.partitionBy(STATION, "block").orderBy("hour")
+    paired = (
+        hourly.select(STATION, hour, air_quality_index().alias("aqi"))
+        .withColumn("block", F.explode(blocks))
+        .withColumns({f"aqi_{n}": F.max(aqi).over(by_hour.rangeBetween(-n, -n)) for n in LAG_HOURS})
+        .where(F.col("block") == own_block)
+    )
+    changes = {lag: {"change": F.abs(aqi - F.col(f"aqi_{lag}"))} for lag in LAG_HOURS}
     is_same = F.col("change") == 0
     return (
-        stack(hourly.withColumns(earlier), [STATION], "lag_hours", changes)
+        stack(paired, [STATION], "lag_hours", changes)
         .where("change IS NOT NULL")
         .groupBy(STATION, "lag_hours")
         .agg(

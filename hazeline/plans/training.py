@@ -22,9 +22,10 @@ from hazeline.models.neighbors import NEIGHBORS, NeighborIndex, mean_label
 from hazeline.models.saved import SavedModel, save_model
 from hazeline.models.svr import linear_objective
 from hazeline.models.trials import Trial, comparison_table, ranking_score
-from hazeline.operators.scoring import SCORES, TEST
+from hazeline.operators.scoring import SCORES, TEST, time_split
 from hazeline.operators.skew import BusyStations
-from hazeline.plans.features import feature_rows
+from hazeline.operators.statistics import for_sketching
+from hazeline.plans.features import training_data
 from hazeline.session import concurrently
 from hazeline.sources.workspace import Workspace
 
@@ -49,8 +50,8 @@ def run_trial(
 def _train(
     spark: SparkSession, data_dir: str, work_dir: str | None, family: Family, **options: bool
 ) -> Trial:
-    data = TrainingData.prepare(feature_rows(spark, data_dir))
-    return run_trial(Workspace(spark, work_dir), family, data, **options)
+    workspace = Workspace(spark, work_dir)
+    return run_trial(workspace, family, training_data(workspace, data_dir), **options)
 
 
 def _look_up(column: str, values: Mapping[str, Any]) -> Column:
@@ -168,7 +169,7 @@ def select_model_family(
     as the model that forecasts use from then on.
     """
     workspace = Workspace(spark, work_dir)
-    data = TrainingData.prepare(feature_rows(spark, data_dir))
+    data = training_data(workspace, data_dir)
     trials = concurrently(spark, lambda f: run_trial(workspace, f, data), families.CONTENDERS)
     comparison = workspace.write_table("model_comparison", comparison_table(trials))
 
@@ -182,6 +183,23 @@ def select_model_family(
     )
 
 
+def compare_split_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares and the smallest forest, scored on the random split and on one by time.
+
+    The random split puts a reading's neighbours in time among the train rows. Holding out about
+    the latest fifth instead shows how much that flatters the scores.
+    """
+    at_random = training_data(Workspace(spark), data_dir)
+    (test_from,) = for_sketching(at_random.table).agg(F.percentile_approx("ts", 0.8)).first()
+    by_time = TrainingData.prepare(at_random.table, time_split(test_from))
+
+    def scores(name: str, data: TrainingData) -> DataFrame:
+        trials = [Trial.run(family, data) for family in (families.LINEAR, families.SMALL_FOREST)]
+        return comparison_table(trials).select(F.lit(name).alias("split"), "config", *SCORES)
+
+    return scores("random", at_random).union(scores("by_time", by_time))
+
+
 def train_station_forests(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
@@ -189,10 +207,11 @@ def train_station_forests(
 
     The forests are saved as one table keyed by station. Without train rows there is no prediction.
     """
-    data = TrainingData.prepare(feature_rows(spark, data_dir))
+    workspace = Workspace(spark, work_dir)
+    data = training_data(workspace, data_dir)
     family = families.STATION_FORESTS
     ((config, settings),) = family.grid.items()
-    folder = Workspace(spark, work_dir).model_folder(family.name)
+    folder = workspace.model_folder(family.name)
     save_model(folder, family, config, family.fit(data, [settings]), data.scaler)
 
     trained = data.train.groupBy(STATION).agg(
@@ -213,7 +232,7 @@ def knn_network_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The search passes over distant regions, so now and then the next best stands in for a neighbour.
     """
-    data = TrainingData.prepare(feature_rows(spark, data_dir))
+    data = training_data(Workspace(spark), data_dir)
     index = NeighborIndex.build(data.train, NETWORK_NEIGHBORS, by_station=False)
     held_out = data.rows.where(F.col("data_split") == TEST).select(*KEY, VECTOR)
     found = index.search(held_out, NETWORK_NEIGHBORS, NETWORK_REACH)

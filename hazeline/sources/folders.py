@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import atexit
 import json
-import shutil
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -13,28 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[tuple[str, str | None], str] = {}
+_scratch_lock = threading.Lock()
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset. It then gets a temporary folder, which goes
-    when the process ends.
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
+
+    It is made on first use and goes when the application ends. Only a single-machine session may
+    leave the setting unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own = tempfile.mkdtemp(prefix="hazeline-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    with _scratch_lock:
+        key = context.applicationId, shared
+        if key not in _scratch_roots:
+            parent = (shared or f"file:{tempfile.gettempdir()}").rstrip("/")
+            _scratch_roots[key] = f"{parent}/hazeline-{uuid.uuid4().hex}"
+            files, own = _resolve(spark, _scratch_roots[key])
+            files.mkdirs(own)
+            files.deleteOnExit(own)
+        return _scratch_roots[key]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the application."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,11 +58,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -61,15 +66,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def write_then_move(df: DataFrame, staging_folder: str, target: str) -> None:
-    """Write Parquet under ``staging_folder``, then give the finished folder its new name."""
-    staged = f"{staging_folder}/{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    files, source = _resolve(df.sparkSession, staged)
-    _, destination = _resolve(df.sparkSession, target)
-    files.mkdirs(destination.getParent())
-    if files.exists(destination) or not files.rename(source, destination):
-        raise OSError(f"could not move {staged} to {target}")
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    files, destination = _resolve(spark, target)
+    if files.exists(destination) or not files.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:

@@ -155,10 +155,17 @@ class KeyedTable(Table):
         return unchanged.select(rows.columns).union(changed.select(rows.columns))
 
 
-class SummedTable(KeyedTable):
-    """A keyed table of counts and sums, in which an upsert adds to a key's row."""
+class AggregateTable(KeyedTable):
+    """A keyed table of aggregates, in which an upsert merges into a key's row.
+
+    Columns named ``min_*`` and ``max_*`` keep the extreme; all others add up.
+    """
 
     def read(self, before: int | None = None) -> DataFrame:
         rows = self._scan(self.commits(before))
-        totals = (F.sum(name).alias(name) for name in rows.columns if name not in self.key)
-        return rows.groupBy(*self.key).agg(*totals)
+        merged = (
+            {"min_": F.min, "max_": F.max}.get(name[:4], F.sum)(name).alias(name)
+            for name in rows.columns
+            if name not in self.key
+        )
+        return rows.groupBy(*self.key).agg(*merged)

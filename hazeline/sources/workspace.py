@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazeline.columns import KEY, MEASURES
 from hazeline.sources.feature_table import FeatureTable
 from hazeline.sources.folders import scratch_folder
 from hazeline.sources.forecast_files import ForecastFiles
 from hazeline.sources.observation_store import ObservationStore
+from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import Table, VersionedFolder
 
 
 class Workspace:
-    """Stores, models and reports under ``root``, or under a new folder if that is not given."""
+    """Stores, models and reports under ``root``.
+
+    Without a root they go to a new scratch folder, which lasts as long as the application.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -24,6 +30,13 @@ class Workspace:
     def observation_store(self, elsewhere: str | None = None) -> ObservationStore:
         return ObservationStore(self.spark, elsewhere or self.path("observations"))
 
+    def history(self, data_dir: str) -> DataFrame:
+        """The observations to work on: the store here if there is one, else the input table."""
+        store = self.observation_store()
+        if not store.table.exists():
+            return read_table(self.spark, data_dir, "observations")
+        return store.read().select(F.col("source_id").alias("obs_id"), *KEY, *MEASURES)
+
     def feature_table(self, version: int = 1) -> FeatureTable:
         return FeatureTable(self.spark, self.path("features"), version)
 

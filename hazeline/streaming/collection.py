@@ -27,8 +27,14 @@ from hazeline.sources.observation_store import INCOMING, ObservationStore
 from hazeline.sources.tables import MEASURE_FIELDS, read_table
 from hazeline.sources.versioned import KeyedTable, Table
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.replay import INSTALMENTS, StreamJob
-from hazeline.streaming.state import BATCH_TIME, is_current_batch, sole_batch, with_batch_time
+from hazeline.streaming.replay import StreamJob
+from hazeline.streaming.state import (
+    BATCH_TIME,
+    for_each_update,
+    is_current_batch,
+    sole_batch,
+    with_batch_time,
+)
 
 RECORD_SCHEMA = f"station_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}"
 MARK_SCHEMA = (
@@ -46,17 +52,17 @@ def records_writer(records: Table, weather: DataFrame, pollution: DataFrame) ->
         .agg(*named(first_usable_answers()), *named(arrivals))
     )
     got_a_half = slots.where(is_current_batch("weather") | is_current_batch("pollution"))
-    return complete_records(got_a_half).drop("weather_id").writeStream.outputMode("update").foreachBatch(records.append)
+    return for_each_update(complete_records(got_a_half).drop("weather_id"), records.append)
 
 
 def stream_collect_records(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Build observation records as weather and pollution answers land, in whichever order."""
     job = StreamJob(Workspace(spark, work_dir), "collect_records")
     records = Table(spark, job.path("records"), RECORD_SCHEMA)
     orders = {f"{service}_responses": F.col("response_id") for service in SERVICES}
-    job.replay(data_dir, orders, partial(records_writer, records), instalments)
+    job.replay(data_dir, orders, partial(records_writer, records))
     return records.read()
 
 
@@ -66,15 +72,15 @@ def store_writer(store: ObservationStore, records: DataFrame) -> DataStreamWrite
 
 
 def stream_append_records(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = 3
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Append arriving records to the observation store, and return the rows that they added."""
     workspace = Workspace(spark, work_dir)
     store = workspace.observation_store()
     store.create_from(read_table(spark, data_dir, "observations"))
-    StreamJob(workspace, "append_records").replay(
-        data_dir, {"incoming_records": F.col("record_id")}, partial(store_writer, store), instalments
-    )
+    job = StreamJob(workspace, "append_records")
+    orders = {"incoming_records": F.col("record_id")}
+    job.replay(data_dir, orders, partial(store_writer, store), instalments=3)
     appended = store.read().where(F.col("origin") == INCOMING)
     return appended.select(F.col("source_id").alias("record_id"), *KEY, *MEASURES)
 
@@ -91,10 +97,10 @@ def marks_writer(marks: KeyedTable, observations: DataFrame) -> DataStreamWriter
 
 
 def stream_resume_marks(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Each station's resume position, kept current across restarts without rereading the history."""
     job = StreamJob(Workspace(spark, work_dir), "resume_marks")
     marks = KeyedTable(spark, job.path("marks"), MARK_SCHEMA, [STATION])
-    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(marks_writer, marks), instalments)
+    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(marks_writer, marks))
     return marks.read()

@@ -14,26 +14,20 @@ from hazeline.functions.clock import DEFAULT_NOW
 from hazeline.models.saved import SavedModel
 from hazeline.operators.features import model_features
 from hazeline.operators.forecast import for_coming_days, forecast_lines, three_day_outlook
-from hazeline.operators.skew import BusyStations
-from hazeline.operators.stations import Stations, per_station
+from hazeline.operators.stations import Stations, per_station, per_touched_station
 from hazeline.plans.forecasting import serving_folder, serving_model
 from hazeline.sources.forecast_files import FORECAST_SCHEMA
 from hazeline.sources.observation_store import INCOMING, ObservationStore
 from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import KeyedTable
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.replay import INSTALMENTS, StreamJob
+from hazeline.streaming.replay import StreamJob
 
 LIVE_FORECAST_SCHEMA = f"{FORECAST_SCHEMA}, last_ts timestamp_ntz"
 
 
-def _forecast(
-    readings: DataFrame, busy: BusyStations | None, model: SavedModel, now: datetime
-) -> DataFrame:
-    def outlooks(rows: DataFrame, stations: Stations) -> DataFrame:
-        return three_day_outlook(model_features(rows, stations), stations)
-
-    return forecast_lines(for_coming_days(per_station(readings, outlooks, busy), now), model)
+def _outlooks(readings: DataFrame, stations: Stations) -> DataFrame:
+    return three_day_outlook(model_features(readings, stations), stations)
 
 
 def forecast_writer(
@@ -48,10 +42,8 @@ def forecast_writer(
     def refresh(batch: DataFrame, _: int) -> None:
         timed = batch.where("ts IS NOT NULL")
         store.add(timed, INCOMING, "record_id")
-        readings = store.readings()
-        busy = BusyStations.find(readings)
-        touched = busy.join(readings, timed.select(STATION).distinct(), "left_semi")
-        forecast.upsert(_forecast(touched, busy, model, now))
+        outlooks = per_touched_station(store.readings(), timed, _outlooks)
+        forecast.upsert(forecast_lines(for_coming_days(outlooks, now), model))
 
     return records.writeStream.foreachBatch(refresh)
 
@@ -63,18 +55,18 @@ def stream_refresh_forecast(
     now: datetime = DEFAULT_NOW,
     work_dir: str | None = None,
     model_dir: str | None = None,
-    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Forecast for all stations from the history, then keep that current as records arrive."""
     workspace = Workspace(spark, work_dir)
-    model = serving_model(serving_folder(workspace, model_dir), data_dir)
+    model = serving_model(workspace, serving_folder(workspace, model_dir), data_dir)
     store = workspace.observation_store()
     store.create_from(read_table(spark, data_dir, "observations"))
 
     job = StreamJob(workspace, "refresh_forecast")
     forecast = KeyedTable(spark, job.path("forecast"), LIVE_FORECAST_SCHEMA, [STATION, "day_name"])
     if not forecast.exists():
-        forecast.replace(_forecast(store.readings(), None, model, now))
+        outlooks = per_station(store.readings(), _outlooks)
+        forecast.replace(forecast_lines(for_coming_days(outlooks, now), model))
     define = partial(forecast_writer, store, forecast, model, now)
-    job.replay(data_dir, {"incoming_records": F.col("record_id")}, define, instalments)
+    job.replay(data_dir, {"incoming_records": F.col("record_id")}, define)
     return forecast.read()

@@ -21,7 +21,8 @@ from hazeline.sources.lookups import with_recommendations
 from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import KeyedTable, Table
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.replay import INSTALMENTS, StreamJob
+from hazeline.streaming.replay import StreamJob
+from hazeline.streaming.state import first_arrivals, for_each_update
 
 _READING_FIELDS = "reading_id bigint, station_id bigint, ts timestamp_ntz, aqi double"
 STATUS_SCHEMA = f"{_READING_FIELDS}, health_status string, advice string"
@@ -43,12 +44,12 @@ def status_writer(path: str, advice: DataFrame, feed: DataFrame) -> DataStreamWr
 
 
 def stream_health_status(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Every live reading, as it arrives, with its index, health status and advice."""
     job = StreamJob(Workspace(spark, work_dir), "health_status")
     define = partial(status_writer, job.path("status"), read_table(spark, data_dir, "health_advice"))
-    job.replay(data_dir, {"hourly_feed": epoch_micros("received_at")}, define, instalments)
+    job.replay(data_dir, {"hourly_feed": epoch_micros("received_at")}, define)
     return spark.read.schema(STATUS_SCHEMA).parquet(job.path("status"))
 
 
@@ -97,16 +98,16 @@ def change_writer(changes: Table, latest: KeyedTable, feed: DataFrame) -> DataSt
         epoch_micros("received_at").alias("arrival"),
         air_quality_index().alias("aqi"),
     )
-    return readings.dropDuplicates(["reading_id"]).writeStream.foreachBatch(emit)
+    return for_each_update(first_arrivals(readings, ["reading_id"], "reading_id"), emit)
 
 
 def stream_aqi_change(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Each live reading's change against its station's previous one, with late readings marked."""
     job = StreamJob(Workspace(spark, work_dir), "aqi_change")
     changes = Table(spark, job.path("changes"), CHANGE_SCHEMA)
     latest = KeyedTable(spark, job.path("latest"), LATEST_SCHEMA, [STATION])
     orders = {"hourly_feed": epoch_micros("received_at")}
-    job.replay(data_dir, orders, partial(change_writer, changes, latest), instalments)
+    job.replay(data_dir, orders, partial(change_writer, changes, latest))
     return changes.read()

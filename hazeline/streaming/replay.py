@@ -7,21 +7,22 @@ unchanged and in order, which is how a new job is brought up to date.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazeline.sources.folders import list_names, read_json, write_json, write_then_move
+from hazeline.operators.running import with_slice_number
+from hazeline.session import REPLAY_BATCH_ROWS
+from hazeline.sources.folders import list_names, make_folder, move
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.sources.versioned import VersionedFolder
 from hazeline.sources.workspace import Workspace
 
-# A replay lands a table in this many instalments, and restarts the stream for each.
+# A replay lands a table in at least this many instalments, and restarts the stream for each.
 INSTALMENTS = 2
-# The most input that one micro-batch takes from a landing folder.
-MAX_BYTES_PER_BATCH = 256 * 2**30
 
 # Keys are remembered for good, since no row is ever too late; RocksDB keeps them off the heap.
 _STATE_SETTINGS = {
@@ -57,9 +58,9 @@ class StreamJob:
 
     def source(self, table: str) -> DataFrame:
         """The files that land for ``table``, as a stream under that table's declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        return reader.parquet(self.path("landing", table))
+        landing = self.path("landing", table)
+        make_folder(self.spark, landing)
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(landing, recursiveFileLookup=True)
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Resume from the checkpoint, process everything that has landed since, and stop."""
@@ -82,33 +83,30 @@ class StreamJob:
 
         ``define`` gets one stream per table. A repeated replay goes on where the last one ended.
         """
-        tables = {name: read_table(self.spark, data_dir, name) for name in orders}
-        bounds = self._instalment_bounds(tables, orders, instalments)
-        for number in range(len(next(iter(bounds.values()))) - 1):
-            for name, rows in tables.items():
-                low, high = bounds[name][number : number + 2]
-                position = orders[name].cast("double")
-                self._land(name, number, rows.where((position > low) & (position <= high)))
-            self.catch_up(define(*map(self.source, tables)))
-
-    def _instalment_bounds(
-        self, tables: Mapping[str, DataFrame], orders: Mapping[str, Column], instalments: int
-    ) -> dict[str, list[float]]:
-        """Where each table is cut. This is stored, so that a resumed replay cuts in the same way."""
-        plan = VersionedFolder(self.spark, self.path("replay"))
-        if not plan.exists():
-            shares = [number / instalments for number in range(1, instalments)]
-            bounds = {}
-            for name, rows in tables.items():
-                positions = rows.select(orders[name].cast("double").alias("position"))
-                cuts = positions.approxQuantile("position", shares, 0.01) if shares else []
-                bounds[name] = [-1e300, *(cuts or [0.0] * len(shares)), 1e300]
-            with plan.commit(full=True) as folder:
-                write_json(self.spark, f"{folder}/bounds.json", bounds)
-        return read_json(self.spark, f"{plan.commits()[-1].path}/bounds.json")
-
-    def _land(self, table: str, number: int, rows: DataFrame) -> None:
-        """Write an instalment aside and move it in whole, so the stream never sees part of one."""
-        landing, name = self.path("landing", table), f"instalment-{number}"
-        if name not in list_names(self.spark, landing):
-            write_then_move(rows, self.path("staging"), f"{landing}/{name}")
+        staged = self._stage(data_dir, orders, instalments)
+        writer = define(*map(self.source, orders))
+        waiting: dict[int, list[str]] = {}
+        for table in orders:
+            for name in list_names(self.spark, f"{staged}/{table}"):
+                if name.startswith("instalment="):
+                    waiting.setdefault(int(name.partition("=")[2]), []).append(table)
+        for number in sorted(waiting):
+            for table in waiting[number]:
+                target = self.path("landing", table, f"instalment-{number}")
+                move(self.spark, f"{staged}/{table}/instalment={number}", target)
+            self.catch_up(writer)
+        if not waiting:
+            self.catch_up(writer)
+
+    def _stage(self, data_dir: str, orders: Mapping[str, Column], instalments: int) -> str:
+        """Cut the tables into instalments, once, and return the folder in which they wait."""
+        staging = VersionedFolder(self.spark, self.path("staging"))
+        if not staging.exists():
+            with staging.commit(full=True) as folder:
+                for table, order in orders.items():
+                    rows = read_table(self.spark, data_dir, table)
+                    n_rows = rows.count()
+                    count = max(instalments, math.ceil(n_rows / REPLAY_BATCH_ROWS.of(self.spark)))
+                    numbered = with_slice_number(rows, n_rows, order, count, "instalment")
+                    numbered.write.partitionBy("instalment").parquet(f"{folder}/{table}")
+        return staging.commits()[-1].path

@@ -8,10 +8,12 @@ the checkpoint, so a batch that is run again after a failure emits the same rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_TIME = "batch_time"
 
@@ -32,10 +34,13 @@ def is_current_batch(column: str) -> Column:
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame:
-    """Each key once, in the batch that first brings it: its row with the lowest ``precedence``.
-
-    The result must be written in update mode.
-    """
+    """Each key once, in the batch that first brings it: its row with the lowest ``precedence``."""
     picked = [F.min_by(name, precedence).alias(name) for name in stream.columns if name not in keys]
-    seen = with_batch_time(stream).groupBy(*keys).agg(*picked, sole_batch(F.col(BATCH_TIME)).alias("batch"))
+    batch = sole_batch(F.col(BATCH_TIME)).alias("batch")
+    seen = with_batch_time(stream).groupBy(*keys).agg(*picked, batch)
     return seen.where(is_current_batch("batch")).select(stream.columns)
+
+
+def for_each_update(stream: DataFrame, write: Callable[[DataFrame, int], Any]) -> DataStreamWriter:
+    """Hand the aggregated rows that each batch touches to ``write``, with the batch's id."""
+    return stream.writeStream.outputMode("update").foreachBatch(write)

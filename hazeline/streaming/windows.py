@@ -1,4 +1,9 @@
-"""Windowed summaries of live data. There is no watermark: a row counts however late it comes."""
+"""Windowed summaries of live data.
+
+There is no watermark: a row counts however late it comes. State decides which rows are new, and
+their aggregates are merged into the written summary, so a batch costs the same however long the
+stream has run.
+"""
 
 from __future__ import annotations
 
@@ -21,52 +26,54 @@ from hazeline.functions.clock import (
 )
 from hazeline.functions.numeric import finite
 from hazeline.operators.cleaning import flatten_feed
-from hazeline.sources.versioned import KeyedTable, SummedTable
+from hazeline.sources.versioned import AggregateTable
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.replay import INSTALMENTS, StreamJob
-from hazeline.streaming.state import first_arrivals
+from hazeline.streaming.replay import StreamJob
+from hazeline.streaming.state import first_arrivals, for_each_update
 
 WINDOW_KEY = (STATION, "window_start")
-SUMMARY_SCHEMA = (
-    "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_readings bigint, "
-    "mean_aqi double, min_aqi double, max_aqi double"
-)
-SUMS_SCHEMA = "station_id bigint, window_start timestamp_ntz, n_readings bigint, " + ", ".join(
-    f"sum_{name} double, n_{name} bigint" for name in WEATHER
-)
+_WINDOW_FIELDS = "station_id bigint, window_start timestamp_ntz, n_readings bigint"
+SUMMARY_SCHEMA = f"{_WINDOW_FIELDS}, sum_aqi double, min_aqi double, max_aqi double"
+SUMS_SCHEMA = ", ".join([_WINDOW_FIELDS, *(f"sum_{n} double, n_{n} bigint" for n in WEATHER)])
 
 
-def summary_writer(summary: KeyedTable, feed: DataFrame) -> DataStreamWriter:
-    """Summarise the index per station and five-hour window, writing the windows that changed."""
-    readings = flatten_feed(feed.where("ts IS NOT NULL")).select(
-        "reading_id",
-        STATION,
-        period_start("ts", SLOT).alias("window_start"),
-        air_quality_index().alias("aqi"),
-    )
-    windows = (
-        readings.dropDuplicates(["reading_id"])
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            shift("window_start", SLOT).alias("window_end"),
+def summary_writer(summary: AggregateTable, feed: DataFrame) -> DataStreamWriter:
+    """Merge each reading, once, into the index summary of its station and five-hour window."""
+
+    def merge(readings: DataFrame, batch_id: int) -> None:
+        windows = readings.groupBy(*WINDOW_KEY).agg(
             F.count("*").alias("n_readings"),
-            F.avg("aqi").alias("mean_aqi"),
+            F.sum("aqi").alias("sum_aqi"),
             F.min("aqi").alias("min_aqi"),
             F.max("aqi").alias("max_aqi"),
         )
+        summary.upsert(windows, batch_id)
+
+    indexed = flatten_feed(feed.where("ts IS NOT NULL")).select(
+        "reading_id",
+        STATION,
+        period_start("ts", SLOT).alias("window_start"),
+        air_quality_index().alias("aqi"),
     )
-    return windows.writeStream.outputMode("update").foreachBatch(summary.upsert)
+    return for_each_update(first_arrivals(indexed, ["reading_id"], "reading_id"), merge)
 
 
 def stream_five_hour_summary(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Count, mean and extremes of each station's live index in five-hour windows."""
     job = StreamJob(Workspace(spark, work_dir), "five_hour_summary")
-    summary = KeyedTable(spark, job.path("summary"), SUMMARY_SCHEMA, WINDOW_KEY)
+    summary = AggregateTable(spark, job.path("summary"), SUMMARY_SCHEMA, WINDOW_KEY)
     orders = {"hourly_feed": epoch_micros("received_at")}
-    job.replay(data_dir, orders, partial(summary_writer, summary), instalments)
-    return summary.read()
+    job.replay(data_dir, orders, partial(summary_writer, summary))
+    return summary.read().select(
+        *WINDOW_KEY,
+        shift("window_start", SLOT).alias("window_end"),
+        "n_readings",
+        (F.col("sum_aqi") / F.col("n_readings")).alias("mean_aqi"),
+        "min_aqi",
+        "max_aqi",
+    )
 
 
 def window_sums(readings: DataFrame) -> DataFrame:
@@ -94,23 +101,22 @@ def window_sums(readings: DataFrame) -> DataFrame:
     )
 
 
-def sliding_writer(sums: SummedTable, observations: DataFrame) -> DataStreamWriter:
-    """Add each new reading to its windows. Sums add up, so a batch never reads earlier ones."""
+def sliding_writer(sums: AggregateTable, observations: DataFrame) -> DataStreamWriter:
+    """Merge the first row of each station and time into the sums of all its windows."""
     timed = observations.where("ts IS NOT NULL").select(*KEY, "obs_id", *WEATHER)
-    return (
-        first_arrivals(timed, KEY, "obs_id")
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda readings, batch_id: sums.upsert(window_sums(readings), batch_id))
+    return for_each_update(
+        first_arrivals(timed, KEY, "obs_id"),
+        lambda readings, batch_id: sums.upsert(window_sums(readings), batch_id),
     )
 
 
 def stream_sliding_means(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Each station's mean weather in three-day windows that start every five hours."""
     job = StreamJob(Workspace(spark, work_dir), "sliding_means")
-    sums = SummedTable(spark, job.path("sums"), SUMS_SCHEMA, WINDOW_KEY)
-    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(sliding_writer, sums), instalments)
+    sums = AggregateTable(spark, job.path("sums"), SUMS_SCHEMA, WINDOW_KEY)
+    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(sliding_writer, sums))
     return sums.read().select(
         *WINDOW_KEY,
         shift("window_start", RECENT).alias("window_end"),
