@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -81,7 +82,8 @@ def from_first_band(
 
 def sub_index(concentration: Column | str, bands: Sequence[Band]) -> Column:
     """One pollutant's unrounded index; 500 between bands, off the scale or without a value."""
-    concentration = as_column(concentration)
+    # NaN lies in no band either. Without null checks the generated code is small enough to compile.
+    concentration = F.coalesce(concentration, F.lit(math.nan))
     return from_first_band(
         concentration, bands, lambda band: band.index_at(concentration), F.lit(FALLBACK_INDEX)
     )

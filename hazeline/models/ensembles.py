@@ -23,7 +23,7 @@ from hazeline.columns import LABEL, STATION
 from hazeline.functions.numeric import clip
 from hazeline.models.base import DOUBLES, PREDICTIONS, from_matrix, to_matrix
 from hazeline.models.data import VECTOR, TrainingData, coordinates
-from hazeline.models.regions import PART, PLACE, REGION, Regions, answer_by_region, spread
+from hazeline.models.regions import PART, PLACE, REGION, Regions, by_region, spread
 from hazeline.models.trees import NODE, Points, prune, sum_of_trees
 from hazeline.operators.scoring import SEED
 from hazeline.session import BOOSTING_REGION_ROWS, FOREST_REGION_ROWS, Limit
@@ -104,16 +104,16 @@ class TreeTable:
     def vote(self, rows: DataFrame, parts: Column, vote: Vote) -> DataFrame:
         """Per row and part, the sum of ``vote(crown, nodes, x)`` over the crowns of its region."""
 
-        def answer(queries: pa.Table, crowns: pa.Table) -> pa.Array:
-            if not len(crowns):
-                return pa.nulls(len(queries), pa.list_(pa.float64()))
+        def answer(queries: pa.Table, crowns: pa.Table) -> pa.Table:
             x = to_matrix(queries[VECTOR])
             in_order = sorted(crowns.to_pylist(), key=lambda crown: crown["trees"])
-            return from_matrix(sum(vote(c, np.frombuffer(c["nodes"], NODE), x) for c in in_order))
+            total = sum(vote(crown, np.frombuffer(crown["nodes"], NODE), x) for crown in in_order)
+            votes = from_matrix(total) if in_order else pa.nulls(len(x), pa.list_(pa.float64()))
+            return queries.drop_columns([VECTOR, *PLACE]).append_column(PREDICTIONS, votes)
 
         located = self.regions.locate(rows.withColumn(PART, F.explode(parts.cast("array<bigint>"))))
-        voted = answer_by_region(located, self.crowns, answer, PREDICTIONS, DOUBLES)
-        return voted.drop(VECTOR, *PLACE)
+        schema = schema_with(rows.drop(VECTOR), PREDICTIONS, DOUBLES)
+        return by_region(located, self.crowns, answer, schema)
 
     def save(self, folder: str) -> int:
         """Write trunks and crowns, and return the number of tiers that :meth:`load` needs."""

@@ -28,6 +28,12 @@ class Family:
     model_class: type[Model]
     grid: Mapping[str, Any]
 
+    def fit_all(self, data: TrainingData) -> Model:
+        """Fit every configuration on the train rows."""
+        if not data.train_rows:
+            raise ValueError("there are no train rows to fit a model on")
+        return self.fit(data, list(self.grid.values()))
+
     def only(self, config: str) -> Family:
         """The family narrowed to one configuration."""
         return replace(self, grid={config: self.grid[config]})

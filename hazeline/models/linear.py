@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES
 from hazeline.models.base import PREDICTIONS
-from hazeline.models.data import VECTOR, TrainingData, coordinates
+from hazeline.models.data import VECTOR, TrainingData
 from hazeline.models.passes import Blocks, Shards
 
 MAX_SWEEPS = 5_000
@@ -68,12 +68,12 @@ class LinearModel:
     coefficients: Sequence[Sequence[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        features = coordinates()
-        predictions = [
-            sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))
-            for intercept, *weights in self.coefficients
-        ]
-        return rows.withColumn(PREDICTIONS, F.array(*predictions)).drop(VECTOR)
+        def evaluate(intercept: float, *weights: float) -> Column:
+            terms = F.zip_with(VECTOR, F.lit(list(weights)), lambda value, weight: value * weight)
+            return F.aggregate(terms, F.lit(intercept), lambda so_far, term: so_far + term)
+
+        predictions = F.array(*(evaluate(*fit) for fit in self.coefficients))
+        return rows.withColumn(PREDICTIONS, predictions).drop(VECTOR)
 
     def save(self, folder: str, config: int) -> dict[str, Any]:
         return {"coefficients": self.coefficients[config]}

@@ -17,25 +17,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from hazeline.columns import KEY, LABEL, STATION
-from hazeline.models.base import PREDICTIONS, to_matrix
+from hazeline.models.base import PREDICTIONS, schema_with, to_matrix
 from hazeline.models.data import VECTOR, TrainingData
-from hazeline.models.regions import PART, REGION, Regions, answer_by_region
+from hazeline.models.regions import PART, REGION, WHOLE, Regions, by_region
 from hazeline.operators.dedup import top_rows
 from hazeline.session import NEIGHBOR_REGION_ROWS
 from hazeline.sources.folders import materialize
 
 # The column of a row's neighbours, nearest first; on ties the lower station, then the earlier time.
 NEIGHBORS = "neighbors"
-_NEIGHBORS_TYPE = "array<struct<distance: double, station_id: bigint, ts: timestamp_ntz, aqi: double>>"
+_NEIGHBOR_FIELDS = "distance double, station_id bigint, ts timestamp_ntz, aqi double"
 # How many distances a task works on at a time; this many stay in the processor's cache.
 _BLOCK_CELLS = 131_072
 
 
-def _nearest(k: int, queries: pa.Table, points: pa.Table) -> pa.Array:
-    """For each query, the ``k`` nearest of one region's points that lie within its radius."""
+def _nearest(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """Add to each query the ``k`` nearest of one region's points that lie within its radius."""
     points = points.sort_by([(name, "ascending") for name in KEY])
     q, p = to_matrix(queries[VECTOR]), to_matrix(points[VECTOR])
     query, point = _shortlist(k, q, p, queries["radius"].to_numpy())
@@ -49,7 +49,7 @@ def _nearest(k: int, queries: pa.Table, points: pa.Table) -> pa.Array:
         ["distance", *KEY, LABEL],
     )
     offsets = np.cumsum(np.concatenate([[0], np.minimum(found, k)]), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, neighbors)
+    return queries.append_column(NEIGHBORS, pa.ListArray.from_arrays(offsets, neighbors))
 
 
 def _shortlist(k: int, q: np.ndarray, p: np.ndarray, radius: np.ndarray) -> np.ndarray:
@@ -101,30 +101,32 @@ class NeighborIndex:
         found = self._search_regions(self.regions.locate(queries), k)
         if self.regions.tiers:
             found = materialize(found)
-            merged = F.array_sort(F.concat(NEIGHBORS, F.coalesce("abroad", F.array())))
+            merged = F.slice(F.sort_array(F.concat(NEIGHBORS, "abroad")), 1, k)
             found = found.join(self._search_abroad(found, k, reach), list(KEY), "left")
-            found = found.withColumn(NEIGHBORS, F.slice(merged, 1, k))
+            found = found.withColumn(NEIGHBORS, F.coalesce(merged, NEIGHBORS))
         return found.select(*rows.drop(VECTOR).columns, NEIGHBORS)
 
     def _search_abroad(self, found: DataFrame, k: int, reach: float) -> DataFrame:
         """Per row, the ``k`` best from other regions that beat or tie the last one found at home."""
         radius = F.coalesce(F.get(NEIGHBORS, k - 1)["distance"], F.lit(math.inf)).alias("radius")
-        queries = found.select(*KEY, VECTOR, PART, F.col(REGION).alias("home"), radius)
+        in_divided_part = found.where(F.col(REGION) != WHOLE)
+        queries = in_divided_part.select(*KEY, VECTOR, PART, F.col(REGION).alias("home"), radius)
         visits = self.regions.within(queries, F.col("radius") * (reach + 1e-12))
-        answers = self._search_regions(materialize(visits.where(F.col(REGION) != F.col("home"))), k)
+        answers = self._search_regions(visits.where(F.col(REGION) != F.col("home")), k)
         candidates = answers.select(*KEY, F.explode(NEIGHBORS).alias("candidate"))
         best = top_rows(candidates, KEY, ["candidate"], k)
         return best.groupBy(*KEY).agg(F.collect_list("candidate").alias("abroad"))
 
     def _search_regions(self, located: DataFrame, k: int) -> DataFrame:
-        kind = DataType.fromDDL(_NEIGHBORS_TYPE)
-        return answer_by_region(located, self.points, partial(_nearest, k), NEIGHBORS, kind)
+        schema = schema_with(located, NEIGHBORS, ArrayType(StructType.fromDDL(_NEIGHBOR_FIELDS)))
+        return by_region(located, self.points, partial(_nearest, k), schema)
 
 
 def mean_label(k: int) -> Column:
     """The mean index of the first ``k`` neighbours; null if there are none."""
     labels = F.slice(F.col(NEIGHBORS)[LABEL], 1, k)
-    return F.try_divide(F.aggregate(labels, F.lit(0.0), lambda a, b: a + b), F.size(labels))
+    total = F.aggregate(labels, F.lit(0.0), lambda so_far, label: so_far + label)
+    return F.try_divide(total, F.least(F.size(NEIGHBORS), F.lit(k)))
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Dividing the feature space into regions that each fit one task.
 
 Trees and neighbour searches need similar rows together. Rows belong to a ``part`` (a station, or
-one copy of the whole network), and a part with too many rows is cut into boxes, tier by tier,
-until a count shows that every box is within the limit. The boxes are tables, and rows find theirs
+one copy of the whole network), and a part with too many rows is cut up, tier by tier, until a
+count shows that every region is within the limit. The cuts are tables, and rows find their region
 by one join per tier, so nothing here has to fit a single machine.
 
 Regions are numbered like a heap: the whole part is 1, and the halves of ``r`` are ``2r`` and
@@ -11,37 +11,42 @@ Regions are numbered like a heap: the whole part is 1, and the halves of ``r`` a
 
 from __future__ import annotations
 
-import heapq
-import operator
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
-from hazeline.columns import KEY, LABEL
-from hazeline.models.base import from_matrix, schema_with, to_matrix
-from hazeline.models.data import VECTOR, coordinates
+from hazeline.columns import FEATURES, KEY, LABEL
+from hazeline.models.base import from_matrix, to_matrix
+from hazeline.models.data import VECTOR
 from hazeline.session import GROUP_ROWS
 from hazeline.sources.folders import materialize
 
 PART, REGION = "part", "region"
 PLACE = [PART, REGION]
+WHOLE = 1
 
-# One tier cuts a region into at most this many boxes, judging by about this many of its rows.
-FAN_OUT, GUIDE_ROWS = 128, 16_384
-# Boxes are aimed below the limit, so that few turn out above it and need another tier.
+# A tier judges a region by about this many of its points, and halves no piece with fewer than
+# the second number of them. That makes up to some 200 pieces, in at most the third number of steps.
+GUIDE_POINTS, MIN_GUIDE_POINTS, TIER_DEPTH = 16_384, 128, 12
+# Pieces are aimed below the limit, so that few turn out above it and need another tier.
 _FILL = 0.75
-_BOX_SCHEMA = "box_part bigint, parent bigint, box bigint, low array<double>, high array<double>"
+# A row is the tree of cuts of one region, with an array element per node. A point goes to the
+# node's ``child``, or to the node after that if it exceeds the threshold. Leaves lead to themselves.
+_TIER_SCHEMA = (
+    "part bigint, region bigint, feature array<bigint>, threshold array<double>, "
+    "child array<bigint>, piece array<bigint>"
+)
 
 
 @dataclass(frozen=True)
 class Regions:
-    """The boxes of each tier. A box holds the points above ``low`` and up to ``high``."""
+    """The cuts of each tier."""
 
     tiers: Sequence[DataFrame] = ()
 
@@ -51,6 +56,8 @@ class Regions:
 
         Cuts separate high labels from low ones if ``by_label``, else far points from near ones.
         """
+        if limit < MIN_GUIDE_POINTS:
+            raise ValueError(f"a region must be allowed at least {MIN_GUIDE_POINTS} points")
         regions = cls()
         while True:
             located = regions.locate(points)
@@ -59,70 +66,67 @@ class Regions:
             if crowded.isEmpty():
                 return regions
             guides = located.join(crowded, PLACE).where(
-                F.pmod(F.xxhash64(*PLACE, VECTOR), F.col("size")) < GUIDE_ROWS
+                F.pmod(F.xxhash64(*PLACE, VECTOR), F.col("size")) < GUIDE_POINTS
             )
-            cut = partial(_cut_region, limit, by_label)
-            boxes = spread(guides, PLACE).applyInArrow(lambda rows: cut(rows), _BOX_SCHEMA)
-            regions = cls([*regions.tiers, materialize(boxes)])
+            tier = spread(guides, PLACE).applyInArrow(
+                lambda rows: _cut_region(rows, limit, by_label), _TIER_SCHEMA
+            )
+            regions = cls([*regions.tiers, materialize(tier)])
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the ``region`` that holds each point."""
-        inside = ((x > low) & (x <= high) for x, low, high in _point_and_box())
-        return self._descend(points, reduce(operator.and_, inside))
-
-    def within(self, points: DataFrame, radius: Column) -> DataFrame:
-        """One row per point and ``region`` that comes as close to it as ``radius``."""
-        gaps = (F.greatest(low - x, x - high, F.lit(0.0)) for x, low, high in _point_and_box())
-        return self._descend(points, F.sqrt(sum(gap * gap for gap in gaps)) <= radius)
-
-    def _descend(self, points: DataFrame, enters: Column) -> DataFrame:
-        located = points.withColumn(REGION, F.lit(1).cast("bigint"))
-        is_child = (F.col(PART) == F.col("box_part")) & (F.col(REGION) == F.col("parent"))
-        for boxes in self.tiers:
-            entered = located.join(boxes, is_child & enters, "left")
-            located = entered.select(*points.columns, F.coalesce("box", REGION).alias(REGION))
+
+        def step(node: Column, _: Column) -> Column:
+            exceeds = F.col(VECTOR)[F.col("feature")[node]] > F.col("threshold")[node]
+            return F.col("child")[node] + exceeds.cast("int")
+
+        leaf = F.aggregate(F.lit([0] * TIER_DEPTH), F.lit(0).cast("bigint"), step)
+        region = F.coalesce(F.col("piece")[leaf], REGION).alias(REGION)
+        located = points.withColumn(REGION, F.lit(WHOLE).cast("bigint"))
+        for tier in self.tiers:
+            located = located.join(tier, PLACE, "left").select(*points.columns, region)
         return located
 
+    def within(self, points: DataFrame, distance: Column) -> DataFrame:
+        """One row per point and ``region`` that comes within ``distance`` of it."""
+        reached = points.select(
+            "*",
+            distance.alias("reach"),
+            F.lit(WHOLE).cast("bigint").alias(REGION),
+            F.lit([0.0] * len(FEATURES)).alias("gaps"),
+        )
+        for tier in self.tiers:
+            reached = materialize(by_region(reached, tier, _enter_pieces, reached.schema))
+        return reached.drop("reach", "gaps")
+
     def save(self, folder: str) -> int:
         """Write the tiers, and return their number."""
-        for number, boxes in enumerate(self.tiers):
-            boxes.write.parquet(f"{folder}/tier-{number}")
+        for number, tier in enumerate(self.tiers):
+            tier.write.parquet(f"{folder}/tier-{number}")
         return len(self.tiers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, n_tiers: int) -> Regions:
         paths = (f"{folder}/tier-{number}" for number in range(n_tiers))
-        return cls([spark.read.schema(_BOX_SCHEMA).parquet(path) for path in paths])
+        return cls([spark.read.schema(_TIER_SCHEMA).parquet(path) for path in paths])
 
 
-def _point_and_box() -> zip:
-    return zip(coordinates(), coordinates("low"), coordinates("high"))
-
-
-def _cut_region(limit: int, by_label: bool, guides: pa.Table) -> pa.Table:
-    """Halve the largest box of a region again and again, judging by a sample of its points."""
-    part, parent, size = (guides[name][0].as_py() for name in (*PLACE, "size"))
+def _cut_region(guides: pa.Table, limit: int, by_label: bool) -> pa.Table:
+    """Halve a region again and again, until by its guide points every piece is small enough."""
+    part, region, size = (guides[name][0].as_py() for name in (*PLACE, "size"))
     x, y = to_matrix(guides[VECTOR]), guides[LABEL].to_numpy()
-    unbounded = np.full(x.shape[1], np.inf)
-    boxes = [(-len(x), parent, np.lexsort(x.T), -unbounded, unbounded)]
-    while len(boxes) < FAN_OUT and -boxes[0][0] * size / len(x) > _FILL * limit:
-        _, box, rows, low, high = heapq.heappop(boxes)
+    too_many = max(MIN_GUIDE_POINTS, _FILL * limit * len(x) / size)
+    pieces, nodes = [(region, np.lexsort(x.T))], []
+    for piece, rows in pieces:
+        if len(rows) < too_many or piece >> TIER_DEPTH == region:
+            nodes.append((0, math.inf, len(nodes), piece))
+            continue
         feature, threshold = _best_cut(x[rows], y[rows] if by_label else None)
-        is_cut, is_low = np.arange(len(low)) == feature, x[rows, feature] <= threshold
-        left = (2 * box, rows[is_low], low, np.where(is_cut, threshold, high))
-        right = (2 * box + 1, rows[~is_low], np.where(is_cut, threshold, low), high)
-        for half in (left, right):
-            heapq.heappush(boxes, (-len(half[1]), *half))
-    _, numbers, _, lows, highs = zip(*boxes)
-    return pa.table(
-        {
-            "box_part": [part] * len(boxes),
-            "parent": [parent] * len(boxes),
-            "box": pa.array(numbers, pa.int64()),
-            "low": from_matrix(np.array(lows)),
-            "high": from_matrix(np.array(highs)),
-        }
-    )
+        nodes.append((feature, threshold, len(pieces), piece))
+        exceeds = x[rows, feature] > threshold
+        pieces += [(2 * piece, rows[~exceeds]), (2 * piece + 1, rows[exceeds])]
+    arrays = dict(zip(("feature", "threshold", "child", "piece"), zip(*nodes)))
+    return pa.Table.from_pylist([{PART: part, REGION: region, **arrays}])
 
 
 def _best_cut(x: np.ndarray, y: np.ndarray | None) -> tuple[int, float]:
@@ -130,18 +134,46 @@ def _best_cut(x: np.ndarray, y: np.ndarray | None) -> tuple[int, float]:
 
     Each side gets at least a third of the rows, or as close to that as ties allow.
     """
-    order = np.argsort(x, axis=0, kind="stable")
+    order = np.argsort(x, axis=0)
     values = np.take_along_axis(x, order, axis=0)
     target = values if y is None else y[order]
     n_left = np.arange(1, len(x))[:, None]
-    gain = np.cumsum(target - target.mean(axis=0), axis=0)[:-1] ** 2 / (n_left * n_left[::-1])
-    balance = np.minimum(np.minimum(n_left, n_left[::-1]), len(x) / 3) * (values[:-1] < values[1:])
-    row, feature = np.unravel_index(np.where(balance == balance.max(), gain, -1).argmax(), gain.shape)
-    below, above = values[row : row + 2, feature]
+    n_right = len(x) - n_left
+    gain = np.cumsum(target - target.mean(axis=0), axis=0)[:-1] ** 2 / (n_left * n_right)
+    balance = np.minimum(np.minimum(n_left, n_right), len(x) / 3) * (values[:-1] < values[1:])
+    row, feature = divmod(int(np.where(balance == balance.max(), gain, -1).argmax()), x.shape[1])
+    below, above = values[row : row + 2, feature].tolist()
     middle = (below + above) / 2
     return feature, middle if middle < above else below
 
 
+def _enter_pieces(points: pa.Table, tier: pa.Table) -> pa.Table:
+    """Send each point down both sides of a cut for as long as the far side is within its reach.
+
+    ``gaps`` holds, per feature, how far the point lies outside the piece that it has entered.
+    """
+    if not len(tier):
+        return points
+    (cuts,) = tier.to_pylist()
+    x, reach = to_matrix(points[VECTOR]), points["reach"].to_numpy()
+    pending, arrived = [(0, np.arange(len(x)), to_matrix(points["gaps"]))], []
+    while pending:
+        node, rows, gaps = pending.pop()
+        feature, child = cuts["feature"][node], cuts["child"][node]
+        if child == node:
+            arrived.append((rows, np.full(len(rows), cuts["piece"][node]), gaps))
+            continue
+        excess = x[rows, feature] - cuts["threshold"][node]
+        for side, gap in enumerate((excess, -excess)):
+            wider = gaps.copy()
+            wider[:, feature] = np.maximum(gaps[:, feature], gap)
+            is_near = np.linalg.norm(wider, axis=1) <= reach[rows]
+            pending.append((child + side, rows[is_near], wider[is_near]))
+    rows, pieces, gaps = map(np.concatenate, zip(*arrived))
+    entered = points.drop_columns([REGION, "gaps"]).take(rows)
+    return entered.append_column(REGION, [pieces]).append_column("gaps", from_matrix(gaps))
+
+
 def spread(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group for work that is heavy per byte, so Spark must not merge the partitions by size."""
     spark = df.sparkSession
@@ -152,17 +184,16 @@ def spread(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     return df.repartition(tasks, *keys).groupBy(*keys)
 
 
-def answer_by_region(
+def by_region(
     queries: DataFrame,
     contents: DataFrame,
-    answer: Callable[[pa.Table, pa.Table], pa.Array],
-    name: str,
-    kind: DataType,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
-    """Add to each located query the column that ``answer`` computes from its region's contents.
+    """The rows that ``answer`` makes of located queries and the contents of their region.
 
     A region that attracts many queries is served by several tasks, each with a copy of its
-    contents. Regions without queries are not shuffled at all.
+    contents. The contents of regions without queries are dropped before they reach Python.
     """
     shards = F.ceil(F.count("*") / GROUP_ROWS.of(queries.sparkSession)).alias("shards")
     demand = materialize(queries.groupBy(*PLACE).agg(shards))
@@ -172,10 +203,8 @@ def answer_by_region(
     copied = contents.join(demand, PLACE).select(
         *contents.columns, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     )
-
-    def apply(rows: pa.Table, content: pa.Table) -> pa.Table:
-        return rows.drop_columns("shard").append_column(name, answer(rows, content))
-
     keys = [*PLACE, "shard"]
     together = spread(asked, keys).cogroup(spread(copied, keys))
-    return together.applyInArrow(apply, schema_with(queries, name, kind))
+    return together.applyInArrow(
+        lambda rows, content: answer(rows.drop_columns("shard"), content), schema.toNullable()
+    )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import KEY
 from hazeline.models.base import PREDICTIONS, Model
-from hazeline.models.data import Scaler
+from hazeline.models.data import Scaler, TrainingData
 from hazeline.models.families import BY_NAME, Family
 from hazeline.sources.folders import read_json, write_json
 from hazeline.sources.versioned import VersionedFolder
@@ -20,12 +18,7 @@ _MANIFEST = "model.json"
 
 
 def save_model(
-    folder: VersionedFolder,
-    family: Family,
-    config: str,
-    model: Model,
-    scaler: Scaler,
-    scores: Mapping[str, Any] | None = None,
+    folder: VersionedFolder, family: Family, config: str, model: Model, data: TrainingData
 ) -> None:
     """Save one configuration of a fitted family in place of the folder's earlier model."""
     with folder.commit(full=True) as path:
@@ -33,8 +26,8 @@ def save_model(
             "family": family.name,
             "config": config,
             "parameters": asdict(family.grid[config]),
-            "scores": dict(scores or {}),
-            "scaler": asdict(scaler),
+            "train_rows": data.train_rows,
+            "scaler": asdict(data.scaler),
             "state": model.save(path, list(family.grid).index(config)),
         }
         write_json(folder.spark, f"{path}/{_MANIFEST}", manifest)
@@ -42,12 +35,12 @@ def save_model(
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model as loaded from its folder, with the scores that it had when it was chosen."""
+    """A model as loaded from its folder. ``version`` counts the models that were saved there."""
 
     family: str
     config: str
     version: int
-    scores: Mapping[str, Any]
+    train_rows: int
     scaler: Scaler
     model: Model
 
@@ -60,7 +53,7 @@ class SavedModel:
         saved = read_json(folder.spark, f"{path}/{_MANIFEST}")
         model = BY_NAME[saved["family"]].model_class.load(folder.spark, path, saved["state"])
         scaler = Scaler(**saved["scaler"])
-        return cls(saved["family"], saved["config"], version, saved["scores"], scaler, model)
+        return cls(saved["family"], saved["config"], version, saved["train_rows"], scaler, model)
 
     def predict(self, features: DataFrame, *keep: str) -> DataFrame:
         """Scale feature rows as in training, and return key, ``keep`` and ``prediction``."""

@@ -45,9 +45,7 @@ class Trial:
     @classmethod
     def run(cls, family: Family, data: TrainingData, *, keep_predictions: bool = False) -> Trial:
         """Fit on the train rows and score on all. Keep the predictions if they are read again."""
-        if not data.train_rows:
-            raise ValueError("there are no train rows to fit a model on")
-        model = family.fit(data, list(family.grid.values()))
+        model = family.fit_all(data)
         predictions = model.predict(data.rows)
         if keep_predictions:
             predictions = materialize(predictions)
@@ -62,8 +60,7 @@ class Trial:
         return min(self.scores, key=lambda config: ranking_score(self.scores[config]))
 
     def save_best(self, folder: VersionedFolder) -> None:
-        scores = self.scores[self.best]
-        save_model(folder, self.family, self.best, self.model, self.data.scaler, scores)
+        save_model(folder, self.family, self.best, self.model, self.data)
 
 
 def comparison_table(trials: Sequence[Trial]) -> DataFrame:
@@ -82,10 +79,18 @@ def comparison_table(trials: Sequence[Trial]) -> DataFrame:
     return small_table(trials[0].predictions.sparkSession, rows, _COMPARISON_SCHEMA)
 
 
+def train_and_save(folder: VersionedFolder, family: Family, data: TrainingData) -> None:
+    """Save the family's best model. With one configuration there is nothing to score or choose."""
+    if len(family.grid) > 1:
+        Trial.run(family, data).save_best(folder)
+    else:
+        save_model(folder, family, next(iter(family.grid)), family.fit_all(data), data)
+
+
 def load_or_train(
     folder: VersionedFolder, family: Family, data: Callable[[], TrainingData]
 ) -> SavedModel:
     """The model in ``folder``. If there is none, ``family`` is trained and its best saved first."""
     if not folder.exists():
-        Trial.run(family, data()).save_best(folder)
+        train_and_save(folder, family, data())
     return SavedModel.load(folder)

@@ -19,9 +19,9 @@ from hazeline.models.base import PREDICTIONS
 from hazeline.models.data import VECTOR, TrainingData
 from hazeline.models.families import Family
 from hazeline.models.neighbors import NEIGHBORS, NeighborIndex, mean_label
-from hazeline.models.saved import SavedModel, save_model
+from hazeline.models.saved import SavedModel
 from hazeline.models.svr import linear_objective
-from hazeline.models.trials import Trial, comparison_table, ranking_score
+from hazeline.models.trials import Trial, comparison_table, ranking_score, train_and_save
 from hazeline.operators.scoring import SCORES, TEST, time_split
 from hazeline.operators.skew import BusyStations
 from hazeline.operators.statistics import for_sketching
@@ -210,9 +210,8 @@ def train_station_forests(
     workspace = Workspace(spark, work_dir)
     data = training_data(workspace, data_dir)
     family = families.STATION_FORESTS
-    ((config, settings),) = family.grid.items()
     folder = workspace.model_folder(family.name)
-    save_model(folder, family, config, family.fit(data, [settings]), data.scaler)
+    train_and_save(folder, family, data)
 
     trained = data.train.groupBy(STATION).agg(
         F.count("*").alias("train_rows"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")
