@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import LABEL, STATION
 from hazeline.functions.numeric import clip
-from hazeline.models.base import DOUBLES, PREDICTIONS, from_matrix, to_matrix
+from hazeline.models.base import DOUBLES, PREDICTIONS, from_matrix, schema_with, to_matrix
 from hazeline.models.data import VECTOR, TrainingData, coordinates
 from hazeline.models.regions import PART, PLACE, REGION, Regions, by_region, spread
 from hazeline.models.trees import NODE, Points, prune, sum_of_trees
