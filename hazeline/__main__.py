@@ -30,8 +30,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
+                is_public = function.__module__ == entry.name and not name.startswith("_")
                 takes = list(inspect.signature(function).parameters)[:2]
-                if not name.startswith("_") and takes == ["spark", "data_dir"]:
+                if is_public and takes == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -89,7 +90,8 @@ def sub_index(concentration: Column | str, bands: Sequence[Band]) -> Column:
     )
 
 
-def air_quality_index(pm2_5: Column | str = "pm2_5", pm10: Column | str = "pm10") -> Column:
+@cache
+def air_quality_index(pm2_5: str = "pm2_5", pm10: str = "pm10") -> Column:
     """The larger of both sub-indices, to one decimal. Never null, always in 0 to 500."""
     worst = F.greatest(sub_index(pm2_5, EPA_SCALE["pm2_5"]), sub_index(pm10, EPA_SCALE["pm10"]))
     return round_half_even(worst, 1)

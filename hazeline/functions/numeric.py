@@ -15,6 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_double(value: float | None) -> str:
+    """A number as SQL text, with every digit. Long formulas are quicker to build as text."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Turn NaN into null and leave infinities alone."""
     return F.nanvl(value, F.lit(None))

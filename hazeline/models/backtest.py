@@ -8,27 +8,26 @@ follow from sums of products, so each station is reduced to one row before any P
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES, LABEL, STATION
 from hazeline.functions.numeric import flush_to_zero
 from hazeline.models.base import to_matrix
 from hazeline.operators.stations import Stations
+from hazeline.operators.statistics import cross_products
 
 # The latest one in this many labelled rows is held out.
 TEST_ONE_IN = 5
 ALPHA = 1.0
 
-_INPUTS = (*FEATURES, "next_aqi")
-_TERMS = ("one", *_INPUTS)
+_TERMS = (*FEATURES, "next_aqi")
 _RESULT_SCHEMA = (
-    "station_id bigint, train_rows bigint, test_rows bigint, test_from timestamp_ntz, "
-    "persistence_rmse double, train_rmse double, test_rmse double"
+    "station_id bigint, test_from timestamp_ntz, persistence_mse double, "
+    "train_rows bigint, train_mse double, test_rows bigint, test_mse double"
 )
 
 
@@ -36,68 +35,59 @@ def ridge_backtest(features: DataFrame, stations: Stations) -> DataFrame:
     """Per station with two labelled rows: the ridge's errors, and that of assuming no change."""
     labelled = stations.with_next(stations.with_number(features, "seq_no"), LABEL, "next_aqi")
     labelled = stations.with_totals(labelled.where("next_aqi IS NOT NULL"), {"n": F.count("*")})
-    is_test = F.col("seq_no") > F.col("n") - F.ceil(F.col("n") / TEST_ONE_IN)
-    rows = labelled.where("n > 1").withColumn("is_test", is_test)
-
+    held_out = F.col("seq_no") > F.col("n") - F.ceil(F.col("n") / TEST_ONE_IN)
+    rows = labelled.where("n > 1").withColumn("is_test", held_out)
+
+    is_test, step = F.col("is_test"), F.col("next_aqi") - F.col(LABEL)
+    facts = {
+        "test_from": F.min(F.when(is_test, F.col("ts"))),
+        "persistence_mse": F.avg(F.when(is_test, step * step)),
+    }
     # Measuring from a train value keeps the sums small, and exactly 0 for a constant column.
-    origins = {f"min_{name}": F.min(F.when(~F.col("is_test"), F.col(name))) for name in _INPUTS}
-    shifted = stations.with_totals(rows, origins).select(
-        STATION,
-        "is_test",
-        "ts",
-        (F.col("next_aqi") - F.col(LABEL)).alias("step"),
-        F.lit(1.0).alias("one"),
-        *((F.col(name).cast("double") - F.col(f"min_{name}")).alias(name) for name in _INPUTS),
+    origins = {f"min_{name}": F.expr(f"min(if(is_test, NULL, {name}))") for name in _TERMS}
+    shifted = stations.with_totals(rows, {**facts, **origins}).withColumns(
+        {name: F.expr(f"double({name}) - min_{name}") for name in _TERMS}
     )
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(_TERMS, 2))
-    sides = shifted.groupBy(STATION, "is_test").agg(
-        F.count("*").alias("rows"),
-        F.min("ts").alias("first_ts"),
-        F.sqrt(F.avg(F.col("step") * F.col("step"))).alias("step_rmse"),
-        F.expr(f"array({products})").alias("sums"),
+    summed = (
+        cross_products(shifted, [STATION, *facts, "is_test"], _TERMS)
+        .groupBy(STATION, *facts)
+        .agg(
+            F.min_by("products", "is_test").alias("train"),
+            F.max_by("products", "is_test").alias("test"),
+        )
     )
-
-    def on_side(test: bool, name: str) -> Column:
-        return F.max(F.when(F.col("is_test") == test, F.col(name)))
-
-    summed = sides.groupBy(STATION).agg(
-        on_side(False, "rows").alias("train_rows"),
-        on_side(True, "rows").alias("test_rows"),
-        on_side(True, "first_ts").alias("test_from"),
-        on_side(True, "step_rmse").alias("persistence_rmse"),
-        on_side(False, "sums").alias("train_sums"),
-        on_side(True, "sums").alias("test_sums"),
-    )
-    errors = ("train_rmse", "test_rmse", "persistence_rmse")
-    return summed.mapInArrow(_fit_and_score, _RESULT_SCHEMA).select(
-        STATION, "train_rows", "test_rows", "test_from", *(flush_to_zero(e).alias(e) for e in errors)
+    errors = (
+        flush_to_zero(F.sqrt(f"{name}_mse")).alias(f"{name}_rmse")
+        for name in ("train", "test", "persistence")
     )
+    scored = summed.mapInArrow(_fit_and_score, _RESULT_SCHEMA)
+    return scored.select(STATION, "train_rows", "test_rows", "test_from", *errors)
 
 
-def _symmetric(sums: pa.Array) -> np.ndarray:
-    """Each station's products as a full matrix over (1, features, label)."""
-    row, column = np.triu_indices(len(_TERMS))
-    matrices = np.empty((len(sums), len(_TERMS), len(_TERMS)))
-    matrices[:, row, column] = matrices[:, column, row] = to_matrix(sums, len(row))
-    return matrices
+def _error_vectors(train: np.ndarray) -> np.ndarray:
+    """Fit each station's ridge; the result times (1, features, label) is a row's error."""
+    n, totals = train[:, :1, :1], train[:, 1:, :1]
+    scatter = train[:, 1:, 1:] - totals * totals.mT / n
+    variance = np.diagonal(scatter / n, axis1=1, axis2=2)[:, :-1, None]
+    scale = np.sqrt(np.where(variance > 0, variance, 1.0))
+    gram = scatter[:, :-1, :-1] / scale / scale.mT + ALPHA * np.eye(len(FEATURES))
+    slopes = np.linalg.solve(gram, scatter[:, :-1, -1:] / scale) / scale
+    error = np.concatenate([slopes, -np.ones_like(n)], axis=1)
+    return np.concatenate([-error.mT @ totals / n, error], axis=1)
 
 
 def _fit_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve the ridge problems of a whole batch of stations at once."""
+    """Replace the products of a whole batch of stations by their row counts and errors."""
+    width = len(_TERMS) + 1
     for batch in batches:
-        train, test = _symmetric(batch["train_sums"]), _symmetric(batch["test_sums"])
-        n, totals = train[:, :1, :1], train[:, 1:, :1]
-        scatter = train[:, 1:, 1:] - totals * totals.swapaxes(1, 2) / n
-        variance = np.diagonal(scatter / n, axis1=1, axis2=2)[:, :-1, None]
-        scale = np.sqrt(np.where(variance > 0, variance, 1.0))
-        gram = scatter[:, :-1, :-1] / scale / scale.swapaxes(1, 2) + ALPHA * np.eye(len(FEATURES))
-        slopes = np.linalg.solve(gram, scatter[:, :-1, -1:] / scale) / scale
-
-        # A row's error is this vector times (1, features, label), so its squares sum from products.
-        error = np.concatenate([slopes, -np.ones_like(n)], axis=1)
-        error = np.concatenate([-error.swapaxes(1, 2) @ totals / n, error], axis=1)
-        result = batch.drop_columns(["train_sums", "test_sums"])
-        for name, sums in (("train_rmse", train), ("test_rmse", test)):
-            mean_square = (error.swapaxes(1, 2) @ sums @ error / sums[:, :1, :1]).ravel()
-            result = result.append_column(name, pa.array(np.sqrt(np.maximum(mean_square, 0))))
+        sides = {
+            side: to_matrix(batch[side], width * width).reshape(-1, width, width)
+            for side in ("train", "test")
+        }
+        error, result = _error_vectors(sides["train"]), batch.drop_columns(list(sides))
+        for side, products in sides.items():
+            n_rows = products[:, 0, 0]
+            mean_square = np.maximum((error.mT @ products @ error).ravel() / n_rows, 0)
+            result = result.append_column(f"{side}_rows", pa.array(n_rows, pa.int64()))
+            result = result.append_column(f"{side}_mse", pa.array(mean_square))
         yield result

@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES, KEY, LABEL
-from hazeline.functions.numeric import is_constant
-from hazeline.operators.scoring import TRAIN, data_split
-from hazeline.sources.folders import materialize
+from hazeline.functions.numeric import sql_double
+from hazeline.operators.scoring import TRAIN
 
 # The column that holds a row's scaled features as an array.
 VECTOR = "features"
 
 
-def coordinates(vector: str = VECTOR) -> list[Column]:
-    """The elements of a feature array, as columns."""
-    return [F.col(vector)[place] for place in range(len(FEATURES))]
+def coordinates() -> list[Column]:
+    """The elements of the feature array, as columns."""
+    return [F.expr(f"{VECTOR}[{place}]") for place in range(len(FEATURES))]
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class Scaler:
 
     def scaled(self) -> dict[str, Column]:
         return {
-            name: (F.col(name).cast("double") - mean) / deviation
+            name: F.expr(f"({name} - {sql_double(mean)}) / {sql_double(deviation)}")
             for name, mean, deviation in zip(self.names, self.means, self.deviations)
         }
 
@@ -52,13 +51,11 @@ class TrainingData:
     label_range: tuple[float, float]
 
     @classmethod
-    def prepare(cls, features: DataFrame, split: Column | None = None) -> TrainingData:
-        """Split the feature rows, at random by default, write them, and measure the train rows."""
-        side = data_split() if split is None else split
-        table = materialize(features.withColumn("data_split", side))
+    def of(cls, table: DataFrame) -> TrainingData:
+        """Measure the train side of split feature rows, which should be cheap to read again."""
 
         def deviation(name: str) -> Column:
-            return F.when(is_constant(name), 1.0).otherwise(F.stddev_pop(name))
+            return F.expr(f"if(min({name}) = max({name}), 1, stddev_pop({name}))")
 
         means, deviations, *totals, lowest, highest = (
             table.where(F.col("data_split") == TRAIN)
@@ -75,6 +72,10 @@ class TrainingData:
         )
         return cls(table, Scaler(FEATURES, means, deviations), *totals, (lowest, highest))
 
+    def side(self, split: str) -> DataFrame:
+        """The unscaled rows of one split."""
+        return self.table.where(F.col("data_split") == split)
+
     @property
     def rows(self) -> DataFrame:
         """Key, split, label and scaled feature array of every row."""
@@ -82,4 +83,5 @@ class TrainingData:
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where(F.col("data_split") == TRAIN).drop("data_split")
+        """Key, label and scaled feature array of the train rows."""
+        return self.side(TRAIN).select(*KEY, LABEL, self.scaler.vector())

@@ -8,8 +8,9 @@ from functools import partial
 from typing import Any
 
 from hazeline.models.base import Model
+from hazeline.models.boosting import BoostedTrees, BoostingSettings
 from hazeline.models.data import TrainingData
-from hazeline.models.ensembles import BoostedTrees, BoostingSettings, Forests, ForestSettings
+from hazeline.models.forests import Forests, ForestSettings
 from hazeline.models.linear import ElasticPenalty, LinearModel, RidgePenalty, fit_linear
 from hazeline.models.neighbors import NearestNeighbors, NeighborSettings
 from hazeline.models.neural import NetworkSettings, NeuralNetworks

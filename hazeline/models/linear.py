@@ -6,7 +6,7 @@ gathers those, and each configuration is then a twelve-dimensional problem.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,10 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.columns import FEATURES
+from hazeline.columns import FEATURES, LABEL
+from hazeline.functions.numeric import sql_double
 from hazeline.models.base import PREDICTIONS
 from hazeline.models.data import VECTOR, TrainingData
-from hazeline.models.passes import Blocks, Shards
+from hazeline.operators.scoring import TRAIN
+from hazeline.operators.statistics import cross_products
 
 MAX_SWEEPS = 5_000
 _TOLERANCE = 1e-10
@@ -69,8 +71,8 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def evaluate(intercept: float, *weights: float) -> Column:
-            terms = F.zip_with(VECTOR, F.lit(list(weights)), lambda value, weight: value * weight)
-            return F.aggregate(terms, F.lit(intercept), lambda so_far, term: so_far + term)
+            terms = (f"{VECTOR}[{n}] * {sql_double(weight)}" for n, weight in enumerate(weights))
+            return F.expr(" + ".join([sql_double(intercept), *terms]))
 
         predictions = F.array(*(evaluate(*fit) for fit in self.coefficients))
         return rows.withColumn(PREDICTIONS, predictions).drop(VECTOR)
@@ -85,13 +87,9 @@ class LinearModel:
 
 def fit_linear(data: TrainingData, grid: Sequence[RidgePenalty | ElasticPenalty]) -> LinearModel:
     """Fit every penalty of ``grid`` from one pass. The intercept is never penalised."""
-
-    def cross_products(blocks: Blocks) -> Iterator[np.ndarray]:
-        for x, y in blocks:
-            columns = np.column_stack([np.ones(len(y)), x, y])
-            yield (columns.T @ columns).ravel()
-
-    sums = Shards.of(data.train).sum(cross_products).reshape(len(FEATURES) + 2, -1)
+    scaled = data.side(TRAIN).withColumns(data.scaler.scaled())
+    (products,) = cross_products(scaled, [], [*FEATURES, LABEL]).first()
+    sums = np.reshape(products, (len(FEATURES) + 2, -1))
     n_rows, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
     centered = sums[1:, 1:] - n_rows * np.outer(means, means)
     fits = [penalty.solve(centered[:-1, :-1], centered[:-1, -1], n_rows) for penalty in grid]

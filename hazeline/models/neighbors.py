@@ -83,8 +83,10 @@ class NeighborIndex:
         Of rows with equal features only the first ``k`` can ever be found, so the rest is left out.
         """
         rows = train.withColumn(PART, cls._part(by_station))
-        points = materialize(top_rows(rows, [F.xxhash64(VECTOR), PART, VECTOR], KEY, k).drop("place"))
-        regions = Regions.divide(points, NEIGHBOR_REGION_ROWS.of(train.sparkSession), by_label=False)
+        firsts = top_rows(rows, [F.xxhash64(VECTOR), PART, VECTOR], KEY, k)
+        points = materialize(firsts.drop("place"))
+        limit = NEIGHBOR_REGION_ROWS.of(train.sparkSession)
+        regions = Regions.divide(points, limit, by_label=False)
         return cls(regions, regions.locate(points), by_station)
 
     @staticmethod
@@ -107,7 +109,7 @@ class NeighborIndex:
         return found.select(*rows.drop(VECTOR).columns, NEIGHBORS)
 
     def _search_abroad(self, found: DataFrame, k: int, reach: float) -> DataFrame:
-        """Per row, the ``k`` best from other regions that beat or tie the last one found at home."""
+        """Per row, the ``k`` best from other regions that beat or tie the last found at home."""
         radius = F.coalesce(F.get(NEIGHBORS, k - 1)["distance"], F.lit(math.inf)).alias("radius")
         in_divided_part = found.where(F.col(REGION) != WHOLE)
         queries = in_divided_part.select(*KEY, VECTOR, PART, F.col(REGION).alias("home"), radius)

@@ -64,9 +64,7 @@ class NetworkSettings:
             outputs.append(np.maximum(z, 0) if self.activation == "relu" else np.tanh(z))
         return [*outputs, outputs[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
-    def gradient(
-        self, layers: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray
-    ) -> np.ndarray:
+    def gradient(self, layers: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The flat gradient of half the squared errors plus half the penalty, per row."""
         *inputs, predicted = self.forward(layers, x)
         delta, parts = predicted - y[:, None], []
@@ -141,13 +139,14 @@ class NeuralNetworks:
 
     @classmethod
     def fit(cls, data: TrainingData, grid: Sequence[NetworkSettings]) -> NeuralNetworks:
-        with shuffled_shards(data) as shards:
+        with shuffled_shards(data, len(grid)) as shards:
             fit_one = partial(_fit_network, data, shards)
             return cls(grid, concurrently(data.table.sparkSession, fit_one, grid))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def evaluate(x: np.ndarray) -> np.ndarray:
-            return np.hstack([s.forward(s.layers(w), x)[-1] for s, w in zip(self.grid, self.weights)])
+            networks = zip(self.grid, self.weights)
+            return np.hstack([net.forward(net.layers(weights), x)[-1] for net, weights in networks])
 
         return predict_in_batches(rows, evaluate)
 

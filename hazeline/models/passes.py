@@ -1,7 +1,7 @@
 """Passes over the train rows in which every partition yields a vector and the vectors add up.
 
-Linear, support-vector and neural fits all have this shape. Only the vector, whose length the
-model fixes, ever leaves the executors.
+Support-vector and neural fits have this shape. Only the vector, whose length the model fixes, ever
+leaves the executors.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ def _as_batch(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"packed": [values.astype("<f8").tobytes()]})
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _as_batch(np.column_stack([to_matrix(batch[VECTOR]), batch[LABEL]]))
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for packed in batch["packed"]:
@@ -51,17 +56,6 @@ class Shards:
     blocks: DataFrame
     count: int
 
-    @classmethod
-    def of(cls, train: DataFrame, count: int | None = None) -> Shards:
-        """The rows as they are partitioned."""
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _as_batch(np.column_stack([to_matrix(batch[VECTOR]), batch[LABEL]]))
-
-        blocks = train.select(VECTOR, LABEL).mapInArrow(pack, "packed binary")
-        return cls(blocks, count or train.rdd.getNumPartitions())
-
     def sum(self, contribute: Callable[[Blocks], Iterator[np.ndarray]]) -> np.ndarray:
         """The sum of all vectors that ``contribute`` yields for the blocks of each partition."""
 
@@ -79,20 +73,20 @@ class Shards:
 
 
 @contextmanager
-def shuffled_shards(data: TrainingData) -> Iterator[Shards]:
-    """All train rows in a reproducible random order, cached for the duration of a fit.
+def shuffled_shards(data: TrainingData, fits: int = 1) -> Iterator[Shards]:
+    """All train rows in a reproducible random order, cached for ``fits`` that share the cores.
 
     The cache keeps its lineage back to the written training table, so a lost shard is rebuilt.
     """
-    cores = data.table.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(data.table.sparkSession.sparkContext.defaultParallelism / fits)
     count = max(
         min(cores, math.ceil(data.train_rows / MIN_SHARD_ROWS)),
         math.ceil(data.train_rows / MAX_SHARD_ROWS),
     )
     draw = F.xxhash64(*KEY)
-    shards = Shards.of(data.train.repartition(count, draw).sortWithinPartitions(draw), count)
-    shards.blocks.persist()
+    shuffled = data.train.repartition(count, draw).sortWithinPartitions(draw)
+    blocks = shuffled.select(VECTOR, LABEL).mapInArrow(_pack, "packed binary").persist()
     try:
-        yield shards
+        yield Shards(blocks, count)
     finally:
-        shards.blocks.unpersist()
+        blocks.unpersist()

@@ -37,7 +37,7 @@ GUIDE_POINTS, MIN_GUIDE_POINTS, TIER_DEPTH = 16_384, 128, 12
 # Pieces are aimed below the limit, so that few turn out above it and need another tier.
 _FILL = 0.75
 # A row is the tree of cuts of one region, with an array element per node. A point goes to the
-# node's ``child``, or to the node after that if it exceeds the threshold. Leaves lead to themselves.
+# node's ``child``, or to the next node if it exceeds the threshold. Leaves lead to themselves.
 _TIER_SCHEMA = (
     "part bigint, region bigint, feature array<bigint>, threshold array<double>, "
     "child array<bigint>, piece array<bigint>"
@@ -174,12 +174,12 @@ def _enter_pieces(points: pa.Table, tier: pa.Table) -> pa.Table:
     return entered.append_column(REGION, [pieces]).append_column("gaps", from_matrix(gaps))
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 4) -> GroupedData:
     """Group for work that is heavy per byte, so Spark must not merge the partitions by size."""
     spark = df.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        4 * spark.sparkContext.defaultParallelism,
+        tasks_per_core * spark.sparkContext.defaultParallelism,
     )
     return df.repartition(tasks, *keys).groupBy(*keys)
 

@@ -35,7 +35,7 @@ _FINEST_SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class SvrSettings:
-    """``kernel`` is linear, radial, cubic or sigmoid; ``c`` weighs the errors beyond ``epsilon``."""
+    """``kernel`` is linear, radial, cubic or sigmoid; ``c`` weighs errors beyond ``epsilon``."""
 
     kernel: str
     c: float
@@ -43,7 +43,7 @@ class SvrSettings:
 
 
 def kernel_matrix(kernel: str, landmarks: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Every row of ``x`` against every landmark, with gamma 1/12 for twelve unit-variance inputs."""
+    """Every row of ``x`` against every landmark, with gamma 1/12 for twelve scaled features."""
     gamma = 1 / x.shape[1]
     inner = (gamma * x) @ landmarks.T
     if kernel == "radial":
@@ -144,7 +144,7 @@ class KernelSvr:
             whitening = vectors[:, kept] / np.sqrt(np.abs(values[kept]))
             return _minimize(data, shards, settings, expand, whitening)
 
-        with shuffled_shards(data) as shards:
+        with shuffled_shards(data, len(grid)) as shards:
             fits = concurrently(data.table.sparkSession, partial(fit_one, shards), grid)
         return cls(grid, landmarks, fits)
 

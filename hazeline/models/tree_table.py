@@ -1,0 +1,131 @@
+"""Tree ensembles held as Spark tables.
+
+A deep forest has more nodes than there are train rows, so it cannot live on one machine the way a
+Spark ML forest does. Here each tree is a trunk and many crowns (after Gieseke and Igel, 2018). The
+trunk divides the rows into regions that fit a task; one shuffle brings each region together, and
+a task grows its crowns. To predict, rows are shuffled to the crowns of their region.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazeline.columns import LABEL, STATION
+from hazeline.models.base import DOUBLES, PREDICTIONS, from_matrix, schema_with, to_matrix
+from hazeline.models.data import VECTOR, coordinates
+from hazeline.models.regions import PART, PLACE, REGION, Regions, by_region, spread
+from hazeline.models.trees import NODE
+from hazeline.session import Limit
+from hazeline.sources.folders import materialize
+
+# A row holds some trees of one region: their numbers, their nodes and the region's train rows.
+CROWN_SCHEMA = (
+    "part bigint, region bigint, trees array<bigint>, nodes binary, weight double, mean double"
+)
+# Growing is slow enough that regions should rarely have to queue within a task.
+_GROWING_TASKS_PER_CORE = 16
+
+
+class RegionPoints(NamedTuple):
+    """The distinct train points of a region: features, mean label and number of rows."""
+
+    part: int
+    region: int
+    x: np.ndarray
+    y: np.ndarray
+    weight: np.ndarray
+
+
+Grow = Callable[[RegionPoints], Iterator[tuple[list[int], np.ndarray]]]
+Vote = Callable[[dict[str, Any], np.ndarray], np.ndarray]
+
+
+def nodes_of(crown: dict[str, Any]) -> np.ndarray:
+    """The nodes in a row of the table of crowns."""
+    return np.frombuffer(crown["nodes"], NODE)
+
+
+def _in_parts(rows: DataFrame, parts: Column) -> DataFrame:
+    return rows.withColumn(PART, F.explode(parts.cast("array<bigint>")))
+
+
+@dataclass(frozen=True)
+class TreeTable:
+    """Trunks as regions, and the crowns that were grown in them."""
+
+    regions: Regions
+    crowns: DataFrame
+
+    @classmethod
+    def grow(
+        cls, train: DataFrame, parts: Column, grow: Grow, limit: Limit, by_station: bool = False
+    ) -> TreeTable:
+        """Call ``grow`` in every region of each of a row's ``parts``, for numbered trees.
+
+        Rows with equal features become one weighted point first, so copies cannot crowd a region.
+        """
+        keys = [STATION] if by_station else []
+        merged = train.groupBy(*keys, *coordinates()).agg(
+            F.array(*coordinates()).alias(VECTOR),
+            F.avg(LABEL).alias(LABEL),
+            F.count("*").alias("weight"),
+        )
+        points = _in_parts(materialize(merged.select(*keys, VECTOR, LABEL, "weight")), parts)
+        regions = Regions.divide(points, limit.of(train.sparkSession), by_label=True)
+
+        def grow_region(rows: pa.Table) -> pa.Table:
+            part, region = (rows[name][0].as_py() for name in PLACE)
+            # A fixed order makes the random draws the same when a lost task is run again.
+            rows = rows.take(np.lexsort(to_matrix(rows[VECTOR]).T[::-1]))
+            y, weight = rows[LABEL].to_numpy(), rows["weight"].to_numpy()
+            about = {"weight": float(weight.sum()), "mean": np.average(y, weights=weight)}
+            grown = grow(RegionPoints(part, region, to_matrix(rows[VECTOR]), y, weight))
+            return pa.Table.from_pylist(
+                [
+                    {PART: part, REGION: region, "trees": trees, "nodes": nodes.tobytes(), **about}
+                    for trees, nodes in grown
+                ]
+            )
+
+        grouped = spread(regions.locate(points), PLACE, _GROWING_TASKS_PER_CORE)
+        return cls(regions, materialize(grouped.applyInArrow(grow_region, CROWN_SCHEMA)))
+
+    def vote(self, rows: DataFrame, parts: Column, vote: Vote) -> DataFrame:
+        """Per row and part, the sum of ``vote(crown, x)`` over the crowns of its region."""
+
+        def answer(queries: pa.Table, crowns: pa.Table) -> pa.Table:
+            x = to_matrix(queries[VECTOR]).astype(np.float32)
+            in_order = sorted(crowns.to_pylist(), key=lambda crown: crown["trees"])
+            total = sum(vote(crown, x) for crown in in_order)
+            votes = from_matrix(total) if in_order else pa.nulls(len(x), pa.list_(pa.float64()))
+            return queries.drop_columns([VECTOR, *PLACE]).append_column(PREDICTIONS, votes)
+
+        schema = schema_with(rows.drop(VECTOR), PREDICTIONS, DOUBLES)
+        return by_region(self.regions.locate(_in_parts(rows, parts)), self.crowns, answer, schema)
+
+    def only(self, *parts: int) -> TreeTable:
+        """The trees of these parts alone; the filter reaches the scan of saved crowns."""
+        return TreeTable(self.regions, self.crowns.where(F.col(PART).isin(*parts)))
+
+    def save(self, folder: str) -> int:
+        """Write trunks and crowns, and return the number of tiers that :meth:`load` needs."""
+        self.crowns.write.parquet(f"{folder}/crowns")
+        return self.regions.save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, n_tiers: int) -> TreeTable:
+        crowns = spark.read.schema(CROWN_SCHEMA).parquet(f"{folder}/crowns")
+        return cls(Regions.load(spark, folder, n_tiers), crowns)
+
+
+def sum_over_parts(votes: DataFrame, n_configs: int) -> DataFrame:
+    """Add up what :meth:`TreeTable.vote` gave a row in each of its parts."""
+    sums = [F.sum(F.col(PREDICTIONS)[config]) for config in range(n_configs)]
+    return votes.groupBy(votes.drop(PREDICTIONS).columns).agg(F.array(*sums).alias(PREDICTIONS))

@@ -11,79 +11,84 @@ import numpy as np
 LEAF = -1
 NODE = np.dtype([("feature", "i1"), ("size", "<u2"), ("threshold", "<f4"), ("value", "<f4")])
 
+# A node bins each feature anew over its own range, so cuts get finer with depth. It takes one bin
+# for every few samples, within these bounds.
+SAMPLES_PER_BIN, MIN_BINS, MAX_BINS = 8, 4, 256
 
-class _Level:
-    """The nodes at one depth.
-
-    Each of ``orders`` lists the samples node by node, sorted within a node by one feature, and
-    ``sizes`` says how many samples each node has.
-    """
-
-    def __init__(
-        self, x: np.ndarray, y: np.ndarray, w: np.ndarray, orders: list[np.ndarray], sizes: np.ndarray
-    ):
-        self.x, self.y, self.w, self.orders, self.sizes = x, y, w, orders, sizes
-        self.last = np.cumsum(sizes) - 1
-        self.node = np.repeat(np.arange(len(sizes)), sizes)
-        self.labels, self.weights = y.take(orders[0]), w.take(orders[0])
-        self.weight = np.bincount(self.node, self.weights)
-        self.mean = np.bincount(self.node, self.weights * self.labels) / self.weight
-        self.is_mixed = np.bincount(self.node, self.labels != self.labels[self.last][self.node]) > 0
-
-    def best_cuts(self, rng: np.random.Generator | None) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and threshold; the feature is ``LEAF`` if all its points coincide."""
-        # Residual and weight travel as one complex number, so that one running sum serves both.
-        # Residuals cancel within a node, so their running sum restarts at each node by itself.
-        packed = np.empty(len(self.w), complex)
-        packed[self.orders[0]] = self.weights * (self.labels - self.mean[self.node] + 1j)
-        weight_through = np.cumsum(self.weight)
-        top, feature = np.full(len(self.sizes), -1.0), np.full(len(self.sizes), LEAF)
-        below, above = np.zeros((2, len(self.sizes)), np.float32)
-        for candidate, order in enumerate(self.orders):
-            values = self.x[candidate].take(order)
-            cuts = self._possible_cuts(values, rng)
-            node, sums = self.node.take(cuts), packed.take(order).cumsum().take(cuts)
-            right = weight_through.take(node) - sums.imag
-            gain = sums.real**2 / (right * (self.weight.take(node) - right))
-            better = np.flatnonzero(gain > top.take(node))
-            np.maximum.at(top, node[better], gain[better])
-            won = better.compress(gain[better] == top[node[better]])
-            feature[node[won]] = candidate
-            below[node[won]], above[node[won]] = values[cuts[won]], values[cuts[won] + 1]
-        between = below + (above - below) * (rng.random(len(top), np.float32) if rng else 0.5)
-        return feature, np.where(between < above, between, below)
-
-    def _possible_cuts(self, values: np.ndarray, rng: np.random.Generator | None) -> np.ndarray:
-        """The positions after which a node may be cut: all changes of value, or a random one."""
-        if rng:
-            low, high = values.take(self.last - self.sizes + 1), values.take(self.last)
-            drawn = low + (high - low) * rng.random(len(low), np.float32)
-            values = values > np.repeat(np.where(drawn < high, drawn, low), self.sizes)
-        rises = values[:-1] < values[1:]
-        rises[self.last[:-1]] = False
-        return np.flatnonzero(rises)
-
-    def children(self, feature: np.ndarray, threshold: np.ndarray) -> _Level:
-        """The next level: all left children, then all right ones, which keeps every order intact."""
-        rows, tested = self.orders[0], feature.take(self.node)
-        goes_right = self.x[tested, rows] > threshold.take(self.node)
-        side = np.empty(len(self.w), np.int8)
-        side[rows] = np.where(tested == LEAF, LEAF, goes_right)
-        orders = []
-        for order in self.orders:
-            sides = side.take(order)
-            orders.append(np.concatenate([order.compress(sides == 0), order.compress(sides == 1)]))
-        n_right = np.bincount(self.node.compress(goes_right), minlength=len(feature))
-        sizes = np.stack([self.sizes - n_right, n_right])[:, feature != LEAF].ravel()
-        return _Level(self.x, self.y, self.w, orders, sizes)
+
+class _Runs:
+    """Consecutive stretches of an array's last axis, one per node."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts, axis=-1)
+
+    def lowest(self, values: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(values, self.starts, axis=-1)
+
+    def highest(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.starts, axis=-1)
+
+    def each(self, per_node: np.ndarray) -> np.ndarray:
+        return np.repeat(per_node, self.sizes, axis=-1)
+
+
+def _gain(residual: np.ndarray, weight: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
+    """How much of a node's squared error a cut removes, from the sums on one side of it."""
+    return residual * residual / np.maximum(weight * (node_weight - weight), 1)
+
+
+def _pick(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """From each column, the element in the given row."""
+    return matrix.take(rows * len(rows) + np.arange(len(rows)))
+
+
+def _random_cuts(
+    x: np.ndarray, residual: np.ndarray, weight: np.ndarray, nodes: _Runs, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and each sample's side, by the best of one random cut per feature."""
+    low, high = nodes.lowest(x), nodes.highest(x)
+    drawn = low + (high - low) * rng.random(low.shape, np.float32)
+    is_right = (x > nodes.each(np.where(drawn < high, drawn, low))).astype(np.float32)
+    sums = (nodes.total(is_right * values.astype(np.float32)) for values in (residual, weight))
+    feature = _gain(*sums, nodes.total(weight)).argmax(axis=0)
+    return feature, _pick(is_right, nodes.each(feature)) > 0
+
+
+def _best_cuts(
+    ranks: np.ndarray, residual: np.ndarray, weight: np.ndarray, nodes: _Runs
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and each sample's side, by the best cut between bins of any feature."""
+    bins = _Runs(np.clip(nodes.sizes // SAMPLES_PER_BIN, MIN_BINS, MAX_BINS))
+    low, high = nodes.lowest(ranks), nodes.highest(ranks)
+    scale = bins.sizes.astype(np.float32) / (high - low + 1)
+    cells = ((ranks - nodes.each(low)) * nodes.each(scale)).astype(np.intp)
+    cells += nodes.each(bins.starts)
+
+    # Residual and weight travel as one complex number, so that one histogram serves both.
+    # Residuals cancel within a node, so their running sum restarts at each node by itself.
+    packed, sums = residual + 1j * weight, np.zeros((len(ranks), bins.sizes.sum()), complex)
+    for histogram, cell in zip(sums, cells):
+        np.add.at(histogram, cell, packed)
+    sums, node_weight = sums.cumsum(axis=1), nodes.total(weight)
+    right_weight = bins.each(np.cumsum(node_weight)) - sums.imag
+    gain = _gain(sums.real, right_weight, bins.each(node_weight)).astype(np.float32)
+
+    feature = bins.highest(gain).argmax(axis=0)
+    gain = _pick(gain, bins.each(feature))
+    peaks = np.flatnonzero(gain == bins.each(bins.highest(gain)))
+    last_left = peaks[np.searchsorted(peaks, bins.starts)]
+    return feature, _pick(cells, nodes.each(feature)) > nodes.each(last_left)
 
 
 class Points:
-    """A region's points, with the order of each feature worked out once for all trees."""
+    """A region's points, with each feature ranked once for all trees."""
 
     def __init__(self, x: np.ndarray):
         self.values = np.ascontiguousarray(x.T, dtype=np.float32)
-        self.orders = np.argsort(self.values, axis=1, kind="stable")
+        self.ranks = np.array([np.searchsorted(np.sort(v), v) for v in self.values], np.float32)
 
     def grow(
         self,
@@ -93,35 +98,57 @@ class Points:
         min_split: int = 2,
         random_cuts: np.random.Generator | None = None,
     ) -> np.ndarray:
-        """Grow one tree per row of ``weights``, which counts how often it takes each point.
-
-        A node takes the cut that lowers the squared error most: among all cuts of all features,
-        or with ``random_cuts`` among one random cut per feature.
-        """
-        level, places, grown = self._roots(y, weights), np.arange(len(weights)), []
-        while True:
-            nodes = np.zeros(len(places), NODE)
-            nodes["feature"] = LEAF
+        """Grow one tree per row of ``weights``, which counts how often it takes each point."""
+        tree, point = np.nonzero(weights)
+        weight, level = weights[tree, point].astype(float), _Runs(np.bincount(tree))
+        places, grown = np.arange(len(weights)), []
+        while len(places):
+            labels, nodes = y.take(point), np.zeros(len(places), NODE)
+            mean = level.total(weight * labels) / level.total(weight)
+            nodes["feature"], nodes["value"][places] = LEAF, mean
             nodes["size"][places] = np.minimum(level.sizes, np.iinfo(NODE["size"]).max)
-            nodes["value"][places] = level.mean
             grown.append(nodes)
-            may_split = level.is_mixed & (level.sizes >= min_split)
-            if len(grown) > max_depth or not may_split.any():
-                return np.concatenate(grown)
-            feature, threshold = level.best_cuts(random_cuts)
-            feature[~may_split] = LEAF
-            nodes["feature"][places], nodes["threshold"][places] = feature, threshold
-            left = _first_children(nodes, 0)[places[feature != LEAF]]
-            level, places = level.children(feature, threshold), np.concatenate([left, left + 1])
-
-    def _roots(self, y: np.ndarray, weights: np.ndarray) -> _Level:
-        is_drawn = weights > 0
-        point = np.nonzero(is_drawn)[1]
-        sample = np.where(is_drawn, np.cumsum(is_drawn).reshape(is_drawn.shape) - 1, -1)
-        in_order = (sample.take(order, axis=1).ravel() for order in self.orders)
-        orders = [samples.compress(samples >= 0) for samples in in_order]
-        x, w = self.values.take(point, axis=1), weights[is_drawn].astype(float)
-        return _Level(x, y[point], w, orders, is_drawn.sum(axis=1))
+            is_open = (level.lowest(labels) < level.highest(labels)) & (level.sizes >= min_split)
+            if len(grown) > max_depth or not is_open.any():
+                break
+
+            kept = np.flatnonzero(level.each(is_open))
+            point, weight, level = point.take(kept), weight.take(kept), _Runs(level.sizes[is_open])
+            residual = weight * (labels.take(kept) - level.each(mean[is_open]))
+            feature, threshold, is_right = self._cut(point, residual, weight, level, random_cuts)
+
+            n_right = level.total(is_right)
+            splits, places = n_right > 0, places[is_open][n_right > 0]
+            nodes["feature"][places] = feature[splits]
+            nodes["threshold"][places] = threshold[splits]
+            # The next level lists all left children, then all right ones.
+            sides = level.each(splits) & ~is_right, is_right
+            kept = np.concatenate([np.flatnonzero(side) for side in sides])
+            point, weight = point.take(kept), weight.take(kept)
+            level = _Runs(np.concatenate([(level.sizes - n_right)[splits], n_right[splits]]))
+            left = _first_children(nodes, 0)[places]
+            places = np.concatenate([left, left + 1])
+        return np.concatenate(grown)
+
+    def _cut(
+        self,
+        point: np.ndarray,
+        residual: np.ndarray,
+        weight: np.ndarray,
+        level: _Runs,
+        rng: np.random.Generator | None,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's feature and a threshold between its two sides, and each sample's side."""
+        x = (self.values if rng else self.ranks).take(point, axis=1)
+        if rng:
+            feature, is_right = _random_cuts(x, residual, weight, level, rng)
+        else:
+            feature, is_right = _best_cuts(x, residual, weight, level)
+        values = self.values.take(level.each(feature * self.values.shape[1]) + point)
+        below = level.highest(np.where(is_right, values.min(), values))
+        above = level.lowest(np.where(is_right, values, values.max()))
+        between = below + (above - below) * (rng.random(len(feature), np.float32) if rng else 0.5)
+        return feature, np.where(between < above, between, below), is_right
 
 
 def _first_children(nodes: np.ndarray, n_trees: int) -> np.ndarray:
@@ -140,21 +167,32 @@ def prune(nodes: np.ndarray, n_trees: int, keep: int, max_depth: int, min_split:
     return np.concatenate(levels) if levels else nodes[:0]
 
 
-def sum_of_trees(nodes: np.ndarray, n_trees: int, x: np.ndarray) -> np.ndarray:
-    """For each row of ``x``, the sum of the leaves that it reaches."""
+def pruned_values(nodes: np.ndarray, n_trees: int, max_depth: int, min_split: int) -> np.ndarray:
+    """For every node, what :func:`prune` would answer to the rows that reach it."""
+    values, start, end, depth = nodes["value"].astype(float), 0, n_trees, 0
+    while start < end:
+        parents = np.repeat(start + np.flatnonzero(nodes["feature"][start:end] != LEAF), 2)
+        is_cut_off = (nodes["size"][parents] < min_split) | (depth >= max_depth)
+        start, end, depth = end, end + len(parents), depth + 1
+        np.copyto(values[start:end], values[parents], where=is_cut_off)
+    return values
+
+
+def leaves(nodes: np.ndarray, n_trees: int, x: np.ndarray) -> np.ndarray:
+    """Per tree and row of ``x``, the number of the leaf that the row reaches."""
     is_leaf = nodes["feature"] == LEAF
     # A leaf leads back to itself, so rows need not be checked for having arrived at every step.
     child = np.where(is_leaf, np.arange(len(nodes)), _first_children(nodes, n_trees))
     threshold = np.where(is_leaf, np.inf, nodes["threshold"])
-    feature, value = np.maximum(nodes["feature"], 0).astype(int), nodes["value"].astype(float)
-    cells, width = np.ascontiguousarray(x, dtype=np.float32).ravel(), x.shape[1]
-    at = np.repeat(np.arange(n_trees), len(x))
-    start = np.tile(np.arange(len(x)) * width, n_trees)
-    total = np.zeros(len(x))
-    while len(at):
+    feature = np.maximum(nodes["feature"], 0).astype(int)
+    cells = np.ascontiguousarray(x, dtype=np.float32).ravel()
+    reached = np.repeat(np.arange(n_trees), len(x))
+    moving, at = np.arange(len(reached)), reached
+    start = np.tile(np.arange(len(x)) * x.shape[1], n_trees)
+    while len(moving):
         for _ in range(5):
             at = child.take(at) + (cells.take(start + feature.take(at)) > threshold.take(at))
-        done = is_leaf.take(at)
-        total += np.bincount(start.compress(done) // width, value.take(at.compress(done)), len(x))
-        at, start = at.compress(~done), start.compress(~done)
-    return total
+        reached[moving] = at
+        onward = np.flatnonzero(~is_leaf.take(at))
+        moving, at, start = moving.take(onward), at.take(onward), start.take(onward)
+    return reached.reshape(n_trees, len(x))

@@ -42,7 +42,8 @@ def trailing_means(
     """
     at, is_own = F.col("at"), F.col("is_own")
     events = (
-        readings.select(*KEY, *(finite(n).alias(n) for n in columns), epoch_micros("ts").alias("at"))
+        readings.select(*KEY, *(finite(name).alias(name) for name in columns))
+        .withColumn("at", epoch_micros("ts"))
         .withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
         .withColumn("at", F.when(is_own, at).otherwise(at + span))
         .withColumn("block", floor_div(at, span))

@@ -31,20 +31,24 @@ SCORES = (
 )
 
 
-def data_split(seed: int = SEED) -> Column:
-    """``test`` for about a fifth of the rows, else ``train``.
+def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``data_split``: ``test`` for about a fifth of the rows, else ``train``.
 
     A digest of the seed and the row's key decides, so a row keeps its side however the table is
     partitioned, reordered or extended.
     """
     key = F.concat_ws("-", F.lit(seed), STATION, period_number("ts", SECOND))
     draw = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
-    return F.when(draw % 10 < 2, TEST).otherwise(TRAIN)
+    return _split(rows, draw % 10 < 2)
 
 
-def time_split(test_from: datetime) -> Column:
-    """``test`` from the given time on, else ``train``, so that no model learns from the future."""
-    return F.when(F.col("ts") >= instant(test_from), TEST).otherwise(TRAIN)
+def split_by_time(rows: DataFrame, test_from: datetime) -> DataFrame:
+    """Add ``data_split``: ``test`` from the given time on, so no model learns from the future."""
+    return _split(rows, F.col("ts") >= instant(test_from))
+
+
+def _split(rows: DataFrame, is_test: Column) -> DataFrame:
+    return rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def score_predictions(df: DataFrame, keys: Sequence[str], actual: str, predicted: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Summary statistics, approximate quartiles and pairwise correlations."""
+"""Summary statistics, approximate quartiles, pairwise correlations and cross products."""
 
 from __future__ import annotations
 
@@ -60,9 +60,20 @@ def for_sketching(df: DataFrame) -> DataFrame:
     return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def correlations(
-    df: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]
-) -> DataFrame:
+def cross_products(df: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """Per group, ``products``: the sums of each term times each term, as a flat square matrix.
+
+    The first term is always a constant 1, so the first row holds the count and the plain sums. A
+    matrix row is a grouping key; as one set of aggregates the matrix is too wide to be compiled.
+    """
+    factors = F.posexplode(F.array(F.lit(1.0), *terms)).alias("row_no", "factor")
+    sums = F.array(F.sum("factor"), *(F.expr(f"sum(factor * {term})") for term in terms))
+    rows = df.select(*keys, *terms, factors).groupBy(*keys, "row_no").agg(sums.alias("sums"))
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "sums")))
+    return rows.groupBy(*keys).agg(F.flatten(in_order["sums"]).alias("products"))
+
+
+def correlations(df: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per group and pair of columns, Pearson's correlation over the rows where both are finite.
 
     It is null with fewer than two such rows, or if either column is constant among them. The pair

@@ -29,7 +29,8 @@ def _answers(service: str, measures: str) -> str:
 _WEATHER = _answers(
     "weather",
     f"""round({_member("main.temp", "DOUBLE")} - 273.15, 2) AS temperature,
-    {_member("main.humidity", "INT")} AS humidity, {_member("wind.speed", "DOUBLE")} AS wind_speed""",
+    {_member("main.humidity", "INT")} AS humidity,
+    {_member("wind.speed", "DOUBLE")} AS wind_speed""",
 )
 _POLLUTION = _answers(
     "pollution",
@@ -95,8 +96,10 @@ FROM due"""
 
 SKIPPED_SLOTS = f"""
 WITH {_DUE}, {_WEATHER}, {_POLLUTION},
-w AS (SELECT station_id, slot, count(*) AS n, bool_or(outcome = 'ok') AS ok FROM weather GROUP BY ALL),
-p AS (SELECT station_id, slot, count(*) AS n, bool_or(outcome = 'ok') AS ok FROM pollution GROUP BY ALL)
+w AS (SELECT station_id, slot, count(*) AS n, bool_or(outcome = 'ok') AS ok
+      FROM weather GROUP BY ALL),
+p AS (SELECT station_id, slot, count(*) AS n, bool_or(outcome = 'ok') AS ok
+      FROM pollution GROUP BY ALL)
 SELECT station_id, slot,
     CASE WHEN w.ok THEN 'pollution' WHEN p.ok THEN 'weather' ELSE 'both' END AS missing,
     coalesce(w.n, 0) AS weather_tries, coalesce(p.n, 0) AS pollution_tries

@@ -46,7 +46,10 @@ def dashboard_current(
     """Each station's tile: index, weather, status and advice; zeros without a readable forecast."""
     middle = (F.col("aqi_min").cast("bigint") + F.col("aqi_max")) / 2
     today = _current_lines(spark, data_dir, work_dir, 1).select(
-        STATION, F.lit(True).alias("has_forecast"), middle.cast("int").alias("current_aqi"), *WEATHER
+        STATION,
+        F.lit(True).alias("has_forecast"),
+        middle.cast("int").alias("current_aqi"),
+        *WEATHER,
     )
     tiles = (
         read_table(spark, data_dir, "stations")

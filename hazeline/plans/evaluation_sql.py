@@ -87,7 +87,8 @@ FROM (
 
 FORECAST_ACCURACY = f"""
 WITH {READINGS},
-daily AS (SELECT station_id, ts::DATE AS date, round(avg(aqi), 6) AS aqi FROM readings GROUP BY ALL),
+daily AS (SELECT station_id, ts::DATE AS date, round(avg(aqi), 6) AS aqi
+          FROM readings GROUP BY ALL),
 lines AS (
     SELECT *, ({real_time("forecast_date", fraction=True)})::DATE AS date FROM published_forecasts
     WHERE date IS NOT NULL AND day_name IS NOT NULL AND aqi_min IS NOT NULL AND aqi_max IS NOT NULL

@@ -11,7 +11,7 @@ from hazeline.models.data import TrainingData
 from hazeline.operators.capping import clipped_concentrations
 from hazeline.operators.cleaning import aggregate_and_stack
 from hazeline.operators.features import future_features, model_features, raw_features
-from hazeline.operators.scoring import TEST, TRAIN, data_split
+from hazeline.operators.scoring import TEST, TRAIN, split_at_random
 from hazeline.operators.stations import over_readings, per_touched_station, to_readings
 from hazeline.sources.feature_table import FeatureTable
 from hazeline.sources.folders import materialize
@@ -25,9 +25,17 @@ def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     return over_readings(workspace.history(data_dir), model_features)
 
 
+def model_input(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The split rows of the feature table, or of the history if no such table is written yet."""
+    table = workspace.feature_table()
+    if table.exists():
+        return split_at_random(table.read())
+    return materialize(split_at_random(feature_rows(workspace, data_dir)))
+
+
 def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
-    """The feature rows of the history, split and scaled."""
-    return TrainingData.prepare(feature_rows(workspace, data_dir))
+    """The :func:`model_input`, with the scaling that its train rows give."""
+    return TrainingData.of(model_input(workspace, data_dir))
 
 
 def _written_table(workspace: Workspace, data_dir: str) -> FeatureTable:
@@ -73,7 +81,9 @@ def upsert_feature_table(
     return table.read().join(new_keys, list(KEY), "left").fillna({"is_new": False})
 
 
-def feature_catalog(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def feature_catalog(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Every column of the written feature table, with its type, key role, fill and meaning."""
     table = _written_table(Workspace(spark, work_dir), data_dir)
     key = table.properties()["primary_key"]
@@ -93,7 +103,7 @@ def feature_catalog(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def holdout_split(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """The written feature table with each row marked, reproducibly, as train or test (80/20)."""
     rows = _written_table(Workspace(spark, work_dir), data_dir).read()
-    return rows.select(*KEY, data_split().alias("data_split"), LABEL, *FEATURES)
+    return split_at_random(rows).select(*KEY, "data_split", LABEL, *FEATURES)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +113,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     side, n_rows = F.col("data_split"), F.col("train_rows") + F.col("test_rows")
     counts = (
-        to_readings(read_table(spark, data_dir, "observations"))
-        .withColumns({**clipped_concentrations(), "data_split": data_split()})
+        split_at_random(to_readings(read_table(spark, data_dir, "observations")))
+        .withColumns(clipped_concentrations())
         .groupBy(air_quality_index().alias(LABEL))
         .agg(*(F.count_if(side == split).alias(f"{split}_rows") for split in (TRAIN, TEST)))
     )

@@ -24,7 +24,8 @@ FEATURE_ROWS = f"WITH {FEATURES} SELECT * FROM features"
 
 UPSERTED_FEATURE_ROWS = f"""
 WITH readings AS (SELECT * FROM ({MERGED_STORE}) WHERE ts IS NOT NULL), {FEATURES_OF_READINGS}
-SELECT features.*, origin = 'incoming' AS is_new FROM features JOIN readings USING (station_id, ts)"""
+SELECT features.*, origin = 'incoming' AS is_new
+FROM features JOIN readings USING (station_id, ts)"""
 
 SPLIT_ROWS = f"WITH {SPLIT} SELECT station_id, ts, data_split, aqi, {FEATURE_LIST} FROM split"
 

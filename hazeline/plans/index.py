@@ -53,11 +53,12 @@ def pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
         {f"{name}_index": sub_index(name, bands) for name, bands in scale.items()}
     )
     highest = F.greatest(*(denoise(f"{name}_index") for name in scale))
+    no_band = F.lit(None).cast("bigint")
     rows = {
         name: {
             STATION: F.col(STATION),
             "concentration": F.col(name),
-            "band_id": from_first_band(name, bands, lambda b: b.band_id, F.lit(None)).cast("bigint"),
+            "band_id": from_first_band(name, bands, lambda band: band.band_id, no_band),
             "sub_index": F.col(f"{name}_index"),
             "is_dominant": denoise(f"{name}_index") == highest,
         }

@@ -37,7 +37,8 @@ placed AS (
     FROM amounts
 )
 SELECT station_id, pollutant, count(*) AS n_readings,
-    count(*) FILTER (place = 'missing') AS n_missing, count(*) FILTER (place = 'in_band') AS n_in_band,
+    count(*) FILTER (place = 'missing') AS n_missing,
+    count(*) FILTER (place = 'in_band') AS n_in_band,
     count(*) FILTER (place = 'below') AS n_below, count(*) FILTER (place = 'above') AS n_above,
     count(*) FILTER (place = 'between') AS n_between
 FROM placed GROUP BY ALL"""
@@ -52,7 +53,8 @@ PROVIDER_CROSSTAB = f"""
 WITH {READINGS}
 SELECT provider_aqi, band, n_readings,
     n_readings / sum(n_readings) OVER (PARTITION BY provider_aqi) AS share, mean_aqi
-FROM (SELECT provider_aqi, {health_band("aqi")} AS band, count(*) AS n_readings, avg(aqi) AS mean_aqi
+FROM (SELECT provider_aqi, {health_band("aqi")} AS band,
+        count(*) AS n_readings, avg(aqi) AS mean_aqi
       FROM readings WHERE provider_aqi IS NOT NULL GROUP BY ALL)"""
 
 CALENDAR_PROFILE = f"""

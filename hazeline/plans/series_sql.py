@@ -26,10 +26,12 @@ ROLLING_MEANS = f"""
 WITH {READINGS}
 SELECT station_id, ts, count(*) OVER span AS n_readings, avg(aqi) OVER span AS mean_aqi,
     avg({finite("temperature")}) OVER span AS mean_temperature,
-    avg(humidity) OVER span AS mean_humidity, avg({finite("wind_speed")}) OVER span AS mean_wind_speed
+    avg(humidity) OVER span AS mean_humidity,
+    avg({finite("wind_speed")}) OVER span AS mean_wind_speed
 FROM readings
 WINDOW span AS (
-    PARTITION BY station_id ORDER BY epoch_us(ts) RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW
+    PARTITION BY station_id ORDER BY epoch_us(ts)
+    RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW
 )"""
 
 NETWORK_SERIES = f"""

@@ -102,7 +102,7 @@ def upper_fence(x: str) -> str:
 
 def real_time(text: str, fraction: bool = False) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d" + r"(\.\d{1,6})?" * fraction
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 CLEAN_MEASURES = f"""provider_aqi, {no_nan("pm2_5")} AS pm2_5, {no_nan("pm10")} AS pm10,

@@ -1,32 +1,31 @@
 """Training: each job fits one family's configurations, compares them and saves the best.
 
-The comparison goes to the table ``<family>_comparison`` of the working folder, and the best model,
-with its scaling and feature order, to ``models/<family>``.
+They read the working folder's feature table, or derive the same rows if there is none. The
+comparison goes to the table ``<family>_comparison``, and the best model, with its scaling and
+feature order, to ``models/<family>``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES, KEY, LABEL, STATION
 from hazeline.functions.numeric import clip
 from hazeline.models import families
 from hazeline.models.base import PREDICTIONS
-from hazeline.models.data import VECTOR, TrainingData
+from hazeline.models.data import TrainingData
 from hazeline.models.families import Family
 from hazeline.models.neighbors import NEIGHBORS, NeighborIndex, mean_label
 from hazeline.models.saved import SavedModel
 from hazeline.models.svr import linear_objective
 from hazeline.models.trials import Trial, comparison_table, ranking_score, train_and_save
-from hazeline.operators.scoring import SCORES, TEST, time_split
+from hazeline.operators.scoring import SCORES, TEST, split_by_time
 from hazeline.operators.skew import BusyStations
 from hazeline.operators.statistics import for_sketching
 from hazeline.plans.features import training_data
 from hazeline.session import concurrently
+from hazeline.sources.tables import small_table
 from hazeline.sources.workspace import Workspace
 
 # The model folder of the family comparison's winner, which forecasts prefer to any other.
@@ -54,19 +53,20 @@ def _train(
     return run_trial(workspace, family, training_data(workspace, data_dir), **options)
 
 
-def _look_up(column: str, values: Mapping[str, Any]) -> Column:
-    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col(column)]
-
-
 def _scores(trial: Trial) -> DataFrame:
     return comparison_table([trial]).select("config", *SCORES, "is_best")
 
 
 def _weights_and_scores(trial: Trial) -> DataFrame:
-    coefficients = _look_up("config", dict(zip(trial.scores, trial.model.coefficients)))
-    names = ["intercept", *(f"w_{name}" for name in FEATURES)]
-    weights = (coefficients[place].alias(name) for place, name in enumerate(names))
-    return _scores(trial).select("config", *SCORES[:2], *weights, *SCORES[2:], "is_best")
+    scores, names = _scores(trial), ["intercept", *(f"w_{name}" for name in FEATURES)]
+    fits = zip(trial.scores, trial.model.coefficients)
+    weights = small_table(
+        scores.sparkSession,
+        ({"config": config, **dict(zip(names, fit))} for config, fit in fits),
+        ", ".join(["config string", *(f"{name} double" for name in names)]),
+    )
+    joined = scores.join(weights, "config")
+    return joined.select("config", *SCORES[:2], *names, *SCORES[2:], "is_best")
 
 
 def _predictions(trial: Trial) -> DataFrame:
@@ -175,11 +175,11 @@ def select_model_family(
 
     ranked = sorted(trials, key=lambda trial: ranking_score(trial.scores[trial.best]))
     ranked[0].save_best(workspace.model_folder(WINNER))
-    places = {trial.family.name: place for place, trial in enumerate(ranked, start=1)}
+    order = F.lit([trial.family.name for trial in ranked])
     return (
         comparison.where("is_best")
         .drop("parameters", "train_r2", "rmse_gap", "r2_gap", "is_best")
-        .withColumn("place", _look_up("family", places))
+        .withColumn("place", F.array_position(order, F.col("family")).cast("int"))
     )
 
 
@@ -191,7 +191,7 @@ def compare_split_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     at_random = training_data(Workspace(spark), data_dir)
     (test_from,) = for_sketching(at_random.table).agg(F.percentile_approx("ts", 0.8)).first()
-    by_time = TrainingData.prepare(at_random.table, time_split(test_from))
+    by_time = TrainingData.of(split_by_time(at_random.table, test_from))
 
     def scores(name: str, data: TrainingData) -> DataFrame:
         trials = [Trial.run(family, data) for family in (families.LINEAR, families.SMALL_FOREST)]
@@ -216,9 +216,10 @@ def train_station_forests(
     trained = data.train.groupBy(STATION).agg(
         F.count("*").alias("train_rows"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")
     )
-    held_out = data.table.where(F.col("data_split") == TEST)
+    held_out = data.side(TEST)
     predicted = SavedModel.load(folder).predict(held_out, LABEL)
-    return BusyStations.find(held_out).join(predicted, trained, "left").select(
+    with_history = BusyStations.find(held_out).join(predicted, trained, "left")
+    return with_history.select(
         *KEY,
         LABEL,
         F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
@@ -229,11 +230,11 @@ def train_station_forests(
 def knn_network_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test reading's nine most similar train readings at any station, and their mean index.
 
-    The search passes over distant regions, so now and then the next best stands in for a neighbour.
+    The search skips distant regions, so now and then the next best stands in for a neighbour.
     """
     data = training_data(Workspace(spark), data_dir)
     index = NeighborIndex.build(data.train, NETWORK_NEIGHBORS, by_station=False)
-    held_out = data.rows.where(F.col("data_split") == TEST).select(*KEY, VECTOR)
+    held_out = data.side(TEST).select(*KEY, data.scaler.vector())
     found = index.search(held_out, NETWORK_NEIGHBORS, NETWORK_REACH)
     return (
         found.withColumn("prediction", mean_label(NETWORK_NEIGHBORS))

@@ -18,24 +18,37 @@ from hazeline.sources.versioned import Table
 # Where a row came from: the initial history, the queue of records, or the backlog collector.
 STORED, INCOMING, COLLECTED = "stored", "incoming", "collected"
 
+# The partition column: the month of ts as yyyymm, and 0 without a time.
+_MONTH = "ts_month"
 _SCHEMA = (
     f"origin string, source_id bigint, station_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}, "
-    "added_at timestamp_ntz, ts_date date"
+    f"added_at timestamp_ntz, {_MONTH} int"
 )
 
 
+class _MonthlyTable(Table):
+    """Each commit is a partitioned folder of its own, which Spark reads together only if told."""
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.schema(self.schema).parquet(*folders)
+
+
 class ObservationStore:
     """An append-only table. Adding writes the new rows alone, never the history again.
 
-    A null ``ts`` counts as one time per station. Files are sorted by ``ts_date``, so the check for
-    known keys skips the parts of the history that lie outside the dates being added.
+    A null ``ts`` counts as one time per station. The table is partitioned by month, so the check
+    for known keys reads only the months that are being added to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _SCHEMA)
+        self.table = _MonthlyTable(spark, path, _SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("ts_date")
+        return self.table.read().drop(_MONTH)
 
     def readings(self) -> DataFrame:
         """The rows that have a time."""
@@ -44,8 +57,7 @@ class ObservationStore:
     def create_from(self, observations: DataFrame) -> None:
         """Start the store with this history, unless it exists already."""
         if not self.table.exists():
-            rows = _as_store_rows(observations, STORED, "obs_id", None)
-            self.table.append(rows.sortWithinPartitions("ts_date"))
+            self.table.append(_as_store_rows(observations, STORED, "obs_id", None))
 
     def add(
         self, records: DataFrame, origin: str, id_column: str, added_at: datetime | None = None
@@ -55,9 +67,8 @@ class ObservationStore:
         Adding the same records again changes nothing, so a stopped run can simply be repeated.
         """
         candidates = materialize(_as_store_rows(records, origin, id_column, added_at))
-        first, last = candidates.agg(F.min("ts_date"), F.max("ts_date")).first()
-        date = F.col("ts_date")
-        stored = self.table.read().where(date.isNull() | date.between(first, last))
+        (months,) = candidates.agg(F.collect_set(_MONTH)).first()
+        stored = self.table.read().where(F.col(_MONTH).isin(months))
         stored = stored.select(F.col(STATION).alias("stored_id"), F.col("ts").alias("stored_ts"))
 
         same_key = (F.col(STATION) == F.col("stored_id")) & F.expr("ts <=> stored_ts")
@@ -67,7 +78,7 @@ class ObservationStore:
         try:
             if fresh.count() == 0:
                 return self.read().limit(0)
-            return self.table.append(fresh.sortWithinPartitions("ts_date")).drop("ts_date")
+            return self.table.append(fresh).drop(_MONTH)
         finally:
             fresh.unpersist()
 
@@ -82,5 +93,5 @@ def _as_store_rows(
         *KEY,
         *MEASURES,
         (instant(added_at) if added_at else F.lit(None).cast("timestamp_ntz")).alias("added_at"),
-        F.col("ts").cast("date").alias("ts_date"),
+        F.coalesce(F.year("ts") * 100 + F.month("ts"), F.lit(0)).alias(_MONTH),
     )

@@ -67,8 +67,8 @@ def stream_collect_records(
 
 
 def store_writer(store: ObservationStore, records: DataFrame) -> DataStreamWriter:
-    """Add each batch to the store, which takes no key twice and so also absorbs a repeated batch."""
-    return records.writeStream.foreachBatch(lambda batch, _: store.add(batch, INCOMING, "record_id"))
+    """Add each batch to the store, which takes no key twice and so absorbs a repeated batch."""
+    return records.writeStream.foreachBatch(lambda rows, _: store.add(rows, INCOMING, "record_id"))
 
 
 def stream_append_records(
@@ -99,7 +99,7 @@ def marks_writer(marks: KeyedTable, observations: DataFrame) -> DataStreamWriter
 def stream_resume_marks(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
-    """Each station's resume position, kept current across restarts without rereading the history."""
+    """Each station's resume position, kept current across restarts without rereading history."""
     job = StreamJob(Workspace(spark, work_dir), "resume_marks")
     marks = KeyedTable(spark, job.path("marks"), MARK_SCHEMA, [STATION])
     job.replay(data_dir, {"observations": F.col("obs_id")}, partial(marks_writer, marks))

@@ -31,7 +31,11 @@ def _outlooks(readings: DataFrame, stations: Stations) -> DataFrame:
 
 
 def forecast_writer(
-    store: ObservationStore, forecast: KeyedTable, model: SavedModel, now: datetime, records: DataFrame
+    store: ObservationStore,
+    forecast: KeyedTable,
+    model: SavedModel,
+    now: datetime,
+    records: DataFrame,
 ) -> DataStreamWriter:
     """Store each batch of records, then forecast anew for the stations that it names.
 

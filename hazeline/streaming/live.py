@@ -48,7 +48,8 @@ def stream_health_status(
 ) -> DataFrame:
     """Every live reading, as it arrives, with its index, health status and advice."""
     job = StreamJob(Workspace(spark, work_dir), "health_status")
-    define = partial(status_writer, job.path("status"), read_table(spark, data_dir, "health_advice"))
+    advice = read_table(spark, data_dir, "health_advice")
+    define = partial(status_writer, job.path("status"), advice)
     job.replay(data_dir, {"hourly_feed": epoch_micros("received_at")}, define)
     return spark.read.schema(STATUS_SCHEMA).parquet(job.path("status"))
 
@@ -65,7 +66,8 @@ def _changes_in_arrival_order(readings: DataFrame, stations: Stations) -> DataFr
     rows = stations.running(readings, by_arrival, MAX, {"newest": newest})
 
     frontier = F.greatest("known_ts", "newest.ts")
-    previous = F.when(F.col("known_ts") == frontier, F.col("known_aqi")).otherwise(F.col("newest.aqi"))
+    from_earlier_batch = F.col("known_ts") == frontier
+    previous = F.when(from_earlier_batch, F.col("known_aqi")).otherwise(F.col("newest.aqi"))
     is_late = F.coalesce(F.col("ts") <= frontier, F.lit(False))
     changes = change_features("aqi", previous)
     return rows.select(

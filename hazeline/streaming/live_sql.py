@@ -18,5 +18,6 @@ arrivals AS (
     FROM (SELECT DISTINCT * FROM feed WHERE ts IS NOT NULL)
 )
 SELECT * EXCLUDE (p), {changes("aqi", "p")}
-FROM (SELECT *, lag(aqi) OVER (PARTITION BY station_id ORDER BY ts) AS p FROM arrivals WHERE NOT is_late)
+FROM (SELECT *, lag(aqi) OVER (PARTITION BY station_id ORDER BY ts) AS p
+      FROM arrivals WHERE NOT is_late)
 UNION ALL SELECT *, NULL, NULL FROM arrivals WHERE is_late"""

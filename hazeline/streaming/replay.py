@@ -60,7 +60,8 @@ class StreamJob:
         """The files that land for ``table``, as a stream under that table's declared schema."""
         landing = self.path("landing", table)
         make_folder(self.spark, landing)
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(landing, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.parquet(landing, recursiveFileLookup=True)
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Resume from the checkpoint, process everything that has landed since, and stop."""

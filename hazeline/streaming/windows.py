@@ -79,19 +79,22 @@ def stream_five_hour_summary(
 def window_sums(readings: DataFrame) -> DataFrame:
     """Counts and sums of the weather in each three-day window that holds one of the readings.
 
-    Readings that lie in the same windows are added up first, and only their sum is copied to those
-    14 or 15 windows.
+    Readings that lie in the same windows are added up first, which leaves even the busiest station
+    two rows per five hours. Those are brought together before they are copied to their 14 or 15
+    windows, so the copies are never shuffled.
     """
     totals = [F.count("*").alias("n_readings")]
     for name in WEATHER:
-        totals += [F.sum(finite(name)).alias(f"sum_{name}"), F.count(finite(name)).alias(f"n_{name}")]
+        value = finite(name)
+        totals += [F.sum(value).alias(f"sum_{name}"), F.count(value).alias(f"n_{name}")]
     panes = readings.groupBy(
         STATION,
         (period_number(shift("ts", -RECENT), SLOT) + 1).alias("first"),
         period_number("ts", SLOT).alias("last"),
     ).agg(*totals)
     return (
-        panes.withColumn("window", F.explode(F.sequence("first", "last")))
+        panes.repartition(STATION)
+        .withColumn("window", F.explode(F.sequence("first", "last")))
         .groupBy(STATION, "window")
         .agg(
             from_epoch_micros(F.col("window") * SLOT).alias("window_start"),
