@@ -12,8 +12,9 @@ NOW = datetime(2024, 1, 31)
 HOUR = timedelta(hours=1)
 TICK = timedelta(microseconds=1)
 
-CONCENTRATIONS = (None, nan, inf, -inf, -9999.0, -0.0, 0.0, 0.0, 12.0, 12.05, 12.1, 54.5, 500.4, 605.0)
-WEATHER_VALUES = (None, nan, inf, -inf, -9999.0, -0.0, 0.0, 291.15, 1e9)
+ODD_NUMBERS = (None, nan, inf, -inf, -9999.0, -0.0, 0.0)
+CONCENTRATIONS = (*ODD_NUMBERS, 0.0, 12.0, 12.05, 12.1, 54.5, 500.4, 605.0)
+WEATHER_VALUES = (*ODD_NUMBERS, 291.15, 1e9)
 ODD_TIMES = (
     None,
     None,
@@ -91,7 +92,8 @@ def _sometimes(rng, usual, odd, share=0.2):
 def _concentrations(rng):
     if rng.random() < 0.1:
         return 0.0, 0.0
-    return tuple(_sometimes(rng, round(rng.uniform(0, top), 2), CONCENTRATIONS) for top in (90, 300))
+    usual = (round(rng.uniform(0, top), 2) for top in (90, 300))
+    return tuple(_sometimes(rng, value, CONCENTRATIONS) for value in usual)
 
 
 def _measures(rng):
@@ -130,8 +132,9 @@ def _observations(rng):
     }
     rows = [(station, ts, *_measures(rng)) for station, series in times.items() for ts in series]
     rows += [(8, ts, 1, 5.0, None, inf, 40, nan) for ts in _series(NOW - 52 * HOUR, 5 * HOUR, 12)]
-    rows += rng.choices(rows, k=25) + [(*row[:2], *_measures(rng)) for row in rng.choices(rows, k=25)]
-    return _numbered(rng, rows)
+    copies = rng.choices(rows, k=25)
+    conflicts = [(*row[:2], *_measures(rng)) for row in rng.choices(rows, k=25)]
+    return _numbered(rng, rows + copies + conflicts)
 
 
 def _incoming_records(rng, observations):
@@ -142,8 +145,8 @@ def _incoming_records(rng, observations):
 
 
 def _responses(rng, element):
-    marks = {1: NOW - 60 * HOUR, 2: NOW - 37 * HOUR + TICK, 8: NOW - 52 * HOUR, 9: NOW - 8760 * HOUR}
-    slots = [(station, mark + n * 5 * HOUR) for station, mark in marks.items() for n in range(-1, 14)]
+    ages = {1: 60 * HOUR, 2: 37 * HOUR - TICK, 8: 52 * HOUR, 9: 8760 * HOUR}
+    slots = [(s, NOW - age + n * 5 * HOUR) for s, age in ages.items() for n in range(-1, 14)]
     slots += [(1, NOW - 58 * HOUR), (3, NOW - 2 * HOUR), (99, NOW - 10 * HOUR)]
     bodies = [*BROKEN_PAYLOADS, *(json.dumps({"list": [element(), element()]}) for _ in range(90))]
     answers = [(200, body) for body in bodies] + [(s, bodies[-1]) for s in (None, None, 429, 500)]
@@ -157,7 +160,8 @@ def _hourly_feed(rng):
     rows = []
     for station, ts in keys + rng.choices(keys, k=40):
         received = (ts or NOW).replace(minute=0) + _sometimes(rng, HOUR, (3 * HOUR, 100 * HOUR))
-        components = _sometimes(rng, dict(zip(("pm2_5", "pm10"), _concentrations(rng))), [None], 0.05)
+        measured = dict(zip(("pm2_5", "pm10"), _concentrations(rng)))
+        components = _sometimes(rng, measured, [None], 0.05)
         rows.append((station, ts, received, rng.choice([None, 1, 5]), components))
     return _numbered(rng, rows, copies=60)
 

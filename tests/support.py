@@ -1,11 +1,13 @@
 """Writing input tables, running SQL over them, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -20,8 +22,9 @@ def write_tables(folder, **rows):
     """Write every input table; rows are tuples in column order, or dicts that may omit nulls."""
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        given = (r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in rows.get(name, ()))
-        pq.write_table(pa.Table.from_pylist(list(given), schema), f"{folder}/{name}.parquet")
+        given = rows.get(name, ())
+        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
+        pq.write_table(pa.Table.from_pylist(named, schema), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -62,6 +65,32 @@ def assert_same_rows(actual, expected):
         assert all(map(_same, got, wanted)), f"{actual.column_names}\n{got}\n{wanted}"
 
 
+def scores_of(rows, predicted):
+    """The comparison's scores, from a pandas frame with ``aqi`` and ``data_split``."""
+    found = {}
+    for split in ("train", "test"):
+        side = rows.assign(error=rows.aqi - np.asarray(predicted))[rows.data_split == split]
+        found[f"{split}_rows"] = len(side)
+        found[f"{split}_rmse"] = math.sqrt((side.error**2).mean(skipna=False))
+        found[f"{split}_r2"] = 1 - found[f"{split}_rmse"] ** 2 / side.aqi.var(ddof=0)
+    found["rmse_gap"] = abs(found["train_rmse"] - found["test_rmse"])
+    found["r2_gap"] = abs(found["train_r2"] - found["test_r2"])
+    return {**found, "combined_score": found["test_rmse"] + found["rmse_gap"]}
+
+
+def assert_scores(reported, rows, predicted):
+    """A row of a comparison has the scores that these predictions earn."""
+    expected = scores_of(rows, predicted)
+    assert {name: reported[name] for name in expected} == pytest.approx(expected, abs=1e-6)
+
+
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def files_under(folder):
     """Every file below a folder, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
