@@ -25,7 +25,7 @@ from hazeline.columns import FEATURES, KEY, LABEL
 from hazeline.models.base import from_matrix, to_matrix
 from hazeline.models.data import VECTOR
 from hazeline.session import GROUP_ROWS
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import broadcast_if_small, materialize
 
 PART, REGION = "part", "region"
 PLACE = [PART, REGION]
@@ -65,7 +65,7 @@ class Regions:
             crowded = materialize(sizes.where(F.col("size") > limit))
             if crowded.isEmpty():
                 return regions
-            guides = located.join(crowded, PLACE).where(
+            guides = located.join(broadcast_if_small(crowded), PLACE).where(
                 F.pmod(F.xxhash64(*PLACE, VECTOR), F.col("size")) < GUIDE_POINTS
             )
             tier = spread(guides, PLACE).applyInArrow(
@@ -83,7 +83,7 @@ class Regions:
         leaf = F.aggregate(F.lit([0] * TIER_DEPTH), F.lit(0).cast("bigint"), step)
         region = F.coalesce(F.col("piece")[leaf], REGION).alias(REGION)
         located = points.withColumn(REGION, F.lit(WHOLE).cast("bigint"))
-        for tier in self.tiers:
+        for tier in map(broadcast_if_small, self.tiers):
             located = located.join(tier, PLACE, "left").select(*points.columns, region)
         return located
 
@@ -196,7 +196,7 @@ def by_region(
     contents. The contents of regions without queries are dropped before they reach Python.
     """
     shards = F.ceil(F.count("*") / GROUP_ROWS.of(queries.sparkSession)).alias("shards")
-    demand = materialize(queries.groupBy(*PLACE).agg(shards))
+    demand = broadcast_if_small(materialize(queries.groupBy(*PLACE).agg(shards)))
     asked = queries.join(demand, PLACE).select(
         *queries.columns, F.pmod(F.xxhash64(*KEY), F.col("shards")).alias("shard")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import finite
 from hazeline.operators.running import SUM, Ordering, running_in_slices
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import broadcast_if_small, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -56,7 +56,7 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
         return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
     found = (
-        ranked.join(sizes, group)
+        ranked.join(broadcast_if_small(sizes), group)
         .groupBy(*group)
         .agg(F.array(*map(quantile, QUARTILES.values())).alias("_quartiles"))
     )

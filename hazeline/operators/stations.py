@@ -22,7 +22,7 @@ from hazeline.operators.dedup import keep_first
 from hazeline.operators.quantiles import QUARTILES, exact_quartiles, quartiles_of
 from hazeline.operators.running import PREVIOUS, SUM, Fold, Ordering, running, running_in_slices
 from hazeline.operators.skew import BusyStations
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import broadcast_if_small, materialize
 
 
 def _time_order(descending: bool = False) -> Ordering:
@@ -47,11 +47,11 @@ class Stations(ABC):
         """Add the station's exact quartiles of each column's finite values to each of its rows."""
 
     def with_previous(self, df: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the station's last value of ``column`` before each row."""
+        """Add the value that ``column``, which is never null, has in the station's row before."""
         return self.running(df, _time_order(), PREVIOUS, {name: F.col(column)})
 
     def with_next(self, df: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the station's first value of ``column`` after each row."""
+        """Add the value that ``column``, which is never null, has in the station's row after."""
         return self.running(df, _time_order(descending=True), PREVIOUS, {name: F.col(column)})
 
     def with_number(self, df: DataFrame, name: str) -> DataFrame:
@@ -66,6 +66,11 @@ class _WholeStations(Stations):
     def running(self, df, ordering, fold, values):
         return running(df, ordering, fold, values)
 
+    def with_next(self, df, column, name):
+        # Looking ahead in rising order spares a second sort.
+        in_time = Window.partitionBy(STATION).orderBy("ts")
+        return df.withColumn(name, F.lead(column).over(in_time))
+
     def with_totals(self, df, aggregates):
         # Ordered like the running windows, so that one sort serves them all.
         whole = Window.partitionBy(STATION).orderBy("ts")
@@ -80,20 +85,20 @@ class _WholeStations(Stations):
 
 
 class _SlicedStations(Stations):
-    """Stations of any size.
-
-    Their statistics are written before they are joined back, so Spark knows the size: it
-    broadcasts them when they are small, and otherwise shuffles and splits skewed partitions.
-    """
+    """Stations of any size. Their statistics are written, measured and then joined back."""
 
     def running(self, df, ordering, fold, values):
         return running_in_slices(df, ordering, fold, values)
 
     def with_totals(self, df, aggregates):
-        return df.join(materialize(df.groupBy(STATION).agg(*named(aggregates))), STATION, "left")
+        return self._attach(df, df.groupBy(STATION).agg(*named(aggregates)))
 
     def with_quartiles(self, df, columns):
-        return df.join(materialize(exact_quartiles(df, [STATION], columns)), STATION, "left")
+        return self._attach(df, exact_quartiles(df, [STATION], columns))
+
+    @staticmethod
+    def _attach(df: DataFrame, statistics: DataFrame) -> DataFrame:
+        return df.join(broadcast_if_small(materialize(statistics)), STATION, "left")
 
 
 StationJob = Callable[[DataFrame, Stations], DataFrame]
@@ -107,10 +112,10 @@ def per_station(rows: DataFrame, job: StationJob, busy: BusyStations | None = No
     busy = busy or BusyStations.find(rows)
     if not busy.ids:
         return job(rows.repartition(STATION), _WholeStations())
-    if not busy.is_complete:
-        return job(rows, _SlicedStations())
-    small = job(rows.where(~busy.is_listed).repartition(STATION), _WholeStations())
-    return small.unionByName(job(rows.where(busy.is_listed), _SlicedStations()))
+    listed, others = job(rows.where(busy.is_listed), _SlicedStations()), rows.where(~busy.is_listed)
+    if busy.is_complete:
+        return job(others.repartition(STATION), _WholeStations()).unionByName(listed)
+    return job(others, _SlicedStations()).unionByName(listed)
 
 
 def per_touched_station(rows: DataFrame, records: DataFrame, job: StationJob) -> DataFrame:

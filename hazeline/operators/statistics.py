@@ -14,6 +14,8 @@ from hazeline.operators.quantiles import QUARTILES, exact_quartiles, quartiles_o
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 # Approximate quartiles are off by at most one part in this many, by rank.
 SKETCH_ACCURACY = 4_000
+# The most sketches of one column that are merged in one task.
+MAX_SKETCHES = 4_096
 
 
 def moments(column: str) -> dict[str, Column]:
@@ -56,8 +58,8 @@ def approximate_quartiles(column: str) -> Column:
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
-    """Merge input partitions, so that the sketches to combine grow with the cores, not the data."""
-    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+    """Merge input partitions, so that the sketches to combine do not grow with the data."""
+    return df.coalesce(MAX_SKETCHES)
 
 
 def cross_products(df: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the raw history in one scan, with sketched quartiles and distinct counts."""
 
     def sketched(column: str) -> dict[str, Column]:
-        value = finite(column)
+        value = F.col(column)
         identity = F.when(value.isNotNull(), F.xxhash64(value))
         return {
             "n_finite": F.count(value),
@@ -65,7 +65,8 @@ def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    values = for_sketching(_indexed_observations(spark, data_dir))
+    finite_only = {name: finite(name) for name in INDEX_AND_MEASURES}
+    values = for_sketching(_indexed_observations(spark, data_dir).withColumns(finite_only))
     return aggregate_and_stack(values, [], "measure", {m: sketched(m) for m in INDEX_AND_MEASURES})
 
 

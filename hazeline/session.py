@@ -26,7 +26,7 @@ DEFAULTS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count that can be changed through the session's configuration."""
+    """A size that can be changed through the session's configuration."""
 
     key: str
     default: int
@@ -37,6 +37,8 @@ class Limit:
 
 # A key with more rows than this is spread over several tasks.
 GROUP_ROWS = Limit("spark.hazeline.groupRows", 50_000)
+# A written table of at most this many bytes is broadcast to the rows that look something up in it.
+BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 8 * 2**20)
 # The most train points on which one task grows its share of a forest.
 FOREST_REGION_ROWS = Limit("spark.hazeline.forestRegionRows", 32_768)
 # The same for boosting. It is lower because one task grows all of a region's trees, in sequence.

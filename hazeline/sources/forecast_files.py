@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import EPOCH, epoch_micros, instant, parse_time
+from hazeline.columns import STATION
+from hazeline.functions.clock import epoch_micros, from_epoch_micros, parse_time
 from hazeline.sources.tables import SCHEMAS, small_table
-from hazeline.sources.versioned import CsvTable
+from hazeline.sources.versioned import Commit, CsvTable, KeyedTable
 
 # The fields of a forecast line after the station, in order.
 LINE_FIELDS = {
@@ -25,25 +26,27 @@ LINE_FIELDS = {
 FORECAST_SCHEMA = "station_id bigint, " + ", ".join(map(" ".join, LINE_FIELDS.items()))
 
 
-class ForecastFiles(CsvTable):
-    """The folder with the current forecast of all stations."""
+class ForecastFiles(CsvTable, KeyedTable):
+    """The current forecast, which is replaced as a whole or for some stations."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, FORECAST_SCHEMA)
+        super().__init__(spark, path, FORECAST_SCHEMA, [STATION, "day_name"])
 
     def lines(self) -> DataFrame:
         """The forecast in the shape of the ``published_forecasts`` table, read without failing.
 
-        A missing forecast has no lines, and a field that cannot be read is null.
+        A missing forecast has no lines, and a field that cannot be read is null. ``issued_at`` and
+        ``line_id`` only give the order: that of the commits, and that of the dates within one.
         """
-        folders = [commit.path for commit in self.commits()]
-        if not folders:
-            return small_table(self.spark, [], SCHEMAS["published_forecasts"])
+        no_lines = small_table(self.spark, [], SCHEMAS["published_forecasts"])
+        return reduce(DataFrame.unionByName, map(self._lines_of, self.commits()), no_lines)
+
+    def _lines_of(self, commit: Commit) -> DataFrame:
         reader = self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        raw = reader.csv(folders, self.schema.replace("timestamp_ntz", "string"), header=True)
-        date = parse_time("forecast_date", fraction=True)
-        line_id = F.coalesce(epoch_micros(date), F.lit(0))
-        return raw.withColumns({"line_id": line_id, "issued_at": instant(EPOCH)})
+        raw = reader.csv(commit.path, self.schema.replace("timestamp_ntz", "string"), header=True)
+        line_id = F.coalesce(epoch_micros(parse_time("forecast_date", fraction=True)), F.lit(0))
+        issued_at = from_epoch_micros(F.lit(commit.number))
+        return raw.withColumns({"line_id": line_id, "issued_at": issued_at})
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class _MonthlyTable(Table):
     """Each commit is a partitioned folder of its own, which Spark reads together only if told."""
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder)
+        rows.write.partitionBy(_MONTH).parquet(folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)

@@ -16,15 +16,12 @@ from hazeline.operators.features import model_features
 from hazeline.operators.forecast import for_coming_days, forecast_lines, three_day_outlook
 from hazeline.operators.stations import Stations, per_station, per_touched_station
 from hazeline.plans.forecasting import serving_folder, serving_model
-from hazeline.sources.forecast_files import FORECAST_SCHEMA
+from hazeline.sources.forecast_files import ForecastFiles
 from hazeline.sources.observation_store import INCOMING, ObservationStore
 from hazeline.sources.tables import read_table
-from hazeline.sources.versioned import KeyedTable
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
 
-LIVE_FORECAST_SCHEMA = f"{FORECAST_SCHEMA}, last_ts timestamp_ntz"
-
 
 def _outlooks(readings: DataFrame, stations: Stations) -> DataFrame:
     return three_day_outlook(model_features(readings, stations), stations)
@@ -32,7 +29,7 @@ def _outlooks(readings: DataFrame, stations: Stations) -> DataFrame:
 
 def forecast_writer(
     store: ObservationStore,
-    forecast: KeyedTable,
+    forecast: ForecastFiles,
     model: SavedModel,
     now: datetime,
     records: DataFrame,
@@ -60,17 +57,20 @@ def stream_refresh_forecast(
     work_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast for all stations from the history, then keep that current as records arrive."""
+    """Keep the published forecast current as records arrive, and return it with ``last_ts``.
+
+    If none is published yet, a first one is made for all stations from the history.
+    """
     workspace = Workspace(spark, work_dir)
     model = serving_model(workspace, serving_folder(workspace, model_dir), data_dir)
     store = workspace.observation_store()
     store.create_from(read_table(spark, data_dir, "observations"))
 
-    job = StreamJob(workspace, "refresh_forecast")
-    forecast = KeyedTable(spark, job.path("forecast"), LIVE_FORECAST_SCHEMA, [STATION, "day_name"])
+    job, forecast = StreamJob(workspace, "refresh_forecast"), workspace.forecast_files()
     if not forecast.exists():
         outlooks = per_station(store.readings(), _outlooks)
         forecast.replace(forecast_lines(for_coming_days(outlooks, now), model))
     define = partial(forecast_writer, store, forecast, model, now)
     job.replay(data_dir, {"incoming_records": F.col("record_id")}, define)
-    return forecast.read()
+    latest = store.readings().groupBy(STATION).agg(F.max("ts").alias("last_ts"))
+    return forecast.read().join(latest, STATION)

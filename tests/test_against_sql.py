@@ -27,7 +27,7 @@ from hazeline.plans import (
     series,
     series_sql,
 )
-from hazeline.session import GROUP_ROWS
+from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
 from hazeline.streaming import collection as collection_streams
 from hazeline.streaming import collection_sql as collection_streams_sql
 from hazeline.streaming import live, live_sql, windows, windows_sql
@@ -157,6 +157,7 @@ def test_large_groups_are_split_without_changing_the_result(spark, odd_dir, conf
 @each([features.build_feature_table, evaluation.predictions_by_family])
 def test_more_busy_stations_than_are_listed(spark, odd_dir, configure, monkeypatch, job):
     configure(GROUP_ROWS.key, 10)
+    configure(BROADCAST_BYTES.key, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "MAX_LISTED", 1)
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, SQL[job]))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
-from hazeline.session import GROUP_ROWS
+from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
+from hazeline.sources.folders import broadcast_if_small, materialize
 from tests.support import plan_of
 
 
@@ -43,10 +44,19 @@ def test_only_the_needed_columns_and_rows_are_read(spark, small_dir):
     assert "PushedFilters: [IsNotNull(ts)]" in plan_of(quality.observation_gaps(spark, small_dir))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_within_the_limit(spark, configure, limit, join):
+    configure(BROADCAST_BYTES.key, limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookup = broadcast_if_small(materialize(spark.range(10)))
+    assert join in operators(spark.range(1_000).join(lookup, "id"))
+
+
 @each(quality.clean_observations, outliers.cap_outliers, series.rolling_three_day_means)
 def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     configure(GROUP_ROWS.key, 50)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     start = datetime(2024, 1, 1)
     rows = [(n, 1, start + timedelta(seconds=n), 1, 9, 9, n % 30, 50, 2) for n in range(3_000)]
     sizes = job(spark, tables(observations=rows)).groupBy(F.spark_partition_id()).count()
