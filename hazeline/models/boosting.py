@@ -2,7 +2,8 @@
 
 Boosting across the cluster takes a pass over all rows for every level of every tree, thousands in
 all. Here all trees of a configuration share one trunk. A row's residual then depends on its own
-region alone, so each region runs the whole sequence in a single pass.
+region alone, so each region runs the whole sequence in a single pass. Train rows that fit one
+region need no trunk, and give the plain boosted model.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.models.data import TrainingData
+from hazeline.models.histograms import Histograms
 from hazeline.models.regions import PART
 from hazeline.models.tree_table import RegionPoints, TreeTable, nodes_of, sum_over_parts
-from hazeline.models.trees import Points, leaves
-from hazeline.session import BOOSTING_REGION_ROWS
+from hazeline.models.trees import leaves
+from hazeline.session import TREE_REGION_ROWS
 
 
 @dataclass(frozen=True)
@@ -35,29 +37,28 @@ class BoostingSettings:
     max_depth: int
 
 
-def _step(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """What one tree adds to the prediction of each row."""
-    return nodes["value"].astype(float).take(leaves(nodes, 1, x)[0])
-
-
 def _boost(
     grid: Sequence[BoostingSettings], local: RegionPoints
 ) -> Iterator[tuple[list[int], np.ndarray]]:
     """Fit each tree to what the earlier ones leave over. The first also carries the mean label."""
-    settings, points, x = grid[local.part], Points(local.x), local.x.astype(np.float32)
+    settings = grid[local.part]
+    histograms = Histograms(local.x, settings.max_depth)
     mean = np.average(local.y, weights=local.weight)
     residual = local.y - mean
     for tree in range(settings.trees):
-        nodes = points.grow(residual, local.weight[None], settings.max_depth)
+        nodes, reached = histograms.grow(residual, local.weight)
         nodes["value"] *= settings.learning_rate
-        residual -= _step(nodes, x)
+        residual -= nodes["value"].take(reached)
         if tree == 0:
             nodes["value"] += mean
         yield [tree], nodes
 
 
 def _vote(parts: Sequence[int], crown: dict[str, Any], x: np.ndarray) -> np.ndarray:
-    return np.outer(_step(nodes_of(crown), x), np.equal(parts, crown[PART]))
+    """What one tree adds to the predictions of its own configuration."""
+    nodes, votes = nodes_of(crown), np.zeros((len(x), len(parts)))
+    votes[:, parts.index(crown[PART])] = nodes["value"].take(leaves(nodes, 1, x)[0])
+    return votes
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class BoostedTrees:
     def fit(cls, data: TrainingData, grid: Sequence[BoostingSettings]) -> BoostedTrees:
         parts = list(range(len(grid)))
         grow = partial(_boost, grid)
-        return cls(TreeTable.grow(data.train, F.lit(parts), grow, BOOSTING_REGION_ROWS), parts)
+        return cls(TreeTable.grow(data.train, F.lit(parts), grow, TREE_REGION_ROWS), parts)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         votes = self.table.vote(rows, F.lit(self.parts), partial(_vote, self.parts))

@@ -27,7 +27,7 @@ from hazeline.models.tree_table import (
 )
 from hazeline.models.trees import Points, leaves, prune, pruned_values
 from hazeline.operators.scoring import SEED
-from hazeline.session import FOREST_REGION_ROWS
+from hazeline.session import TREE_REGION_ROWS
 from hazeline.sources.folders import materialize
 
 # A forest's trees are dealt to this many trunks, and the train rows are shuffled once for each.
@@ -123,7 +123,7 @@ class Forests:
         trunks = 1 if by_station else min(TRUNKS, *(settings.trees for settings in grid))
         grow = partial(_grow_forests, grid, trunks, random_cuts)
         parts = cls._parts(trunks, by_station)
-        table = TreeTable.grow(data.train, parts, grow, FOREST_REGION_ROWS, by_station)
+        table = TreeTable.grow(data.train, parts, grow, TREE_REGION_ROWS, by_station)
         return cls(grid, table, trunks, by_station, data.label_range)
 
     @staticmethod

@@ -1,0 +1,96 @@
+"""Shallow regression trees from histograms, for boosting within one region (Ke et al., 2017)."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from hazeline.models.trees import LEAF, NODE, gain, halfway
+
+# The most bins per feature and region.
+MAX_BINS = 256
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edges of bins with about equally many values, each halfway to the next value."""
+    distinct = np.unique(values)
+    tops = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="lower"))
+    return halfway(tops, distinct.take(np.searchsorted(distinct, tops) + 1, mode="clip"))
+
+
+def _best_bins(sums: np.ndarray) -> np.ndarray:
+    """For each histogram, the bin after which a cut gains most. Few at a time stay in the cache."""
+    found = []
+    for left in (sums[start : start + 8] for start in range(0, len(sums), 8)):
+        total, weight = left[:, -1:], left.imag.copy()
+        residual = left.real - weight * (total.real / total.imag)
+        found.append(gain(residual, weight, total.imag).argmax(axis=1))
+    return np.concatenate(found)
+
+
+def _leaf_nodes(totals: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(totals), NODE)
+    nodes["feature"], nodes["value"] = LEAF, totals.real / totals.imag
+    return nodes
+
+
+class Histograms:
+    """A region's points, binned once for all trees, and room for one histogram per leaf.
+
+    Bins are numbered through all features. A histogram holds, up to each bin's edge, the sum of the
+    weighted labels as its real part and that of the weights as its imaginary part.
+    """
+
+    def __init__(self, x: np.ndarray, max_depth: int):
+        columns = x.astype(np.float32).T
+        edges = [_bin_edges(column) for column in columns]
+        self.edge = np.concatenate(edges)
+        self.feature = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
+        self.firsts = np.searchsorted(self.feature, np.arange(len(edges)))
+        self.bins = np.column_stack(list(map(np.searchsorted, edges, columns))) + self.firsts
+        self.sums = np.empty((min(2**max_depth, len(x)), len(self.edge)), complex)
+        self.max_depth = max_depth
+
+    def _count(self, sums: np.ndarray, cells: np.ndarray, packed: np.ndarray) -> None:
+        sums.fill(0)
+        np.add.at(sums.ravel(), cells.ravel(), packed.repeat(cells.shape[1]))
+        # Every feature's bins add up to the leaf's total, so taking that off restarts the sum.
+        sums[:, self.firsts[1:]] -= sums[:, : self.firsts[1]].sum(axis=1, keepdims=True)
+        sums.cumsum(axis=1, out=sums)
+
+    def grow(self, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of one tree, and the node in which each point ends.
+
+        When a leaf is cut, only the points on its lighter side move and are counted anew. The other
+        side keeps the leaf's histogram, less theirs.
+        """
+        packed, starts = weight * (y + 1j), np.arange(0, self.bins.size, self.bins.shape[1])
+        self._count(self.sums[:1], self.bins, packed)
+        nodes = _leaf_nodes(self.sums[:1, -1])
+        # Each point's histogram, and each histogram's node.
+        leaf, number = np.zeros(len(y), int), np.zeros(1, int)
+        for depth in range(1, self.max_depth + 1):
+            sums = self.sums[: len(number)]
+            cut = _best_bins(sums)
+            left = sums[np.arange(len(sums)), cut]
+            sides = np.column_stack([left, sums[:, -1] - left])
+            lighter, in_order = sides.imag.argmin(axis=1), np.argsort(number)
+            parents = in_order[sides.imag.min(axis=1)[in_order] > 0]
+
+            nodes["feature"][number[parents]] = self.feature[cut[parents]]
+            nodes["threshold"][number[parents]] = self.edge[cut[parents]]
+            children = len(nodes) + 2 * np.arange(len(parents))
+            nodes = np.concatenate([nodes, _leaf_nodes(sides[parents].ravel())])
+            number[parents] = children + 1 - lighter[parents]
+            number = np.concatenate([number, children + lighter[parents]])
+
+            is_right = self.bins.take(starts + self.feature[cut].take(leaf)) > cut.take(leaf)
+            moved, place = np.flatnonzero(is_right == lighter.take(leaf)), np.zeros(len(sums), int)
+            place[parents] = np.arange(len(parents))
+            place = place.take(leaf.take(moved))
+            leaf[moved] = len(sums) + place
+            if depth < self.max_depth:
+                added = self.sums[len(sums) : len(number)]
+                cells = self.bins.take(moved, axis=0) + place[:, None] * len(self.edge)
+                self._count(added, cells, packed.take(moved))
+                sums[parents] -= added
+        return nodes, number.take(leaf)

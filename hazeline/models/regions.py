@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from hazeline.columns import FEATURES, KEY, LABEL
 from hazeline.models.base import from_matrix, to_matrix
 from hazeline.models.data import VECTOR
+from hazeline.models.trees import halfway
 from hazeline.session import GROUP_ROWS
 from hazeline.sources.folders import broadcast_if_small, materialize
 
@@ -142,9 +143,7 @@ def _best_cut(x: np.ndarray, y: np.ndarray | None) -> tuple[int, float]:
     gain = np.cumsum(target - target.mean(axis=0), axis=0)[:-1] ** 2 / (n_left * n_right)
     balance = np.minimum(np.minimum(n_left, n_right), len(x) / 3) * (values[:-1] < values[1:])
     row, feature = divmod(int(np.where(balance == balance.max(), gain, -1).argmax()), x.shape[1])
-    below, above = values[row : row + 2, feature].tolist()
-    middle = (below + above) / 2
-    return feature, middle if middle < above else below
+    return feature, float(halfway(*values[row : row + 2, feature]))
 
 
 def _enter_pieces(points: pa.Table, tier: pa.Table) -> pa.Table:

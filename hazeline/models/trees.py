@@ -11,8 +11,8 @@ import numpy as np
 LEAF = -1
 NODE = np.dtype([("feature", "i1"), ("size", "<u2"), ("threshold", "<f4"), ("value", "<f4")])
 
-# A node bins each feature anew over its own range, so cuts get finer with depth. It takes one bin
-# for every few samples, within these bounds.
+# To compare features, a node bins each over its own range. It takes one bin for every few samples,
+# within these bounds.
 SAMPLES_PER_BIN, MIN_BINS, MAX_BINS = 8, 4, 256
 
 
@@ -35,52 +35,29 @@ class _Runs:
         return np.repeat(per_node, self.sizes, axis=-1)
 
 
-def _gain(residual: np.ndarray, weight: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
+def gain(residual: np.ndarray, weight: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
     """How much of a node's squared error a cut removes, from the sums on one side of it."""
     return residual * residual / np.maximum(weight * (node_weight - weight), 1)
 
 
-def _pick(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """From each column, the element in the given row."""
-    return matrix.take(rows * len(rows) + np.arange(len(rows)))
-
-
-def _random_cuts(
-    x: np.ndarray, residual: np.ndarray, weight: np.ndarray, nodes: _Runs, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature and each sample's side, by the best of one random cut per feature."""
-    low, high = nodes.lowest(x), nodes.highest(x)
-    drawn = low + (high - low) * rng.random(low.shape, np.float32)
-    is_right = (x > nodes.each(np.where(drawn < high, drawn, low))).astype(np.float32)
-    sums = (nodes.total(is_right * values.astype(np.float32)) for values in (residual, weight))
-    feature = _gain(*sums, nodes.total(weight)).argmax(axis=0)
-    return feature, _pick(is_right, nodes.each(feature)) > 0
-
-
-def _best_cuts(
-    ranks: np.ndarray, residual: np.ndarray, weight: np.ndarray, nodes: _Runs
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature and each sample's side, by the best cut between bins of any feature."""
-    bins = _Runs(np.clip(nodes.sizes // SAMPLES_PER_BIN, MIN_BINS, MAX_BINS))
-    low, high = nodes.lowest(ranks), nodes.highest(ranks)
-    scale = bins.sizes.astype(np.float32) / (high - low + 1)
-    cells = ((ranks - nodes.each(low)) * nodes.each(scale)).astype(np.intp)
-    cells += nodes.each(bins.starts)
-
-    # Residual and weight travel as one complex number, so that one histogram serves both.
-    # Residuals cancel within a node, so their running sum restarts at each node by itself.
-    packed, sums = residual + 1j * weight, np.zeros((len(ranks), bins.sizes.sum()), complex)
-    for histogram, cell in zip(sums, cells):
-        np.add.at(histogram, cell, packed)
-    sums, node_weight = sums.cumsum(axis=1), nodes.total(weight)
-    right_weight = bins.each(np.cumsum(node_weight)) - sums.imag
-    gain = _gain(sums.real, right_weight, bins.each(node_weight)).astype(np.float32)
-
-    feature = bins.highest(gain).argmax(axis=0)
-    gain = _pick(gain, bins.each(feature))
-    peaks = np.flatnonzero(gain == bins.each(bins.highest(gain)))
-    last_left = peaks[np.searchsorted(peaks, bins.starts)]
-    return feature, _pick(cells, nodes.each(feature)) > nodes.each(last_left)
+def halfway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Thresholds between neighbouring values that rounding cannot push onto the upper one."""
+    middle = below + (above - below) / 2
+    return np.where(middle < above, middle, below)
+
+
+def _look_up(matrix: np.ndarray, feature: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return matrix.take(feature * matrix.shape[1] + point)
+
+
+def _gains_along(packed: np.ndarray, runs: _Runs, node_weight: np.ndarray) -> np.ndarray:
+    """The gain of cutting after each element, which holds residual and weight as a complex number.
+
+    Residuals cancel within a node, so their running sum restarts at each node by itself.
+    """
+    sums = packed.cumsum(axis=-1)
+    right_weight = runs.each(np.cumsum(node_weight)) - sums.imag
+    return gain(sums.real, right_weight, runs.each(node_weight)).astype(np.float32)
 
 
 class Points:
@@ -114,9 +91,13 @@ class Points:
 
             kept = np.flatnonzero(level.each(is_open))
             point, weight, level = point.take(kept), weight.take(kept), _Runs(level.sizes[is_open])
-            residual = weight * (labels.take(kept) - level.each(mean[is_open]))
-            feature, threshold, is_right = self._cut(point, residual, weight, level, random_cuts)
+            packed = weight * (labels.take(kept) - level.each(mean[is_open]) + 1j)
+            if random_cuts:
+                feature, threshold = self._random_cuts(point, packed, level, random_cuts)
+            else:
+                feature, threshold = self._best_cuts(point, packed, level)
 
+            is_right = _look_up(self.values, level.each(feature), point) > level.each(threshold)
             n_right = level.total(is_right)
             splits, places = n_right > 0, places[is_open][n_right > 0]
             nodes["feature"][places] = feature[splits]
@@ -130,25 +111,46 @@ class Points:
             places = np.concatenate([left, left + 1])
         return np.concatenate(grown)
 
-    def _cut(
-        self,
-        point: np.ndarray,
-        residual: np.ndarray,
-        weight: np.ndarray,
-        level: _Runs,
-        rng: np.random.Generator | None,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's feature and a threshold between its two sides, and each sample's side."""
-        x = (self.values if rng else self.ranks).take(point, axis=1)
-        if rng:
-            feature, is_right = _random_cuts(x, residual, weight, level, rng)
-        else:
-            feature, is_right = _best_cuts(x, residual, weight, level)
-        values = self.values.take(level.each(feature * self.values.shape[1]) + point)
-        below = level.highest(np.where(is_right, values.min(), values))
-        above = level.lowest(np.where(is_right, values, values.max()))
-        between = below + (above - below) * (rng.random(len(feature), np.float32) if rng else 0.5)
-        return feature, np.where(between < above, between, below), is_right
+    def _random_cuts(
+        self, point: np.ndarray, packed: np.ndarray, level: _Runs, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's feature and threshold: the best of one random cut per feature."""
+        packed, cuts, sums = packed.astype(np.complex64), [], []
+        for column in self.values:
+            values = column.take(point)
+            low, high = level.lowest(values), level.highest(values)
+            drawn = low + (high - low) * rng.random(len(low), np.float32)
+            cuts.append(np.where(drawn < high, drawn, low))
+            sums.append(level.total(packed * (values > level.each(cuts[-1]))))
+        right = np.array(sums)
+        feature = gain(right.real, right.imag, level.total(packed.imag)).argmax(axis=0)
+        return feature, np.array(cuts)[feature, np.arange(len(feature))]
+
+    def _best_features(self, point: np.ndarray, packed: np.ndarray, level: _Runs) -> np.ndarray:
+        """For each node, the feature with the best cut between two of its bins."""
+        bins = _Runs(np.clip(level.sizes // SAMPLES_PER_BIN, MIN_BINS, MAX_BINS))
+        first_bin, n_bins = level.each(bins.starts), bins.sizes.astype(np.float32)
+        sums = np.zeros((len(self.ranks), bins.sizes.sum()), complex)
+        for histogram, column in zip(sums, self.ranks):
+            rank = column.take(point)
+            rank -= level.each(level.lowest(rank))
+            rank *= level.each(n_bins / (level.highest(rank) + 1))
+            np.add.at(histogram, first_bin + rank.astype(np.int32), packed)
+        return bins.highest(_gains_along(sums, bins, level.total(packed.imag))).argmax(axis=0)
+
+    def _best_cuts(
+        self, point: np.ndarray, packed: np.ndarray, level: _Runs
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best feature, and the very best threshold in that feature."""
+        feature = self._best_features(point, packed, level)
+        rank = _look_up(self.ranks, level.each(feature), point).astype(int)
+        order = np.argsort(level.each(level.starts << 32) + rank)
+        values = _look_up(self.values, level.each(feature), point.take(order))
+        gains = _gains_along(packed.take(order), level, level.total(packed.imag))
+        gains[:-1] *= values[:-1] < values[1:]
+        peaks = np.flatnonzero(gains == level.each(level.highest(gains)))
+        last_left = peaks[np.searchsorted(peaks, level.starts)]
+        return feature, halfway(values[last_left], values.take(last_left + 1, mode="clip"))
 
 
 def _first_children(nodes: np.ndarray, n_trees: int) -> np.ndarray:

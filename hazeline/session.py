@@ -39,10 +39,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.hazeline.groupRows", 50_000)
 # A written table of at most this many bytes is broadcast to the rows that look something up in it.
 BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 8 * 2**20)
-# The most train points on which one task grows its share of a forest.
-FOREST_REGION_ROWS = Limit("spark.hazeline.forestRegionRows", 32_768)
-# The same for boosting. It is lower because one task grows all of a region's trees, in sequence.
-BOOSTING_REGION_ROWS = Limit("spark.hazeline.boostingRegionRows", 8_192)
+# The most train points on which one task grows its share of a tree ensemble.
+TREE_REGION_ROWS = Limit("spark.hazeline.treeRegionRows", 32_768)
 # The most train points among which one task searches for neighbours.
 NEIGHBOR_REGION_ROWS = Limit("spark.hazeline.neighborRegionRows", 8_192)
 # About the most rows of a stored table that are replayed through a stream in one batch.

@@ -14,12 +14,7 @@ from hazeline.models.neural import NetworkSettings
 from hazeline.models.saved import SavedModel
 from hazeline.models.trials import Trial
 from hazeline.plans import evaluation, features, features_sql, forecasting, training
-from hazeline.session import (
-    BOOSTING_REGION_ROWS,
-    FOREST_REGION_ROWS,
-    GROUP_ROWS,
-    NEIGHBOR_REGION_ROWS,
-)
+from hazeline.session import GROUP_ROWS, NEIGHBOR_REGION_ROWS, TREE_REGION_ROWS
 from hazeline.sources.workspace import Workspace
 from tests.support import assert_same_rows, assert_scores, run_sql, scores_of, to_pandas
 
@@ -189,8 +184,7 @@ def test_random_forests(usual):
     ],
 )
 def test_held_out_accuracy_across_several_regions(usual, configure, job, family, median_error):
-    configure(FOREST_REGION_ROWS.key, 1_500)
-    configure(BOOSTING_REGION_ROWS.key, 2_200)
+    configure(TREE_REGION_ROWS.key, 1_500)
     result = usual.run(job, *KEY)
     assert result[[*KEY, "data_split", "aqi"]].equals(usual.rows[[*KEY, "data_split", "aqi"]])
 
@@ -205,7 +199,7 @@ def test_held_out_accuracy_across_several_regions(usual, configure, job, family,
 
 
 def test_forests_do_not_depend_on_partitioning_or_on_test_rows(odd, configure):
-    configure(FOREST_REGION_ROWS.key, 200)
+    configure(TREE_REGION_ROWS.key, 200)
     data = features.training_data(odd.workspace, odd.data_dir)
     other = replace(data, table=data.side("train").repartition(5))
     first, second = (families.SMALL_FOREST.fit_all(d).predict(data.rows) for d in (data, other))
@@ -213,7 +207,7 @@ def test_forests_do_not_depend_on_partitioning_or_on_test_rows(odd, configure):
 
 
 def test_a_depth_that_ends_inside_the_trunk_is_kept(usual, configure, monkeypatch):
-    configure(FOREST_REGION_ROWS.key, 200)
+    configure(TREE_REGION_ROWS.key, 200)
     monkeypatch.setattr(regions, "GUIDE_POINTS", 400)
     grid = {"stump": ForestSettings(trees=1, max_depth=1), "deep": ForestSettings(1, 30)}
     data = features.training_data(usual.workspace, usual.data_dir)
@@ -229,7 +223,7 @@ def test_a_depth_that_ends_inside_the_trunk_is_kept(usual, configure, monkeypatc
 
 @pytest.mark.parametrize("name", ["usual", "odd"])
 def test_station_forests(request, configure, name):
-    configure(FOREST_REGION_ROWS.key, 200)
+    configure(TREE_REGION_ROWS.key, 200)
     network = request.getfixturevalue(name)
     result = network.run(training.train_station_forests, *KEY)
     labels = network.train.groupby("station_id").aqi.agg(["count", "min", "max", "mean"])

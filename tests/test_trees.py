@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hazeline.models.histograms import Histograms
 from hazeline.models.trees import LEAF, Points, leaves, prune, pruned_values
 
 
@@ -43,16 +44,37 @@ def test_a_leaf_holds_the_weighted_mean_of_its_points(sample, rng):
     assert nodes["size"][nodes["feature"] != LEAF].min() >= 30
 
 
-def test_the_first_cut_is_about_as_good_as_the_best_of_all(sample):
+def plain_tree(x, y, depth):
+    """What a tree predicts for its own rows if every node tries every cut."""
+    cuts = [column > value for column in x.T for value in np.unique(column)[:-1]]
+    fitted = np.full(len(y), y.mean())
+    if depth and cuts:
+        best = min(cuts, key=lambda cut: sum(side.sum() * y[side].var() for side in (cut, ~cut)))
+        for side in (best, ~best):
+            fitted[side] = plain_tree(x[side], y[side], depth - 1)
+    return fitted
+
+
+def test_binned_cuts_explain_nearly_as_much_as_the_best_of_all(sample):
     x, y = sample
+    (fitted,) = answers(Points(x).grow(y, np.ones((1, len(y))), 3), 1, x)
+    assert fitted.var() >= 0.98 * plain_tree(x, y, 3).var()
+
+
+def test_histograms_give_the_plain_tree_while_each_value_has_a_bin():
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 40, (300, 3)) / 7, rng.normal(size=300)
+    weight = rng.integers(1, 4, 300)
+    nodes, reached = Histograms(x, max_depth=4).grow(y, weight)
+    expected = plain_tree(x.repeat(weight, axis=0), y.repeat(weight), 4)
+    np.testing.assert_allclose(nodes["value"][reached].repeat(weight), expected, atol=1e-6)
 
-    def error_after(goes_right):
-        return sum(len(side) * side.var() for side in (y[goes_right], y[~goes_right]))
 
-    best = min(error_after(column > value) for column in x.T for value in np.unique(column)[:-1])
-    stump = Points(x).grow(y, np.ones((1, len(y))), 1)
-    found = error_after(leaves(stump, 1, x)[0] == 2)
-    assert len(y) * y.var() - found >= 0.95 * (len(y) * y.var() - best)
+@pytest.mark.parametrize("n_points", [1, 2, 600])
+def test_a_histogram_tree_sends_its_points_where_they_were_counted(sample, n_points):
+    x, y = (values[:n_points] for values in sample)
+    nodes, reached = Histograms(x, max_depth=10).grow(y, np.ones(n_points))
+    np.testing.assert_array_equal(leaves(nodes, 1, x)[0], reached)
 
 
 def test_points_that_coincide_are_not_split(rng):
