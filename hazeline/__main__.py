@@ -1,4 +1,4 @@
-"""Run a job by name: ``python -m hazeline JOB --data-dir DIR [--work-dir DIR]``."""
+"""Run a job by name: ``python -m hazeline JOB [--data-dir DIR] [--work-dir DIR]``."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
-    parser.add_argument("--data-dir", required=True, help="the folder of input tables")
+    parser.add_argument("--data-dir", default=".", help="the folder of input tables (default: .)")
     for name, meaning in _JOB_OPTIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", help=meaning)
     parser.add_argument(

@@ -26,7 +26,8 @@ from hazeline.models.base import from_matrix, to_matrix
 from hazeline.models.data import VECTOR
 from hazeline.models.trees import halfway
 from hazeline.session import GROUP_ROWS
-from hazeline.sources.folders import broadcast_if_small, materialize
+from hazeline.sources.folders import materialize
+from hazeline.sources.sizes import broadcast_if_small
 
 PART, REGION = "part", "region"
 PLACE = [PART, REGION]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import finite
 from hazeline.operators.running import SUM, Ordering, running_in_slices
-from hazeline.sources.folders import broadcast_if_small, materialize
+from hazeline.sources.folders import materialize
+from hazeline.sources.sizes import broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Fences lie this many interquartile ranges beyond the quartiles.

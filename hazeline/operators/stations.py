@@ -22,7 +22,8 @@ from hazeline.operators.dedup import keep_first
 from hazeline.operators.quantiles import QUARTILES, exact_quartiles, quartiles_of
 from hazeline.operators.running import PREVIOUS, SUM, Fold, Ordering, running, running_in_slices
 from hazeline.operators.skew import BusyStations
-from hazeline.sources.folders import broadcast_if_small, materialize
+from hazeline.sources.folders import materialize
+from hazeline.sources.sizes import broadcast_if_small
 
 
 def _time_order(descending: bool = False) -> Ordering:

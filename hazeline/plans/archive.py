@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import KEY, MEASURES, STATION
 from hazeline.operators.cleaning import named
+from hazeline.operators.dedup import top_rows
 from hazeline.sources.csv_archive import parse_archive, read_csv_files
+from hazeline.sources.observation_store import ARCHIVED
+from hazeline.sources.sizes import spread_if_small
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.sources.versioned import CsvTable
 from hazeline.sources.workspace import Workspace
@@ -16,7 +19,7 @@ from hazeline.sources.workspace import Workspace
 def _archive_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
         return parse_archive(read_csv_files(spark, csv_dir))
-    return parse_archive(read_table(spark, data_dir, "archive_files"))
+    return parse_archive(spread_if_small(read_table(spark, data_dir, "archive_files")))
 
 
 def validate_csv_archive(
@@ -77,10 +80,25 @@ def import_csv_archive(
         lines.unpersist()
 
 
+def backfill_from_archive(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Import the archive, add its readings to the observation store, and return the added ones.
+
+    Stored rows win, then the earlier file, then the earlier line. With ``csv_dir`` no input table
+    is read, so a history that exists only as CSV files can start a store.
+    """
+    workspace = Workspace(spark, work_dir)
+    store = workspace.observation_store() if csv_dir else workspace.started_store(data_dir)
+    lines = import_csv_archive(spark, data_dir, work_dir=workspace.root, csv_dir=csv_dir)
+    added = store.add(top_rows(lines, KEY, ["file_id", "line_no"], 1), ARCHIVED, "file_id")
+    return added.select(F.col("source_id").alias("file_id"), *KEY, *MEASURES)
+
+
 def export_observations_csv(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Write all observations as CSV files in place of the last export, and read them back."""
     folder = Workspace(spark, work_dir).path("observations_csv")
     export = CsvTable(spark, folder, SCHEMAS["observations"])
-    return export.replace(read_table(spark, data_dir, "observations"))
+    return export.replace(spread_if_small(read_table(spark, data_dir, "observations")))

@@ -48,3 +48,7 @@ SELECT file_id, station_id,
 FROM files LEFT JOIN findings USING (file_id)"""
 
 EXPORTED_OBSERVATIONS = f"SELECT obs_id, station_id, ts, {CLEAN_MEASURES} FROM observations"
+
+BACKFILLED_READINGS = f"""
+SELECT * EXCLUDE (line_no) FROM ({IMPORTED_LINES}) ANTI JOIN observations USING (station_id, ts)
+QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY file_id, line_no) = 1"""

@@ -67,9 +67,8 @@ def upsert_feature_table(
     ``is_new`` marks the rows that came from the queue.
     """
     workspace = Workspace(spark, work_dir)
-    table, store = _written_table(workspace, data_dir), workspace.observation_store()
+    table, store = _written_table(workspace, data_dir), workspace.started_store(data_dir)
     records = read_table(spark, data_dir, "incoming_records")
-    store.create_from(read_table(spark, data_dir, "observations"))
     store.add(records, INCOMING, "record_id")
 
     refreshed = per_touched_station(store.readings(), records, model_features)

@@ -25,6 +25,7 @@ from hazeline.operators.statistics import (
     for_sketching,
     moments,
 )
+from hazeline.sources.sizes import spread_if_small
 from hazeline.sources.tables import read_table, small_table
 
 TOP_CORRELATIONS = 10
@@ -33,7 +34,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def _indexed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    observations = nans_to_nulls(read_table(spark, data_dir, "observations"))
+    observations = nans_to_nulls(spread_if_small(read_table(spark, data_dir, "observations")))
     return observations.withColumn("aqi", air_quality_index()).select(*INDEX_AND_MEASURES)
 
 

@@ -7,12 +7,8 @@ import tempfile
 import threading
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from hazeline.session import BROADCAST_BYTES
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,19 +57,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its files are within the limit.
-
-    The rows of a hot key then stay where they are. A larger table is joined by a shuffle, whose
-    skewed partitions adaptive execution splits.
-    """
-    spark, size = table.sparkSession, 0
-    for folder in {unquote(name).rpartition("/")[0] for name in table.inputFiles()}:
-        files, location = _resolve(spark, folder)
-        size += files.getContentSummary(location).getLength()
-    return F.broadcast(table) if 0 < size <= BROADCAST_BYTES.of(spark) else table
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)

@@ -15,8 +15,8 @@ from hazeline.sources.folders import materialize
 from hazeline.sources.tables import MEASURE_FIELDS
 from hazeline.sources.versioned import Table
 
-# Where a row came from: the initial history, the queue of records, or the backlog collector.
-STORED, INCOMING, COLLECTED = "stored", "incoming", "collected"
+# Where a row came from: the initial history, the queue, the backlog collector or a CSV archive.
+STORED, INCOMING, COLLECTED, ARCHIVED = "stored", "incoming", "collected", "archived"
 
 # The partition column: the month of ts as yyyymm, and 0 without a time.
 _MONTH = "ts_month"
@@ -30,7 +30,8 @@ class _MonthlyTable(Table):
     """Each commit is a partitioned folder of its own, which Spark reads together only if told."""
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(_MONTH).parquet(folder)
+        # Ranges of time give few files of similar size, however the rows fall into months.
+        rows.repartitionByRange("ts", STATION).write.partitionBy(_MONTH).parquet(folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
@@ -55,9 +56,8 @@ class ObservationStore:
         return self.read().where("ts IS NOT NULL")
 
     def create_from(self, observations: DataFrame) -> None:
-        """Start the store with this history, unless it exists already."""
-        if not self.table.exists():
-            self.table.append(_as_store_rows(observations, STORED, "obs_id", None))
+        """Start a store that does not exist yet with this history."""
+        self.table.append(_as_store_rows(observations, STORED, "obs_id", None))
 
     def add(
         self, records: DataFrame, origin: str, id_column: str, added_at: datetime | None = None

@@ -30,6 +30,13 @@ class Workspace:
     def observation_store(self, elsewhere: str | None = None) -> ObservationStore:
         return ObservationStore(self.spark, elsewhere or self.path("observations"))
 
+    def started_store(self, data_dir: str, elsewhere: str | None = None) -> ObservationStore:
+        """The store, first created from the table ``observations`` if there is none."""
+        store = self.observation_store(elsewhere)
+        if not store.table.exists():
+            store.create_from(read_table(self.spark, data_dir, "observations"))
+        return store
+
     def history(self, data_dir: str) -> DataFrame:
         """The observations to work on: the store here if there is one, else the input table."""
         store = self.observation_store()

@@ -24,7 +24,7 @@ from hazeline.operators.backlog import (
 )
 from hazeline.operators.cleaning import named
 from hazeline.sources.observation_store import INCOMING, ObservationStore
-from hazeline.sources.tables import MEASURE_FIELDS, read_table
+from hazeline.sources.tables import MEASURE_FIELDS
 from hazeline.sources.versioned import KeyedTable, Table
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
@@ -76,8 +76,7 @@ def stream_append_records(
 ) -> DataFrame:
     """Append arriving records to the observation store, and return the rows that they added."""
     workspace = Workspace(spark, work_dir)
-    store = workspace.observation_store()
-    store.create_from(read_table(spark, data_dir, "observations"))
+    store = workspace.started_store(data_dir)
     job = StreamJob(workspace, "append_records")
     orders = {"incoming_records": F.col("record_id")}
     job.replay(data_dir, orders, partial(store_writer, store), instalments=3)

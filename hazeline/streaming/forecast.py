@@ -18,7 +18,6 @@ from hazeline.operators.stations import Stations, per_station, per_touched_stati
 from hazeline.plans.forecasting import serving_folder, serving_model
 from hazeline.sources.forecast_files import ForecastFiles
 from hazeline.sources.observation_store import INCOMING, ObservationStore
-from hazeline.sources.tables import read_table
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
 
@@ -63,8 +62,7 @@ def stream_refresh_forecast(
     """
     workspace = Workspace(spark, work_dir)
     model = serving_model(workspace, serving_folder(workspace, model_dir), data_dir)
-    store = workspace.observation_store()
-    store.create_from(read_table(spark, data_dir, "observations"))
+    store = workspace.started_store(data_dir)
 
     job, forecast = StreamJob(workspace, "refresh_forecast"), workspace.forecast_files()
     if not forecast.exists():

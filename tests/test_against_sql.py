@@ -45,6 +45,7 @@ SQL = {
     collection.skipped_slots: collection_sql.SKIPPED_SLOTS,
     archive.import_csv_archive: archive_sql.IMPORTED_LINES,
     archive.validate_csv_archive: archive_sql.FILE_VERDICTS,
+    archive.backfill_from_archive: archive_sql.BACKFILLED_READINGS,
     archive.export_observations_csv: archive_sql.EXPORTED_OBSERVATIONS,
     quality.clean_observations: quality_sql.NUMBERED_READINGS,
     quality.duplicate_report: quality_sql.DUPLICATE_COUNTS,

@@ -1,6 +1,6 @@
 """Running jobs by name."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,8 +8,12 @@ import pytest
 from hazeline import __main__ as command_line
 
 
-def test_a_job_runs_at_the_given_time_and_writes_its_result(spark, tables, work_dir, monkeypatch):
+@pytest.fixture(autouse=True)
+def in_the_test_session(spark, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda *_: spark)
+
+
+def test_a_job_runs_at_the_given_time_and_writes_its_result(spark, tables, work_dir):
     data_dir = tables(stations=[(1,)], observations=[(1, 1, datetime(2025, 6, 1))])
     options = ["--data-dir", data_dir, "--now", "2025-06-01T13:00", "--output", work_dir]
     command_line.main(["plan_backlog_slots", *options])
@@ -17,6 +21,20 @@ def test_a_job_runs_at_the_given_time_and_writes_its_result(spark, tables, work_
     assert slots == [datetime(2025, 6, 1, 5), datetime(2025, 6, 1, 10)]
 
 
+def test_from_a_csv_history_to_a_forecast(tmp_path, work_dir, capsys):
+    folder = tmp_path / "csv" / "station_id=1"
+    folder.mkdir(parents=True)
+    times = (datetime(2025, 5, 1) + timedelta(hours=5 * n) for n in range(40))
+    header = "timestamp,aqi,pm2_5,pm10,temperature,humidity,wind_speed\n"
+    (folder / "may.csv").write_text(header + "".join(f"{ts},2,12,9,22.5,42,2.9\n" for ts in times))
+
+    in_work_dir = ["--work-dir", work_dir]
+    command_line.main(["backfill_from_archive", "--csv-dir", str(folder.parent), *in_work_dir])
+    command_line.main(["publish_forecast", "--now", "2025-05-10", *in_work_dir])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|1|2025-05-1100:00:00|Tomorrow|45|55|22|42|2|" in shown
+
+
 def test_an_option_that_the_job_does_not_take_is_refused(capsys):
     with pytest.raises(SystemExit):
         command_line.main(["epa_index", "--data-dir", "tables", "--model-dir", "model"])

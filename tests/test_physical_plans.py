@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
 from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
-from hazeline.sources.folders import broadcast_if_small, materialize
+from hazeline.sources import sizes
+from hazeline.sources.folders import materialize
 from tests.support import plan_of
 
 
@@ -48,10 +49,18 @@ def test_only_the_needed_columns_and_rows_are_read(spark, small_dir):
 def test_a_table_is_broadcast_only_within_the_limit(spark, configure, limit, join):
     configure(BROADCAST_BYTES.key, limit)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    lookup = broadcast_if_small(materialize(spark.range(10)))
+    lookup = sizes.broadcast_if_small(materialize(spark.range(10)))
     assert join in operators(spark.range(1_000).join(lookup, "id"))
 
 
+@pytest.mark.parametrize(("split_bytes", "is_spread"), [(10**9, True), (100, False)])
+def test_only_a_small_table_is_dealt_out(spark, small_dir, monkeypatch, split_bytes, is_spread):
+    monkeypatch.setattr(sizes, "_MIN_TASK_BYTES", 10)
+    monkeypatch.setattr(sizes, "_SPLIT_BYTES", split_bytes)
+    plan = plan_of(collection.parse_weather_responses(spark, small_dir))
+    assert ("RoundRobinPartitioning" in plan) == is_spread
+
+
 @each(quality.clean_observations, outliers.cap_outliers, series.rolling_three_day_means)
 def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     configure(GROUP_ROWS.key, 50)
@@ -59,5 +68,5 @@ def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     start = datetime(2024, 1, 1)
     rows = [(n, 1, start + timedelta(seconds=n), 1, 9, 9, n % 30, 50, 2) for n in range(3_000)]
-    sizes = job(spark, tables(observations=rows)).groupBy(F.spark_partition_id()).count()
-    assert max(row["count"] for row in sizes.collect()) < len(rows) / 3
+    tasks = job(spark, tables(observations=rows)).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < len(rows) / 3
