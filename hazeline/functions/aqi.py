@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numeric import as_column, clip, finite, round_half_even
+from hazeline.functions.numeric import as_column, clip, finite, round_half_even, sql_double
 
 
 class Band(NamedTuple):
@@ -22,9 +20,14 @@ class Band(NamedTuple):
     i_hi: float
     band_id: int | None = None
 
-    def index_at(self, concentration: Column) -> Column:
-        slope = (self.i_hi - self.i_lo) / (self.c_hi - self.c_lo)
-        return (concentration - self.c_lo) * slope + self.i_lo
+    def holds(self, concentration: str) -> Column:
+        low, high = sql_double(self.c_lo), sql_double(self.c_hi)
+        return F.expr(f"{low} <= {concentration} AND {concentration} <= {high}")
+
+    def index_at(self, concentration: str) -> Column:
+        slope = sql_double((self.i_hi - self.i_lo) / (self.c_hi - self.c_lo))
+        low, base = sql_double(self.c_lo), sql_double(self.i_lo)
+        return F.expr(f"{slope} * ({concentration} - {low}) + {base}")
 
 
 # The EPA breakpoints for fine and coarse particles.
@@ -66,31 +69,29 @@ MAX_CHANGE_RATE = 10.0
 
 
 def from_first_band(
-    concentration: Column | str,
+    concentration: str,
     bands: Sequence[Band],
     value: Callable[[Band], Column | int | None],
     otherwise: Column,
 ) -> Column:
-    """``value`` of the first band that holds the concentration, as one CASE expression."""
-    concentration = as_column(concentration)
+    """``value`` of the first band that holds the concentration, a column name or SQL text."""
     if not bands:
         return otherwise
     cases = F
     for band in bands:
-        cases = cases.when(concentration.between(band.c_lo, band.c_hi), value(band))
+        cases = cases.when(band.holds(concentration), value(band))
     return cases.otherwise(otherwise)
 
 
-def sub_index(concentration: Column | str, bands: Sequence[Band]) -> Column:
+def sub_index(concentration: str, bands: Sequence[Band]) -> Column:
     """One pollutant's unrounded index; 500 between bands, off the scale or without a value."""
     # NaN lies in no band either. Without null checks the generated code is small enough to compile.
-    concentration = F.coalesce(concentration, F.lit(math.nan))
+    concentration = f"coalesce({concentration}, double('NaN'))"
     return from_first_band(
         concentration, bands, lambda band: band.index_at(concentration), F.lit(FALLBACK_INDEX)
     )
 
 
-@cache
 def air_quality_index(pm2_5: str = "pm2_5", pm10: str = "pm10") -> Column:
     """The larger of both sub-indices, to one decimal. Never null, always in 0 to 500."""
     worst = F.greatest(sub_index(pm2_5, EPA_SCALE["pm2_5"]), sub_index(pm10, EPA_SCALE["pm10"]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazeline.columns import FEATURES, LABEL
 from hazeline.functions.numeric import sql_double
 from hazeline.models.base import PREDICTIONS
-from hazeline.models.data import VECTOR, TrainingData
+from hazeline.models.data import VECTOR, TrainingData, coordinates
 from hazeline.operators.scoring import TRAIN
 from hazeline.operators.statistics import cross_products
 
@@ -70,12 +70,15 @@ class LinearModel:
     coefficients: Sequence[Sequence[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        # Unpacked once and free of null checks, the sums stay small enough to be compiled.
+        inputs = {f"_x{n}": F.coalesce(x, F.lit(np.nan)) for n, x in enumerate(coordinates())}
+
         def evaluate(intercept: float, *weights: float) -> Column:
-            terms = (f"{VECTOR}[{n}] * {sql_double(weight)}" for n, weight in enumerate(weights))
+            terms = (f"{name} * {sql_double(weight)}" for name, weight in zip(inputs, weights))
             return F.expr(" + ".join([sql_double(intercept), *terms]))
 
         predictions = F.array(*(evaluate(*fit) for fit in self.coefficients))
-        return rows.withColumn(PREDICTIONS, predictions).drop(VECTOR)
+        return rows.withColumns(inputs).withColumn(PREDICTIONS, predictions).drop(VECTOR, *inputs)
 
     def save(self, folder: str, config: int) -> dict[str, Any]:
         return {"coefficients": self.coefficients[config]}

@@ -32,6 +32,7 @@ NEIGHBORS = "neighbors"
 _NEIGHBOR_FIELDS = "distance double, station_id bigint, ts timestamp_ntz, aqi double"
 # How many distances a task works on at a time; this many stay in the processor's cache.
 _BLOCK_CELLS = 131_072
+_GROUPS_PER_NEIGHBOR = 32
 
 
 def _nearest(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
@@ -53,7 +54,11 @@ def _nearest(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
 
 
 def _shortlist(k: int, q: np.ndarray, p: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    """Pairs that may be among the nearest, by a matrix product with slack for its rounding."""
+    """Pairs that may be among the nearest, by a matrix product with slack for its rounding.
+
+    The points are dealt into groups. The ``k``-th best of the groups' winners bounds the search
+    almost as tightly as the ``k``-th best of all points, and is far quicker to find.
+    """
     q_norm, p_norm = (q * q).sum(axis=1), (p * p).sum(axis=1)
     slack = 1e-12 * (q_norm + p_norm.max(initial=0))
     left, right = np.column_stack([-2 * q, np.ones(len(q))]), np.vstack([p.T, p_norm])
@@ -62,7 +67,9 @@ def _shortlist(k: int, q: np.ndarray, p: np.ndarray, radius: np.ndarray) -> np.n
         beyond_norm = left[rows] @ right
         bound = radius[rows] ** 2 - q_norm[rows]
         if len(p) > k:
-            bound = np.minimum(bound, np.partition(beyond_norm, k - 1, axis=1)[:, k - 1])
+            groups = min(len(p), _GROUPS_PER_NEIGHBOR * k)
+            winners = beyond_norm[:, len(p) % groups :].reshape(len(bound), -1, groups).min(axis=1)
+            bound = np.minimum(bound, np.partition(winners, k - 1, axis=1)[:, k - 1])
         close = np.flatnonzero(beyond_norm <= (bound + slack[rows])[:, None])
         pairs.append(close + rows.start * len(p))
     return np.divmod(np.concatenate(pairs), max(len(p), 1))
@@ -116,7 +123,9 @@ class NeighborIndex:
         visits = self.regions.within(queries, F.col("radius") * (reach + 1e-12))
         answers = self._search_regions(visits.where(F.col(REGION) != F.col("home")), k)
         candidates = answers.select(*KEY, F.explode(NEIGHBORS).alias("candidate"))
-        best = top_rows(candidates, KEY, ["candidate"], k)
+        # With the time first, sorting stays quick when most rows are of one station.
+        order = [f"candidate.{name}" for name in ("distance", *KEY)]
+        best = top_rows(candidates, ["ts", STATION], order, k)
         return best.groupBy(*KEY).agg(F.collect_list("candidate").alias("abroad"))
 
     def _search_regions(self, located: DataFrame, k: int) -> DataFrame:

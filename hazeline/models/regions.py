@@ -41,9 +41,10 @@ _FILL = 0.75
 # A row is the tree of cuts of one region, with an array element per node. A point goes to the
 # node's ``child``, or to the next node if it exceeds the threshold. Leaves lead to themselves.
 _TIER_SCHEMA = (
-    "part bigint, region bigint, feature array<bigint>, threshold array<double>, "
-    "child array<bigint>, piece array<bigint>"
+    "part bigint, region bigint, feature array<int>, threshold array<double>, "
+    "child array<int>, piece array<bigint>"
 )
+_CUT = np.dtype([("feature", "i4"), ("threshold", "f8"), ("child", "i4"), ("piece", "i8")])
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,17 @@ class Regions:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the ``region`` that holds each point."""
-
-        def step(node: Column, _: Column) -> Column:
-            exceeds = F.col(VECTOR)[F.col("feature")[node]] > F.col("threshold")[node]
-            return F.col("child")[node] + exceeds.cast("int")
-
-        leaf = F.aggregate(F.lit([0] * TIER_DEPTH), F.lit(0).cast("bigint"), step)
-        region = F.coalesce(F.col("piece")[leaf], REGION).alias(REGION)
+        exceeds = f"get({VECTOR}, get(feature, node)) > get(threshold, node)"
+        step = F.expr(f"get(child, node) + if({exceeds}, 1, 0)")
+        # Steps that are written out get compiled, unlike a lambda. Exploding their one result keeps
+        # the optimiser from inlining them into a later filter or join, three times over per step.
+        region = F.explode(F.array(F.coalesce(F.get("piece", "node"), REGION))).alias(REGION)
         located = points.withColumn(REGION, F.lit(WHOLE).cast("bigint"))
         for tier in map(broadcast_if_small, self.tiers):
-            located = located.join(tier, PLACE, "left").select(*points.columns, region)
+            located = located.join(tier, PLACE, "left").withColumn("node", F.lit(0))
+            for _ in range(TIER_DEPTH):
+                located = located.withColumn("node", step)
+            located = located.select(*points.columns, region)
         return located
 
     def within(self, points: DataFrame, distance: Column) -> DataFrame:
@@ -97,9 +99,10 @@ class Regions:
             F.lit(WHOLE).cast("bigint").alias(REGION),
             F.lit([0.0] * len(FEATURES)).alias("gaps"),
         )
-        for tier in self.tiers:
-            reached = materialize(by_region(reached, tier, _enter_pieces, reached.schema))
-        return reached.drop("reach", "gaps")
+        for number, tier in enumerate(self.tiers):
+            entering = materialize(reached) if number else reached
+            reached = by_region(entering, tier, _enter_pieces, reached.schema)
+        return materialize(reached.drop("reach", "gaps"))
 
     def save(self, folder: str) -> int:
         """Write the tiers, and return their number."""
@@ -127,7 +130,8 @@ def _cut_region(guides: pa.Table, limit: int, by_label: bool) -> pa.Table:
         nodes.append((feature, threshold, len(pieces), piece))
         exceeds = x[rows, feature] > threshold
         pieces += [(2 * piece, rows[~exceeds]), (2 * piece + 1, rows[exceeds])]
-    arrays = dict(zip(("feature", "threshold", "child", "piece"), zip(*nodes)))
+    cuts = np.array(nodes, _CUT)
+    arrays = {name: cuts[name].copy() for name in _CUT.names}
     return pa.Table.from_pylist([{PART: part, REGION: region, **arrays}])
 
 
@@ -164,11 +168,14 @@ def _enter_pieces(points: pa.Table, tier: pa.Table) -> pa.Table:
             arrived.append((rows, np.full(len(rows), cuts["piece"][node]), gaps))
             continue
         excess = x[rows, feature] - cuts["threshold"][node]
-        for side, gap in enumerate((excess, -excess)):
-            wider = gaps.copy()
-            wider[:, feature] = np.maximum(gaps[:, feature], gap)
-            is_near = np.linalg.norm(wider, axis=1) <= reach[rows]
-            pending.append((child + side, rows[is_near], wider[is_near]))
+        # What the other features leave of the squared reach.
+        spare = reach[rows] ** 2 - np.vecdot(gaps, gaps) + gaps[:, feature] ** 2
+        for side, beyond in enumerate((excess, -excess)):
+            gap = np.maximum(gaps[:, feature], beyond)
+            near = np.flatnonzero(gap * gap <= spare)
+            wider = gaps.take(near, axis=0)
+            wider[:, feature] = gap[near]
+            pending.append((child + side, rows[near], wider))
     rows, pieces, gaps = map(np.concatenate, zip(*arrived))
     entered = points.drop_columns([REGION, "gaps"]).take(rows)
     return entered.append_column(REGION, [pieces]).append_column("gaps", from_matrix(gaps))

@@ -49,7 +49,8 @@ class Trial:
         predictions = model.predict(data.rows)
         if keep_predictions:
             predictions = materialize(predictions)
-        each = predictions.select("*", F.posexplode(PREDICTIONS).alias("config", "predicted"))
+        # The outer form keeps Spark from computing the predictions again to check their number.
+        each = predictions.select("*", F.posexplode_outer(PREDICTIONS).alias("config", "predicted"))
         scored = sorted(score_predictions(each, ["config"], LABEL, "predicted").collect())
         scores = {name: {s: row[s] for s in SCORES} for name, row in zip(family.grid, scored)}
         return cls(family, data, model, predictions, scores)

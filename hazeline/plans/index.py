@@ -75,7 +75,7 @@ def _place_on_scale(pollutant: str, bands: Sequence[Band]) -> Column:
         .when(value > max((band.c_hi for band in bands), default=None), "above")
         .otherwise("between")
     )
-    return from_first_band(value, bands, lambda _: F.lit("in_band"), off_scale)
+    return from_first_band(pollutant, bands, lambda _: F.lit("in_band"), off_scale)
 
 
 def index_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:

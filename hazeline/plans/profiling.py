@@ -75,19 +75,18 @@ def describe_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and exact statistics of each measure at each station."""
 
     def statistics(column: str) -> dict[str, Column]:
-        quartiles = unpack_quartiles(F.col(quartiles_of(column)))
+        counts, quartiles = _value_counts(column), unpack_quartiles(F.col(quartiles_of(column)))
         return {
-            **_value_counts(column),
+            **{name: counts[name] for name in ("n_missing", "n_finite")},
             **moments(column),
-            **{name: F.max(value) for name, value in quartiles.items()},
+            **{name: F.any_value(value) for name, value in quartiles.items()},
         }
 
     def summarize(readings: DataFrame, stations: Stations) -> DataFrame:
         indexed = readings.withColumn("aqi", air_quality_index())
         rows = {name: statistics(name) for name in INDEX_AND_MEASURES}
-        described = aggregate_and_stack(
-            stations.with_quartiles(indexed, INDEX_AND_MEASURES), [STATION], "measure", rows
-        )
+        with_quartiles = stations.with_quartiles(indexed, INDEX_AND_MEASURES)
+        described = aggregate_and_stack(with_quartiles, [STATION], "measure", rows)
         return described.select(STATION, "measure", "n_missing", "n_finite", *STATISTICS)
 
     return over_readings(read_table(spark, data_dir, "observations"), summarize)

@@ -54,7 +54,16 @@ def stream_health_status(
     return spark.read.schema(STATUS_SCHEMA).parquet(job.path("status"))
 
 
-def _changes_in_arrival_order(readings: DataFrame, stations: Stations) -> DataFrame:
+def arrival_order(readings: DataFrame) -> Ordering:
+    """By arrival, then by id. The id is the position's fraction, so a bulk delivery can be cut."""
+    arrival, reading_id = F.col("arrival"), F.col("reading_id")
+    bounds = readings.agg(F.min(arrival), F.min(reading_id), F.max(reading_id))
+    start, lowest, highest = (bound or 0 for bound in bounds.first())
+    fraction = (reading_id - float(lowest)) / (float(highest) - float(lowest) + 1)
+    return Ordering([STATION], [arrival, reading_id], arrival - start + fraction)
+
+
+def _changes(by_arrival: Ordering, readings: DataFrame, stations: Stations) -> DataFrame:
     """Mark late readings, and give the others their change against the last timely one.
 
     That one is the newest among a reading's earlier arrivals, and the first to arrive if several
@@ -62,7 +71,6 @@ def _changes_in_arrival_order(readings: DataFrame, stations: Stations) -> DataFr
     """
     arrival, reading_id = F.col("arrival"), F.col("reading_id")
     newest = F.struct("ts", -arrival, F.bitwise_not(reading_id), "aqi")
-    by_arrival = Ordering([STATION], [arrival, reading_id], arrival)
     rows = stations.running(readings, by_arrival, MAX, {"newest": newest})
 
     frontier = F.greatest("known_ts", "newest.ts")
@@ -89,8 +97,8 @@ def change_writer(changes: Table, latest: KeyedTable, feed: DataFrame) -> DataSt
     def emit(batch: DataFrame, batch_id: int) -> None:
         readings = materialize(batch)
         known = latest.read(before=batch_id).toDF(STATION, "known_ts", "known_aqi")
-        busy = BusyStations.find(readings)
-        rows = per_station(busy.join(readings, known, "left"), _changes_in_arrival_order, busy)
+        busy, job = BusyStations.find(readings), partial(_changes, arrival_order(readings))
+        rows = per_station(busy.join(readings, known, "left"), job, busy)
         timely = changes.append(rows, batch_id).where("NOT is_late").select(*KEY, "aqi")
         latest.upsert(keep_last(timely, [STATION], "ts"), batch_id)
 

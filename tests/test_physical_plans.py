@@ -6,17 +6,23 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.running import MAX, running_in_slices
 from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
 from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
 from hazeline.sources import sizes
 from hazeline.sources.folders import materialize
-from tests.support import plan_of
+from hazeline.streaming.live import arrival_order
+from tests.support import plan_of, to_pandas
 
 
 def operators(df):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
 
 
+def largest_task(df):
+    return to_pandas(df.withColumn("task", F.spark_partition_id())).task.value_counts().max()
+
+
 def each(*jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
@@ -68,5 +74,14 @@ def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     start = datetime(2024, 1, 1)
     rows = [(n, 1, start + timedelta(seconds=n), 1, 9, 9, n % 30, 50, 2) for n in range(3_000)]
-    tasks = job(spark, tables(observations=rows)).groupBy(F.spark_partition_id()).count()
-    assert max(row["count"] for row in tasks.collect()) < len(rows) / 3
+    assert largest_task(job(spark, tables(observations=rows))) < len(rows) / 3
+
+
+def test_readings_that_arrive_at_once_are_spread_over_tasks(spark, configure):
+    configure(GROUP_ROWS.key, 50)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    columns = "id AS reading_id", "1 AS station_id", "1706659200000000 AS arrival"
+    readings = spark.range(3_000).selectExpr(*columns)
+    rows = running_in_slices(readings, arrival_order(readings), MAX, {"top": F.col("reading_id")})
+    assert largest_task(rows) < 1_000
+    assert rows.where("top = reading_id - 1").count() == 2_999

@@ -128,7 +128,8 @@ def test_linear_svr_reaches_the_objective_of_another_method(odd):
 
 
 @pytest.mark.parametrize("region_rows", [128, 8_192])
-def test_neighbours_within_a_station_are_exact(odd, configure, region_rows):
+def test_neighbours_within_a_station_are_exact(odd, configure, monkeypatch, region_rows):
+    monkeypatch.setattr(regions, "GUIDE_POINTS", 150)
     configure(NEIGHBOR_REGION_ROWS.key, region_rows)
     configure(GROUP_ROWS.key, region_rows // 4)
     ranked = []
