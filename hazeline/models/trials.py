@@ -16,7 +16,7 @@ from hazeline.models.data import TrainingData
 from hazeline.models.families import Family
 from hazeline.models.saved import SavedModel, save_model
 from hazeline.operators.scoring import SCORES, score_predictions
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.tables import small_table
 from hazeline.sources.versioned import VersionedFolder
 
@@ -80,6 +80,7 @@ def comparison_table(trials: Sequence[Trial]) -> DataFrame:
     return small_table(trials[0].predictions.sparkSession, rows, _COMPARISON_SCHEMA)
 
 
+@short_lived_tables()
 def train_and_save(folder: VersionedFolder, family: Family, data: TrainingData) -> None:
     """Save the family's best model. With one configuration there is nothing to score or choose."""
     if len(family.grid) > 1:

@@ -189,15 +189,16 @@ def compare_split_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     The random split puts a reading's neighbours in time among the train rows. Holding out about
     the latest fifth instead shows how much that flatters the scores.
     """
-    at_random = training_data(Workspace(spark), data_dir)
-    (test_from,) = for_sketching(at_random.table).agg(F.percentile_approx("ts", 0.8)).first()
-    by_time = TrainingData.of(split_by_time(at_random.table, test_from))
 
     def scores(name: str, data: TrainingData) -> DataFrame:
         trials = [Trial.run(family, data) for family in (families.LINEAR, families.SMALL_FOREST)]
         return comparison_table(trials).select(F.lit(name).alias("split"), "config", *SCORES)
 
-    return scores("random", at_random).union(scores("by_time", by_time))
+    at_random = training_data(Workspace(spark), data_dir)
+    random_scores = scores("random", at_random)
+    (test_from,) = for_sketching(at_random.table).agg(F.percentile_approx("ts", 0.8)).first()
+    by_time = TrainingData.of(split_by_time(at_random.table, test_from))
+    return random_scores.union(scores("by_time", by_time))
 
 
 def train_station_forests(
@@ -210,14 +211,16 @@ def train_station_forests(
     workspace = Workspace(spark, work_dir)
     data = training_data(workspace, data_dir)
     family = families.STATION_FORESTS
-    folder = workspace.model_folder(family.name)
-    train_and_save(folder, family, data)
+    folder, held_out = workspace.model_folder(family.name), data.side(TEST)
+    if data.train_rows:
+        train_and_save(folder, family, data)
+        predicted = SavedModel.load(folder).predict(held_out, LABEL)
+    else:
+        predicted = held_out.withColumn("prediction", F.lit(None).cast("double"))
 
     trained = data.train.groupBy(STATION).agg(
         F.count("*").alias("train_rows"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")
     )
-    held_out = data.side(TEST)
-    predicted = SavedModel.load(folder).predict(held_out, LABEL)
     with_history = BusyStations.find(held_out).join(predicted, trained, "left")
     return with_history.select(
         *KEY,

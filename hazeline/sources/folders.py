@@ -6,6 +6,9 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
+_short_lived: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("short_lived")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -54,9 +58,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    _short_lived.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block, once it has succeeded.
+
+    This is for work whose results are all written elsewhere, such as one batch of a stream.
+    """
+    written = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+    for spark, own_table in written:
+        files, location = _resolve(spark, own_table)
+        files.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)

@@ -11,7 +11,7 @@ from hazeline.columns import KEY, MEASURES, STATION
 from hazeline.functions.clock import instant
 from hazeline.operators.cleaning import nans_to_nulls
 from hazeline.operators.dedup import keep_first
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.tables import MEASURE_FIELDS
 from hazeline.sources.versioned import Table
 
@@ -59,6 +59,7 @@ class ObservationStore:
         """Start a store that does not exist yet with this history."""
         self.table.append(_as_store_rows(observations, STORED, "obs_id", None))
 
+    @short_lived_tables()
     def add(
         self, records: DataFrame, origin: str, id_column: str, added_at: datetime | None = None
     ) -> DataFrame:

@@ -16,6 +16,7 @@ from hazeline.operators.features import model_features
 from hazeline.operators.forecast import for_coming_days, forecast_lines, three_day_outlook
 from hazeline.operators.stations import Stations, per_station, per_touched_station
 from hazeline.plans.forecasting import serving_folder, serving_model
+from hazeline.sources.folders import short_lived_tables
 from hazeline.sources.forecast_files import ForecastFiles
 from hazeline.sources.observation_store import INCOMING, ObservationStore
 from hazeline.sources.workspace import Workspace
@@ -39,6 +40,7 @@ def forecast_writer(
     the two steps is completed when it is repeated.
     """
 
+    @short_lived_tables()
     def refresh(batch: DataFrame, _: int) -> None:
         timed = batch.where("ts IS NOT NULL")
         store.add(timed, INCOMING, "record_id")

@@ -16,7 +16,7 @@ from hazeline.operators.dedup import keep_last
 from hazeline.operators.running import MAX, Ordering
 from hazeline.operators.skew import BusyStations
 from hazeline.operators.stations import Stations, per_station
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.lookups import with_recommendations
 from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import KeyedTable, Table
@@ -94,6 +94,7 @@ def change_writer(changes: Table, latest: KeyedTable, feed: DataFrame) -> DataSt
     batch through one task. A repeated batch reads the table as it was before that batch.
     """
 
+    @short_lived_tables()
     def emit(batch: DataFrame, batch_id: int) -> None:
         readings = materialize(batch)
         known = latest.read(before=batch_id).toDF(STATION, "known_ts", "known_aqi")

@@ -12,7 +12,12 @@ from hazeline.plans import archive, archive_sql, collection, collection_sql, das
 from hazeline.plans.features_sql import FEATURE_ROWS, UPSERTED_FEATURE_ROWS
 from hazeline.sources import versioned
 from hazeline.sources.feature_table import PrimaryKeyError
-from hazeline.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from hazeline.sources.folders import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    short_lived_tables,
+)
 from hazeline.sources.tables import small_table
 from hazeline.sources.versioned import AggregateTable, KeyedTable, Table
 from hazeline.sources.workspace import Workspace
@@ -64,6 +69,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, pairs):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in name for name in files)
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark, pairs):
+    earlier = materialize(pairs((1, 1)))
+    files = files_under(spark.conf.get(SHARED_FOLDER_SETTING))
+    with short_lived_tables():
+        outer = materialize(earlier)
+        with short_lived_tables():
+            materialize(outer)
+        assert outer.collect() == [(1, 1)]
+    assert files_under(spark.conf.get(SHARED_FOLDER_SETTING)) == files
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None})
     session.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})

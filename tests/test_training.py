@@ -315,9 +315,18 @@ def test_both_ways_of_splitting_score_all_rows(spark, odd):
     assert result.train_rmse[0] == pytest.approx(scores_of(rows, design @ fit)["train_rmse"])
 
 
-def test_training_without_rows_says_so(spark, empty_dir):
+@pytest.mark.parametrize("job", [training.train_ridge, training.compare_split_strategies])
+def test_training_without_rows_says_so(spark, empty_dir, job):
     with pytest.raises(ValueError, match="no train rows"):
-        training.train_ridge(spark, empty_dir)
+        job(spark, empty_dir)
+
+
+def test_test_rows_alone_are_neither_scaled_nor_predicted(spark, odd, tables):
+    station, ts = odd.rows[odd.rows.data_split == "test"].iloc[0][list(KEY)]
+    data_dir = tables(observations=[(1, station, ts)])
+    assert features.standardize_features(spark, data_dir).select(SCALED).collect() == [(None,) * 12]
+    (row,) = training.train_station_forests(spark, data_dir).collect()
+    assert (row.train_rows, row.prediction) == (0, None)
 
 
 @pytest.mark.parametrize("group_rows", [25, 50_000])
