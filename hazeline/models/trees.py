@@ -36,7 +36,7 @@ class _Runs:
 
 
 def gain(residual: np.ndarray, weight: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
-    """How much of a node's squared error a cut removes, from the sums on one side of it."""
+    """How much a cut lowers a node's mean squared error, from the sums on one side of it."""
     return residual * residual / np.maximum(weight * (node_weight - weight), 1)
 
 
