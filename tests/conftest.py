@@ -1,12 +1,10 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
-import os
-
 import pytest
 
 from hazeline.session import build_session
 from tests.odd_tables import odd_rows
-from tests.support import write_tables
+from tests.support import folder_from, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +29,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return folder_from("TEST_DATA_DIR", "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return folder_from("TEST_DATA_DIR", "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return folder_from("TEST_DATA_DIR", "sf0.1")
 
 
 @pytest.fixture(scope="session")

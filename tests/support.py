@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -18,6 +19,13 @@ from hazeline.sources import versioned
 from hazeline.sources.tables import SCHEMAS
 
 
+def folder_from(variable, *parts):
+    """A folder below the one that an environment variable names; without it the test is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return os.path.join(os.environ[variable], *parts)
+
+
 def write_tables(folder, **rows):
     """Write every input table; rows are tuples in column order, or dicts that may omit nulls."""
     for name, ddl in SCHEMAS.items():
