@@ -75,8 +75,40 @@ def short_lived_tables() -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
     for spark, own_table in written:
-        files, location = _resolve(spark, own_table)
-        files.delete(location, True)
+        _remove_own(spark, own_table)
+
+
+def _remove_own(spark: SparkSession, own_table: str) -> None:
+    """Remove an intermediate table that this application wrote into its own scratch folder."""
+    files, location = _resolve(spark, own_table)
+    files.delete(location, True)
+
+
+class RollingTable:
+    """The state of a loop: a cached intermediate table that each step writes anew from the last."""
+
+    def __init__(self) -> None:
+        self._current: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> RollingTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._drop()
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the version before."""
+        path = scratch_folder(df.sparkSession, "state")
+        df.write.parquet(path)
+        self._drop()
+        table = df.sparkSession.read.schema(df.schema).parquet(path).persist()
+        self._current.append((table, path))
+        return table
+
+    def _drop(self) -> None:
+        while self._current:
+            table, own_table = self._current.pop()
+            _remove_own(table.unpersist().sparkSession, own_table)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -115,11 +147,16 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
     create_file(spark, path, json.dumps(document).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a document written by :func:`write_json`."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
     files, location = _resolve(spark, path)
     stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_file(spark, path))
