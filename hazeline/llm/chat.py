@@ -20,6 +20,8 @@ from hazeline.sources.folders import materialize
 from hazeline.sources.sizes import broadcast_if_small
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+# The most turns in one training sequence.
+MAX_TURNS = 1_024
 _ORDER = ("turn", "role", "text")
 
 
@@ -34,7 +36,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, *, trained_role: str = "assistant", max_turns: int = 1_024
+    turns: DataFrame, *, trained_role: str = "assistant", max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 

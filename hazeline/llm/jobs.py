@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import bpe, chat
+from hazeline.llm import bpe
 from hazeline.llm.decontamination import find_contamination
 from hazeline.llm.jaccard import jaccard_join
 from hazeline.llm.language_model import LanguageModel
@@ -119,44 +119,6 @@ def likelihood_scores(
     )
 
 
-def chat_digests(turns: DataFrame, **options) -> DataFrame:
-    """Format conversations, then read the turns and the text under the loss mask back from that.
-
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A digest needs
-    its input in one place, so the parts of a conversation that was cut meet again here.
-    """
-    formatted = F.col("formatted")
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    parts = (
-        chat.format_conversations(turns, **options)
-        .withColumn("turns", chat.read_turns(formatted))
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.array_join(lines, "").alias("lines"),
-            chat.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-            "part",
-            "is_whole",
-        )
-    )
-
-    def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
-
-    cut = parts.where("NOT is_whole").groupBy("conv_id")
-    rejoined = cut.agg(F.sum("n_turns"), joined("lines"), joined("loss"), F.sum("formatted_chars"))
-    conversations = parts.where("is_whole").drop("part", "is_whole").union(rejoined)
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten-word windows of the benchmark, and of which items."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")

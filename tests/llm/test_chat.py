@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.llm import chat, jobs
+from hazeline.llm.chat_audit import chat_digests
 from tests.llm.texts import digest, unordered
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -47,7 +48,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(frame, max_turns):
     rows = [(*map(draw.choice, (ids, numbers, roles)), text()) for _ in range(400)]
     rows += [(99, 0, "assistant", "again")] * 50 + [(98, 0, "assistant", "long " * 200_000)]
     turns = frame(rows, TURNS).withColumns(dict.fromkeys(["part", "formatted", "count"], F.lit(1)))
-    found = jobs.chat_digests(turns, max_turns=max_turns).drop("formatted_chars").collect()
+    found = chat_digests(turns, max_turns=max_turns).drop("formatted_chars").collect()
     assert unordered(found) == unordered(expected_digests(rows))
 
 
@@ -59,10 +60,10 @@ def test_a_long_conversation_is_cut_into_full_parts(frame):
 
 
 def test_an_empty_table_has_no_conversations(frame):
-    assert jobs.chat_digests(frame([], TURNS)).collect() == []
+    assert chat_digests(frame([], TURNS)).collect() == []
 
 
 def test_stored_conversations_are_read_back_exactly(spark, medium_dir):
     turns = jobs.read(spark, medium_dir, "conversations")
-    found = jobs.chat_digests(turns).drop("formatted_chars").collect()
+    found = chat_digests(turns).drop("formatted_chars").collect()
     assert unordered(found) == unordered(expected_digests(turns.collect()))
