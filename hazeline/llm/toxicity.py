@@ -192,27 +192,39 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``label``: 1 toxic, 0 clean.
 
-    The votes are calibrated on those that each example gets from the others. Without any
-    example, every text scores one half.
+    The terms' document frequencies are counted over all of ``docs``. The votes are calibrated on
+    those that each example gets from the others. Without any example, every text scores one half.
     """
     sample = labelled_sample(docs, labels, max_examples)
     n_toxic, n_examples = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     toxic_share = (n_toxic + 0.5) / (n_examples + 1)
 
     def counted(terms: pa.Array) -> pa.Table:
-        fields = "terms array<long>, counts array<long>"
-        bag = per_text("text", fields, lambda: lambda texts: term_counts(texts, terms))
-        bags = sample.select("doc_id", "label", bag.alias("bag"))
+        bags = sample.select("doc_id", "label", _bag(terms).alias("bag"))
         return bags.select("doc_id", "label", "bag.*").toArrow().sort_by("doc_id")
 
     listed = _shortlist(sample, toxic_share)
     terms = listed.take(_telling_terms(counted(listed), len(listed)))
-    return _indexed(terms, counted(terms), neighbours)
+    return _indexed(terms, _idf(docs, terms), counted(terms), neighbours)
 
 
-def _indexed(terms: pa.Array, examples: pa.Table, neighbours: int) -> ToxicityModel:
-    spread = np.bincount(pc.list_flatten(examples["terms"]).to_numpy(), minlength=len(terms))
-    idf = np.log((len(examples) + 1) / (spread + 1)) + 1
+def _bag(terms: pa.Array) -> Column:
+    fields = "terms array<long>, counts array<long>"
+    return per_text("text", fields, lambda: lambda texts: term_counts(texts, terms))
+
+
+def _idf(docs: DataFrame, terms: pa.Array) -> np.ndarray:
+    """Each term's inverse document frequency. Every text has the background, which counts them."""
+    dimensions = F.array_append(_bag(terms)["terms"], F.lit(len(terms)).cast("long"))
+    found = id_and_text(docs).select(F.explode_outer(dimensions).alias("term"))
+    counts = found.groupBy("term").count().toArrow()
+    spread = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(terms) + 1)
+    return np.log((spread[-1] + 1) / (spread[:-1] + 1)) + 1
+
+
+def _indexed(
+    terms: pa.Array, idf: np.ndarray, examples: pa.Table, neighbours: int
+) -> ToxicityModel:
     alike = {}
     for example in examples.to_pylist():
         bag = tuple(example["terms"]), tuple(example["counts"])
