@@ -50,13 +50,18 @@ class Codebooks:
         front, back = np.array_split(vectors, 2, axis=1)
         return _nearest(front, self.front) * len(self.back) + _nearest(back, self.back)
 
+    def distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """For both halves of a query, the negated inner product with each of their centroids."""
+        halves = np.array_split(query, 2)
+        return [-(book @ half) for book, half in zip((self.front, self.back), halves)]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by the summed distance of their two centroids, a negated inner product.
+        """All cells by the summed :meth:`distances` of their two centroids.
 
         With both codebooks sorted by distance, a pair can only come after the pair before it in
         its row, so a heap of one pair per row is enough.
         """
-        distances = [-(book @ half) for book, half in zip(self._books, np.array_split(query, 2))]
+        distances = self.distances(query)
         rows, columns = (np.argsort(own, kind="stable").tolist() for own in distances)
         down, across = (np.sort(own).tolist() for own in distances)
         heap = [(down[0] + across[0], 0, 0)]
@@ -67,7 +72,3 @@ class Codebooks:
                 heapq.heappush(heap, (down[row] + across[column + 1], row, column + 1))
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
-
-    @property
-    def _books(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.front, self.back

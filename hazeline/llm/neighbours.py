@@ -228,9 +228,9 @@ class MultiIndex:
         homes = self.entries.join(true, "vec_id").select("query_id", "cell").toArrow()
         asking, cells = homes["query_id"].to_numpy(), homes["cell"].to_numpy()
         sizes, needs = np.diff(self.layout.edges), []
-        visits = self.layout.visits(_matrix(queries, self.layout.width), sizes.sum())
-        for query_id, order in zip(queries["vec_id"].to_numpy(), visits):
-            before = np.zeros(len(sizes), np.int64)
-            before[order] = offsets_of(sizes[order])[:-1]
-            needs.extend(before[cells[asking == query_id]] + 1)
+        vectors = _matrix(queries, self.layout.width)
+        for query_id, query in zip(queries["vec_id"].to_numpy(), vectors):
+            distances = np.add.outer(*self.layout.codebooks.distances(query)).ravel()
+            for home in cells[asking == query_id]:
+                needs.append(sizes @ (distances <= distances[home]) - sizes[home] + 1)
         return max(int(np.quantile(needs or [0], recall, method="higher")), k + 1)
