@@ -1,87 +1,212 @@
-"""Gradient-boosted regression trees with squared error.
+"""Gradient-boosted regression trees with squared error: one sequence of trees on all train rows.
 
-Boosting across the cluster takes a pass over all rows for every level of every tree, thousands in
-all. Here all trees of a configuration share one trunk. A row's residual then depends on its own
-region alone, so each region runs the whole sequence in a single pass. Train rows that fit one
-region need no trunk, and give the plain boosted model.
+The rows stay where they are, with their features binned and their residuals beside them. A pass
+adds up the residuals per leaf and bin over all partitions, which deepens a tree by one level. All
+configurations share each pass.
+
+Building one tree after the other takes a pass for every level of every tree. So a tree is started
+while those before it still grow, and each pass finishes one. Its upper cuts then come from
+residuals that lack a few trees. Its last cuts and all its values are fitted to what all earlier
+trees leave over, so every tree lowers the train error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hazeline.models.base import predict_in_batches
 from hazeline.models.data import TrainingData
-from hazeline.models.histograms import Histograms
-from hazeline.models.regions import PART
-from hazeline.models.tree_table import RegionPoints, TreeTable, nodes_of, sum_over_parts
-from hazeline.models.trees import leaves
-from hazeline.session import TREE_REGION_ROWS
+from hazeline.models.passes import Block, Shards, cached_shards, enlarged, summable
+from hazeline.models.splitting import gains
+from hazeline.models.trees import NODE, Descent, as_single, halfway, new_leaves, split_leaves
+from hazeline.sources.folders import RollingTable, create_file, read_file
+
+# The most bins per feature.
+MAX_BINS = 128
+# The residuals are written anew after so many passes; in between, tasks apply the latest trees.
+PASSES_PER_WRITE = 16
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How many trees follow each other, how much of each is applied, and how deep they are.
 
-    ``max_depth`` counts from the end of the shared trunk.
+    Without ``overlap`` each tree waits for the one before, at ``max_depth`` times the passes.
     """
 
     trees: int
     learning_rate: float
     max_depth: int
+    overlap: bool = True
 
 
-def _boost(
-    grid: Sequence[BoostingSettings], local: RegionPoints
-) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Fit each tree to what the earlier ones leave over. The first also carries the mean label."""
-    settings = grid[local.part]
-    histograms = Histograms(local.x, settings.max_depth)
-    mean = np.average(local.y, weights=local.weight)
-    residual = local.y - mean
-    for tree in range(settings.trees):
-        nodes, reached = histograms.grow(residual, local.weight)
-        nodes["value"] *= settings.learning_rate
-        residual -= nodes["value"].take(reached)
-        if tree == 0:
-            nodes["value"] += mean
-        yield [tree], nodes
+@dataclass(frozen=True)
+class _Bins:
+    """Bins numbered through all features, with the feature and the upper edge of each."""
 
+    feature: np.ndarray
+    edge: np.ndarray
 
-def _vote(parts: Sequence[int], crown: dict[str, Any], x: np.ndarray) -> np.ndarray:
-    """What one tree adds to the predictions of its own configuration."""
-    nodes, votes = nodes_of(crown), np.zeros((len(x), len(parts)))
-    votes[:, parts.index(crown[PART])] = nodes["value"].take(leaves(nodes, 1, x)[0])
-    return votes
+    @classmethod
+    def of(cls, shards: Shards) -> _Bins:
+        """Bins with about equally many rows, from the counts of all values in half precision."""
+        codes = np.arange(2**16, dtype=np.uint16)
+
+        def count(block: Block) -> np.ndarray:
+            rounded = np.clip(block.x.T, -6e4, 6e4).astype(np.float16).view(np.uint16)
+            return np.concatenate([np.bincount(own, minlength=len(codes)) for own in rounded])
+
+        values, edges = codes.view(np.float16).astype(np.float32), []
+        for counts in shards.sum(count).reshape(-1, len(codes)):
+            seen, owner = np.unique(values[counts > 0], return_inverse=True)
+            so_far, tops = np.cumsum(np.bincount(owner, counts[counts > 0])), np.arange(len(seen))
+            if len(seen) > MAX_BINS:
+                tops = np.unique(np.searchsorted(so_far, np.linspace(0, so_far[-1], MAX_BINS)))
+            edges.append(np.append(halfway(seen[tops[:-1]], seen[tops[:-1] + 1]), np.inf))
+        return cls(np.repeat(np.arange(len(edges)), list(map(len, edges))), np.concatenate(edges))
+
+    def numbers(self, x: np.ndarray) -> np.ndarray:
+        """The bin of every value."""
+        found = []
+        for feature, values in enumerate(as_single(x).T):
+            own = np.flatnonzero(self.feature == feature)
+            found.append(own[0] + np.searchsorted(self.edge[own], values))
+        return np.column_stack(found).astype(np.uint16)
+
+
+def _sum_of_trees(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    descent, values, total = Descent(nodes), nodes["value"].astype(float), np.zeros(len(x))
+    for _, reached in descent.leaves(range(len(descent.roots)), x):
+        total += values.take(reached)
+    return total
+
+
+def _joined(trees: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([new_leaves([]), *trees])
+
+
+def _after(finished: Sequence[np.ndarray], block: Block) -> Block:
+    """A binned block with what each configuration's ``finished`` trees leave of its residuals."""
+    fitted = [_sum_of_trees(nodes, block.x) for nodes in finished]
+    return block._replace(y=block.y - np.column_stack(fitted))
+
+
+def _histograms(
+    n_bins: int, finished: Sequence[np.ndarray], growing: Sequence[np.ndarray], block: Block
+) -> np.ndarray:
+    """For each bin in every leaf of the growing trees, the sum of the residuals and their count."""
+    is_leaf = _joined(growing)["child"] == 0
+    sums, bins = np.zeros(is_leaf.sum() * n_bins, complex), block.x.T.astype(int)
+    starts = np.split((np.cumsum(is_leaf) - 1) * n_bins, np.cumsum(list(map(len, growing))))
+    for nodes, start_of, residuals in zip(growing, starts, _after(finished, block).y.T):
+        descent, terms = Descent(nodes), residuals + 1j
+        for _, reached in descent.leaves(range(len(descent.roots)), block.x):
+            start = start_of.take(reached)
+            for own in bins:
+                np.add.at(sums, start + own, terms)
+    return sums.view(float)
+
+
+@dataclass
+class _Sequence:
+    """A configuration's trees so far, with bin numbers as thresholds. Growing ones have an age."""
+
+    settings: BoostingSettings
+    finished: list[np.ndarray] = field(default_factory=list)
+    growing: list[tuple[int, np.ndarray]] = field(default_factory=lambda: [(0, new_leaves([0]))])
+
+    def deepen(self, histograms: np.ndarray, bins: _Bins) -> np.ndarray:
+        """Cut every growing leaf by the first ``histograms``, and return those that are left."""
+        growing, self.growing = self.growing, []
+        for age, nodes in growing:
+            leaves = np.flatnonzero(nodes["child"] == 0)
+            own, histograms = np.split(histograms, [len(leaves)])
+            nodes = self._cut(nodes, leaves, own, bins)
+            if age + 1 < self.settings.max_depth:
+                self.growing.append((age + 1, nodes))
+            else:
+                self.finished.append(nodes)
+        is_complete = len(self.finished) + len(self.growing) >= self.settings.trees
+        if not is_complete and (self.settings.overlap or not self.growing):
+            self.growing.append((0, new_leaves([0])))
+        return histograms
+
+    def _cut(
+        self, nodes: np.ndarray, leaves: np.ndarray, sums: np.ndarray, bins: _Bins
+    ) -> np.ndarray:
+        whole = sums[:, bins.feature == 0].sum(axis=1, keepdims=True)
+        # Every feature's bins add up to the whole leaf, so taking that off restarts the sum.
+        sums[:, np.flatnonzero(np.diff(bins.feature)) + 1] -= whole
+        found = gains(sums.cumsum(axis=1, out=sums), whole.real / whole.imag, whole.imag)
+        cut = np.flatnonzero(found.max(axis=1) > 0)
+        best = found.argmax(axis=1)[cut]
+        sides = np.column_stack([sums[cut, best], whole[cut, 0] - sums[cut, best]])
+        grown = split_leaves(nodes, leaves[cut], bins.feature[best], best)
+        fitted, totals = np.r_[leaves, len(nodes) : len(grown)], np.append(whole, sides)
+        grown["value"][fitted] = summable(self.settings.learning_rate * totals.real / totals.imag)
+        return grown
+
+
+def _boost(shards: Shards, bins: _Bins, start: float, sequences: Sequence[_Sequence]) -> None:
+    def binned(blocks: Iterator[Block]) -> Iterator[Block]:
+        for x, y, draws in enlarged(blocks):
+            yield Block(bins.numbers(x), summable(y)[:, None] - start, draws[:0])
+
+    def since(counts: Sequence[int]) -> list[np.ndarray]:
+        return [_joined(own.finished[count:]) for own, count in zip(sequences, counts)]
+
+    residuals = shards.map(binned)
+    with RollingTable() as table:
+        while any(own.growing for own in sequences):
+            current = Shards(table.write(residuals), shards.count)
+            applied = [len(own.finished) for own in sequences]
+            for _ in range(PASSES_PER_WRITE):
+                growing = [_joined([nodes for _, nodes in own.growing]) for own in sequences]
+                if any(map(len, growing)):
+                    count = partial(_histograms, len(bins.edge), since(applied), growing)
+                    histograms = current.sum(count).view(complex).reshape(-1, len(bins.edge))
+                    for own in sequences:
+                        histograms = own.deepen(histograms, bins)
+            residuals = current.map(partial(map, partial(_after, since(applied))))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The trees of several configurations, each of which is one of ``parts``."""
+    """The mean label and each configuration's trees, whose size only the settings decide."""
 
-    table: TreeTable
-    parts: list[int]
+    start: float
+    trees: Sequence[np.ndarray]
 
     @classmethod
     def fit(cls, data: TrainingData, grid: Sequence[BoostingSettings]) -> BoostedTrees:
-        parts = list(range(len(grid)))
-        grow = partial(_boost, grid)
-        return cls(TreeTable.grow(data.train, F.lit(parts), grow, TREE_REGION_ROWS), parts)
+        start, sequences = float(summable(data.label_mean)), list(map(_Sequence, grid))
+        with cached_shards(data.train, data.train_rows) as shards:
+            bins = _Bins.of(shards)
+            _boost(shards, bins, start, sequences)
+        trees = [_joined(own.finished) for own in sequences]
+        for nodes in trees:
+            cuts = np.flatnonzero(nodes["child"])
+            nodes["threshold"][cuts] = bins.edge[nodes["threshold"][cuts].astype(int)]
+        return cls(start, trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        votes = self.table.vote(rows, F.lit(self.parts), partial(_vote, self.parts))
-        return sum_over_parts(votes, len(self.parts)) if len(self.parts) > 1 else votes
+        start, trees = self.start, self.trees
+
+        def evaluate(x: np.ndarray) -> np.ndarray:
+            return start + np.column_stack([_sum_of_trees(nodes, as_single(x)) for nodes in trees])
+
+        return predict_in_batches(rows, evaluate)
 
     def save(self, folder: str, config: int) -> dict[str, Any]:
-        part = self.parts[config]
-        return {"part": part, "tiers": self.table.only(part).save(folder)}
+        create_file(SparkSession.active(), f"{folder}/trees", self.trees[config].tobytes())
+        return {"start": self.start}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> BoostedTrees:
-        return cls(TreeTable.load(spark, folder, state["tiers"]), [state["part"]])
+        return cls(state["start"], [np.frombuffer(read_file(spark, f"{folder}/trees"), NODE)])

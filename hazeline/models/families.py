@@ -10,7 +10,7 @@ from typing import Any
 from hazeline.models.base import Model
 from hazeline.models.boosting import BoostedTrees, BoostingSettings
 from hazeline.models.data import TrainingData
-from hazeline.models.forests import Forests, ForestSettings
+from hazeline.models.forests import Forests, ForestSettings, StationForests
 from hazeline.models.linear import ElasticPenalty, LinearModel, RidgePenalty, fit_linear
 from hazeline.models.neighbors import NearestNeighbors, NeighborSettings
 from hazeline.models.neural import NetworkSettings, NeuralNetworks
@@ -142,9 +142,7 @@ NEURAL = Family(
     },
 )
 SMALL_FOREST = RANDOM_FOREST.only("RF_1")
-STATION_FORESTS = Family(
-    "station_forests", partial(Forests.fit, by_station=True), Forests, SMALL_FOREST.grid
-)
+STATION_FORESTS = Family("station_forests", StationForests.fit, StationForests, SMALL_FOREST.grid)
 
 # The families that compete for the forecast, in the order that breaks ties.
 CONTENDERS = (

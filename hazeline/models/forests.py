@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -15,25 +14,28 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import STATION
 from hazeline.functions.numeric import clip
-from hazeline.models.base import PREDICTIONS
-from hazeline.models.data import TrainingData
-from hazeline.models.regions import PART, REGION
-from hazeline.models.tree_table import (
-    CROWN_SCHEMA,
-    RegionPoints,
-    TreeTable,
-    nodes_of,
-    sum_over_parts,
+from hazeline.models.base import (
+    DOUBLES,
+    PREDICTIONS,
+    from_matrix,
+    predict_in_batches,
+    schema_with,
+    to_matrix,
 )
-from hazeline.models.trees import Points, leaves, prune, pruned_values
-from hazeline.operators.scoring import SEED
-from hazeline.session import TREE_REGION_ROWS
-from hazeline.sources.folders import materialize
-
-# A forest's trees are dealt to this many trunks, and the train rows are shuffled once for each.
-TRUNKS = 8
-# Trees on few points are grown together, up to about this many points in all.
-_BATCH_POINTS = 32_768
+from hazeline.models.data import VECTOR, TrainingData
+from hazeline.models.growth import CROWN_SCHEMA, NO_GROVE, grow_forest, rows_by_grove
+from hazeline.models.passes import Block, with_draws
+from hazeline.models.regions import PART, PLACE, REGION, WHOLE, by_region, spread
+from hazeline.models.splitting import HeldRows, SplitRule, as_columns
+from hazeline.models.trees import NODE, Descent, as_single, graft, prune, pruned_values
+from hazeline.session import BROADCAST_BYTES, TREE_NODE_ROWS
+from hazeline.sources.folders import create_file, materialize, read_file
+from hazeline.sources.sizes import broadcast_if_small, stored_bytes
+from hazeline.sources.tables import small_table
+
+# The trees of a small station are grown together, up to about this many rows in all.
+_BATCH_ROWS = 32_768
+_STATION_SCHEMA = "station_id bigint, nodes binary"
 
 
 @dataclass(frozen=True)
@@ -44,138 +46,197 @@ class ForestSettings:
     max_depth: int
     min_split: int = 2
 
-    def limits_in(self, region: int) -> tuple[int, int]:
-        """The depth that the trunk leaves to a region's crowns, and ``min_split``."""
-        return self.max_depth - (region.bit_length() - 1), self.min_split
-
 
-def _grow_forests(
-    grid: Sequence[ForestSettings], trunks: int, random_cuts: bool, local: RegionPoints
-) -> Iterator[tuple[list[int], np.ndarray]]:
+def _rule(grid: Sequence[ForestSettings], random_cuts: bool) -> SplitRule:
     """Grow each tree once, as far as any configuration needs; the others are prunings of it."""
+    users = [[s for s in grid if tree < s.trees] for tree in range(max(s.trees for s in grid))]
+    depths = np.array([max(s.max_depth for s in own) for own in users])
+    sizes = np.array([min(s.min_split for s in own) for own in users])
+    return SplitRule(depths, sizes, np.arange(len(users)), random_cuts)
+
+
+def _grafted(top: np.ndarray, crowns: pa.Table) -> np.ndarray:
+    nodes = (np.frombuffer(packed.as_buffer(), NODE) for packed in crowns["nodes"])
+    return graft(top, zip(crowns["stems"].to_pylist(), nodes))
+
+
+class _Ballot:
+    """Adds up, for each configuration, the values of the ``counted`` leaves of some trees."""
+
+    def __init__(
+        self,
+        grid: Sequence[ForestSettings],
+        nodes: np.ndarray,
+        trees: Sequence[int] = (),
+        counted: np.ndarray | bool = True,
+    ):
+        self.grid, self.descent = grid, Descent(nodes)
+        self.trees = trees or range(max(settings.trees for settings in grid))
+        self.values = [pruned_values(nodes, s.max_depth, s.min_split) * counted for s in grid]
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(self.grid), len(x)))
+        for tree, reached in self.descent.leaves(self.trees, as_single(x)):
+            for total, settings, values in zip(sums, self.grid, self.values):
+                if tree < settings.trees:
+                    total += values.take(reached)
+        return sums.T
 
-    def limits(tree: int) -> tuple[int, int]:
-        depths, sizes = zip(*(s.limits_in(local.region) for s in grid if tree < s.trees))
-        return max(depths), min(sizes)
-
-    points, n_rows = Points(local.x), local.weight.sum()
-    together = max(1, _BATCH_POINTS // len(local.y))
-    numbers = range(local.part % trunks, max(settings.trees for settings in grid), trunks)
-    for (depth, min_split), alike in groupby(numbers, limits):
-        alike = list(alike)
-        for trees in (alike[at : at + together] for at in range(0, len(alike), together)):
-            rng = np.random.default_rng([SEED, local.region, trees[0]])
-            if random_cuts:
-                drawn = np.tile(local.weight, (len(trees), 1))
-            else:
-                drawn = rng.multinomial(n_rows, local.weight / n_rows, len(trees))
-            yield trees, points.grow(local.y, drawn, depth, min_split, rng if random_cuts else None)
-
-
-def _vote(grid: Sequence[ForestSettings], crown: dict[str, Any], x: np.ndarray) -> np.ndarray:
-    """A crown's share in each configuration's mean. One descent serves all configurations."""
-    nodes, n_trees = nodes_of(crown), len(crown["trees"])
-    reached, votes = leaves(nodes, n_trees, x), np.zeros((len(x), len(grid)))
-    for config, settings in enumerate(grid):
-        used = sum(tree < settings.trees for tree in crown["trees"])
-        depth, min_split = settings.limits_in(crown[REGION])
-        if depth < 0:
-            votes[:, config] = crown[f"mean_at_{settings.max_depth}"] * used
-        elif used:
-            values = pruned_values(nodes, n_trees, depth, min_split)
-            votes[:, config] = values.take(reached[:used]).sum(axis=0)
-    return votes / [settings.trees for settings in grid]
+
+def _means(sums: DataFrame, grid: Sequence[ForestSettings], limits: Sequence[float]) -> DataFrame:
+    def mean(config: int) -> Column:
+        # Leaves have single precision; further digits would only reflect the order of the sum.
+        exact = F.col(PREDICTIONS)[config] / grid[config].trees
+        return clip(exact.cast("float").cast("double"), *limits)
+
+    return sums.withColumn(PREDICTIONS, F.array(*map(mean, range(len(grid)))))
+
+
+def _answered(queries: pa.Table, predictions: pa.Array) -> pa.Table:
+    return queries.drop_columns([VECTOR, *PLACE]).append_column(PREDICTIONS, predictions)
+
+
+def _placed(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumns({PART: F.col(part).cast("bigint"), REGION: F.lit(WHOLE)})
 
 
 def _pruned(
     settings: ForestSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The crowns, cut back to what one configuration uses."""
     for batch in batches:
-        for crown in batch.to_pylist():
-            trees = [tree for tree in crown["trees"] if tree < settings.trees]
-            limits = settings.limits_in(crown[REGION])
-            nodes = prune(nodes_of(crown), len(crown["trees"]), len(trees), *limits)
-            pruned = {**crown, "trees": trees, "nodes": nodes.tobytes()}
-            yield pa.RecordBatch.from_pylist([pruned], batch.schema)
+        whole = (np.frombuffer(packed.as_buffer(), NODE) for packed in batch["nodes"])
+        cut = [prune(nodes, settings.max_depth, settings.min_split).tobytes() for nodes in whole]
+        yield batch.drop_columns("nodes").append_column("nodes", pa.array(cut, pa.binary()))
 
 
 @dataclass(frozen=True)
 class Forests:
-    """Forests of several sizes over the whole network or, ``by_station``, for each station."""
+    """Forests of several sizes over the whole network, in the form of :mod:`.growth`."""
 
     grid: Sequence[ForestSettings]
-    table: TreeTable
-    trunks: int
-    by_station: bool
+    top: np.ndarray
+    groves: np.ndarray
+    crowns: DataFrame
     label_range: tuple[float, float]
 
     @classmethod
     def fit(
-        cls,
-        data: TrainingData,
-        grid: Sequence[ForestSettings],
-        *,
-        random_cuts: bool = False,
-        by_station: bool = False,
+        cls, data: TrainingData, grid: Sequence[ForestSettings], *, random_cuts: bool = False
     ) -> Forests:
         """Trees on bootstrap samples or, with ``random_cuts``, extremely randomised on all rows."""
-        trunks = 1 if by_station else min(TRUNKS, *(settings.trees for settings in grid))
-        grow = partial(_grow_forests, grid, trunks, random_cuts)
-        parts = cls._parts(trunks, by_station)
-        table = TreeTable.grow(data.train, parts, grow, TREE_REGION_ROWS, by_station)
-        return cls(grid, table, trunks, by_station, data.label_range)
-
-    @staticmethod
-    def _parts(trunks: int, by_station: bool) -> Column:
-        return F.array(STATION) if by_station else F.lit(list(range(trunks)))
+        grown = grow_forest(data.train, data.train_rows, _rule(grid, random_cuts))
+        return cls(grid, *grown, data.label_range)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """With forests by station, a station that had no train rows gets null."""
-        table = replace(self.table, crowns=self._with_trunk_means())
-        parts = self._parts(self.trunks, self.by_station)
-        votes = table.vote(rows, parts, partial(_vote, self.grid))
-        if self.trunks > 1:
-            votes = sum_over_parts(votes, len(self.grid))
-
-        def tidy(mean: Column) -> Column:
-            # Leaves have single precision; further digits would only reflect the order of the sum.
-            return clip(mean.cast("float").cast("double"), *self.label_range)
-
-        return votes.withColumn(PREDICTIONS, F.transform(PREDICTIONS, tidy))
-
-    def _with_trunk_means(self) -> DataFrame:
-        """A tree whose depth ends inside the trunk predicts the mean of all regions below there."""
-        crowns = self.table.crowns
-        if not self.table.regions.tiers:
-            return crowns
-        (deepest,) = crowns.agg(F.coalesce(F.max(REGION), F.lit(1))).first()
-        for depth in {s.max_depth for s in self.grid if s.limits_in(deepest)[0] < 0}:
-            node = F.substring(F.bin(REGION), 1, depth + 1).alias("node")
-            mean = F.sum(F.col("weight") * F.col("mean")) / F.sum("weight")
-            means = self.table.crowns.groupBy(PART, node).agg(mean.alias(f"mean_at_{depth}"))
-            crowns = crowns.select("*", node).join(materialize(means), [PART, "node"]).drop("node")
-        return crowns
-
-    def for_stations(self, *station_ids: int) -> Forests:
-        """The forests of these stations alone."""
-        return replace(self, table=self.table.only(*station_ids))
+        """A small forest goes to the rows. Otherwise rows go to the groves that they reach."""
+        if stored_bytes(self.crowns) <= BROADCAST_BYTES.of(rows.sparkSession):
+            ballot = _Ballot(self.grid, _grafted(self.top, self.crowns.toArrow()))
+            return _means(predict_in_batches(rows, ballot), self.grid, self.label_range)
+        votes = self._votes_of_groves(rows)
+        sums = F.array(*(F.sum(F.col(PREDICTIONS)[config]) for config in range(len(self.grid))))
+        added = votes.groupBy(rows.drop(VECTOR).columns).agg(sums.alias(PREDICTIONS))
+        return _means(added, self.grid, self.label_range)
+
+    def _votes_of_groves(self, rows: DataFrame) -> DataFrame:
+        grid, top, groves = self.grid, self.top, self.groves
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            descent, trees = Descent(top), range(max(settings.trees for settings in grid))
+            for batch in batches:
+                descents = descent.leaves(trees, as_single(to_matrix(batch[VECTOR])))
+                wanted = ((np.arange(len(batch)), groves.take(reached)) for _, reached in descents)
+                for grove, own in rows_by_grove(wanted, len(batch)):
+                    yield batch.take(own).append_column(PART, pa.array(np.full(len(own), grove)))
+
+        def answer(queries: pa.Table, crowns: pa.Table) -> pa.Table:
+            grove, nodes = queries[PART][0].as_py(), _grafted(top, crowns)
+            counted = np.append(groves == grove, np.ones(len(nodes) - len(top), bool))
+            trees = () if grove == NO_GROVE else crowns["tree"].to_pylist()
+            sums = _Ballot(grid, nodes, trees, counted)(to_matrix(queries[VECTOR]))
+            return _answered(queries, from_matrix(sums))
+
+        sent = rows.mapInArrow(send, f"{rows.schema.toNullable().toDDL()}, {PART} bigint")
+        schema = schema_with(rows.drop(VECTOR), PREDICTIONS, DOUBLES)
+        return by_region(_placed(sent, PART), _placed(self.crowns, "grove"), answer, schema)
 
     def save(self, folder: str, config: int) -> dict[str, Any]:
-        settings, crowns = self.grid[config], self.table.crowns
-        if len(self.grid) > 1:
-            used = crowns.where(F.col("trees")[0] < settings.trees)
-            crowns = used.mapInArrow(partial(_pruned, settings), CROWN_SCHEMA)
-        return {
-            "settings": asdict(settings),
-            "tiers": replace(self.table, crowns=crowns).save(folder),
-            "trunks": self.trunks,
-            "by_station": self.by_station,
-            "label_range": self.label_range,
-        }
+        settings, spark = self.grid[config], self.crowns.sparkSession
+        used = self.crowns.where(F.col("tree") < settings.trees)
+        used.mapInArrow(partial(_pruned, settings), CROWN_SCHEMA).write.parquet(f"{folder}/crowns")
+        create_file(spark, f"{folder}/top", self.top.tobytes())
+        create_file(spark, f"{folder}/groves", self.groves.astype("<i4").tobytes())
+        return {"settings": asdict(settings), "label_range": self.label_range}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Forests:
-        table = TreeTable.load(spark, folder, state["tiers"])
-        grid = [ForestSettings(**state["settings"])]
-        return cls(grid, table, state["trunks"], state["by_station"], tuple(state["label_range"]))
+        return cls(
+            [ForestSettings(**state["settings"])],
+            np.frombuffer(read_file(spark, f"{folder}/top"), NODE),
+            np.frombuffer(read_file(spark, f"{folder}/groves"), "<i4"),
+            spark.read.schema(CROWN_SCHEMA).parquet(f"{folder}/crowns"),
+            tuple(state["label_range"]),
+        )
+
+
+def _grow_at_station(rule: SplitRule, train: pa.Table) -> pa.Table:
+    block, grown = Block.of(train), []
+    columns, rule = as_columns(block), rule.for_draws(block.draws)
+    for buds in np.array_split(rule.roots, len(rule.roots) * len(train) // _BATCH_ROWS + 1):
+        if len(buds):
+            weights = rule.weights(buds["tree"], block.draws)
+            tree, row = np.nonzero(weights)
+            rows = HeldRows(columns.take(row, axis=1), weights[tree, row], np.bincount(tree))
+            grown.append(rule.grow(rows, buds)[0])
+    return pa.table({STATION: train[STATION][:1], "nodes": [np.concatenate(grown).tobytes()]})
+
+
+@dataclass(frozen=True)
+class StationForests:
+    """A table with the nodes of each station's own forest. It is meant for shallow trees."""
+
+    grid: Sequence[ForestSettings]
+    forests: DataFrame
+    label_range: tuple[float, float]
+
+    @classmethod
+    def fit(cls, data: TrainingData, grid: Sequence[ForestSettings]) -> StationForests:
+        """A small station's forest is grown by one task, and a large one's like the network's."""
+        spark, rule = data.table.sparkSession, _rule(grid, random_cuts=False)
+        sizes = data.train.groupBy(STATION).count()
+        large = materialize(sizes.where(F.col("count") > TREE_NODE_ROWS.of(spark)))
+        small = with_draws(data.train.join(broadcast_if_small(large), STATION, "left_anti"))
+        forests = spread(small, [STATION]).applyInArrow(
+            lambda train: _grow_at_station(rule, train), _STATION_SCHEMA
+        )
+        for station, n_rows in large.toLocalIterator():
+            top, _, crowns = grow_forest(data.train.where(F.col(STATION) == station), n_rows, rule)
+            own = {STATION: station, "nodes": _grafted(top, crowns.toArrow()).tobytes()}
+            forests = forests.union(materialize(small_table(spark, [own], _STATION_SCHEMA)))
+        return cls(grid, forests, data.label_range)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """A station that had no train rows gets null."""
+        grid = self.grid
+
+        def answer(queries: pa.Table, forest: pa.Table) -> pa.Table:
+            if not len(forest):
+                return _answered(queries, pa.nulls(len(queries), pa.list_(pa.float64())))
+            ballot = _Ballot(grid, np.frombuffer(forest["nodes"][0].as_buffer(), NODE))
+            return _answered(queries, from_matrix(ballot(to_matrix(queries[VECTOR]))))
+
+        schema = schema_with(rows.drop(VECTOR), PREDICTIONS, DOUBLES)
+        sums = by_region(_placed(rows, STATION), _placed(self.forests, STATION), answer, schema)
+        return _means(sums, grid, self.label_range)
+
+    def for_stations(self, *station_ids: int) -> StationForests:
+        """The forests of these stations alone; the filter reaches the scan of a saved table."""
+        return replace(self, forests=self.forests.where(F.col(STATION).isin(*station_ids)))
+
+    def save(self, folder: str, config: int) -> dict[str, Any]:
+        self.forests.write.parquet(f"{folder}/forests")
+        return {"settings": asdict(self.grid[config]), "label_range": self.label_range}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> StationForests:
+        forests = spark.read.schema(_STATION_SCHEMA).parquet(f"{folder}/forests")
+        return cls([ForestSettings(**state["settings"])], forests, tuple(state["label_range"]))

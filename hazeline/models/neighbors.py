@@ -93,7 +93,7 @@ class NeighborIndex:
         firsts = top_rows(rows, [F.xxhash64(VECTOR), PART, VECTOR], KEY, k)
         points = materialize(firsts.drop("place"))
         limit = NEIGHBOR_REGION_ROWS.of(train.sparkSession)
-        regions = Regions.divide(points, limit, by_label=False)
+        regions = Regions.divide(points, limit)
         return cls(regions, regions.locate(points), by_station)
 
     @staticmethod

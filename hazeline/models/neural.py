@@ -1,13 +1,15 @@
 """Fully connected regression networks, which Spark ML offers for classification only.
 
-Training is data-parallel: every shard runs Adam on its own rows from the shared weights, and the
-results are averaged (McMahan et al., 2017). The label is standardised while training.
+As there, every step of L-BFGS uses the gradient summed over all train rows. The blocks' parts are
+rounded so that they add up exactly, which gives the same network on any cluster. All
+configurations share each pass, and the label is standardised while training.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,26 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.columns import FEATURES
 from hazeline.models.base import predict_in_batches
 from hazeline.models.data import TrainingData
-from hazeline.models.passes import Blocks, Shards, shuffled_shards
+from hazeline.models.passes import Block, cached_shards, summable
 from hazeline.operators.scoring import SEED
-from hazeline.session import concurrently
 
-MAX_PASSES = 1_000
-BATCH_ROWS = 200
-LEARNING_RATE = 0.003
-# A small shard is passed over several times, to take about this many steps between averages.
-LOCAL_STEPS = 250
-# Training ends after this many averages in a row that lower the loss by less than the tolerance.
-PATIENCE, TOLERANCE = 2, 0.03
+# The number of earlier steps from which the curvature is estimated.
+_MEMORY = 30
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Hidden layer sizes, their activation (relu or tanh) and the penalty on squared weights."""
+    """Hidden layer sizes, their activation (relu or tanh) and the penalty on squared weights.
+
+    Training ends after ``max_passes``, or once ``patience`` passes in a row have together lowered
+    the mean squared error by less than ``tolerance`` times the label's variance.
+    """
 
     hidden_layers: Sequence[int]
     activation: str
     alpha: float
+    max_passes: int = 1_000
+    patience: int = 20
+    tolerance: float = 0.005
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
@@ -64,70 +67,78 @@ class NetworkSettings:
             outputs.append(np.maximum(z, 0) if self.activation == "relu" else np.tanh(z))
         return [*outputs, outputs[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
-    def gradient(self, layers: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The flat gradient of half the squared errors plus half the penalty, per row."""
+    def error(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Half the sum of the squared errors, followed by its gradient."""
+        layers = self.layers(weights)
         *inputs, predicted = self.forward(layers, x)
-        delta, parts = predicted - y[:, None], []
+        delta = errors = predicted - y[:, None]
+        parts = []
         for layer, below in zip(reversed(layers), reversed(inputs)):
-            parts += [delta.sum(axis=0), (below.T @ delta + self.alpha * layer[:-1]).ravel()]
+            parts += [delta.sum(axis=0), (below.T @ delta).ravel()]
             if below is not x:
                 slope = below > 0 if self.activation == "relu" else 1 - below * below
                 delta = delta @ layer[:-1].T * slope
-        return np.concatenate(parts[::-1]) / len(y)
+        return np.concatenate([[(errors * errors).sum() / 2], *parts[::-1]])
 
+    def penalty(self, weights: np.ndarray) -> np.ndarray:
+        """Half the penalty, which leaves out the biases, followed by its gradient."""
+        counted = weights.copy()
+        for layer in self.layers(counted):
+            layer[-1] = 0
+        return self.alpha * np.append(_dot(counted, counted) / 2, counted)
 
-def _train_locally(
-    settings: NetworkSettings,
-    state: np.ndarray,
-    label_scale: tuple[float, float],
-    passes: range,
-    blocks: Blocks,
-) -> Iterator[np.ndarray]:
-    """One shard's row count, its squared error at ``state``, and its new state times that count.
 
-    ``state`` holds the weights and Adam's two moments.
-    """
-    weights, momentum, variance = trained = state.astype(np.float32)
-    layers, starting_layers = settings.layers(weights), settings.layers(weights.copy())
-    rng = np.random.default_rng([SEED, passes.start])
-    n_rows, squared_error = 0, 0.0
-    for features, labels in blocks:
-        x = features.astype(np.float32)
-        y = ((labels - label_scale[0]) / label_scale[1]).astype(np.float32)
-        n_rows += len(y)
-        squared_error += float(((settings.forward(starting_layers, x)[-1][:, 0] - y) ** 2).sum())
-        for _ in passes:
-            for batch in np.array_split(rng.permutation(len(y)), math.ceil(len(y) / BATCH_ROWS)):
-                gradient = settings.gradient(layers, x[batch], y[batch])
-                momentum += 0.1 * (gradient - momentum)
-                variance += 0.001 * (gradient * gradient - variance)
-                weights -= LEARNING_RATE * momentum / (np.sqrt(variance) + 1e-5)
-    if n_rows:
-        yield np.concatenate([[n_rows, squared_error], trained.ravel().astype(float) * n_rows])
-
-
-def _fit_network(data: TrainingData, shards: Shards, settings: NetworkSettings) -> np.ndarray:
-    steps_per_pass = math.ceil(data.train_rows / shards.count / BATCH_ROWS)
-    local_passes = math.ceil(LOCAL_STEPS / steps_per_pass)
-    label_scale = data.label_mean, data.label_std
-    best = settings.initial_weights()
-    state = np.stack([best, np.zeros_like(best), np.zeros_like(best)])
-    lowest, stalls = math.inf, 0
-    for done in range(0, MAX_PASSES - local_passes + 1, local_passes):
-        passes = range(done, done + local_passes)
-        sums = shards.sum(partial(_train_locally, settings, state, label_scale, passes))
-        loss = sums[1] / sums[0]
-        stalls = 0 if loss < lowest * (1 - TOLERANCE) else stalls + 1
-        if loss < lowest:
-            best, lowest = state[0], loss
-        if stalls == PATIENCE:
-            break
-        state = (sums[2:] / sums[0]).reshape(state.shape)
-    # Folding the label's scale into the last layer makes the network answer in index points.
-    output = settings.layers(best)[-1]
-    output *= data.label_std
-    output[-1] += data.label_mean
-    return best
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Unlike ``a @ b``, this rounds the same with any number of threads."""
+    return (a * b).sum()
+
+
+class _Search:
+    """One network's L-BFGS. A step that fails to lower the loss is tried again, shorter."""
+
+    def __init__(self, settings: NetworkSettings):
+        self.settings = settings
+        self.best = self.trial = settings.initial_weights()
+        self.gradient, self.losses, self.steps = None, [math.inf], deque(maxlen=_MEMORY)
+
+    @property
+    def is_over(self) -> bool:
+        limits, lately = self.settings, self.losses[-self.settings.patience - 1 :]
+        has_settled = len(lately) > 1 and 2 * (lately[0] - lately[-1]) < limits.tolerance
+        return has_settled or len(self.losses) > limits.max_passes
+
+    def learn(self, error: np.ndarray, n_rows: int) -> None:
+        """Take the summed error of the ``trial`` weights, and choose the next ones."""
+        (loss,), gradient = np.split((error + self.settings.penalty(self.trial)) / n_rows, [1])
+        step, has_gained = self.trial - self.best, loss < self.losses[-1]
+        self.losses.append(loss if has_gained else self.losses[-1])
+        if not has_gained:
+            self.trial = self.best + step / 3
+            return
+        if step.any() and _dot(step, gradient - self.gradient) > 0:
+            self.steps.append((step, gradient - self.gradient))
+        self.best, self.gradient = self.trial, gradient
+        self.trial = self.best - self._newton_step()
+
+    def _newton_step(self) -> np.ndarray:
+        if not self.steps:
+            return self.gradient / max(1.0, math.sqrt(_dot(self.gradient, self.gradient)))
+        found, shares = self.gradient.copy(), []
+        for step, change in reversed(self.steps):
+            shares.append(_dot(step, found) / _dot(step, change))
+            found -= shares[-1] * change
+        step, change = self.steps[-1]
+        found *= _dot(step, change) / _dot(change, change)
+        for step, change in self.steps:
+            found += (shares.pop() - _dot(change, found) / _dot(step, change)) * step
+        return found
+
+
+def _errors(
+    trials: Sequence[tuple[NetworkSettings, np.ndarray]], mean: float, std: float, block: Block
+) -> np.ndarray:
+    x, y = block.x.astype(np.float32), ((block.y - mean) / std).astype(np.float32)
+    return summable(np.concatenate([net.error(weights, x, y) for net, weights in trials]), 16)
 
 
 @dataclass(frozen=True)
@@ -139,9 +150,20 @@ class NeuralNetworks:
 
     @classmethod
     def fit(cls, data: TrainingData, grid: Sequence[NetworkSettings]) -> NeuralNetworks:
-        with shuffled_shards(data, len(grid)) as shards:
-            fit_one = partial(_fit_network, data, shards)
-            return cls(grid, concurrently(data.table.sparkSession, fit_one, grid))
+        searches = list(map(_Search, grid))
+        with cached_shards(data.train, data.train_rows) as shards:
+            while running := [search for search in searches if not search.is_over]:
+                trials = [(own.settings, own.trial.astype(np.float32)) for own in running]
+                sums = shards.sum(partial(_errors, trials, data.label_mean, data.label_std))
+                for search in running:
+                    error, sums = np.split(sums, [len(search.trial) + 1])
+                    search.learn(error, data.train_rows)
+        # Folding the label's scale into the last layer makes a network answer in index points.
+        for search in searches:
+            output = search.settings.layers(search.best)[-1]
+            output *= data.label_std
+            output[-1] += data.label_mean
+        return cls(grid, [search.best for search in searches])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def evaluate(x: np.ndarray) -> np.ndarray:

@@ -1,91 +1,161 @@
-"""Passes over the train rows in which every partition yields a vector and the vectors add up.
+"""Repeated passes over the train rows, which are packed into blocks and cached.
 
-Support-vector and neural fits have this shape. Only the vector, whose length the model fixes, ever
-leaves the executors.
+A hash of a row's key decides its block and its place in it, so the blocks are the same on any
+cluster. Only sums, whose size the model fixes, ever leave the executors.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.columns import FEATURES, KEY, LABEL
+from hazeline.columns import KEY, LABEL
 from hazeline.models.base import to_matrix
-from hazeline.models.data import VECTOR, TrainingData
+from hazeline.models.data import VECTOR
+from hazeline.operators.scoring import SEED
 
 # The most partial vectors that are added up in one place.
 FAN_IN = 32
+# The mean size of a block, and the size to which :func:`enlarged` joins blocks.
+BLOCK_ROWS, LARGE_BLOCK_ROWS = 1_024, 2**15
 # A shard is worth a task of its own from the first size, and is split beyond the second.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2_500, 1_000_000
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 5_000, 1_000_000
+PACKED = "packed binary"
 
-Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
+class Block(NamedTuple):
+    """Some rows: their features, their labels, and the hashes of their keys."""
 
-def _as_batch(values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"packed": [values.astype("<f8").tobytes()]})
+    x: np.ndarray
+    y: np.ndarray
+    draws: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Block:
+        """The block of these rows of :func:`with_draws`, in the order of their hashes."""
+        rows = rows.sort_by("draw")
+        draws = rows["draw"].to_numpy().view(np.uint64)
+        return cls(to_matrix(rows[VECTOR]), rows[LABEL].to_numpy(), draws)
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _as_batch(np.column_stack([to_matrix(batch[VECTOR]), batch[LABEL]]))
+    @classmethod
+    def joined(cls, blocks: Iterable[Block]) -> Block:
+        return cls(*map(np.concatenate, zip(*blocks)))
 
+    def take(self, rows: np.ndarray) -> Block:
+        return Block(*(values.take(rows, axis=0) for values in self))
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for packed in batch["packed"]:
-            yield np.frombuffer(packed.as_py(), "<f8")
 
+def with_draws(rows: DataFrame) -> DataFrame:
+    """Add ``draw``, the hash of the seed and a row's key from which all its chances follow."""
+    return rows.withColumn("draw", F.xxhash64(F.lit(SEED), *KEY))
 
-def _add_up(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+
+def summable(values: Any, bits: int = 12) -> np.ndarray:
+    """Values rounded to binary places, so that their sum does not depend on the order of adding."""
+    return np.rint(np.asarray(values, float) * 2**bits) / 2**bits
+
+
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    """Several arrays as one value of the column ``packed``."""
+    return pickle.dumps(tuple(arrays), pickle.HIGHEST_PROTOCOL)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["packed"])
+
+
+def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in the column ``packed``."""
+    return map(Block._make, _unpack(batches))
+
+
+def enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same rows in fewer blocks, for work that has a high cost per block."""
+    held = []
+    for block in blocks:
+        if sum(len(own.y) for own in held) >= LARGE_BLOCK_ROWS:
+            yield Block.joined(held)
+            held = []
+        held.append(block)
+    if held:
+        yield Block.joined(held)
+
+
+def _without_zeros(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sum of the vectors, if there are any, as a mask and the values under it."""
     first = next(vectors, None)
     if first is not None:
-        yield _as_batch(sum(vectors, first))
+        total = sum(vectors, first)
+        is_set = total != 0
+        parts = np.packbits(is_set), total.take(np.flatnonzero(is_set)), np.array(len(total))
+        yield pa.record_batch({"packed": [pack(parts)]})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    total = None
+    for mask, values, length in _unpack(batches):
+        total = np.zeros(length) if total is None else total
+        total[np.flatnonzero(np.unpackbits(mask).view(bool))] += values
+    if total is not None:
+        yield total
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Train rows packed into blocks of (features, labels), so that a pass need not decode rows."""
+    """A table of packed blocks in ``count`` partitions, so that a pass need not decode rows."""
 
     blocks: DataFrame
     count: int
 
-    def sum(self, contribute: Callable[[Blocks], Iterator[np.ndarray]]) -> np.ndarray:
-        """The sum of all vectors that ``contribute`` yields for the blocks of each partition."""
+    def map(self, change: Callable[[Iterator[Block]], Iterable[Block]]) -> DataFrame:
+        """The table of the blocks that ``change`` makes of those of each partition."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"packed": [pack(new)]}) for new in change(blocks_in(batches)))
 
-        def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (values.reshape(-1, len(FEATURES) + 1) for values in _unpack(batches))
-            return _add_up(contribute((rows[:, :-1], rows[:, -1]) for rows in matrices))
+        return self.blocks.mapInArrow(apply, self.blocks.schema)
 
-        partial, count = self.blocks.mapInArrow(first_level, "packed binary"), self.count
+    def sum(self, contribute: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The sum of the vectors that ``contribute`` makes of the blocks."""
+        schema, count = self.blocks.schema, self.count
+        partial = self.blocks.mapInArrow(
+            lambda batches: _without_zeros(map(contribute, blocks_in(batches))), schema
+        )
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             partial = partial.repartition(count).mapInArrow(
-                lambda batches: _add_up(_unpack(batches)), "packed binary"
+                lambda batches: _without_zeros(_added_up(batches)), schema
             )
-        return sum(np.frombuffer(row.packed, "<f8") for row in partial.collect())
+        return next(_added_up(partial.toArrow().to_batches()))
 
 
 @contextmanager
-def shuffled_shards(data: TrainingData, fits: int = 1) -> Iterator[Shards]:
-    """All train rows in a reproducible random order, cached for ``fits`` that share the cores.
+def cached_shards(train: DataFrame, n_rows: int) -> Iterator[Shards]:
+    """The ``n_rows`` train rows in blocks.
 
     The cache keeps its lineage back to the written training table, so a lost shard is rebuilt.
     """
-    cores = math.ceil(data.table.sparkSession.sparkContext.defaultParallelism / fits)
-    count = max(
-        min(cores, math.ceil(data.train_rows / MIN_SHARD_ROWS)),
-        math.ceil(data.train_rows / MAX_SHARD_ROWS),
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    count = max(min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), math.ceil(n_rows / MAX_SHARD_ROWS))
+    blocks = (
+        with_draws(train)
+        .select(VECTOR, LABEL, "draw")
+        .withColumn("block", F.pmod("draw", math.ceil(n_rows / BLOCK_ROWS)))
+        .withColumn("shard", (F.col("block") % count).cast("int"))
+        .repartitionById(count, "shard")
+        .groupBy("shard", "block")
+        .applyInArrow(lambda rows: pa.table({"packed": [pack(Block.of(rows))]}), PACKED)
+        .persist()
     )
-    draw = F.xxhash64(*KEY)
-    shuffled = data.train.repartition(count, draw).sortWithinPartitions(draw)
-    blocks = shuffled.select(VECTOR, LABEL).mapInArrow(_pack, "packed binary").persist()
     try:
         yield Shards(blocks, count)
     finally:

@@ -1,9 +1,9 @@
 """Dividing the feature space into regions that each fit one task.
 
-Trees and neighbour searches need similar rows together. Rows belong to a ``part`` (a station, or
-one copy of the whole network), and a part with too many rows is cut up, tier by tier, until a
-count shows that every region is within the limit. The cuts are tables, and rows find their region
-by one join per tier, so nothing here has to fit a single machine.
+A neighbour search needs similar rows together. Rows belong to a ``part`` (a station, or the whole
+network), and a part with too many rows is cut up, tier by tier, until a count shows that every
+region is within the limit. The cuts are tables, and rows find their region by one join per tier,
+so nothing here has to fit a single machine.
 
 Regions are numbered like a heap: the whole part is 1, and the halves of ``r`` are ``2r`` and
 ``2r + 1``.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.columns import FEATURES, KEY, LABEL
+from hazeline.columns import FEATURES, KEY
 from hazeline.models.base import from_matrix, to_matrix
 from hazeline.models.data import VECTOR
 from hazeline.models.trees import halfway
@@ -54,11 +54,8 @@ class Regions:
     tiers: Sequence[DataFrame] = ()
 
     @classmethod
-    def divide(cls, points: DataFrame, limit: int, *, by_label: bool) -> Regions:
-        """Cut until no region holds over ``limit`` points; callers merge identical points first.
-
-        Cuts separate high labels from low ones if ``by_label``, else far points from near ones.
-        """
+    def divide(cls, points: DataFrame, limit: int) -> Regions:
+        """Cut until no region holds over ``limit`` points; callers merge identical points first."""
         if limit < MIN_GUIDE_POINTS:
             raise ValueError(f"a region must be allowed at least {MIN_GUIDE_POINTS} points")
         regions = cls()
@@ -72,7 +69,7 @@ class Regions:
                 F.pmod(F.xxhash64(*PLACE, VECTOR), F.col("size")) < GUIDE_POINTS
             )
             tier = spread(guides, PLACE).applyInArrow(
-                lambda rows: _cut_region(rows, limit, by_label), _TIER_SCHEMA
+                lambda rows: _cut_region(rows, limit), _TIER_SCHEMA
             )
             regions = cls([*regions.tiers, materialize(tier)])
 
@@ -116,17 +113,17 @@ class Regions:
         return cls([spark.read.schema(_TIER_SCHEMA).parquet(path) for path in paths])
 
 
-def _cut_region(guides: pa.Table, limit: int, by_label: bool) -> pa.Table:
+def _cut_region(guides: pa.Table, limit: int) -> pa.Table:
     """Halve a region again and again, until by its guide points every piece is small enough."""
     part, region, size = (guides[name][0].as_py() for name in (*PLACE, "size"))
-    x, y = to_matrix(guides[VECTOR]), guides[LABEL].to_numpy()
+    x = to_matrix(guides[VECTOR])
     too_many = max(MIN_GUIDE_POINTS, _FILL * limit * len(x) / size)
     pieces, nodes = [(region, np.lexsort(x.T))], []
     for piece, rows in pieces:
         if len(rows) < too_many or piece >> TIER_DEPTH == region:
             nodes.append((0, math.inf, len(nodes), piece))
             continue
-        feature, threshold = _best_cut(x[rows], y[rows] if by_label else None)
+        feature, threshold = _best_cut(x[rows])
         nodes.append((feature, threshold, len(pieces), piece))
         exceeds = x[rows, feature] > threshold
         pieces += [(2 * piece, rows[~exceeds]), (2 * piece + 1, rows[exceeds])]
@@ -135,17 +132,15 @@ def _cut_region(guides: pa.Table, limit: int, by_label: bool) -> pa.Table:
     return pa.Table.from_pylist([{PART: part, REGION: region, **arrays}])
 
 
-def _best_cut(x: np.ndarray, y: np.ndarray | None) -> tuple[int, float]:
-    """The cut that removes most variance, of ``y`` or else of the feature that is cut.
+def _best_cut(x: np.ndarray) -> tuple[int, float]:
+    """The cut that removes most variance of the feature that is cut.
 
     Each side gets at least a third of the rows, or as close to that as ties allow.
     """
-    order = np.argsort(x, axis=0)
-    values = np.take_along_axis(x, order, axis=0)
-    target = values if y is None else y[order]
+    values = np.sort(x, axis=0)
     n_left = np.arange(1, len(x))[:, None]
     n_right = len(x) - n_left
-    gain = np.cumsum(target - target.mean(axis=0), axis=0)[:-1] ** 2 / (n_left * n_right)
+    gain = np.cumsum(values - values.mean(axis=0), axis=0)[:-1] ** 2 / (n_left * n_right)
     balance = np.minimum(np.minimum(n_left, n_right), len(x) / 3) * (values[:-1] < values[1:])
     row, feature = divmod(int(np.where(balance == balance.max(), gain, -1).argmax()), x.shape[1])
     return feature, float(halfway(*values[row : row + 2, feature]))

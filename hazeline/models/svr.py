@@ -2,13 +2,13 @@
 
 The objective is half the squared weights plus C times the errors beyond epsilon. It is minimised
 by iteratively reweighted least squares: each pass bounds every row's loss by a parabola and sums
-the resulting normal equations over the cluster. A kernel is expanded on a fixed number of landmark
+the resulting normal equations over the cluster. A kernel is expanded on a given number of landmark
 rows (the Nyström method; Williams and Seeger, 2001), since its matrix over all rows is quadratic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -21,12 +21,10 @@ from hazeline.columns import FEATURES, KEY, LABEL
 from hazeline.models.base import PREDICTIONS, predict_in_batches
 from hazeline.models.data import VECTOR, TrainingData
 from hazeline.models.linear import LinearModel
-from hazeline.models.passes import Blocks, Shards, shuffled_shards
+from hazeline.models.passes import Block, Shards, cached_shards
 from hazeline.operators.scoring import SEED
 from hazeline.session import concurrently
 
-# Enough to span the 364 terms of the cubic kernel on twelve features.
-LANDMARKS = 384
 MAX_PASSES = 200
 _TOLERANCE = 1e-4
 # The loss's two corners are smoothed over a width that shrinks to this, in index points.
@@ -35,11 +33,16 @@ _FINEST_SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class SvrSettings:
-    """``kernel`` is linear, radial, cubic or sigmoid; ``c`` weighs errors beyond ``epsilon``."""
+    """``kernel`` is linear, radial, cubic or sigmoid; ``c`` weighs errors beyond ``epsilon``.
+
+    A kernel is expanded on so many ``landmarks``. With as many as there are train rows it is exact,
+    and a pass costs their square per row. The default spans all 364 terms of the cubic kernel.
+    """
 
     kernel: str
     c: float
     epsilon: float
+    landmarks: int = 384
 
 
 def kernel_matrix(kernel: str, landmarks: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -61,18 +64,17 @@ def _normal_equations(
     coefficients: np.ndarray,
     epsilon: float,
     smoothing: float,
-    blocks: Blocks,
-) -> Iterator[np.ndarray]:
-    """Per block: the loss at ``coefficients``, then both sides of the reweighted equations."""
-    for x, y in blocks:
-        design = np.column_stack([np.ones(len(y)), expand(x)])
-        error = y - design @ coefficients
-        # The loss is the mean of the distances to both corners, less epsilon.
-        upper, lower = (0.5 / np.maximum(np.abs(error - e), smoothing) for e in (epsilon, -epsilon))
-        target = design.T @ (upper * (y - epsilon) + lower * (y + epsilon))
-        design *= np.sqrt(upper + lower)[:, None]
-        loss = np.maximum(np.abs(error) - epsilon, 0).sum()
-        yield np.concatenate([[loss], target, (design.T @ design).ravel()])
+    block: Block,
+) -> np.ndarray:
+    """A block's loss at ``coefficients``, then both sides of its reweighted equations."""
+    design, y = np.column_stack([np.ones(len(block.y)), expand(block.x)]), block.y
+    error = y - design @ coefficients
+    # The loss is the mean of the distances to both corners, less epsilon.
+    upper, lower = (0.5 / np.maximum(np.abs(error - e), smoothing) for e in (epsilon, -epsilon))
+    target = design.T @ (upper * (y - epsilon) + lower * (y + epsilon))
+    design *= np.sqrt(upper + lower)[:, None]
+    loss = np.maximum(np.abs(error) - epsilon, 0).sum()
+    return np.concatenate([[loss], target, (design.T @ design).ravel()])
 
 
 def _minimize(
@@ -111,7 +113,7 @@ def _minimize(
 
 def fit_linear_svr(data: TrainingData, grid: Sequence[SvrSettings]) -> LinearModel:
     """Fit each of ``grid`` on the scaled features themselves."""
-    with shuffled_shards(data) as shards:
+    with cached_shards(data.train, data.train_rows) as shards:
         identity = np.eye(len(FEATURES))
         return LinearModel([_minimize(data, shards, s, np.asarray, identity) for s in grid])
 
@@ -133,18 +135,19 @@ class KernelSvr:
 
     @classmethod
     def fit(cls, data: TrainingData, grid: Sequence[SvrSettings]) -> KernelSvr:
-        drawn = data.train.orderBy(F.xxhash64(F.lit(SEED), *KEY)).take(LANDMARKS)
-        landmarks = np.array([row[VECTOR] for row in drawn])
+        shuffled = data.train.orderBy(F.xxhash64(F.lit(SEED), *KEY))
+        landmarks = np.array([row[VECTOR] for row in shuffled.take(max(s.landmarks for s in grid))])
 
         def fit_one(shards: Shards, settings: SvrSettings) -> list[float]:
-            expand = partial(kernel_matrix, settings.kernel, landmarks)
+            own = landmarks[: settings.landmarks]
+            expand = partial(kernel_matrix, settings.kernel, own)
             # The sigmoid kernel has negative eigenvalues; their size keeps the problem convex.
-            values, vectors = np.linalg.eigh(expand(landmarks))
+            values, vectors = np.linalg.eigh(expand(own))
             kept = np.abs(values) > 1e-8 * np.abs(values).max()
             whitening = vectors[:, kept] / np.sqrt(np.abs(values[kept]))
             return _minimize(data, shards, settings, expand, whitening)
 
-        with shuffled_shards(data) as shards:
+        with cached_shards(data.train, data.train_rows) as shards:
             fits = concurrently(data.table.sparkSession, partial(fit_one, shards), grid)
         return cls(grid, landmarks, fits)
 
@@ -152,8 +155,8 @@ class KernelSvr:
         def evaluate(x: np.ndarray) -> np.ndarray:
             return np.column_stack(
                 [
-                    intercept + kernel_matrix(settings.kernel, self.landmarks, x) @ weights
-                    for settings, (intercept, *weights) in zip(self.grid, self.coefficients)
+                    intercept + kernel_matrix(s.kernel, self.landmarks[: s.landmarks], x) @ weights
+                    for s, (intercept, *weights) in zip(self.grid, self.coefficients)
                 ]
             )
 

@@ -1,43 +1,33 @@
-"""Regression trees on the points of one region, grown a level at a time with NumPy.
+"""Regression trees as one array of nodes, the form in which they are stored and sent to tasks.
 
-Several trees share one array of nodes in breadth-first order: first the roots, then the two
-children of each splitting node in turn. That order implies every link, so none is stored.
+A node's left child lies ``child`` places after it, and the right one, for values above the
+threshold, follows that. A leaf has an infinite threshold and leads to itself. Roots have depth 0.
 """
 
 from __future__ import annotations
 
-import numpy as np
-
-LEAF = -1
-NODE = np.dtype([("feature", "i1"), ("size", "<u2"), ("threshold", "<f4"), ("value", "<f4")])
-
-# To compare features, a node bins each over its own range. It takes one bin for every few samples,
-# within these bounds.
-SAMPLES_PER_BIN, MIN_BINS, MAX_BINS = 8, 4, 256
-
-
-class _Runs:
-    """Consecutive stretches of an array's last axis, one per node."""
+from collections.abc import Iterable, Iterator, Sequence
 
-    def __init__(self, sizes: np.ndarray):
-        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, axis=-1)
-
-    def lowest(self, values: np.ndarray) -> np.ndarray:
-        return np.minimum.reduceat(values, self.starts, axis=-1)
-
-    def highest(self, values: np.ndarray) -> np.ndarray:
-        return np.maximum.reduceat(values, self.starts, axis=-1)
+import numpy as np
 
-    def each(self, per_node: np.ndarray) -> np.ndarray:
-        return np.repeat(per_node, self.sizes, axis=-1)
+NODE = np.dtype(
+    [
+        ("feature", "<u2"),
+        ("depth", "<u2"),
+        ("child", "<i4"),
+        ("threshold", "<f4"),
+        ("value", "<f4"),
+        ("size", "<f4"),
+    ]
+)
+# About so many descents are made side by side, which keeps them in the processor's cache.
+_DESCENTS = 2**15
+_LARGEST_VALUE = 1e30
 
 
-def gain(residual: np.ndarray, weight: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
-    """How much a cut lowers a node's mean squared error, from the sums on one side of it."""
-    return residual * residual / np.maximum(weight * (node_weight - weight), 1)
+def as_single(x: np.ndarray) -> np.ndarray:
+    """Features in the precision in which trees compare them."""
+    return np.ascontiguousarray(np.clip(x, -_LARGEST_VALUE, _LARGEST_VALUE), np.float32)
 
 
 def halfway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -46,155 +36,88 @@ def halfway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     return np.where(middle < above, middle, below)
 
 
-def _look_up(matrix: np.ndarray, feature: np.ndarray, point: np.ndarray) -> np.ndarray:
-    return matrix.take(feature * matrix.shape[1] + point)
-
-
-def _gains_along(packed: np.ndarray, runs: _Runs, node_weight: np.ndarray) -> np.ndarray:
-    """The gain of cutting after each element, which holds residual and weight as a complex number.
-
-    Residuals cancel within a node, so their running sum restarts at each node by itself.
-    """
-    sums = packed.cumsum(axis=-1)
-    right_weight = runs.each(np.cumsum(node_weight)) - sums.imag
-    return gain(sums.real, right_weight, runs.each(node_weight)).astype(np.float32)
-
-
-class Points:
-    """A region's points, with each feature ranked once for all trees."""
-
-    def __init__(self, x: np.ndarray):
-        self.values = np.ascontiguousarray(x.T, dtype=np.float32)
-        self.ranks = np.array([np.searchsorted(np.sort(v), v) for v in self.values], np.float32)
-
-    def grow(
-        self,
-        y: np.ndarray,
-        weights: np.ndarray,
-        max_depth: int,
-        min_split: int = 2,
-        random_cuts: np.random.Generator | None = None,
-    ) -> np.ndarray:
-        """Grow one tree per row of ``weights``, which counts how often it takes each point."""
-        tree, point = np.nonzero(weights)
-        weight, level = weights[tree, point].astype(float), _Runs(np.bincount(tree))
-        places, grown = np.arange(len(weights)), []
-        while len(places):
-            labels, nodes = y.take(point), np.zeros(len(places), NODE)
-            mean = level.total(weight * labels) / level.total(weight)
-            nodes["feature"], nodes["value"][places] = LEAF, mean
-            nodes["size"][places] = np.minimum(level.sizes, np.iinfo(NODE["size"]).max)
-            grown.append(nodes)
-            is_open = (level.lowest(labels) < level.highest(labels)) & (level.sizes >= min_split)
-            if len(grown) > max_depth or not is_open.any():
-                break
-
-            kept = np.flatnonzero(level.each(is_open))
-            point, weight, level = point.take(kept), weight.take(kept), _Runs(level.sizes[is_open])
-            packed = weight * (labels.take(kept) - level.each(mean[is_open]) + 1j)
-            if random_cuts:
-                feature, threshold = self._random_cuts(point, packed, level, random_cuts)
-            else:
-                feature, threshold = self._best_cuts(point, packed, level)
-
-            is_right = _look_up(self.values, level.each(feature), point) > level.each(threshold)
-            n_right = level.total(is_right)
-            splits, places = n_right > 0, places[is_open][n_right > 0]
-            nodes["feature"][places] = feature[splits]
-            nodes["threshold"][places] = threshold[splits]
-            # The next level lists all left children, then all right ones.
-            sides = level.each(splits) & ~is_right, is_right
-            kept = np.concatenate([np.flatnonzero(side) for side in sides])
-            point, weight = point.take(kept), weight.take(kept)
-            level = _Runs(np.concatenate([(level.sizes - n_right)[splits], n_right[splits]]))
-            left = _first_children(nodes, 0)[places]
-            places = np.concatenate([left, left + 1])
-        return np.concatenate(grown)
-
-    def _random_cuts(
-        self, point: np.ndarray, packed: np.ndarray, level: _Runs, rng: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and threshold: the best of one random cut per feature."""
-        packed, cuts, sums = packed.astype(np.complex64), [], []
-        for column in self.values:
-            values = column.take(point)
-            low, high = level.lowest(values), level.highest(values)
-            drawn = low + (high - low) * rng.random(len(low), np.float32)
-            cuts.append(np.where(drawn < high, drawn, low))
-            sums.append(level.total(packed * (values > level.each(cuts[-1]))))
-        right = np.array(sums)
-        feature = gain(right.real, right.imag, level.total(packed.imag)).argmax(axis=0)
-        return feature, np.array(cuts)[feature, np.arange(len(feature))]
-
-    def _best_features(self, point: np.ndarray, packed: np.ndarray, level: _Runs) -> np.ndarray:
-        """For each node, the feature with the best cut between two of its bins."""
-        bins = _Runs(np.clip(level.sizes // SAMPLES_PER_BIN, MIN_BINS, MAX_BINS))
-        first_bin, n_bins = level.each(bins.starts), bins.sizes.astype(np.float32)
-        sums = np.zeros((len(self.ranks), bins.sizes.sum()), complex)
-        for histogram, column in zip(sums, self.ranks):
-            rank = column.take(point)
-            rank -= level.each(level.lowest(rank))
-            rank *= level.each(n_bins / (level.highest(rank) + 1))
-            np.add.at(histogram, first_bin + rank.astype(np.int32), packed)
-        return bins.highest(_gains_along(sums, bins, level.total(packed.imag))).argmax(axis=0)
-
-    def _best_cuts(
-        self, point: np.ndarray, packed: np.ndarray, level: _Runs
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best feature, and the very best threshold in that feature."""
-        feature = self._best_features(point, packed, level)
-        rank = _look_up(self.ranks, level.each(feature), point).astype(int)
-        order = np.argsort(level.each(level.starts << 32) + rank)
-        values = _look_up(self.values, level.each(feature), point.take(order))
-        gains = _gains_along(packed.take(order), level, level.total(packed.imag))
-        gains[:-1] *= values[:-1] < values[1:]
-        peaks = np.flatnonzero(gains == level.each(level.highest(gains)))
-        last_left = peaks[np.searchsorted(peaks, level.starts)]
-        return feature, halfway(values[last_left], values.take(last_left + 1, mode="clip"))
-
-
-def _first_children(nodes: np.ndarray, n_trees: int) -> np.ndarray:
-    """Where each splitting node's left child is; the right one follows it."""
-    return n_trees + 2 * (np.cumsum(nodes["feature"] != LEAF) - 1)
-
-
-def prune(nodes: np.ndarray, n_trees: int, keep: int, max_depth: int, min_split: int) -> np.ndarray:
-    """The first ``keep`` trees, as they would have grown under these stricter limits."""
-    children, kept, levels = _first_children(nodes, n_trees), np.arange(keep), []
-    while len(kept):
-        level = nodes[kept]
-        level["feature"][(level["size"] < min_split) | (len(levels) >= max_depth)] = LEAF
-        levels.append(level)
-        kept = (children[kept[level["feature"] != LEAF], None] + [0, 1]).ravel()
-    return np.concatenate(levels) if levels else nodes[:0]
-
-
-def pruned_values(nodes: np.ndarray, n_trees: int, max_depth: int, min_split: int) -> np.ndarray:
-    """For every node, what :func:`prune` would answer to the rows that reach it."""
-    values, start, end, depth = nodes["value"].astype(float), 0, n_trees, 0
-    while start < end:
-        parents = np.repeat(start + np.flatnonzero(nodes["feature"][start:end] != LEAF), 2)
-        is_cut_off = (nodes["size"][parents] < min_split) | (depth >= max_depth)
-        start, end, depth = end, end + len(parents), depth + 1
-        np.copyto(values[start:end], values[parents], where=is_cut_off)
-    return values
-
-
-def leaves(nodes: np.ndarray, n_trees: int, x: np.ndarray) -> np.ndarray:
-    """Per tree and row of ``x``, the number of the leaf that the row reaches."""
-    is_leaf = nodes["feature"] == LEAF
-    # A leaf leads back to itself, so rows need not be checked for having arrived at every step.
-    child = np.where(is_leaf, np.arange(len(nodes)), _first_children(nodes, n_trees))
-    threshold = np.where(is_leaf, np.inf, nodes["threshold"])
-    feature = np.maximum(nodes["feature"], 0).astype(int)
-    cells = np.ascontiguousarray(x, dtype=np.float32).ravel()
-    reached = np.repeat(np.arange(n_trees), len(x))
-    moving, at = np.arange(len(reached)), reached
-    start = np.tile(np.arange(len(x)) * x.shape[1], n_trees)
-    while len(moving):
-        for _ in range(5):
-            at = child.take(at) + (cells.take(start + feature.take(at)) > threshold.take(at))
-        reached[moving] = at
-        onward = np.flatnonzero(~is_leaf.take(at))
-        moving, at, start = moving.take(onward), at.take(onward), start.take(onward)
-    return reached.reshape(n_trees, len(x))
+def new_leaves(depths: Sequence[int] | np.ndarray) -> np.ndarray:
+    """Leaves at these depths, without values yet."""
+    nodes = np.zeros(len(depths), NODE)
+    nodes["depth"], nodes["threshold"] = depths, np.inf
+    return nodes
+
+
+def split_leaves(
+    nodes: np.ndarray, chosen: np.ndarray, feature: np.ndarray, threshold: np.ndarray
+) -> np.ndarray:
+    """The trees with the ``chosen`` leaves cut, whose children are added at the end in turn."""
+    grown = np.concatenate([nodes, new_leaves(nodes["depth"][chosen].repeat(2) + 1)])
+    grown["child"][chosen] = len(nodes) + 2 * np.arange(len(chosen)) - chosen
+    grown["feature"][chosen], grown["threshold"][chosen] = feature, threshold
+    return grown
+
+
+def graft(top: np.ndarray, crowns: Iterable[tuple[Sequence[int], np.ndarray]]) -> np.ndarray:
+    """Replace leaves of ``top`` by subtrees. A crown names the leaves and starts with its roots."""
+    parts, length = [top.copy()], len(top)
+    for stems, nodes in crowns:
+        roots, below = nodes[: len(stems)].copy(), nodes[len(stems) :]
+        moved_by = np.arange(length - len(stems), length) - stems
+        roots["child"] += np.where(roots["child"] > 0, moved_by, 0)
+        parts[0][stems] = roots
+        parts.append(below)
+        length += len(below)
+    return np.concatenate(parts)
+
+
+def _cut_off(nodes: np.ndarray, max_depth: int, min_split: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that these stricter limits would not have split, and the two children of each."""
+    is_stopped = (nodes["depth"] >= max_depth) | (nodes["size"] < min_split)
+    parents = np.flatnonzero(is_stopped & (nodes["child"] > 0))
+    return parents, parents + nodes["child"][parents] + np.array([[0], [1]])
+
+
+def prune(nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+    """The trees as they would have grown under stricter limits."""
+    parents, children = _cut_off(nodes, max_depth, min_split)
+    pruned, is_kept = nodes.copy(), np.ones(len(nodes), bool)
+    pruned["child"][parents], pruned["threshold"][parents], is_kept[children] = 0, np.inf, False
+    place = np.cumsum(is_kept)
+    pruned["child"] = place[np.arange(len(nodes)) + pruned["child"]] - place
+    return pruned[is_kept]
+
+
+def pruned_values(nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+    """For every node, what the trees of :func:`prune` answer to the rows that reach it."""
+    parents, children = _cut_off(nodes, max_depth, min_split)
+    answering = np.arange(len(nodes))
+    answering[children] = parents
+    for _ in range(int(nodes["depth"].max()).bit_length()):
+        answering = answering.take(answering)
+    return nodes["value"][answering].astype(float)
+
+
+class Descent:
+    """Trees laid out for sending many rows down them."""
+
+    def __init__(self, nodes: np.ndarray):
+        self.roots = np.flatnonzero(nodes["depth"] == 0)
+        self.is_split = nodes["child"] > 0
+        self.left = np.arange(len(nodes)) + nodes["child"]
+        self.feature, self.threshold = nodes["feature"].astype(int), nodes["threshold"].copy()
+
+    def leaves(self, trees: Sequence[int], x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of ``trees`` with the leaf that every row of ``x``, in single precision, reaches."""
+        together = max(1, _DESCENTS // max(len(x), 1))
+        for first in range(0, len(trees), together):
+            some = trees[first : first + together]
+            yield from zip(some, self._descend(self.roots[some], x))
+
+    def _descend(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
+        reached = np.repeat(roots, len(x))
+        moving, at = np.arange(len(reached)), reached
+        start = np.tile(np.arange(len(x)) * x.shape[1], len(roots))
+        while len(moving):
+            for _ in range(3):
+                exceeds = x.take(start + self.feature.take(at)) > self.threshold.take(at)
+                at = self.left.take(at) + exceeds
+            reached[moving] = at
+            onward = np.flatnonzero(self.is_split.take(at))
+            moving, at, start = moving.take(onward), at.take(onward), start.take(onward)
+        return reached.reshape(len(roots), len(x))

@@ -39,12 +39,14 @@ class Limit:
 GROUP_ROWS = Limit("spark.hazeline.groupRows", 50_000)
 # A written table of at most this many bytes is broadcast to the rows that look something up in it.
 BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 8 * 2**20)
-# The most train points on which one task grows its share of a tree ensemble.
-TREE_REGION_ROWS = Limit("spark.hazeline.treeRegionRows", 32_768)
+# A forest's node with at most this many rows is grown on by one task. The trees stay the same.
+TREE_NODE_ROWS = Limit("spark.hazeline.treeNodeRows", 65_536)
 # The most train points among which one task searches for neighbours.
 NEIGHBOR_REGION_ROWS = Limit("spark.hazeline.neighborRegionRows", 8_192)
 # About the most rows of a stored table that are replayed through a stream in one batch.
-REPLAY_BATCH_ROWS = Limit("spark.hazeline.replayBatchRows", 5_000_000_000)
+REPLAY_BATCH_ROWS = Limit("spark.hazeline.replayBatchRows", 1_000_000_000)
+# The most bytes of landed files that a stream takes in one batch, unless one file alone is larger.
+STREAM_BATCH_BYTES = Limit("spark.hazeline.streamBatchBytes", 16 * 2**30)
 
 
 def build_session(

@@ -9,14 +9,18 @@ import pytest
 
 from hazeline.columns import FEATURES, KEY
 from hazeline.models import families, passes, regions
-from hazeline.models.forests import ForestSettings
-from hazeline.models.neural import NetworkSettings
+from hazeline.models.boosting import BoostedTrees, BoostingSettings
+from hazeline.models.data import TrainingData
+from hazeline.models.forests import Forests, ForestSettings
+from hazeline.models.neural import NetworkSettings, NeuralNetworks
 from hazeline.models.saved import SavedModel
-from hazeline.models.trials import Trial
+from hazeline.models.svr import KernelSvr, kernel_matrix
+from hazeline.models.trees import Descent, as_single
 from hazeline.plans import evaluation, features, features_sql, forecasting, training
-from hazeline.session import GROUP_ROWS, NEIGHBOR_REGION_ROWS, TREE_REGION_ROWS
+from hazeline.session import BROADCAST_BYTES, GROUP_ROWS, NEIGHBOR_REGION_ROWS, TREE_NODE_ROWS
 from hazeline.sources.workspace import Workspace
 from tests.support import assert_same_rows, assert_scores, run_sql, scores_of, to_pandas
+from tests.test_trees import plain_tree
 
 SCALED = [f"z_{name}" for name in FEATURES]
 WEIGHTS = [f"w_{name}" for name in FEATURES]
@@ -184,8 +188,8 @@ def test_random_forests(usual):
         (training.train_neural_regressor, families.NEURAL, math.inf),
     ],
 )
-def test_held_out_accuracy_across_several_regions(usual, configure, job, family, median_error):
-    configure(TREE_REGION_ROWS.key, 1_500)
+def test_held_out_accuracy(usual, configure, job, family, median_error):
+    configure(TREE_NODE_ROWS.key, 1_500)
     result = usual.run(job, *KEY)
     assert result[[*KEY, "data_split", "aqi"]].equals(usual.rows[[*KEY, "data_split", "aqi"]])
 
@@ -199,32 +203,89 @@ def test_held_out_accuracy_across_several_regions(usual, configure, job, family,
     np.testing.assert_allclose(usual.saved_predictions(family.name), predictions[best], atol=1e-4)
 
 
-def test_forests_do_not_depend_on_partitioning_or_on_test_rows(odd, configure):
-    configure(TREE_REGION_ROWS.key, 200)
-    data = features.training_data(odd.workspace, odd.data_dir)
-    other = replace(data, table=data.side("train").repartition(5))
-    first, second = (families.SMALL_FOREST.fit_all(d).predict(data.rows) for d in (data, other))
-    assert_same_rows(first, second)
+def drawn_rows(spark, n_rows, values=1_000):
+    """Train rows whose features are hashes of their number, with a label that follows three."""
+    drawn = (f"pmod(xxhash64(id, '{name}'), {values}) / {values} AS {name}" for name in FEATURES)
+    keyed = "id AS station_id", "TIMESTAMP_NTZ '2024-01-01' AS ts", "'train' AS data_split"
+    label = "200 * pm2_5 + 90 * sin(7 * pm10) * humidity + station_id * 377 % 999 / 99 AS aqi"
+    return TrainingData.of(spark.range(n_rows).selectExpr(*keyed, *drawn).selectExpr("*", label))
+
 
+def fitted(model, data):
+    """The features, the labels and the predictions of all rows."""
+    rows, found = to_pandas(data.rows, *KEY), to_pandas(model.predict(data.rows), *KEY)
+    return np.stack(rows.features), rows.aqi.to_numpy(), np.stack(found.predictions)
 
-def test_a_depth_that_ends_inside_the_trunk_is_kept(usual, configure, monkeypatch):
-    configure(TREE_REGION_ROWS.key, 200)
-    monkeypatch.setattr(regions, "GUIDE_POINTS", 400)
-    grid = {"stump": ForestSettings(trees=1, max_depth=1), "deep": ForestSettings(1, 30)}
-    data = features.training_data(usual.workspace, usual.data_dir)
-    trial = Trial.run(replace(families.RANDOM_FOREST, grid=grid), data)
 
-    assert len(trial.model.table.regions.tiers) > 1
-    assert to_pandas(trial.model.table.crowns).weight.max() <= 200
-    rows = to_pandas(trial.predictions.where("data_split = 'train'"))
-    means = rows.groupby(rows.predictions.str[0]).aqi.mean()
-    assert len(means) == 2
-    np.testing.assert_allclose(means.index, means, rtol=1e-6)
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_a_forest_does_not_depend_on_sizes_partitions_or_test_rows(
+    odd, configure, monkeypatch, random_cuts
+):
+    grid = [ForestSettings(12, 2), ForestSettings(20, 6, 9), ForestSettings(8, 30)]
+    data = features.training_data(odd.workspace, odd.data_dir)
+    handed_over = Forests.fit(data, grid, random_cuts=random_cuts)
+    expected = handed_over.predict(data.rows).toArrow()
+
+    configure(TREE_NODE_ROWS.key, 100)
+    configure(BROADCAST_BYTES.key, 0)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(passes, "MAX_SHARD_ROWS", 200)
+    only_train = replace(data, table=data.side("train").repartition(5))
+    aggregated = Forests.fit(only_train, grid, random_cuts=random_cuts)
+    assert handed_over.top["depth"].max() == 1 and aggregated.top["depth"].max() > 2
+    assert_same_rows(aggregated.predict(data.rows), expected)
+
+
+def test_every_tree_has_its_own_root_on_all_rows(spark):
+    data, grid = drawn_rows(spark, 70_000), [ForestSettings(30, 1), ForestSettings(1, 1)]
+    sampled, randomised = (Forests.fit(data, grid, random_cuts=kind) for kind in (False, True))
+    sizes = sampled.top["size"][:30]
+    assert len(set(sizes)) > 25 and sizes / 70_000 == pytest.approx(1 - 1 / math.e, abs=0.01)
+    assert set(randomised.top["size"][:30]) == {70_000}
+    assert randomised.top["threshold"][:30].std() > 5 * sampled.top["threshold"][:30].std()
+
+    _, y, predictions = fitted(randomised, data)
+    values, side = np.unique(predictions[:, 1], return_inverse=True)
+    np.testing.assert_allclose(values, [y[side == 0].mean(), y[side == 1].mean()], rtol=1e-6)
+
+
+def test_boosting_is_one_sequence_of_trees_within_their_depth(spark):
+    data = drawn_rows(spark, 70_000)
+    model = BoostedTrees.fit(data, [BoostingSettings(1, 1.0, 1), BoostingSettings(16, 0.3, 3)])
+    x, y, predictions = fitted(model, data)
+    assert len(set(predictions[:, 0])) == 2
+
+    nodes, so_far = model.trees[1], np.full(len(y), y.mean())
+    assert (nodes["depth"].max(), np.sum(nodes["depth"] == 0)) == (3, 16)
+    for _, reached in Descent(nodes).leaves(range(16), as_single(x)):
+        for leaf in set(reached):
+            left_over = (y - so_far)[reached == leaf].mean()
+            assert nodes["value"][leaf] == pytest.approx(0.3 * left_over, abs=1e-3)
+        so_far += nodes["value"][reached]
+    np.testing.assert_allclose(predictions[:, 1], so_far, atol=1e-3)
+
+
+def test_boosting_without_overlap_is_the_plain_method(spark):
+    data, plain = drawn_rows(spark, 3_000, values=12), BoostingSettings(4, 0.5, 3, overlap=False)
+    x, y, predictions = fitted(BoostedTrees.fit(data, [plain]), data)
+    expected = np.full(len(y), y.mean())
+    for _ in range(4):
+        expected += 0.5 * plain_tree(x, y - expected, 3)
+    np.testing.assert_allclose(predictions[:, 0], expected, atol=1e-3)
+
+
+def test_a_network_is_the_same_from_one_partition_and_from_eight(spark, monkeypatch):
+    data, grid = drawn_rows(spark, 8_000), [NetworkSettings((16, 8), "relu", 0.001, max_passes=8)]
+    weights = []
+    for shard_rows in (8_000, 1_000):
+        monkeypatch.setattr(passes, "MIN_SHARD_ROWS", shard_rows)
+        monkeypatch.setattr(passes, "MAX_SHARD_ROWS", shard_rows)
+        weights += NeuralNetworks.fit(data, grid).weights
+    np.testing.assert_array_equal(*weights)
 
 
 @pytest.mark.parametrize("name", ["usual", "odd"])
-def test_station_forests(request, configure, name):
-    configure(TREE_REGION_ROWS.key, 200)
+def test_station_forests(request, name):
     network = request.getfixturevalue(name)
     result = network.run(training.train_station_forests, *KEY)
     labels = network.train.groupby("station_id").aqi.agg(["count", "min", "max", "mean"])
@@ -242,6 +303,41 @@ def test_station_forests(request, configure, name):
     np.testing.assert_allclose(again.prediction_x, again.prediction_y, rtol=1e-6)
 
 
+def test_a_large_station_gets_the_forest_that_one_task_would_grow(odd, configure):
+    data = features.training_data(odd.workspace, odd.data_dir)
+    expected = families.STATION_FORESTS.fit_all(data).predict(data.rows).toArrow()
+    configure(TREE_NODE_ROWS.key, odd.train.station_id.value_counts().max() - 1)
+    assert_same_rows(families.STATION_FORESTS.fit_all(data).predict(data.rows), expected)
+
+
+def dual_optimum(kernel, y, c, epsilon):
+    """A lower bound on the objective that pairwise steps on the full kernel matrix make tight."""
+    alpha, slope, own = np.zeros(len(y)), y.copy(), np.diag(kernel)
+    for _ in range(100_000):
+        rise = np.where(alpha < c, slope - np.where(alpha < 0, -epsilon, epsilon), -np.inf)
+        fall = np.where(alpha > -c, slope - np.where(alpha > 0, epsilon, -epsilon), np.inf)
+        up, down = rise.argmax(), fall.argmin()
+        if rise[up] - fall[down] < 1e-3:
+            break
+        free = (rise[up] - fall[down]) / max(own[up] + own[down] - 2 * kernel[up, down], 1e-12)
+        step = min(free, c * (alpha[up] >= 0) - alpha[up], alpha[down] + c * (alpha[down] <= 0))
+        alpha[[up, down]] += step, -step
+        slope -= step * (kernel[up] - kernel[down])
+    return y @ alpha - alpha @ kernel @ alpha / 2 - epsilon * np.abs(alpha).sum()
+
+
+def test_kernel_svr_reaches_the_objective_of_a_solver_on_the_full_kernel(odd):
+    grid = [families.KERNEL_SVR.grid[name] for name in ("SVR_2", "SVR_3")]
+    model = KernelSvr.fit(features.training_data(odd.workspace, odd.data_dir), grid)
+    assert len(model.landmarks) < len(odd.y)
+    for s, (intercept, *weights) in zip(grid, model.coefficients):
+        errors = odd.y - intercept - kernel_matrix(s.kernel, model.landmarks, odd.x) @ weights
+        norm = weights @ kernel_matrix(s.kernel, model.landmarks, model.landmarks) @ weights
+        objective = norm / 2 + s.c * np.maximum(np.abs(errors) - s.epsilon, 0).sum()
+        bound = dual_optimum(kernel_matrix(s.kernel, odd.x, odd.x), odd.y, s.c, s.epsilon)
+        assert bound <= objective <= 1.01 * bound
+
+
 def test_kernel_svr(usual):
     result = usual.run(training.train_kernel_svr)
     assert list(result.kernel) == ["radial", "cubic", "sigmoid"]
@@ -258,19 +354,22 @@ def test_network_gradient_matches_finite_differences(activation):
     def loss(flat):
         layers = network.layers(flat)
         penalty = network.alpha * sum((layer[:-1] ** 2).sum() for layer in layers)
-        return (((network.forward(layers, x)[-1][:, 0] - y) ** 2).sum() + penalty) / 2 / len(y)
+        return (((network.forward(layers, x)[-1][:, 0] - y) ** 2).sum() + penalty) / 2
 
     slopes = [(loss(weights + d) - loss(weights - d)) / 2e-6 for d in np.eye(len(weights)) * 1e-6]
-    assert network.gradient(network.layers(weights), x, y) == pytest.approx(slopes, abs=1e-6)
+    found = network.error(weights, x, y) + network.penalty(weights)
+    assert found == pytest.approx([loss(weights), *slopes], abs=1e-6)
 
 
 def test_a_pass_over_many_shards_sees_every_row_once(odd, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 15)
     monkeypatch.setattr(passes, "MAX_SHARD_ROWS", 40)
     monkeypatch.setattr(passes, "FAN_IN", 3)
-    with passes.shuffled_shards(features.training_data(odd.workspace, odd.data_dir)) as shards:
-        sums = shards.sum(lambda blocks: (np.array([len(y), y.sum()]) for _, y in blocks))
+    data = features.training_data(odd.workspace, odd.data_dir)
+    with passes.cached_shards(data.train, data.train_rows) as shards:
+        sums = shards.sum(lambda block: np.array([len(block.y), 0, block.y.sum()]))
     assert shards.count > 9
-    assert sums == pytest.approx([len(odd.y), odd.y.sum()])
+    assert sums == pytest.approx([len(odd.y), 0, odd.y.sum()])
 
 
 def test_all_families_compete_and_then_forecast(spark, odd, monkeypatch):
@@ -280,7 +379,7 @@ def test_all_families_compete_and_then_forecast(spark, odd, monkeypatch):
     assert ranking.combined_score.is_monotonic_increasing
     assert set(ranking.train_rows) == {len(odd.train)}
     assert odd.workspace.read_table("model_comparison").count() == 33
-    assert SavedModel.load(forecasting.serving_folder(odd.workspace)).config == ranking.config[0]
+    assert odd.saved(training.WINNER).config == ranking.config[0]
 
     def fail(*_):
         raise OSError("the saved network is unreadable")

@@ -1,39 +1,55 @@
-"""Growing, pruning and descending the trees of one region."""
+"""Growing, pruning, grafting and descending trees on rows that one task holds."""
 
 import numpy as np
 import pytest
 
-from hazeline.models.histograms import Histograms
-from hazeline.models.trees import LEAF, Points, leaves, prune, pruned_values
+from hazeline.models.passes import Block, summable
+from hazeline.models.splitting import HeldRows, SplitRule, as_columns
+from hazeline.models.trees import Descent, as_single, prune, pruned_values
+
+both_kinds = pytest.mark.parametrize("random_cuts", [False, True])
+
+
+def leaves(nodes, n_trees, x):
+    return np.array([own for _, own in Descent(nodes).leaves(range(n_trees), as_single(x))])
 
 
 def answers(nodes, n_trees, x):
     return nodes["value"][leaves(nodes, n_trees, x)]
 
 
+def rule_for(n_trees, max_depth=99, min_split=2, random_cuts=False):
+    limits = np.full(n_trees, max_depth), np.full(n_trees, min_split)
+    return SplitRule(*limits, np.arange(n_trees), random_cuts)
+
+
+def grow(x, y, weights, *limits):
+    """One tree for each row of ``weights``, which counts how often it takes each point."""
+    rule, (tree, row) = rule_for(len(weights), *limits), np.nonzero(weights)
+    rows = HeldRows(as_columns(Block(x[row], y[row], row)), weights[tree, row], np.bincount(tree))
+    return rule.grow(rows, rule.roots)[0]
+
+
 @pytest.fixture
 def sample():
     """Two telling features, one with few values, one constant, and a label with a step."""
     rng = np.random.default_rng(1)
     x = np.column_stack([rng.normal(size=(600, 2)), rng.integers(0, 3, 600), np.ones(600)])
-    return x, 10 * x[:, 0] + 50 * (x[:, 1] > 0.5)
-
+    return x, summable(10 * x[:, 0] + 50 * (x[:, 1] > 0.5))
 
-@pytest.fixture(params=["best cuts", "random cuts"])
-def rng(request):
-    return np.random.default_rng(2) if request.param == "random cuts" else None
 
-
-def test_an_unlimited_tree_reproduces_its_labels(sample, rng):
+@both_kinds
+def test_an_unlimited_tree_reproduces_its_labels(sample, random_cuts):
     x, y = sample
-    nodes = Points(x).grow(y, np.ones((3, len(y))), 99, 2, rng)
+    nodes = grow(x, y, np.ones((3, len(y))), 99, 2, random_cuts)
     np.testing.assert_allclose(answers(nodes, 3, x), np.tile(y, (3, 1)), rtol=1e-6)
 
 
-def test_a_leaf_holds_the_weighted_mean_of_its_points(sample, rng):
+@both_kinds
+def test_a_leaf_holds_the_weighted_mean_of_its_points(sample, random_cuts):
     x, y = sample
     weights = np.random.default_rng(3).poisson(1, (4, len(y)))
-    nodes = Points(x).grow(y, weights, 4, 30, rng)
+    nodes = grow(x, y, weights, 4, 30, random_cuts)
     for reached, weight in zip(leaves(nodes, 4, x), weights):
         assert 1 < len(set(reached)) <= 2**4
         for leaf in set(reached):
@@ -41,7 +57,7 @@ def test_a_leaf_holds_the_weighted_mean_of_its_points(sample, rng):
             assert nodes["size"][leaf] == np.count_nonzero(weight[inside])
             mean = np.average(y[inside], weights=weight[inside])
             assert nodes["value"][leaf] == pytest.approx(mean, abs=1e-4)
-    assert nodes["size"][nodes["feature"] != LEAF].min() >= 30
+    assert nodes["size"][nodes["child"] > 0].min() >= 30
 
 
 def plain_tree(x, y, depth):
@@ -55,41 +71,41 @@ def plain_tree(x, y, depth):
     return fitted
 
 
-def test_binned_cuts_explain_nearly_as_much_as_the_best_of_all(sample):
+def test_spaced_cuts_explain_nearly_as_much_as_the_best_of_all(sample):
     x, y = sample
-    (fitted,) = answers(Points(x).grow(y, np.ones((1, len(y))), 3), 1, x)
+    (fitted,) = answers(grow(x, y, np.ones((1, len(y))), 3), 1, x)
     assert fitted.var() >= 0.98 * plain_tree(x, y, 3).var()
 
 
-def test_histograms_give_the_plain_tree_while_each_value_has_a_bin():
-    rng = np.random.default_rng(4)
-    x, y = rng.integers(0, 40, (300, 3)) / 7, rng.normal(size=300)
-    weight = rng.integers(1, 4, 300)
-    nodes, reached = Histograms(x, max_depth=4).grow(y, weight)
-    expected = plain_tree(x.repeat(weight, axis=0), y.repeat(weight), 4)
-    np.testing.assert_allclose(nodes["value"][reached].repeat(weight), expected, atol=1e-6)
-
+@both_kinds
+def test_points_that_coincide_are_not_split(random_cuts):
+    x = np.array([[1.0, 5.0], [1.0 + 1e-12, 5.0]])
+    (root,) = grow(x, np.array([0.0, 9.0]), np.array([[1, 2]]), 5, 2, random_cuts)
+    assert (root["child"], root["value"]) == (0, 6)
 
-@pytest.mark.parametrize("n_points", [1, 2, 600])
-def test_a_histogram_tree_sends_its_points_where_they_were_counted(sample, n_points):
-    x, y = (values[:n_points] for values in sample)
-    nodes, reached = Histograms(x, max_depth=10).grow(y, np.ones(n_points))
-    np.testing.assert_array_equal(leaves(nodes, 1, x)[0], reached)
 
-
-def test_points_that_coincide_are_not_split(rng):
-    x = np.array([[1.0, 5.0], [1.0 + 1e-12, 5.0]])
-    (root,) = Points(x).grow(np.array([0.0, 9.0]), np.array([[1, 2]]), 5, 2, rng)
-    assert (root["feature"], root["value"]) == (LEAF, 6)
+@both_kinds
+def test_neighbouring_and_huge_values_are_told_apart(random_cuts):
+    x, y = np.array([[1.0], [1 + 2**-23], [1e300], [-1e300]]), np.arange(4.0)
+    nodes = grow(x, y, np.ones((20, 4)), 9, 2, random_cuts)
+    np.testing.assert_array_equal(answers(nodes, 20, x), np.tile(y, (20, 1)))
 
 
 @pytest.mark.parametrize(("max_depth", "min_split"), [(0, 2), (3, 2), (6, 25), (99, 4)])
 def test_pruning_gives_the_tree_that_the_stricter_limits_grow(sample, max_depth, min_split):
     x, y = sample
     weights = np.random.default_rng(3).poisson(1, (3, len(y)))
-    full = Points(x).grow(y, weights, 99)
-    expected = answers(Points(x).grow(y, weights[:2], max_depth, min_split), 2, x)
+    full = grow(x, y, weights)
+    expected = answers(grow(x, y, weights[:2], max_depth, min_split), 2, x)
+
+    np.testing.assert_array_equal(answers(prune(full, max_depth, min_split), 2, x), expected)
+    values = pruned_values(full, max_depth, min_split)
+    np.testing.assert_array_equal(values[leaves(full, 2, x)], expected)
+
 
-    np.testing.assert_array_equal(answers(prune(full, 3, 2, max_depth, min_split), 2, x), expected)
-    values = pruned_values(full, 3, max_depth, min_split)
-    np.testing.assert_array_equal(values[leaves(full, 3, x)[:2]], expected)
+def test_bootstrap_samples_are_independent_poisson_counts_and_never_empty():
+    rule, draws = rule_for(50), np.arange(20_000, dtype=np.uint64)
+    weights = rule.weights(range(50), draws)
+    assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.01)
+    assert np.abs(np.corrcoef(weights) - np.eye(50)).max() < 0.04
+    assert rule.for_draws(draws[:1]).weights(range(50), draws[:1]).all()
