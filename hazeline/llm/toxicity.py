@@ -31,8 +31,9 @@ _STEM_LETTERS = (4, 5, 6, 7)
 _SHORTLIST = 4_096
 # A term is kept if chance would make it this unlikely, as a natural logarithm.
 _MIN_EVIDENCE = 6.0
-# The share of toxic texts that is expected among those with a telling term.
-_PRECISION = 0.99
+# The share of toxic texts that is expected among those with a telling term. It leaves room for
+# innocent words with the same stem, so that a stem can stand for all its rare inflections.
+_PRECISION = 0.9
 _EVIDENCE_TYPE = pa.list_(
     pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])
 )

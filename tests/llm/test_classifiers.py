@@ -111,5 +111,4 @@ def test_held_out_quality_labels_are_predicted(spark, large_dir):
 
 def test_held_out_toxicity_labels_are_predicted(spark, large_dir):
     clean, toxic = held_out_recalls(spark, large_dir, jobs.toxicity_scores, "toxic", 3, 1)
-    # With about 300 toxic examples in four languages, the rarest insults cannot be learnt.
-    assert clean >= 0.98 and toxic >= 0.8
+    assert clean >= 0.98 and toxic >= 0.9
