@@ -11,26 +11,48 @@ BASE_PHRASES: tuple[Template, ...] = (
     ("reserved", "{all rights reserved}"),
 )
 
+# The short identifiers of the SPDX list that source files declare, by label.
+_SPDX_IDS = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "bsd": "BSD _ Clause",
+    "bsl-1.0": "BSL-1.0",
+    "epl": "EPL",
+    "gpl": "GPL",
+    "gpl-2.0": "GPL-2.0",
+    "gpl-3.0": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2.0": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+# The conditions that a Creative Commons licence can add to attribution, short and in full.
+_CC_CONDITIONS = {
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+    "NC-ND": "NonCommercial-NoDerivatives",
+    "NC-SA": "NonCommercial-ShareAlike",
+}
+
 NOTICES: tuple[Template, ...] = (
     ("agpl", "under the terms of the {GNU Affero General Public License}"),
     ("apache-2.0", "Licensed under the {Apache License}, Version {2.0}"),
-    ("apache-2.0", "{SPDX}-License-Identifier: {Apache-2.0}"),
+    ("artistic", "under the {terms} of the {Artistic License}"),
     (
         "bsd",
         "{Redistribution} and use in {source} and {binary forms}, with or without modification, "
         "are {permitted} provided that the following conditions are met",
     ),
-    ("bsd", "{SPDX}-License-Identifier: {BSD} _ {Clause}"),
+    ("bsl-1.0", "Distributed under the {Boost Software License}, Version 1.0"),
     ("cc-by", "licensed under a {Creative Commons Attribution} _ _ International License"),
-    ("cc-by-nc", "Licensed under {CC BY-NC} 4.0"),
-    ("cc-by-nc", "licensed under a {Creative Commons Attribution-NonCommercial}"),
-    ("cc-by-nd", "Licensed under {CC BY-ND} 4.0"),
-    ("cc-by-sa", "Licensed under {CC BY-SA} 4.0"),
-    ("cc-by-sa", "licensed under a {Creative Commons Attribution-ShareAlike}"),
     ("cc0-1.0", "{CC0 1.0} Universal Public Domain Dedication"),
+    ("cddl", "subject to the terms of the {Common Development} and {Distribution License}"),
     ("epl", "made available under the terms of the {Eclipse Public License}"),
+    ("eupl", "Licensed under the {European Union Public Licence}"),
     ("gfdl", "under the terms of the {GNU Free Documentation License}"),
-    ("gpl", "{SPDX}-License-Identifier: {GPL}"),
     ("gpl-2.0", "licensed under the {GNU General Public License}, {version 2}"),
     (
         "gpl-2.0",
@@ -55,13 +77,28 @@ NOTICES: tuple[Template, ...] = (
         "{Permission} is {hereby granted}, {free} of {charge}, to any person obtaining a copy of "
         "this software and {associated documentation files}",
     ),
-    ("mit", "{SPDX}-License-Identifier: {MIT}"),
     (
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the {Mozilla Public License}, _ {2.0}",
     ),
+    ("odbl", "made available under the {Open Database License}"),
+    ("ofl", "This Font Software is licensed under the {SIL Open Font License}"),
     ("unlicense", "This is free and {unencumbered software} released into the {public domain}"),
+    (
+        "zlib",
+        "The {origin} of this {software must not} be {misrepresented}; you must not claim that you "
+        "wrote the original software",
+    ),
+    *((label, f"{{SPDX}}-License-Identifier: {{{name}}}") for label, name in _SPDX_IDS.items()),
+    *(
+        (f"cc-by-{short.lower()}", wording)
+        for short, in_full in _CC_CONDITIONS.items()
+        for wording in (
+            f"Licensed under {{CC BY-{short}}} 4.0",
+            f"licensed under a {{Creative Commons Attribution-{in_full}}}",
+        )
+    ),
 )
 
 # Words too common to be worth postings. Outside key phrases they stand for any one word.
-FUNCTION_WORDS = tuple("a and are as for in is of or that the this to with".split())
+FUNCTION_WORDS = tuple("a and are as be for in is of or that the this to with".split())
