@@ -112,3 +112,8 @@ def time_label(ts: Column | str) -> Column:
 def date_label(ts: Column | str) -> Column:
     """The date in English, as in ``Jan 05, 2024``."""
     return F.date_format(as_column(ts).cast("date"), "MMM dd, yyyy")
+
+
+def month_number(ts: Column | str) -> Column:
+    """The month of ``ts`` as yyyymm, and 0 without a time."""
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))

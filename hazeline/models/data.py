@@ -41,7 +41,10 @@ class Scaler:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """One split and one scaling, shared by all models so that their scores compare."""
+    """One split and one scaling, shared by all models so that their scores compare.
+
+    ``store_commit`` is the last commit of the observation store whose readings are in the table.
+    """
 
     table: DataFrame
     scaler: Scaler
@@ -49,9 +52,10 @@ class TrainingData:
     label_mean: float
     label_std: float
     label_range: tuple[float, float]
+    store_commit: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> TrainingData:
+    def of(cls, table: DataFrame, store_commit: int = 0) -> TrainingData:
         """Measure the train side of split feature rows, which should be cheap to read again."""
 
         def deviation(name: str) -> Column:
@@ -70,7 +74,8 @@ class TrainingData:
             )
             .first()
         )
-        return cls(table, Scaler(FEATURES, means, deviations), *totals, (lowest, highest))
+        scaler = Scaler(FEATURES, means, deviations)
+        return cls(table, scaler, *totals, (lowest, highest), store_commit)
 
     def side(self, split: str) -> DataFrame:
         """The unscaled rows of one split."""

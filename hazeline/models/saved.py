@@ -27,6 +27,7 @@ def save_model(
             "config": config,
             "parameters": asdict(family.grid[config]),
             "train_rows": data.train_rows,
+            "store_commit": data.store_commit,
             "scaler": asdict(data.scaler),
             "state": model.save(path, list(family.grid).index(config)),
         }
@@ -41,6 +42,7 @@ class SavedModel:
     config: str
     version: int
     train_rows: int
+    store_commit: int
     scaler: Scaler
     model: Model
 
@@ -52,8 +54,8 @@ class SavedModel:
         version, _, path = commits[-1]
         saved = read_json(folder.spark, f"{path}/{_MANIFEST}")
         model = BY_NAME[saved["family"]].model_class.load(folder.spark, path, saved["state"])
-        scaler = Scaler(**saved["scaler"])
-        return cls(saved["family"], saved["config"], version, saved["train_rows"], scaler, model)
+        fitted_on = saved["train_rows"], saved["store_commit"], Scaler(**saved["scaler"])
+        return cls(saved["family"], saved["config"], version, *fitted_on, model)
 
     def predict(self, features: DataFrame, *keep: str) -> DataFrame:
         """Scale feature rows as in training, and return key, ``keep`` and ``prediction``."""

@@ -38,14 +38,18 @@ def clipped_concentrations() -> dict[str, Column]:
     return {name: clip(name, *scale_limits(name)) for name in POLLUTANTS}
 
 
-def with_fences(readings: DataFrame, stations: Stations, columns: Sequence[str]) -> DataFrame:
-    """Add the station's quartiles of each column, and its fences (six decimals) as its limits."""
+def fence_limits(columns: Sequence[str]) -> dict[str, Column]:
+    """Each column's fences, to six decimals, from the column of its quartiles."""
     limits = {}
     for name in columns:
         quartiles = unpack_quartiles(F.col(quartiles_of(name)))
         limits[f"{name}_lower"], limits[f"{name}_upper"] = fences(quartiles["q1"], quartiles["q3"])
-    fenced = stations.with_quartiles(readings, columns).withColumns(limits)
-    return fenced.withColumns({name: denoise(name) for name in limits})
+    return {name: denoise(limit) for name, limit in limits.items()}
+
+
+def with_fences(readings: DataFrame, stations: Stations, columns: Sequence[str]) -> DataFrame:
+    """Add the station's quartiles of each column, and its fences as its limits."""
+    return stations.with_quartiles(readings, columns).withColumns(fence_limits(columns))
 
 
 def with_limits(readings: DataFrame, stations: Stations) -> DataFrame:

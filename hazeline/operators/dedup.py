@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.columns import KEY, STATION
+
 
 def _keep(
     df: DataFrame, keys: Sequence[str], precedence: str, pick: Callable[[str, str], Column]
@@ -40,3 +42,11 @@ def top_rows(
     """
     ranking = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
+
+
+def with_new_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose station and time, a null time included, are not among the ``known``."""
+    known = known.select(F.col(STATION).alias("known_id"), F.col("ts").alias("known_ts"))
+    same_key = (F.col(STATION) == F.col("known_id")) & F.expr("ts <=> known_ts")
+    # With few rows the semi-join is a broadcast, and the known keys are never shuffled.
+    return rows.join(known.join(rows.select(*KEY), same_key, "left_semi"), same_key, "left_anti")

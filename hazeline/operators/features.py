@@ -16,7 +16,8 @@ from hazeline.operators.stations import Stations
 FORECAST_DAYS = 3
 
 
-def _derive(readings: DataFrame, stations: Stations, *, fill: bool) -> DataFrame:
+def with_derived(readings: DataFrame, stations: Stations, *, fill: bool) -> DataFrame:
+    """Add the index, the calendar and the changes, which ``fill`` keeps from being null."""
     indexed = readings.withColumn(LABEL, air_quality_index())
     return stations.with_previous(indexed, LABEL, "previous_aqi").withColumns(
         {**calendar_features("ts"), **change_features(LABEL, "previous_aqi", fill=fill)}
@@ -25,18 +26,18 @@ def _derive(readings: DataFrame, stations: Stations, *, fill: bool) -> DataFrame
 
 def raw_features(readings: DataFrame, stations: Stations) -> DataFrame:
     """Index, calendar and change features of the readings as they are: nothing capped or filled."""
-    return _derive(readings, stations, fill=False).select(*KEY, LABEL, *FEATURES)
+    return with_derived(readings, stations, fill=False).select(*KEY, LABEL, *FEATURES)
 
 
 def model_features(readings: DataFrame, stations: Stations, *keep: str) -> DataFrame:
     """Complete feature rows: capped first, then derived from, with what is still missing as 0."""
     capped = with_limits(readings, stations).withColumns(capped_values())
-    derived = _derive(capped.select(*KEY, *POLLUTANTS, *WEATHER, *keep), stations, fill=True)
+    derived = with_derived(capped.select(*KEY, *POLLUTANTS, *WEATHER, *keep), stations, fill=True)
     return fill_with_zero(derived, [*POLLUTANTS, *WEATHER]).select(*KEY, LABEL, *FEATURES, *keep)
 
 
 def history_and_queue(observations: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored observations and queued records that have a time, the latter marked ``is_new``."""
+    """The observations and the queued records that have a time, the latter marked ``is_new``."""
 
     def tagged(rows: DataFrame, row_id: str, is_new: bool) -> DataFrame:
         precedence = F.lit(is_new).alias("is_new"), F.col(row_id).alias("row_id")

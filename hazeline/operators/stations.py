@@ -25,6 +25,9 @@ from hazeline.operators.skew import BusyStations
 from hazeline.sources.folders import materialize
 from hazeline.sources.sizes import broadcast_if_small
 
+# The most station ids that are handed to a scan, so that it can skip the files of others.
+MAX_PUSHED_STATIONS = 4_096
+
 
 def _time_order(descending: bool = False) -> Ordering:
     return Ordering([STATION], [F.col("ts")], epoch_micros("ts"), descending)
@@ -47,6 +50,10 @@ class Stations(ABC):
     def with_quartiles(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the station's exact quartiles of each column's finite values to each of its rows."""
 
+    @abstractmethod
+    def quartiles_by(self, df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        """Those quartiles as one row per station and ``key``; without finite values maybe none."""
+
     def with_previous(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value that ``column``, which is never null, has in the station's row before."""
         return self.running(df, _time_order(), PREVIOUS, {name: F.col(column)})
@@ -79,10 +86,15 @@ class _WholeStations(Stations):
         return df.withColumns({name: value.over(whole) for name, value in aggregates.items()})
 
     def with_quartiles(self, df, columns):
+        return self.with_totals(df, self._quartiles(columns))
+
+    def quartiles_by(self, df, key, columns):
+        return df.groupBy(STATION, key).agg(*named(self._quartiles(columns)))
+
+    @staticmethod
+    def _quartiles(columns: Sequence[str]) -> dict[str, Column]:
         shares = F.lit(list(QUARTILES.values()))
-        return self.with_totals(
-            df, {quartiles_of(name): F.percentile(finite(name), shares) for name in columns}
-        )
+        return {quartiles_of(name): F.percentile(finite(name), shares) for name in columns}
 
 
 class _SlicedStations(Stations):
@@ -92,14 +104,18 @@ class _SlicedStations(Stations):
         return running_in_slices(df, ordering, fold, values)
 
     def with_totals(self, df, aggregates):
-        return self._attach(df, df.groupBy(STATION).agg(*named(aggregates)))
+        return self._attach(df, lambda rows: rows.groupBy(STATION).agg(*named(aggregates)))
 
     def with_quartiles(self, df, columns):
-        return self._attach(df, exact_quartiles(df, [STATION], columns))
+        return self._attach(df, lambda rows: exact_quartiles(rows, [STATION], columns))
+
+    def quartiles_by(self, df, key, columns):
+        return exact_quartiles(df, [STATION, key], columns)
 
     @staticmethod
-    def _attach(df: DataFrame, statistics: DataFrame) -> DataFrame:
-        return df.join(broadcast_if_small(materialize(statistics)), STATION, "left")
+    def _attach(df: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = materialize(df)
+        return rows.join(broadcast_if_small(materialize(measure(rows))), STATION, "left")
 
 
 StationJob = Callable[[DataFrame, Stations], DataFrame]
@@ -119,13 +135,21 @@ def per_station(rows: DataFrame, job: StationJob, busy: BusyStations | None = No
     return job(others, _SlicedStations()).unionByName(listed)
 
 
+def of_touched_stations(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``rows`` of the stations that ``records`` name; a few become a filter of the scan."""
+    touched = materialize(records.select(STATION).distinct())
+    few = [station for (station,) in touched.take(MAX_PUSHED_STATIONS + 1)]
+    if len(few) <= MAX_PUSHED_STATIONS:
+        return rows.where(F.expr(f"{STATION} IN ({', '.join(map(str, few)) or 'NULL'})"))
+    return rows.join(broadcast_if_small(touched), STATION, "left_semi")
+
+
 def per_touched_station(rows: DataFrame, records: DataFrame, job: StationJob) -> DataFrame:
     """Run a per-station job on all ``rows`` of just the stations that have new ``records``.
 
     A late record changes its successor and can move the station's fences, so less would not do.
     """
-    busy = BusyStations.find(rows)
-    return per_station(busy.join(rows, records.select(STATION).distinct(), "left_semi"), job, busy)
+    return per_station(of_touched_stations(rows, records), job)
 
 
 def to_readings(observations: DataFrame) -> DataFrame:

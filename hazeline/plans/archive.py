@@ -11,8 +11,7 @@ from hazeline.operators.dedup import top_rows
 from hazeline.sources.csv_archive import parse_archive, read_csv_files
 from hazeline.sources.observation_store import ARCHIVED
 from hazeline.sources.sizes import spread_if_small
-from hazeline.sources.tables import SCHEMAS, read_table
-from hazeline.sources.versioned import CsvTable
+from hazeline.sources.tables import read_table
 from hazeline.sources.workspace import Workspace
 
 
@@ -63,9 +62,12 @@ def import_csv_archive(
     Rejected files and lines go to the table ``archive_quarantine`` with their text and a reason.
     ``csv_dir`` names files on disk, in folders ``station_id=<id>``, to load instead of the table.
     """
-    workspace = Workspace(spark, work_dir)
+    return _imported(Workspace(spark, work_dir), data_dir, csv_dir).drop("file_name")
+
+
+def _imported(workspace: Workspace, data_dir: str, csv_dir: str | None) -> DataFrame:
     is_rejected = F.col("problem").isNotNull()
-    lines = _archive_lines(spark, data_dir, csv_dir).drop("header")
+    lines = _archive_lines(workspace.spark, data_dir, csv_dir).drop("header")
     lines = lines.withColumn("line", F.when(is_rejected, F.col("line"))).persist()
     try:
         rejected = lines.where(is_rejected).select(
@@ -73,9 +75,8 @@ def import_csv_archive(
         )
         workspace.write_table("archive_quarantine", rejected)
         accepted = lines.where(~is_rejected & (F.col("line_no") > 1))
-        return workspace.write_table(
-            "archived_observations", accepted.select("file_id", "line_no", *KEY, *MEASURES)
-        )
+        columns = "file_id", "file_name", "line_no", *KEY, *MEASURES
+        return workspace.write_table("archived_observations", accepted.select(*columns))
     finally:
         lines.unpersist()
 
@@ -85,20 +86,20 @@ def backfill_from_archive(
 ) -> DataFrame:
     """Import the archive, add its readings to the observation store, and return the added ones.
 
-    Stored rows win, then the earlier file, then the earlier line. With ``csv_dir`` no input table
-    is read, so a history that exists only as CSV files can start a store.
+    Stored rows win, then the earlier file, then the earlier line. With ``csv_dir``, files are in
+    the order of their names and no input table is read, so CSV files alone can start a store.
     """
     workspace = Workspace(spark, work_dir)
     store = workspace.observation_store() if csv_dir else workspace.started_store(data_dir)
-    lines = import_csv_archive(spark, data_dir, work_dir=workspace.root, csv_dir=csv_dir)
-    added = store.add(top_rows(lines, KEY, ["file_id", "line_no"], 1), ARCHIVED, "file_id")
+    lines = _imported(workspace, data_dir, csv_dir)
+    file_order = "file_name" if csv_dir else "file_id"
+    added = store.add(top_rows(lines, KEY, [file_order, "line_no"], 1), ARCHIVED, "file_id")
     return added.select(F.col("source_id").alias("file_id"), *KEY, *MEASURES)
 
 
 def export_observations_csv(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
-    """Write all observations as CSV files in place of the last export, and read them back."""
-    folder = Workspace(spark, work_dir).path("observations_csv")
-    export = CsvTable(spark, folder, SCHEMAS["observations"])
-    return export.replace(spread_if_small(read_table(spark, data_dir, "observations")))
+    """Write the history as CSV files in place of the last export, and read them back."""
+    workspace = Workspace(spark, work_dir)
+    return workspace.observation_export().replace(spread_if_small(workspace.history(data_dir)))

@@ -14,7 +14,7 @@ from hazeline.operators.stations import Stations, over_readings
 from hazeline.sources.forecast_files import validate_lines
 from hazeline.sources.lookups import with_recommendations
 from hazeline.sources.tables import read_table
-from hazeline.sources.workspace import Workspace
+from hazeline.sources.workspace import Workspace, read_history
 
 CARDS = 3
 
@@ -77,7 +77,9 @@ def dashboard_forecast_cards(
     )
 
 
-def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_station_status(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Every station's latest measured index, with its health band and its last move."""
 
     def status(readings: DataFrame, _: Stations) -> DataFrame:
@@ -88,7 +90,7 @@ def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.max_by("aqi", "ts") - F.min_by("aqi", "ts")).alias("aqi_change"),
         )
 
-    latest = over_readings(read_table(spark, data_dir, "observations"), status)
+    latest = over_readings(read_history(spark, data_dir, work_dir), status)
     return (
         read_table(spark, data_dir, "stations")
         .select(STATION, "station_name")
@@ -97,9 +99,11 @@ def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def health_advice_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_advice_tips(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The health tips that apply at each station by its latest measured index, one row each."""
-    timed = read_table(spark, data_dir, "observations").where("ts IS NOT NULL")
+    timed = read_history(spark, data_dir, work_dir).where("ts IS NOT NULL")
     latest = (
         top_rows(timed, [STATION], [F.desc("ts"), "obs_id"], 1)
         .withColumn("aqi", air_quality_index())

@@ -12,12 +12,17 @@ from hazeline.operators.capping import clipped_concentrations
 from hazeline.operators.cleaning import aggregate_and_stack
 from hazeline.operators.features import future_features, model_features, raw_features
 from hazeline.operators.scoring import TEST, TRAIN, split_at_random
-from hazeline.operators.stations import over_readings, per_touched_station, to_readings
+from hazeline.operators.stations import (
+    of_touched_stations,
+    over_readings,
+    per_touched_station,
+    to_readings,
+)
 from hazeline.sources.feature_table import FeatureTable
-from hazeline.sources.folders import materialize
+from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.observation_store import INCOMING
 from hazeline.sources.tables import read_table, small_table
-from hazeline.sources.workspace import Workspace
+from hazeline.sources.workspace import Workspace, read_history
 
 
 def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
@@ -25,29 +30,44 @@ def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     return over_readings(workspace.history(data_dir), model_features)
 
 
-def model_input(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The split rows of the feature table, or of the history if no such table is written yet."""
-    table = workspace.feature_table()
-    if table.exists():
-        return split_at_random(table.read())
-    return materialize(split_at_random(feature_rows(workspace, data_dir)))
+@short_lived_tables()
+def current_features(workspace: Workspace, data_dir: str) -> FeatureTable:
+    """The feature table, first built or brought up to date with the store.
+
+    Only the stations with readings that it has not seen are redone, and only rows that are new or
+    whose values changed are written.
+    """
+    table, store = workspace.feature_table(), workspace.observation_store()
+    if not table.exists():
+        table.replace(feature_rows(workspace, data_dir))
+    elif (seen := table.properties()["store_commit"]) < table.store_commit:
+        added = store.added_since(seen)
+        redone = per_touched_station(store.readings(), added, model_features)
+        table.upsert(redone.join(of_touched_stations(table.read(), added), redone.columns, "anti"))
+    return table
 
 
 def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
-    """The :func:`model_input`, with the scaling that its train rows give."""
-    return TrainingData.of(model_input(workspace, data_dir))
+    """The split rows of the current feature table, or of the history if none is written yet."""
+    table = workspace.feature_table()
+    if table.exists():
+        rows = split_at_random(current_features(workspace, data_dir).read())
+    else:
+        rows = materialize(split_at_random(feature_rows(workspace, data_dir)))
+    return TrainingData.of(rows, table.store_commit)
 
 
-def _written_table(workspace: Workspace, data_dir: str) -> FeatureTable:
-    table = workspace.feature_table()
-    if not table.exists():
-        table.replace(feature_rows(workspace, data_dir))
-    return table
+def training_data_of(history: DataFrame, store_commit: int = 0) -> TrainingData:
+    """The split feature rows of just these observations."""
+    rows = split_at_random(over_readings(history, model_features))
+    return TrainingData.of(materialize(rows), store_commit)
 
 
-def exploration_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_features(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Readings with index, calendar and change features, before anything is capped or filled."""
-    return over_readings(read_table(spark, data_dir, "observations"), raw_features)
+    return over_readings(read_history(spark, data_dir, work_dir), raw_features)
 
 
 def build_feature_table(
@@ -67,14 +87,10 @@ def upsert_feature_table(
     ``is_new`` marks the rows that came from the queue.
     """
     workspace = Workspace(spark, work_dir)
-    table, store = _written_table(workspace, data_dir), workspace.started_store(data_dir)
-    records = read_table(spark, data_dir, "incoming_records")
-    store.add(records, INCOMING, "record_id")
-
-    refreshed = per_touched_station(store.readings(), records, model_features)
-    changed = materialize(refreshed.join(table.read(), refreshed.columns, "left_anti"))
-    if not changed.isEmpty():
-        table.upsert(changed)
+    current_features(workspace, data_dir)
+    store = workspace.started_store(data_dir)
+    store.add(read_table(spark, data_dir, "incoming_records"), INCOMING, "record_id")
+    table = current_features(workspace, data_dir)
     queued = store.read().where(F.col("origin") == INCOMING)
     new_keys = queued.select(*KEY, F.lit(True).alias("is_new"))
     return table.read().join(new_keys, list(KEY), "left").fillna({"is_new": False})
@@ -84,35 +100,37 @@ def feature_catalog(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Every column of the written feature table, with its type, key role, fill and meaning."""
-    table = _written_table(Workspace(spark, work_dir), data_dir)
-    key = table.properties()["primary_key"]
+    table = current_features(Workspace(spark, work_dir), data_dir)
+    stored = table.properties()
     entries = {
-        field.name: {
+        name: {
             "column_no": F.lit(number),
-            "data_type": F.lit(field.dataType.simpleString()),
-            "is_key": F.lit(field.name in key),
-            "n_filled": F.count(field.name),
-            "description": F.lit(field.metadata["comment"]),
+            "data_type": F.lit(kind),
+            "is_key": F.lit(name in stored["primary_key"]),
+            "n_filled": F.count(name),
+            "description": F.lit(meaning),
         }
-        for number, field in enumerate(table.stored_schema(), start=1)
+        for number, (name, (kind, meaning)) in enumerate(stored["columns"].items(), start=1)
     }
     return aggregate_and_stack(table.read(), [], "column_name", entries)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """The written feature table with each row marked, reproducibly, as train or test (80/20)."""
-    rows = _written_table(Workspace(spark, work_dir), data_dir).read()
+    rows = current_features(Workspace(spark, work_dir), data_dir).read()
     return split_at_random(rows).select(*KEY, "data_split", LABEL, *FEATURES)
 
 
-def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_distribution(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """How often each index value occurs after capping, in both splits, with the cumulative share.
 
     This shows what the models are asked to learn, such as the pile of fallbacks at 500.
     """
     side, n_rows = F.col("data_split"), F.col("train_rows") + F.col("test_rows")
     counts = (
-        split_at_random(to_readings(read_table(spark, data_dir, "observations")))
+        split_at_random(to_readings(read_history(spark, data_dir, work_dir)))
         .withColumns(clipped_concentrations())
         .groupBy(air_quality_index().alias(LABEL))
         .agg(*(F.count_if(side == split).alias(f"{split}_rows") for split in (TRAIN, TEST)))
@@ -141,9 +159,11 @@ def standardize_features(
     return data.table.select(*KEY, "data_split", LABEL, *scaled)
 
 
-def future_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def future_feature_rows(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The model's input for the three days after each station's latest reading."""
     return over_readings(
-        read_table(spark, data_dir, "observations"),
+        read_history(spark, data_dir, work_dir),
         lambda readings, stations: future_features(model_features(readings, stations)),
     ).drop("last_aqi")

@@ -23,21 +23,24 @@ from hazeline.operators.cleaning import aggregate_and_stack, nans_to_nulls, stac
 from hazeline.operators.stations import Stations, over_readings, to_readings
 from hazeline.sources.lookups import load_scale
 from hazeline.sources.tables import read_table
+from hazeline.sources.workspace import read_history
 
 _PLACES_ON_SCALE = ("missing", "in_band", "below", "above", "between")
 
 
-def epa_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def epa_index(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """The 0 to 500 index of every observation, from its two particle concentrations."""
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_history(spark, data_dir, work_dir)
     return observations.select("obs_id", *KEY, air_quality_index().alias("aqi"))
 
 
-def epa_index_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
+def epa_index_truncated(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The index beside its variant on truncated concentrations, which never fall between bands."""
     rescued = (F.col("aqi") == FALLBACK_INDEX) & (F.col("aqi_truncated") < FALLBACK_INDEX)
     return (
-        read_table(spark, data_dir, "observations")
+        read_history(spark, data_dir, work_dir)
         .withColumn("aqi", air_quality_index())
         .withColumns(truncate_concentrations())
         .withColumn("aqi_truncated", air_quality_index())
@@ -45,11 +48,13 @@ def epa_index_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollutant_sub_indices(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Both sub-indices of every observation by the editable breakpoint table, and which leads."""
     scale = load_scale(read_table(spark, data_dir, "aqi_breakpoints"))
     scale = {name: [b for b in bands if b.c_lo < b.c_hi] for name, bands in scale.items()}
-    indexed = nans_to_nulls(read_table(spark, data_dir, "observations")).withColumns(
+    indexed = nans_to_nulls(read_history(spark, data_dir, work_dir)).withColumns(
         {f"{name}_index": sub_index(name, bands) for name, bands in scale.items()}
     )
     highest = F.greatest(*(denoise(f"{name}_index") for name in scale))
@@ -78,7 +83,9 @@ def _place_on_scale(pollutant: str, bands: Sequence[Band]) -> Column:
     return from_first_band(pollutant, bands, lambda _: F.lit("in_band"), off_scale)
 
 
-def index_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_fallback_audit(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Per station and pollutant, the readings that fall back to 500, counted by their cause."""
     scale = load_scale(read_table(spark, data_dir, "aqi_breakpoints"))
 
@@ -90,7 +97,7 @@ def index_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         placed = readings.withColumns({p: _place_on_scale(p, scale[p]) for p in POLLUTANTS})
         return aggregate_and_stack(placed, [STATION], "pollutant", {p: counts(p) for p in scale})
 
-    return over_readings(read_table(spark, data_dir, "observations"), audit)
+    return over_readings(read_history(spark, data_dir, work_dir), audit)
 
 
 def _with_band(readings: DataFrame) -> DataFrame:
@@ -102,19 +109,21 @@ def _share_of_bands(key: str) -> Column:
     return F.col("n_readings") / F.sum("n_readings").over(Window.partitionBy(key))
 
 
-def time_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_in_band(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """How many of each station's readings fall into each of the six health bands."""
 
     def shares(readings: DataFrame, _: Stations) -> DataFrame:
         counts = _with_band(readings).groupBy(STATION, "band").agg(F.count("*").alias("n_readings"))
         return counts.withColumn("share", _share_of_bands(STATION))
 
-    return over_readings(read_table(spark, data_dir, "observations"), shares)
+    return over_readings(read_history(spark, data_dir, work_dir), shares)
 
 
-def provider_scale_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_scale_crosstab(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The provider's 1 to 5 class against the health band of the computed index."""
-    readings = to_readings(read_table(spark, data_dir, "observations"))
+    readings = to_readings(read_history(spark, data_dir, work_dir))
     return (
         _with_band(readings.where("provider_aqi IS NOT NULL"))
         .groupBy("provider_aqi", "band")
@@ -124,7 +133,9 @@ def provider_scale_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calendar_aqi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_aqi_profile(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Each station's mean and highest index by hour, day, month, weekday and weekend."""
 
     def profile(readings: DataFrame, _: Stations) -> DataFrame:
@@ -140,4 +151,4 @@ def calendar_aqi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return over_readings(read_table(spark, data_dir, "observations"), profile)
+    return over_readings(read_history(spark, data_dir, work_dir), profile)

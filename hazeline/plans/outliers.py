@@ -25,10 +25,12 @@ from hazeline.operators.quantiles import fences, quartiles_of, unpack_quartiles
 from hazeline.operators.stations import Stations, over_readings, to_readings
 from hazeline.operators.statistics import approximate_quartiles, for_sketching
 from hazeline.sources.folders import materialize
-from hazeline.sources.tables import read_table
+from hazeline.sources.workspace import read_history
 
 
-def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_outlier_counts(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Per station and measure, the interquartile fences and how many values lie outside them."""
 
     def findings(column: str) -> dict[str, Column]:
@@ -45,10 +47,10 @@ def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = {name: findings(name) for name in INDEX_AND_MEASURES}
         return aggregate_and_stack(fenced, [STATION], "measure", rows)
 
-    return over_readings(read_table(spark, data_dir, "observations"), count)
+    return over_readings(read_history(spark, data_dir, work_dir), count)
 
 
-def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_outliers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Every reading with its extremes limited, and its index before and after."""
 
     def cap(readings: DataFrame, stations: Stations) -> DataFrame:
@@ -61,15 +63,19 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEY, *POLLUTANTS, *WEATHER, "aqi_before", "aqi", "n_capped")
         )
 
-    return over_readings(read_table(spark, data_dir, "observations"), cap)
+    return over_readings(read_history(spark, data_dir, work_dir), cap)
 
 
-def capping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def capping_summary(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """An audit of the capping: each station's limits, with the extremes before and after."""
-    return over_readings(read_table(spark, data_dir, "observations"), audit_capping)
+    return over_readings(read_history(spark, data_dir, work_dir), audit_capping)
 
 
-def boxplot_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxplot_before_after(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Quartiles, whiskers and flier counts of each station's measures, before and after capping."""
     # Humidity is not capped, so both of its boxes come from the same column.
     after = {name: name if name == "humidity" else f"{name}_after" for name in INDEX_AND_MEASURES}
@@ -101,12 +107,14 @@ def boxplot_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
         rows += [box("after", name, column) for name, column in after.items()]
         return aggregate_and_stack(fenced, [STATION], "box", dict(enumerate(rows))).drop("box")
 
-    return over_readings(read_table(spark, data_dir, "observations"), boxes)
+    return over_readings(read_history(spark, data_dir, work_dir), boxes)
 
 
-def cap_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_outliers_approx(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Temperature and wind capped to one pair of network-wide fences from sketched quartiles."""
-    readings = to_readings(read_table(spark, data_dir, "observations"))
+    readings = to_readings(read_history(spark, data_dir, work_dir))
     readings = materialize(readings.select(*KEY, *FENCED))
     sketched = for_sketching(readings).agg(*map(approximate_quartiles, FENCED)).first()
 

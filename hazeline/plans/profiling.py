@@ -26,15 +26,16 @@ from hazeline.operators.statistics import (
     moments,
 )
 from hazeline.sources.sizes import spread_if_small
-from hazeline.sources.tables import read_table, small_table
+from hazeline.sources.tables import small_table
+from hazeline.sources.workspace import read_history
 
 TOP_CORRELATIONS = 10
 # 2**14 buckets put the standard error of a distinct count under 1%.
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _indexed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    observations = nans_to_nulls(spread_if_small(read_table(spark, data_dir, "observations")))
+def _indexed(history: DataFrame) -> DataFrame:
+    observations = nans_to_nulls(spread_if_small(history))
     return observations.withColumn("aqi", air_quality_index()).select(*INDEX_AND_MEASURES)
 
 
@@ -47,12 +48,19 @@ def _value_counts(column: str) -> dict[str, Column]:
     }
 
 
-def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_observations(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Size, missing values and exact statistics of each measure over the whole raw history."""
-    return describe(_indexed_observations(spark, data_dir), [], INDEX_AND_MEASURES, _value_counts)
+    return network_profile(read_history(spark, data_dir, work_dir))
 
 
-def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_profile(history: DataFrame) -> DataFrame:
+    """The rows of :func:`profile_observations` for these observations."""
+    return describe(_indexed(history), [], INDEX_AND_MEASURES, _value_counts)
+
+
+def profile_approx(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """A profile of the raw history in one scan, with sketched quartiles and distinct counts."""
 
     def sketched(column: str) -> dict[str, Column]:
@@ -67,11 +75,14 @@ def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     finite_only = {name: finite(name) for name in INDEX_AND_MEASURES}
-    values = for_sketching(_indexed_observations(spark, data_dir).withColumns(finite_only))
+    indexed = _indexed(read_history(spark, data_dir, work_dir))
+    values = for_sketching(indexed.withColumns(finite_only))
     return aggregate_and_stack(values, [], "measure", {m: sketched(m) for m in INDEX_AND_MEASURES})
 
 
-def describe_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_stations(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Missing values and exact statistics of each measure at each station."""
 
     def statistics(column: str) -> dict[str, Column]:
@@ -89,14 +100,21 @@ def describe_stations(spark: SparkSession, data_dir: str) -> DataFrame:
         described = aggregate_and_stack(with_quartiles, [STATION], "measure", rows)
         return described.select(STATION, "measure", "n_missing", "n_finite", *STATISTICS)
 
-    return over_readings(read_table(spark, data_dir, "observations"), summarize)
+    return over_readings(read_history(spark, data_dir, work_dir), summarize)
 
 
-def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_frequencies(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Every index and concentration value ranked by how often it occurs; stuck sensors lead."""
+    return ranked_values(read_history(spark, data_dir, work_dir))
+
+
+def ranked_values(history: DataFrame) -> DataFrame:
+    """The rows of :func:`value_frequencies` for these observations."""
     value, n_rows = F.col("measure_value"), F.col("n_rows")
     counts = (
-        _indexed_observations(spark, data_dir)
+        _indexed(history)
         .unpivot([], ["aqi", *POLLUTANTS], "measure", "measure_value")
         .groupBy("measure", "measure_value")
         .agg(F.count(value).alias("n_rows"))
@@ -108,13 +126,20 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("measure", value, n_rows, (F.col("ahead") + 1).alias("frequency_rank"))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The correlation of every pair of uncapped features over the whole network, for a heat map."""
-    features = over_readings(read_table(spark, data_dir, "observations"), raw_features)
+    return feature_correlations(read_history(spark, data_dir, work_dir))
+
+
+def feature_correlations(history: DataFrame) -> DataFrame:
+    """The rows of :func:`correlation_matrix` for these observations."""
+    features = over_readings(history, raw_features)
     names = sorted(numeric_columns(features, exclude=[STATION]))
     half = correlations(features, [], list(combinations_with_replacement(names, 2)))
     cells = small_table(
-        spark,
+        history.sparkSession,
         (
             {"a": a, "b": b, "feature_a": min(a, b), "feature_b": max(a, b)}
             for a, b in product(names, repeat=2)
@@ -129,7 +154,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_aqi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_aqi_correlations(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """For each station, the ten columns that correlate most positively with its index."""
 
     def rank(readings: DataFrame, stations: Stations) -> DataFrame:
@@ -145,4 +172,4 @@ def top_aqi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
             flush_to_zero("correlation").alias("correlation"),
         )
 
-    return over_readings(read_table(spark, data_dir, "observations"), rank)
+    return over_readings(read_history(spark, data_dir, work_dir), rank)

@@ -9,19 +9,23 @@ from hazeline.columns import KEY, MEASURES, STATION
 from hazeline.functions.clock import SLOT, shift, slots_between
 from hazeline.operators.cleaning import nans_to_nulls
 from hazeline.operators.stations import Stations, over_readings, per_station
-from hazeline.sources.tables import read_table
+from hazeline.sources.workspace import read_history
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_observations(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The first-written row of each station and time, numbered in time order by ``seq_no``."""
 
     def number(readings: DataFrame, stations: Stations) -> DataFrame:
         return stations.with_number(readings, "seq_no").select(*KEY, "seq_no", "obs_id", *MEASURES)
 
-    return over_readings(read_table(spark, data_dir, "observations"), number)
+    return over_readings(read_history(spark, data_dir, work_dir), number)
 
 
-def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_report(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Per station: rows without a time, exact copies, and times written twice or in conflict."""
 
     def report(rows: DataFrame, _: Stations) -> DataFrame:
@@ -38,10 +42,12 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(has_time & (F.col("versions") > 1)).alias("conflicting_times"),
         )
 
-    return per_station(read_table(spark, data_dir, "observations"), report)
+    return per_station(read_history(spark, data_dir, work_dir), report)
 
 
-def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_gaps(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Every outage: neighbouring readings over five hours apart, and the slots lost in between."""
 
     def gaps(readings: DataFrame, stations: Stations) -> DataFrame:
@@ -53,4 +59,4 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             slots_between("last_before", "ts").alias("missing_slots"),
         )
 
-    return over_readings(read_table(spark, data_dir, "observations"), gaps)
+    return over_readings(read_history(spark, data_dir, work_dir), gaps)

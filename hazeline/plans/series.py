@@ -13,12 +13,14 @@ from hazeline.operators.dedup import top_rows
 from hazeline.operators.recent import last_days, last_readings, trailing_means
 from hazeline.operators.running import PREVIOUS, Ordering, running_in_slices
 from hazeline.operators.stations import Stations, over_readings, to_readings
-from hazeline.sources.tables import read_table
+from hazeline.sources.workspace import read_history
 
 PREVIEW_READINGS = 5
 
 
-def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_head_tail(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """A preview of every station: its five earliest and its five latest readings."""
 
     def preview(readings: DataFrame, _: Stations) -> DataFrame:
@@ -29,10 +31,12 @@ def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
             STATION, "side", "place", "ts", *POLLUTANTS, air_quality_index().alias("aqi")
         )
 
-    return over_readings(read_table(spark, data_dir, "observations"), preview)
+    return over_readings(read_history(spark, data_dir, work_dir), preview)
 
 
-def recent_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_weather_means(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Each station's mean weather over its last three days, and over its last three readings."""
 
     def means(covered: DataFrame, span: str) -> DataFrame:
@@ -47,23 +51,27 @@ def recent_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
         by_days = means(last_days(readings, stations), "last_3_days")
         return by_days.union(means(last_readings(readings), "last_3_readings"))
 
-    return over_readings(read_table(spark, data_dir, "observations"), both_spans)
+    return over_readings(read_history(spark, data_dir, work_dir), both_spans)
 
 
-def rolling_three_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_three_day_means(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """For every reading, the mean index and weather of the 72 hours that end with it."""
 
     def roll(readings: DataFrame, stations: Stations) -> DataFrame:
         indexed = readings.select(*KEY, air_quality_index().alias("aqi"), *WEATHER)
         return trailing_means(indexed, stations, ["aqi", *WEATHER])
 
-    return over_readings(read_table(spark, data_dir, "observations"), roll)
+    return over_readings(read_history(spark, data_dir, work_dir), roll)
 
 
-def network_series_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_series_change(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """The worst index reported anywhere at each instant, and its change from the instant before."""
     worst = (
-        to_readings(read_table(spark, data_dir, "observations"))
+        to_readings(read_history(spark, data_dir, work_dir))
         .groupBy("ts")
         .agg(F.count("*").alias("n_stations"), F.max(air_quality_index()).alias("worst_aqi"))
     )

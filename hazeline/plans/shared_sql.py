@@ -4,14 +4,12 @@ Each ``*_sql`` module lies beside the module whose jobs it restates. The SQL is
 statement of a result and pays no attention to scale.
 """
 
+from hazeline import columns
+
 NOW = "TIMESTAMP '2024-01-31 00:00:00'"
-MEASURES = "provider_aqi, pm2_5, pm10, temperature, humidity, wind_speed"
-FEATURE_NAMES = (
-    "pm2_5 pm10 temperature humidity wind_speed hour day month weekday is_weekend "
-    "aqi_change aqi_change_rate"
-).split()
+MEASURES = ", ".join(columns.MEASURES)
+FEATURE_NAMES, SIX_MEASURES = columns.FEATURES, columns.INDEX_AND_MEASURES
 FEATURE_LIST = ", ".join(FEATURE_NAMES)
-SIX_MEASURES = ("aqi", "pm2_5", "pm10", "temperature", "humidity", "wind_speed")
 
 # The index scale: concentration ranges per pollutant, and the index ranges they map to.
 _CONCENTRATIONS = {

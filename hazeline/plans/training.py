@@ -28,7 +28,7 @@ from hazeline.session import concurrently
 from hazeline.sources.tables import small_table
 from hazeline.sources.workspace import Workspace
 
-# The model folder of the family comparison's winner, which forecasts prefer to any other.
+# The model folder of the family comparison's winner.
 WINNER = "winner"
 
 NETWORK_NEIGHBORS = 9
@@ -166,7 +166,7 @@ def select_model_family(
     """Train all ten families on one split and rank their best by the combined score.
 
     Every configuration goes to the table ``model_comparison``. The winner is saved a second time,
-    as the model that forecasts use from then on.
+    in ``models/winner``, which forecasts use if it is given as their ``model_dir``.
     """
     workspace = Workspace(spark, work_dir)
     data = training_data(workspace, data_dir)

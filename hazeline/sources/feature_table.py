@@ -6,10 +6,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hazeline.columns import KEY
-from hazeline.sources.folders import read_json, write_json
+from hazeline.columns import KEY, STATION
+from hazeline.functions.clock import RECENT, shift
+from hazeline.sources.folders import materialize, read_json, write_json
+from hazeline.sources.monthly import MonthlyTable, months_of
+from hazeline.sources.sizes import broadcast_if_small
 from hazeline.sources.versioned import KeyedTable
 
 NAME = "aqi_features"
@@ -49,21 +51,31 @@ def check_primary_key(rows: DataFrame) -> None:
         raise PrimaryKeyError(f"null or repeated primary keys, such as {examples}")
 
 
-class FeatureTable(KeyedTable):
-    """Keyed by station and time. Every write checks the key and stores the documentation."""
+class FeatureTable(MonthlyTable, KeyedTable):
+    """Keyed by station and time. Every write checks the key and stores the documentation.
 
-    def __init__(self, spark: SparkSession, root: str, version: int = 1):
+    It also stores ``store_commit``, the commit of the observation store that the rows reflect.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store_commit: int, version: int = 1):
         schema = ", ".join(f"{name} {kind}" for name, (kind, _) in COLUMNS.items())
         super().__init__(spark, f"{root}/{NAME}/v{version}", schema, KEY)
-        self.version = version
+        self.store_commit, self.version = store_commit, version
 
     def properties(self) -> dict[str, Any]:
-        """Name, version, primary key and descriptions, as stored with the table."""
+        """Name, version, primary key, columns and ``store_commit``, as stored with the table."""
         return read_json(self.spark, f"{self.commits()[-1].path}/{_PROPERTIES_FILE}")
 
-    def stored_schema(self) -> StructType:
-        """The schema in the written files; a field's ``comment`` is its description."""
-        return self.spark.read.parquet(self.commits()[-1].path).schema
+    def last_days(self) -> DataFrame:
+        """The rows less than three days older than their station's latest.
+
+        Only the keys are read in full. Whole rows come from the months in which a series ends.
+        """
+        ends = materialize(self.read().groupBy(STATION).agg(F.max("ts").alias("last_ts")))
+        since = shift("last_ts", -RECENT)
+        rows = self.in_months(months_of(ends, since, "last_ts")).read()
+        dated = rows.join(broadcast_if_small(ends), STATION)
+        return dated.where(F.col("ts") > since).drop("last_ts")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*COLUMNS).persist()
@@ -73,7 +85,7 @@ class FeatureTable(KeyedTable):
                 F.col(name).cast(kind).alias(name, metadata={"comment": meaning})
                 for name, (kind, meaning) in COLUMNS.items()
             ]
-            rows.select(documented).write.parquet(folder)
+            super()._write(rows.select(documented), folder)
         finally:
             rows.unpersist()
         properties = {
@@ -81,6 +93,7 @@ class FeatureTable(KeyedTable):
             "version": self.version,
             "description": DESCRIPTION,
             "primary_key": self.key,
-            "columns": {name: meaning for name, (_, meaning) in COLUMNS.items()},
+            "columns": COLUMNS,
+            "store_commit": self.store_commit,
         }
         write_json(self.spark, f"{folder}/{_PROPERTIES_FILE}", properties)

@@ -78,12 +78,22 @@ def short_lived_tables() -> Iterator[None]:
         _remove_own(spark, own_table)
 
 
-def _remove_own(spark: SparkSession, own_table: str) -> None:
-    """Remove an intermediate table that this application wrote into its own scratch folder."""
-    files, location = _resolve(spark, own_table)
+def _remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this module has named and made in this run."""
+    files, location = _resolve(spark, own_folder)
     files.delete(location, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for writing what is then moved elsewhere in ``parent``; it goes afterwards."""
+    own_folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield own_folder
+    finally:
+        _remove_own(spark, own_folder)
+
+
 class RollingTable:
     """The state of a loop: a cached intermediate table that each step writes anew from the last."""
 
@@ -111,6 +121,12 @@ class RollingTable:
             _remove_own(table.unpersist().sparkSession, own_table)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -128,6 +144,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken."""
     files, destination = _resolve(spark, target)
+    files.mkdirs(destination.getParent())
     if files.exists(destination) or not files.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 

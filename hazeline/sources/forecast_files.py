@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.columns import STATION
-from hazeline.functions.clock import epoch_micros, from_epoch_micros, parse_time
+from hazeline.functions.clock import EPOCH, epoch_micros, instant, parse_time
+from hazeline.sources.folders import materialize
+from hazeline.sources.published import PublishedCsv
 from hazeline.sources.tables import SCHEMAS, small_table
-from hazeline.sources.versioned import Commit, CsvTable, KeyedTable
 
 # The fields of a forecast line after the station, in order.
 LINE_FIELDS = {
@@ -26,27 +27,30 @@ LINE_FIELDS = {
 FORECAST_SCHEMA = "station_id bigint, " + ", ".join(map(" ".join, LINE_FIELDS.items()))
 
 
-class ForecastFiles(CsvTable, KeyedTable):
+class ForecastFiles(PublishedCsv):
     """The current forecast, which is replaced as a whole or for some stations."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, FORECAST_SCHEMA, [STATION, "day_name"])
+    def __init__(self, spark: SparkSession, path: str, archive: str):
+        super().__init__(spark, path, archive, FORECAST_SCHEMA)
+
+    def upsert(self, lines: DataFrame) -> None:
+        """Publish ``lines`` for their stations, and for the others what is published now."""
+        self.resume()
+        lines = materialize(lines)
+        self.replace(self.read().join(lines, STATION, "left_anti").unionByName(lines))
 
     def lines(self) -> DataFrame:
         """The forecast in the shape of the ``published_forecasts`` table, read without failing.
 
-        A missing forecast has no lines, and a field that cannot be read is null. ``issued_at`` and
-        ``line_id`` only give the order: that of the commits, and that of the dates within one.
+        A missing forecast or file has no lines, and a field that cannot be read is null; an earlier
+        version never stands in. ``line_id`` gives the order of the dates.
         """
-        no_lines = small_table(self.spark, [], SCHEMAS["published_forecasts"])
-        return reduce(DataFrame.unionByName, map(self._lines_of, self.commits()), no_lines)
-
-    def _lines_of(self, commit: Commit) -> DataFrame:
+        if not self.exists():
+            return small_table(self.spark, [], SCHEMAS["published_forecasts"])
         reader = self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        raw = reader.csv(commit.path, self.schema.replace("timestamp_ntz", "string"), header=True)
+        raw = reader.csv(self.path, self.schema.replace("timestamp_ntz", "string"), header=True)
         line_id = F.coalesce(epoch_micros(parse_time("forecast_date", fraction=True)), F.lit(0))
-        issued_at = from_epoch_micros(F.lit(commit.number))
-        return raw.withColumns({"line_id": line_id, "issued_at": issued_at})
+        return raw.withColumns({"line_id": line_id, "issued_at": instant(EPOCH)})
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

@@ -7,57 +7,55 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.columns import KEY, MEASURES, STATION
+from hazeline.columns import KEY, MEASURES
 from hazeline.functions.clock import instant
 from hazeline.operators.cleaning import nans_to_nulls
-from hazeline.operators.dedup import keep_first
+from hazeline.operators.dedup import keep_first, with_new_keys
 from hazeline.sources.folders import materialize, short_lived_tables
+from hazeline.sources.monthly import MonthlyTable, months_of
 from hazeline.sources.tables import MEASURE_FIELDS
-from hazeline.sources.versioned import Table
 
 # Where a row came from: the initial history, the queue, the backlog collector or a CSV archive.
 STORED, INCOMING, COLLECTED, ARCHIVED = "stored", "incoming", "collected", "archived"
 
-# The partition column: the month of ts as yyyymm, and 0 without a time.
-_MONTH = "ts_month"
 _SCHEMA = (
     f"origin string, source_id bigint, station_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}, "
-    f"added_at timestamp_ntz, {_MONTH} int"
+    "added_at timestamp_ntz, commit_no int"
 )
 
 
-class _MonthlyTable(Table):
-    """Each commit is a partitioned folder of its own, which Spark reads together only if told."""
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        # Ranges of time give few files of similar size, however the rows fall into months.
-        rows.repartitionByRange("ts", STATION).write.partitionBy(_MONTH).parquet(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-        return reader.schema(self.schema).parquet(*folders)
+class _ByStation(MonthlyTable):
+    def _arranged(self, rows: DataFrame, month: str) -> DataFrame:
+        # Ranges give few files of similar size, whose statistics let a scan skip other stations.
+        return rows.repartitionByRange(month, *KEY).sortWithinPartitions(month, *KEY)
 
 
 class ObservationStore:
     """An append-only table. Adding writes the new rows alone, never the history again.
 
     A null ``ts`` counts as one time per station. The table is partitioned by month, so the check
-    for known keys reads only the months that are being added to.
+    for known keys reads only the months that are being added to. Every row has the number of the
+    commit that added it; what is derived from the store remembers the last one that it has seen.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = _MonthlyTable(spark, path, _SCHEMA)
+        self.table = _ByStation(spark, path, _SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_MONTH)
+        return self.table.read()
 
     def readings(self) -> DataFrame:
         """The rows that have a time."""
         return self.read().where("ts IS NOT NULL")
 
+    def added_since(self, commit_no: int) -> DataFrame:
+        """The readings of later commits. The initial history is not among them, even after 0."""
+        later = [commit for commit in self.table.commits() if commit.number > commit_no]
+        return self.table.scan(later).where(F.col("origin") != STORED).where("ts IS NOT NULL")
+
     def create_from(self, observations: DataFrame) -> None:
         """Start a store that does not exist yet with this history."""
-        self.table.append(_as_store_rows(observations, STORED, "obs_id", None))
+        self.table.append(self._as_rows(observations, STORED, "obs_id", None))
 
     @short_lived_tables()
     def add(
@@ -67,32 +65,29 @@ class ObservationStore:
 
         Adding the same records again changes nothing, so a stopped run can simply be repeated.
         """
-        candidates = materialize(_as_store_rows(records, origin, id_column, added_at))
-        (months,) = candidates.agg(F.collect_set(_MONTH)).first()
-        stored = self.table.read().where(F.col(_MONTH).isin(months))
-        stored = stored.select(F.col(STATION).alias("stored_id"), F.col("ts").alias("stored_ts"))
-
-        same_key = (F.col(STATION) == F.col("stored_id")) & F.expr("ts <=> stored_ts")
-        # With a small batch the semi-join is a broadcast, and the history is never shuffled.
-        known = stored.join(candidates.select(*KEY), same_key, "left_semi")
-        fresh = candidates.join(known, same_key, "left_anti").persist()
+        candidates = materialize(self._as_rows(records, origin, id_column, added_at))
+        stored = self.table.in_months(months_of(candidates, "ts")).read()
+        fresh = with_new_keys(candidates, stored).persist()
         try:
-            if fresh.count() == 0:
-                return self.read().limit(0)
-            return self.table.append(fresh).drop(_MONTH)
+            return self.table.append(fresh) if fresh.count() else self.read().limit(0)
         finally:
             fresh.unpersist()
 
-
-def _as_store_rows(
-    records: DataFrame, origin: str, id_column: str, added_at: datetime | None
-) -> DataFrame:
-    firsts = keep_first(records.select(id_column, *KEY, *MEASURES), KEY, id_column)
-    return nans_to_nulls(firsts).select(
-        F.lit(origin).alias("origin"),
-        F.col(id_column).alias("source_id"),
-        *KEY,
-        *MEASURES,
-        (instant(added_at) if added_at else F.lit(None).cast("timestamp_ntz")).alias("added_at"),
-        F.coalesce(F.year("ts") * 100 + F.month("ts"), F.lit(0)).alias(_MONTH),
-    )
+    def _as_rows(
+        self, records: DataFrame, origin: str, id_column: str, added_at: datetime | None
+    ) -> DataFrame:
+        firsts = keep_first(records.select(id_column, *KEY, *MEASURES), KEY, id_column)
+        when = instant(added_at) if added_at else F.lit(None).cast("timestamp_ntz")
+        return nans_to_nulls(firsts).select(
+            F.lit(origin).alias("origin"),
+            F.col(id_column).alias("source_id"),
+            *KEY,
+            *MEASURES,
+            when.alias("added_at"),
+            F.lit(self.table.last_commit() + 1).alias("commit_no"),
+        )
+
+
+def as_observations(stored: DataFrame) -> DataFrame:
+    """Rows of the store in the shape of ``observations``; ``obs_id`` is the id in their origin."""
+    return stored.select(F.col("source_id").alias("obs_id"), *KEY, *MEASURES)

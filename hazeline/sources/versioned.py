@@ -1,9 +1,9 @@
 """Written tables that a stop in mid-write cannot damage.
 
 Every write goes to a new subfolder and counts only once an empty marker of the same name exists
-under ``_commits``. Nothing is renamed or overwritten, so this works on object stores too, and a
-reader never sees half a write. A table has one writer at a time. Superseded subfolders stay for
-readers that still use them; :meth:`VersionedFolder.obsolete` names them for housekeeping.
+under ``_commits``. Nothing is overwritten, so this works on object stores too, and a reader never
+sees half a write. A table has one writer at a time. Superseded subfolders stay for readers that
+still use them; :meth:`VersionedFolder.obsolete` names them for housekeeping.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators.cleaning import nans_to_nulls
 from hazeline.operators.dedup import keep_last
 from hazeline.sources.folders import create_file, list_names
 from hazeline.sources.tables import small_table
@@ -57,6 +56,10 @@ class VersionedFolder:
     def exists(self) -> bool:
         return bool(self.commits())
 
+    def last_commit(self) -> int:
+        """The number of the latest commit; 0 before the first."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def obsolete(self) -> list[str]:
         """Subfolders of superseded or unfinished writes."""
         names = filter(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path))
@@ -66,7 +69,7 @@ class VersionedFolder:
     def commit(self, *, full: bool, number: int | None = None) -> Iterator[str]:
         """Yield a new subfolder to write to, and commit it if the block succeeds."""
         if number is None:
-            number = max((c.number for c in self.commits()), default=0) + 1
+            number = self.last_commit() + 1
         name = f"{number:010d}-{'full' if full else 'delta'}-{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
         create_file(self.spark, f"{self.path}/_commits/{name}")
@@ -96,9 +99,10 @@ class Table(VersionedFolder):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The committed rows; none if nothing was written yet."""
-        return self._scan(self.commits(before))
+        return self.scan(self.commits(before))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that these commits wrote."""
         if not commits:
             return small_table(self.spark, [], self.schema)
         return self._load([commit.path for commit in commits])
@@ -110,23 +114,6 @@ class Table(VersionedFolder):
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-class CsvTable(Table):
-    """A table of CSV files with headers, for exchange with other programs.
-
-    Missing values, NaN included, are empty fields. Times read ``yyyy-MM-dd HH:mm:ss``, with a
-    fraction only where there is one.
-    """
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        as_text = nans_to_nulls(rows).withColumns({n: F.col(n).cast("string") for n in times})
-        as_text.write.csv(folder, header=True)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        return reader.csv(folders, self.schema, header=True, enforceSchema=False, mode="FAILFAST")
-
-
 class KeyedTable(Table):
     """A Parquet table with a primary key. An upsert writes the changed rows only."""
 
@@ -137,6 +124,10 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace by key; ``rows`` must hold each key once."""
         self.append(rows, number)
+        self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table if it has too many sets of changes."""
         commits = self.commits()
         if len(commits) > MAX_DELTAS:
             self.replace(self.read(), commits[-1].number)
@@ -144,14 +135,14 @@ class KeyedTable(Table):
     def read(self, before: int | None = None) -> DataFrame:
         commits = self.commits(before)
         if len(commits) < 2:
-            return self._scan(commits)
+            return self.scan(commits)
         base, *deltas = commits
-        changed = self._scan(deltas)
+        changed = self.scan(deltas)
         if len(deltas) > 1:
-            numbered = [self._scan([c]).withColumn("_commit", F.lit(c.number)) for c in deltas]
+            numbered = [self.scan([c]).withColumn("_commit", F.lit(c.number)) for c in deltas]
             changed = keep_last(reduce(DataFrame.union, numbered), self.key, "_commit")
-        rows = self._scan([base])
-        unchanged = rows.join(self._scan(deltas), self.key, "left_anti")
+        rows = self.scan([base])
+        unchanged = rows.join(self.scan(deltas), self.key, "left_anti")
         return unchanged.select(rows.columns).union(changed.select(rows.columns))
 
 
@@ -162,7 +153,10 @@ class AggregateTable(KeyedTable):
     """
 
     def read(self, before: int | None = None) -> DataFrame:
-        rows = self._scan(self.commits(before))
+        return self.merged(self.scan(self.commits(before)))
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row for each key of ``rows``."""
         merged = (
             {"min_": F.min, "max_": F.max}.get(name[:4], F.sum)(name).alias(name)
             for name in rows.columns

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hazeline.columns import KEY, MEASURES
 from hazeline.sources.feature_table import FeatureTable
-from hazeline.sources.folders import scratch_folder
+from hazeline.sources.folders import list_names, scratch_folder
 from hazeline.sources.forecast_files import ForecastFiles
-from hazeline.sources.observation_store import ObservationStore
-from hazeline.sources.tables import read_table
+from hazeline.sources.observation_store import ObservationStore, as_observations
+from hazeline.sources.published import PublishedCsv
+from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.sources.versioned import Table, VersionedFolder
 
+# Where published files go when they are replaced.
+_ARCHIVE = "archive"
+
+
+def read_history(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    """The observations to work on: the store in ``work_dir``, if any, else the input table."""
+    if work_dir and (store := Workspace(spark, work_dir).observation_store()).table.exists():
+        return as_observations(store.read())
+    return read_table(spark, data_dir, "observations")
+
 
 class Workspace:
     """Stores, models and reports under ``root``.
@@ -38,17 +49,19 @@ class Workspace:
         return store
 
     def history(self, data_dir: str) -> DataFrame:
-        """The observations to work on: the store here if there is one, else the input table."""
-        store = self.observation_store()
-        if not store.table.exists():
-            return read_table(self.spark, data_dir, "observations")
-        return store.read().select(F.col("source_id").alias("obs_id"), *KEY, *MEASURES)
+        return read_history(self.spark, data_dir, self.root)
 
     def feature_table(self, version: int = 1) -> FeatureTable:
-        return FeatureTable(self.spark, self.path("features"), version)
+        """The feature table, set to record that its writes reflect the store as it is now."""
+        store_commit = self.observation_store().table.last_commit()
+        return FeatureTable(self.spark, self.path("features"), store_commit, version)
 
     def forecast_files(self) -> ForecastFiles:
-        return ForecastFiles(self.spark, self.path("forecast"))
+        return ForecastFiles(self.spark, self.path("forecast"), self.path(_ARCHIVE, "forecast"))
+
+    def observation_export(self) -> PublishedCsv:
+        folders = self.path("observations_csv"), self.path(_ARCHIVE, "observations_csv")
+        return PublishedCsv(self.spark, *folders, SCHEMAS["observations"])
 
     def model_folder(self, name: str, elsewhere: str | None = None) -> VersionedFolder:
         return VersionedFolder(self.spark, elsewhere or self.path("models", name))
@@ -58,9 +71,27 @@ class Workspace:
         schema = rows.schema.toNullable().toDDL()
         return Table(self.spark, self.path("tables", name), schema).replace(rows)
 
+    def has_table(self, name: str) -> bool:
+        return VersionedFolder(self.spark, self.path("tables", name)).exists()
+
     def read_table(self, name: str) -> DataFrame:
         """The current rows of the table ``name``."""
         commits = VersionedFolder(self.spark, self.path("tables", name)).commits()
         if not commits:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         return self.spark.read.parquet(*(commit.path for commit in commits))
+
+    def expired(self, keep: int) -> Iterator[str]:
+        """The folders of superseded versions, except for the ``keep`` latest of each table."""
+
+        def inside(folders: list[str]) -> list[str]:
+            return [f"{path}/{name}" for path in folders for name in list_names(self.spark, path)]
+
+        of_streams = inside(inside([self.path("streams")]))
+        named = inside([self.path("models"), self.path("tables"), *inside([self.path("features")])])
+        tables = self.path("observations"), *named, *of_streams, *inside(of_streams)
+        superseded = [VersionedFolder(self.spark, path).obsolete() for path in tables]
+        for archive in inside([self.path(_ARCHIVE)]):
+            superseded.append([p for p in inside([archive]) if p.rpartition("/")[2].isdigit()])
+        for versions in superseded:
+            yield from versions[: max(len(versions) - keep, 0)]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazeline.columns import STATION
-from hazeline.functions.clock import DEFAULT_NOW
+from hazeline.functions.clock import DEFAULT_NOW, instant
 from hazeline.models.saved import SavedModel
 from hazeline.operators.features import model_features
 from hazeline.operators.forecast import for_coming_days, forecast_lines, three_day_outlook
 from hazeline.operators.stations import Stations, per_station, per_touched_station
-from hazeline.plans.forecasting import serving_folder, serving_model
+from hazeline.plans.forecasting import model_before_queue
 from hazeline.sources.folders import short_lived_tables
 from hazeline.sources.forecast_files import ForecastFiles
 from hazeline.sources.observation_store import INCOMING, ObservationStore
@@ -45,7 +45,7 @@ def forecast_writer(
         timed = batch.where("ts IS NOT NULL")
         store.add(timed, INCOMING, "record_id")
         outlooks = per_touched_station(store.readings(), timed, _outlooks)
-        forecast.upsert(forecast_lines(for_coming_days(outlooks, now), model))
+        forecast.upsert(forecast_lines(for_coming_days(outlooks, instant(now)), model))
 
     return records.writeStream.foreachBatch(refresh)
 
@@ -63,13 +63,14 @@ def stream_refresh_forecast(
     If none is published yet, a first one is made for all stations from the history.
     """
     workspace = Workspace(spark, work_dir)
-    model = serving_model(workspace, serving_folder(workspace, model_dir), data_dir)
+    model = model_before_queue(workspace, data_dir, model_dir)
     store = workspace.started_store(data_dir)
 
     job, forecast = StreamJob(workspace, "refresh_forecast"), workspace.forecast_files()
+    forecast.resume()
     if not forecast.exists():
         outlooks = per_station(store.readings(), _outlooks)
-        forecast.replace(forecast_lines(for_coming_days(outlooks, now), model))
+        forecast.replace(forecast_lines(for_coming_days(outlooks, instant(now)), model))
     define = partial(forecast_writer, store, forecast, model, now)
     job.replay(data_dir, {"incoming_records": F.col("record_id")}, define)
     latest = store.readings().groupBy(STATION).agg(F.max("ts").alias("last_ts"))

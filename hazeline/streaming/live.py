@@ -22,7 +22,7 @@ from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import KeyedTable, Table
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
-from hazeline.streaming.state import first_arrivals, for_each_update
+from hazeline.streaming.state import each_reading_once
 
 _READING_FIELDS = "reading_id bigint, station_id bigint, ts timestamp_ntz, aqi double"
 STATUS_SCHEMA = f"{_READING_FIELDS}, health_status string, advice string"
@@ -109,7 +109,7 @@ def change_writer(changes: Table, latest: KeyedTable, feed: DataFrame) -> DataSt
         epoch_micros("received_at").alias("arrival"),
         air_quality_index().alias("aqi"),
     )
-    return for_each_update(first_arrivals(readings, ["reading_id"], "reading_id"), emit)
+    return each_reading_once(readings).writeStream.foreachBatch(emit)
 
 
 def stream_aqi_change(

@@ -15,14 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazeline.operators.running import with_slice_number
-from hazeline.session import REPLAY_BATCH_ROWS
-from hazeline.sources.folders import list_names, make_folder, move
+from hazeline.session import REPLAY_BATCH_ROWS, STREAM_BATCH_BYTES
+from hazeline.sources.folders import (
+    create_file,
+    exists,
+    list_names,
+    make_folder,
+    move,
+    read_json,
+    write_json,
+)
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.sources.versioned import VersionedFolder
 from hazeline.sources.workspace import Workspace
 
 # A replay lands a table in at least this many instalments, and restarts the stream for each.
 INSTALMENTS = 2
+# Beside the instalments: the sizes of the tables, and a marker that all have been worked off.
+_SIZES, _REPLAYED = "_sizes.json", "_replayed"
 
 # Keys are remembered for good, since no row is ever too late; RocksDB keeps them off the heap.
 _STATE_SETTINGS = {
@@ -56,11 +66,16 @@ class StreamJob:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def source(self, table: str) -> DataFrame:
-        """The files that land for ``table``, as a stream under that table's declared schema."""
+    def source(self, table: str, *, limited: bool = True) -> DataFrame:
+        """The files that land for ``table``, as a stream under that table's declared schema.
+
+        If ``limited``, a backlog is worked off in batches of bounded size, oldest files first.
+        """
         landing = self.path("landing", table)
         make_folder(self.spark, landing)
         reader = self.spark.readStream.schema(SCHEMAS[table])
+        if limited:
+            reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(self.spark))
         return reader.parquet(landing, recursiveFileLookup=True)
 
     def catch_up(self, writer: DataStreamWriter) -> None:
@@ -82,10 +97,13 @@ class StreamJob:
     ) -> None:
         """Land each table of ``orders`` by its rising number, catching up after every instalment.
 
-        ``define`` gets one stream per table. A repeated replay goes on where the last one ended.
+        ``define`` gets one stream per table. A repeated replay goes on where the last one ended,
+        and refuses tables that have grown since, as their new rows would be passed over.
         """
         staged = self._stage(data_dir, orders, instalments)
-        writer = define(*map(self.source, orders))
+        # The files of an instalment are in no order, so each instalment must be one batch.
+        is_replayed = exists(self.spark, f"{staged}/{_REPLAYED}")
+        writer = define(*(self.source(table, limited=is_replayed) for table in orders))
         waiting: dict[int, list[str]] = {}
         for table in orders:
             for name in list_names(self.spark, f"{staged}/{table}"):
@@ -98,16 +116,25 @@ class StreamJob:
             self.catch_up(writer)
         if not waiting:
             self.catch_up(writer)
+        if not is_replayed:
+            create_file(self.spark, f"{staged}/{_REPLAYED}")
 
     def _stage(self, data_dir: str, orders: Mapping[str, Column], instalments: int) -> str:
         """Cut the tables into instalments, once, and return the folder in which they wait."""
         staging = VersionedFolder(self.spark, self.path("staging"))
+        sizes = {table: read_table(self.spark, data_dir, table).count() for table in orders}
         if not staging.exists():
             with staging.commit(full=True) as folder:
                 for table, order in orders.items():
-                    rows = read_table(self.spark, data_dir, table)
-                    n_rows = rows.count()
+                    rows, n_rows = read_table(self.spark, data_dir, table), sizes[table]
                     count = max(instalments, math.ceil(n_rows / REPLAY_BATCH_ROWS.of(self.spark)))
                     numbered = with_slice_number(rows, n_rows, order, count, "instalment")
                     numbered.write.partitionBy("instalment").parquet(f"{folder}/{table}")
-        return staging.commits()[-1].path
+                write_json(self.spark, f"{folder}/{_SIZES}", sizes)
+        staged = staging.commits()[-1].path
+        if (replayed := read_json(self.spark, f"{staged}/{_SIZES}")) != sizes:
+            raise ValueError(
+                f"this stream has replayed {replayed} rows, but the tables now have {sizes}; "
+                f"land new rows under {self.path('landing')}, or replay into a new working folder"
+            )
+        return staged

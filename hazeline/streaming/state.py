@@ -1,14 +1,14 @@
-"""Telling a key's first appearance from its repeats, with built-in streaming aggregates.
+"""Telling a key's first appearance from its repeats, with built-in streaming operators.
 
-``dropDuplicates`` keeps an arbitrary row of those that arrive in one batch. An aggregate can keep
-the right one, and combines copies before the shuffle, but in update mode it emits a key again at
-every repeat. The batch times kept here single out the first emission. A batch's time is part of
-the checkpoint, so a batch that is run again after a failure emits the same rows.
+``dropDuplicates`` remembers keys alone, but keeps an arbitrary row of those that arrive in one
+batch. Where they can differ, an aggregate keeps the right one, but in update mode it emits a key
+again at every repeat. The batch times kept here single out the first emission. A batch's time is
+part of the checkpoint, so a batch that is run again after a failure emits the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +33,9 @@ def is_current_batch(column: str) -> Column:
     return F.col(column) == F.current_timestamp()
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame:
-    """Each key once, in the batch that first brings it: its row with the lowest ``precedence``."""
-    picked = [F.min_by(name, precedence).alias(name) for name in stream.columns if name not in keys]
-    batch = sole_batch(F.col(BATCH_TIME)).alias("batch")
-    seen = with_batch_time(stream).groupBy(*keys).agg(*picked, batch)
-    return seen.where(is_current_batch("batch")).select(stream.columns)
+def each_reading_once(feed: DataFrame) -> DataFrame:
+    """Drop deliveries whose ``reading_id`` came before. They are copies, so only ids are kept."""
+    return feed.dropDuplicates(["reading_id"])
 
 
 def for_each_update(stream: DataFrame, write: Callable[[DataFrame, int], Any]) -> DataStreamWriter:

@@ -1,8 +1,8 @@
 """Windowed summaries of live data.
 
-There is no watermark: a row counts however late it comes. State decides which rows are new, and
-their aggregates are merged into the written summary, so a batch costs the same however long the
-stream has run.
+There is no watermark: a row counts however late it comes. Remembered keys decide which rows are
+new, and their aggregates are merged into the written summary. A batch reads and writes only the
+months that its rows fall into.
 """
 
 from __future__ import annotations
@@ -26,18 +26,21 @@ from hazeline.functions.clock import (
 )
 from hazeline.functions.numeric import finite
 from hazeline.operators.cleaning import flatten_feed
-from hazeline.sources.versioned import AggregateTable
+from hazeline.operators.dedup import keep_first, with_new_keys
+from hazeline.sources.folders import materialize, short_lived_tables
+from hazeline.sources.monthly import MonthlyAggregates, months_of
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
-from hazeline.streaming.state import first_arrivals, for_each_update
+from hazeline.streaming.state import each_reading_once
 
 WINDOW_KEY = (STATION, "window_start")
 _WINDOW_FIELDS = "station_id bigint, window_start timestamp_ntz, n_readings bigint"
 SUMMARY_SCHEMA = f"{_WINDOW_FIELDS}, sum_aqi double, min_aqi double, max_aqi double"
 SUMS_SCHEMA = ", ".join([_WINDOW_FIELDS, *(f"sum_{n} double, n_{n} bigint" for n in WEATHER)])
+SEEN_SCHEMA = "station_id bigint, ts timestamp_ntz, min_obs_id bigint"
 
 
-def summary_writer(summary: AggregateTable, feed: DataFrame) -> DataStreamWriter:
+def summary_writer(summary: MonthlyAggregates, feed: DataFrame) -> DataStreamWriter:
     """Merge each reading, once, into the index summary of its station and five-hour window."""
 
     def merge(readings: DataFrame, batch_id: int) -> None:
@@ -55,7 +58,7 @@ def summary_writer(summary: AggregateTable, feed: DataFrame) -> DataStreamWriter
         period_start("ts", SLOT).alias("window_start"),
         air_quality_index().alias("aqi"),
     )
-    return for_each_update(first_arrivals(indexed, ["reading_id"], "reading_id"), merge)
+    return each_reading_once(indexed).writeStream.foreachBatch(merge)
 
 
 def stream_five_hour_summary(
@@ -63,7 +66,7 @@ def stream_five_hour_summary(
 ) -> DataFrame:
     """Count, mean and extremes of each station's live index in five-hour windows."""
     job = StreamJob(Workspace(spark, work_dir), "five_hour_summary")
-    summary = AggregateTable(spark, job.path("summary"), SUMMARY_SCHEMA, WINDOW_KEY)
+    summary = MonthlyAggregates(spark, job.path("summary"), SUMMARY_SCHEMA, WINDOW_KEY)
     orders = {"hourly_feed": epoch_micros("received_at")}
     job.replay(data_dir, orders, partial(summary_writer, summary))
     return summary.read().select(
@@ -104,13 +107,24 @@ def window_sums(readings: DataFrame) -> DataFrame:
     )
 
 
-def sliding_writer(sums: AggregateTable, observations: DataFrame) -> DataStreamWriter:
-    """Merge the first row of each station and time into the sums of all its windows."""
+def sliding_writer(
+    sums: MonthlyAggregates, seen: MonthlyAggregates, observations: DataFrame
+) -> DataStreamWriter:
+    """Merge the first row of each station and time into the sums of all its windows.
+
+    ``seen`` remembers the keys. A repeated batch reads it as it was before that batch.
+    """
+
+    @short_lived_tables()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        firsts = materialize(keep_first(batch, KEY, "obs_id"))
+        known = seen.unmerged(months_of(firsts, "ts"), before=batch_id)
+        readings = materialize(with_new_keys(firsts, known))
+        sums.upsert(window_sums(readings), batch_id)
+        seen.upsert(readings.select(*KEY, F.col("obs_id").alias("min_obs_id")), batch_id)
+
     timed = observations.where("ts IS NOT NULL").select(*KEY, "obs_id", *WEATHER)
-    return for_each_update(
-        first_arrivals(timed, KEY, "obs_id"),
-        lambda readings, batch_id: sums.upsert(window_sums(readings), batch_id),
-    )
+    return timed.writeStream.foreachBatch(merge)
 
 
 def stream_sliding_means(
@@ -118,8 +132,9 @@ def stream_sliding_means(
 ) -> DataFrame:
     """Each station's mean weather in three-day windows that start every five hours."""
     job = StreamJob(Workspace(spark, work_dir), "sliding_means")
-    sums = AggregateTable(spark, job.path("sums"), SUMS_SCHEMA, WINDOW_KEY)
-    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(sliding_writer, sums))
+    sums = MonthlyAggregates(spark, job.path("sums"), SUMS_SCHEMA, WINDOW_KEY)
+    seen = MonthlyAggregates(spark, job.path("seen"), SEEN_SCHEMA, KEY)
+    job.replay(data_dir, {"observations": F.col("obs_id")}, partial(sliding_writer, sums, seen))
     return sums.read().select(
         *WINDOW_KEY,
         shift("window_start", RECENT).alias("window_end"),

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazeline.sources import versioned
+from hazeline.sources import published, versioned
 from hazeline.sources.tables import SCHEMAS
 
 
@@ -107,15 +107,21 @@ def files_under(folder):
 @contextmanager
 def stopped_before_commit(path_part, occurrence=1):
     """Stop the enclosed job when it has written to a table, just before that write would count."""
-    create_file, seen = versioned.create_file, []
-
-    def create_or_stop(spark, path):
-        if path_part in path:
-            seen.append(path)
-            if len(seen) == occurrence:
-                raise OSError("stopped on purpose")
-        create_file(spark, path)
-
-    with mock.patch.object(versioned, "create_file", create_or_stop):
-        with pytest.raises(Exception, match="stopped on purpose"):
-            yield
+    seen = []
+
+    def or_stop(commit):
+        def watched(spark, *paths):
+            if path_part in f"{paths[-1]}/":
+                seen.append(paths)
+                if len(seen) == occurrence:
+                    raise OSError("stopped on purpose")
+            commit(spark, *paths)
+
+        return watched
+
+    with (
+        mock.patch.object(versioned, "create_file", or_stop(versioned.create_file)),
+        mock.patch.object(published, "move", or_stop(published.move)),
+        pytest.raises(Exception, match="stopped on purpose"),
+    ):
+        yield

@@ -24,6 +24,8 @@ from hazeline.plans import (
     profiling_sql,
     quality,
     quality_sql,
+    review,
+    review_sql,
     series,
     series_sql,
 )
@@ -90,6 +92,7 @@ SQL = {
     dashboard.dashboard_forecast_cards: dashboard_sql.FORECAST_CARDS,
     dashboard.latest_station_status: dashboard_sql.STATION_STATUS,
     dashboard.health_advice_tips: dashboard_sql.HEALTH_TIPS,
+    review.report_collected_history: review_sql.STORE_REVIEW,
     collection_streams.stream_collect_records: collection_sql.SLOT_RECORDS,
     collection_streams.stream_append_records: collection_streams_sql.APPENDED_RECORDS,
     collection_streams.stream_resume_marks: collection_streams_sql.RESUME_MARKS,

@@ -6,11 +6,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.forecast import outlook
 from hazeline.operators.running import MAX, running_in_slices
+from hazeline.operators.stations import of_touched_stations
 from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
 from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
 from hazeline.sources import sizes
 from hazeline.sources.folders import materialize
+from hazeline.sources.tables import read_table
+from hazeline.sources.workspace import Workspace
 from hazeline.streaming.live import arrival_order
 from tests.support import plan_of, to_pandas
 
@@ -51,6 +55,21 @@ def test_only_the_needed_columns_and_rows_are_read(spark, small_dir):
     assert "PushedFilters: [IsNotNull(ts)]" in plan_of(quality.observation_gaps(spark, small_dir))
 
 
+def test_a_forecast_reads_the_last_months_and_filters_before_it_shuffles(spark, tables, work_dir):
+    days = [(n, 1 + n % 2, datetime(2023, 1, 1) + timedelta(days=n)) for n in range(122)]
+    table = features.current_features(Workspace(spark, work_dir), tables(observations=days))
+    outlooks = outlook(table.last_days())
+    steps = operators(outlooks)
+    assert re.search(r"PartitionFilters: \[ts_month#\d+ IN \(202304,202305\)", plan_of(outlooks))
+    assert "Window" not in steps and steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_a_few_touched_stations_become_a_filter_of_the_scan(spark, small_dir):
+    history = read_table(spark, small_dir, "observations")
+    touched = of_touched_stations(history, spark.range(2, 4).toDF("station_id"))
+    assert "PushedFilters: [In(station_id, [2,3])]" in plan_of(touched)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_within_the_limit(spark, configure, limit, join):
     configure(BROADCAST_BYTES.key, limit)

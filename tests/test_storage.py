@@ -5,6 +5,7 @@ from math import inf, nan
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,12 +207,54 @@ def test_the_dashboard_shows_zeros_for_a_missing_or_damaged_forecast(spark, tabl
         return sorted(shown.select("station_id", "has_forecast", "current_aqi").collect())
 
     assert tiles() == [(1, False, 0), (2, False, 0)]
-    with Workspace(spark, work_dir).forecast_files().commit(full=True) as folder:
-        Path(folder).mkdir(parents=True)
-        # Made up for the test: the second station's line breaks off.
-        Path(folder, "forecast.csv").write_text(
-            "station_id,forecast_date,day_name,aqi_min,aqi_max,temperature,humidity,wind_speed\n"
-            "1,2024-01-31 00:00:00,Today,40,51,20,50,3\n"
-            "2,2024-01-31 00:00:00,Today,4"
-        )
+    files = Workspace(spark, work_dir).forecast_files()
+    today = [(station, datetime(2024, 1, 31), "Today", 10, 20, 20, 50, 3) for station in (1, 2)]
+    lines = spark.createDataFrame(today, files.schema)
+    files.replace(lines)
+    files.upsert(lines.where("station_id = 2").withColumn("aqi_max", F.lit(30)))
+    assert tiles() == [(1, True, 15), (2, True, 20)]
+
+    # Made up for the test: the published files are garbage, and a further one breaks off.
+    for file in Path(files.path).glob("*.csv"):
+        file.write_bytes(b"\xff garbage")
+    assert tiles() == [(1, False, 0), (2, False, 0)]
+    Path(files.path, "forecast.csv").write_text(
+        "station_id,forecast_date,day_name,aqi_min,aqi_max,temperature,humidity,wind_speed\n"
+        "1,2024-01-31 00:00:00,Today,40,51,20,50,3\n"
+        "2,2024-01-31 00:00:00,Today,4"
+    )
     assert tiles() == [(1, True, 45), (2, False, 0)]
+
+
+def test_an_export_replaces_the_last_and_old_versions_expire(spark, tables, work_dir):
+    def export(n_rows):
+        data_dir = tables(observations=[(n, 1) for n in range(n_rows)])
+        archive.export_observations_csv(spark, data_dir, work_dir=work_dir)
+
+    def published_rows():
+        return len(pd.concat(map(pd.read_csv, Path(work_dir, "observations_csv").rglob("*.csv"))))
+
+    export(1)
+    with stopped_before_commit("observations_csv"):
+        export(2)
+    assert published_rows() == 1
+    with stopped_before_commit("observations_csv", occurrence=3):
+        export(3)
+    export(4)
+    assert published_rows() == 4
+
+    workspace = Workspace(spark, work_dir)
+    for _ in range(3):
+        workspace.write_table("report", spark.range(1))
+    expired = [path.removeprefix(work_dir)[:36] for path in workspace.expired(keep=1)]
+    assert expired[0].startswith("/tables/report/0000000001")
+    assert expired[1:] == ["/archive/observations_csv/0000000001"]
+
+
+def test_of_two_csv_files_the_one_with_the_earlier_name_wins(spark, empty_dir, tmp_path):
+    folder = tmp_path / "station_id=7"
+    folder.mkdir()
+    for number in range(8):
+        (folder / f"part-{number}.csv").write_text(f"pm10,timestamp\n{number},2023-05-01 10:00:00")
+    (row,) = archive.backfill_from_archive(spark, empty_dir, csv_dir=str(tmp_path)).collect()
+    assert row.pm10 == 0

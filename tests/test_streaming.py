@@ -1,17 +1,19 @@
 """Streams give the same result however they are cut into batches, stopped or started again."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from hazeline.plans.collection_sql import SLOT_RECORDS
-from hazeline.session import REPLAY_BATCH_ROWS
+from hazeline.session import REPLAY_BATCH_ROWS, STREAM_BATCH_BYTES
+from hazeline.sources import versioned
 from hazeline.sources.tables import read_table
 from hazeline.sources.versioned import Table
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming import collection, collection_sql, live, live_sql, windows, windows_sql
 from hazeline.streaming.replay import StreamJob
-from tests.support import assert_same_rows, run_sql, stopped_before_commit
+from tests.support import assert_same_rows, files_under, run_sql, stopped_before_commit
 
 # Per job: its SQL, the table at whose second write it is stopped, and rows for about three batches.
 INTERRUPTIONS = {
@@ -67,3 +69,39 @@ def test_one_service_may_run_ahead_by_all_of_its_answers(spark, odd_dir, work_di
     assert records.read().isEmpty()
     land("weather_responses")
     assert_same_rows(records.read(), run_sql(odd_dir, SLOT_RECORDS))
+
+
+def test_a_batch_leaves_other_months_unread_and_unwritten(
+    spark, tables, work_dir, configure, monkeypatch
+):
+    def rows(*times):
+        return tables(observations=[(n, 1, ts, 1, 9, 9, 20, 50, 2) for n, ts in enumerate(times)])
+
+    data_dir = rows(datetime(2023, 3, 15), datetime(2023, 6, 15))
+    windows.stream_sliding_means(spark, data_dir, work_dir=work_dir)
+    stream = Path(work_dir, "streams", "sliding_means")
+    # Made up for the test: damaged files, which would fail any batch that opened them.
+    for file in stream.glob("*/202303/*/*.parquet"):
+        file.write_bytes(b"not a table")
+    march = [files_under(stream / table / "202303") for table in ("sums", "seen")]
+
+    configure(STREAM_BATCH_BYTES.key, 1)
+    monkeypatch.setattr(versioned, "MAX_DELTAS", 1)
+    for day in (15, 16):
+        landing = f"{stream}/landing/observations/day-{day}"
+        read_table(spark, rows(datetime(2023, 6, day)), "observations").write.parquet(landing)
+    batches = len(list(stream.glob("checkpoint/commits/[0-9]*")))
+    windows.stream_sliding_means(spark, data_dir, work_dir=work_dir)
+
+    assert len(list(stream.glob("checkpoint/commits/[0-9]*"))) == batches + 2
+    assert all(march) and march == [files_under(stream / t / "202303") for t in ("sums", "seen")]
+    june = Table(spark, f"{stream}/sums/202306", windows.SUMS_SCHEMA)
+    assert len(june.commits()) == 1
+    assert {row.n_readings for row in june.read().collect()} == {1, 2}
+
+
+def test_a_replay_refuses_a_table_that_has_grown(spark, tables, work_dir):
+    collection.stream_resume_marks(spark, tables(observations=[(1, 1)]), work_dir=work_dir)
+    grown = tables(observations=[(1, 1), (2, 1)])
+    with pytest.raises(ValueError, match="land new rows under"):
+        collection.stream_resume_marks(spark, grown, work_dir=work_dir)
