@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import bpe
+from hazeline.llm.chat import format_conversations
 from hazeline.llm.decontamination import find_contamination
 from hazeline.llm.jaccard import jaccard_join
 from hazeline.llm.language_model import LanguageModel
@@ -119,6 +120,11 @@ def likelihood_scores(
     )
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as formatted training sequences, with the spans that the loss counts."""
+    return format_conversations(read(spark, data_dir, "conversations"))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten-word windows of the benchmark, and of which items."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
@@ -149,3 +155,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(spark, docs, data_dir))
     return _verdicts(scored, in_fold(*_QUALITY_FOLD), MIN_QUALITY)
+
+
+JOBS = (
+    similar_documents,
+    licence_report,
+    secret_report,
+    toxicity_scores,
+    token_digests,
+    likelihood_scores,
+    training_chats,
+    contamination_report,
+    nearest_embeddings,
+    quality_scores,
+)
