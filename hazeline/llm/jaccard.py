@@ -9,11 +9,16 @@
    overlap from above, and the pairs that remain are intersected exactly.
 5. The trees that the tiles return are joined into components.
 
-No step can lose a link. Shingles are compared by their 64-bit hashes.
+A large group of near copies is not compared pair by pair. Its slices first meet along a binary
+tree, which takes one tile each and connects most of them. After that, only the sets outside the
+anchor's largest component still have to meet the others.
+
+No step can lose a link between components. Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +30,7 @@ from hazeline.llm.batches import as_binaries, as_lists, offsets_of, per_text, sh
 from hazeline.llm.components import connected_components
 from hazeline.llm.rows import content_key, id_and_text, rows_in, rows_not_in
 from hazeline.llm.shingles import Threshold, fingerprints, frequency_sketch, shingle_sets
-from hazeline.llm.tiles import LINK_FIELDS, link_tile
+from hazeline.llm.tiles import LINK_FIELDS, TILE_COLUMNS, link_tile
 from hazeline.sources.folders import materialize
 from hazeline.sources.sizes import broadcast_if_small
 
@@ -36,20 +41,28 @@ _SET_COLUMNS = ("set_id", "content", "fingerprint", "copies", "n_shingles")
 
 
 def jaccard_join(
-    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, slice_sets: int = SLICE_SETS
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    similarity: float = 0.8,
+    count_links: bool = False,
+    slice_sets: int = SLICE_SETS,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have at least this Jaccard similarity.
 
-    Each row of ``docs`` gets ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    it reaches by links, its own included) and ``n_links`` (the other rows that it links to).
+    Each row of ``docs`` gets ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that
+    it reaches by links, its own included. ``count_links`` adds ``n_links``, the number of other
+    rows that it links to. That needs every pair of different near copies to be compared, so the
+    cost of such a group then grows with the square of its size.
 
     A null or wordless text has no shingles and no links. Repeated rows link to each other. A row
     without an id links like any other; a component of only such rows has a null id. A similarity
     exactly at the threshold links. ``slice_sets`` changes the size of tasks, never the result.
     """
-    return _linked_rows(docs, width, similarity, slice_sets).select(
-        "content.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
-    )
+    rows = _Join.of(docs, width, similarity, slice_sets, count_links).linked_rows()
+    component = F.col("first.doc_id").alias("component_id")
+    joined = rows.select("content.doc_id", "n_shingles", component, "n_links")
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -57,7 +70,8 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float =
 
     Wordless rows link to nothing, so all of them stay. All columns are kept.
     """
-    linked = materialize(_linked_rows(docs, width, similarity, SLICE_SETS).where("n_links > 0"))
+    rows = _Join.of(docs, width, similarity, SLICE_SETS, count_links=False).linked_rows()
+    linked = materialize(rows.where("n_links > 0"))
     is_first = F.col("content") == F.col("first")
     repeated = linked.where(is_first).groupBy("content").count().where("count > 1")
     repeated = materialize(repeated.select("content"))
@@ -67,38 +81,133 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float =
     return kept.union(rows_in(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def _linked_rows(docs: DataFrame, width: int, similarity: float, slice_sets: int) -> DataFrame:
-    """Per row: ``content``, ``n_shingles``, ``n_links`` and its component's ``first`` content."""
-    if width < 1:
-        raise ValueError("a shingle needs at least one word")
-    threshold = Threshold(Fraction(similarity).limit_denominator(10**6))
-    docs = id_and_text(docs)
-    rows = _fold_copies(_sketched_rows(docs, width, threshold))
-    candidates = _candidates(rows.where("row_id = set_id AND n_shingles > 0"))
-    links = materialize(
-        _tiles(docs, _with_anchors(candidates), width, slice_sets)
-        .groupBy("anchor", "low", "high")
-        .applyInArrow(lambda tile: link_tile(tile, threshold), LINK_FIELDS)
-    )
-    roots = connected_components(links.where("parent < node"))
-    linked_sets = materialize(
-        links.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(roots, "node", "left")
-        .join(candidates.select(F.col("set_id").alias("node"), "content"), "node")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    head = _first_of("node")["content"].alias("head")
-    firsts = materialize(linked_sets.groupBy("root").agg(head))
-    facts = materialize(
-        linked_sets.join(firsts, "root").select(F.col("node").alias("set_id"), "n_links", "head")
-    )
-    return rows.join(broadcast_if_small(facts), "set_id", "left").select(
-        "content",
-        "n_shingles",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("head", "first_copy").alias("first"),
-    )
+@dataclass(frozen=True)
+class _Join:
+    """One join of ``docs`` with itself."""
+
+    docs: DataFrame
+    width: int
+    threshold: Threshold
+    slice_sets: int
+    count_links: bool
+
+    @classmethod
+    def of(
+        cls, docs: DataFrame, width: int, similarity: float, slice_sets: int, count_links: bool
+    ) -> _Join:
+        if width < 1:
+            raise ValueError("a shingle needs at least one word")
+        threshold = Threshold(Fraction(similarity).limit_denominator(10**6))
+        return cls(id_and_text(docs), width, threshold, slice_sets, count_links)
+
+    def linked_rows(self) -> DataFrame:
+        """Per row: ``content``, ``n_shingles``, ``n_links`` and its component's ``first`` content.
+
+        Unless links are counted, ``n_links`` has only those that it took to find the components.
+        """
+        rows = _fold_copies(_sketched_rows(self.docs, self.width, self.threshold))
+        members = _with_anchors(_candidates(rows.where("row_id = set_id AND n_shingles > 0")))
+        links, roots = self._links_and_roots(members)
+        linked_sets = materialize(
+            links.groupBy("node")
+            .agg(F.sum("n_links").alias("n_links"))
+            .join(roots, "node", "left")
+            .join(members.select(F.col("set_id").alias("node"), "content"), "node")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
+        head = _first_of("node")["content"].alias("head")
+        firsts = materialize(linked_sets.groupBy("root").agg(head))
+        facts = linked_sets.join(firsts, "root").selectExpr("node AS set_id", "n_links", "head")
+        return rows.join(broadcast_if_small(materialize(facts)), "set_id", "left").select(
+            "content",
+            "n_shingles",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("head", "first_copy").alias("first"),
+        )
+
+    def _links_and_roots(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = members.select("*", F.posexplode("anchors").alias("place", "anchor")).select(
+            *_SET_COLUMNS, "anchor", F.slice("anchors", 1, F.col("place")).alias("earlier_anchors")
+        )
+        sizes = placed.groupBy("anchor").agg(self._slices_for(F.lit(True)).alias("slices"))
+        placed = placed.join(broadcast_if_small(sizes := materialize(sizes)), "anchor")
+
+        own, slices = F.col("slice"), F.col("slices")
+        in_tree = F.array_distinct(F.array(F.floor(own / 2), 2 * own, 2 * own + 1))
+        met = _below(slices) if self.count_links else F.filter(in_tree, lambda one: one < slices)
+        apart = placed.withColumns({"slice": _any_of(slices), "root": F.col("set_id")})
+        links = self._links(apart, met)
+        roots = connected_components(links.where("parent < node"))
+        if self.count_links or sizes.where(slices > 1).isEmpty():
+            return links, roots
+
+        known = placed.where(slices > 1).join(roots.toDF("set_id", "root"), "set_id", "left")
+        further = self._links_beyond_cores(known.withColumn("root", F.coalesce("root", "set_id")))
+        if further is None:
+            return links, roots
+        edges = further.where("parent < node").select("node", "parent").union(roots)
+        return links.union(further), connected_components(edges)
+
+    def _links_beyond_cores(self, known: DataFrame) -> DataFrame | None:
+        """Any links of the sets outside their anchor's core, which is its commonest ``root``."""
+        known, is_outside = materialize(known), F.col("root") != F.col("core")
+        sizes = known.groupBy("anchor", "root").count().groupBy("anchor")
+        cores = materialize(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("core")))
+        layout = materialize(
+            known.join(broadcast_if_small(cores), "anchor")
+            .groupBy("anchor", "core")
+            .agg(
+                self._slices_for(is_outside).alias("outer"),
+                self._slices_for(~is_outside).alias("inner"),
+            )
+            .where("outer > 0")
+        )
+        if layout.isEmpty():
+            return None
+        outer, inner = F.col("outer"), F.col("inner")
+        own = F.when(is_outside, _any_of(outer)).otherwise(outer + _any_of(inner))
+        sliced = known.join(broadcast_if_small(layout), "anchor").withColumn("slice", own)
+        links = self._links(sliced, _below(F.when(is_outside, outer + inner).otherwise(outer)))
+        return None if links.isEmpty() else links
+
+    def _slices_for(self, counts: Column) -> Column:
+        """Aggregate: how many slices the sets take for which ``counts`` holds."""
+        shingles = F.sum(F.when(counts, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(counts) / self.slice_sets, shingles / SLICE_SHINGLES))
+
+    def _links(self, sliced: DataFrame, met: Column) -> DataFrame:
+        """Send each set's shingles to the tiles that its ``slice`` makes with those in ``met``."""
+        width, threshold, count_links = self.width, self.threshold, self.count_links
+
+        def pack(texts: pa.Array) -> dict:
+            sets = shingle_sets(texts, width)
+            edges = offsets_of([shingles.nbytes for shingles in sets])
+            packed = as_binaries(np.concatenate(sets), edges)
+            return {"fingerprint": fingerprints(sets), "shingles": packed}
+
+        packed = per_text("text", "fingerprint binary, shingles binary", lambda: pack)
+        sets = rows_in(self.docs, sliced).select(packed.alias("set"))
+        shingles = sets.select(F.inline(F.array("set"))).dropDuplicates(["fingerprint"])
+        return materialize(
+            sliced.join(shingles, "fingerprint")
+            .withColumn("other", F.explode(met))
+            .select(
+                "anchor",
+                F.least("slice", "other").alias("low"),
+                F.greatest("slice", "other").alias("high"),
+                *TILE_COLUMNS,
+            )
+            .groupBy("anchor", "low", "high")
+            .applyInArrow(lambda tile: link_tile(tile, threshold, count_links), LINK_FIELDS)
+        )
+
+
+def _any_of(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), slices)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _first_of(other: str) -> Column:
@@ -191,37 +300,3 @@ def _with_anchors(candidates: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
     )
     return materialize(candidates.select(*_SET_COLUMNS).join(anchors, "set_id"))
-
-
-def _tiles(docs: DataFrame, members: DataFrame, width: int, slice_sets: int) -> DataFrame:
-    """Each member with its shingles, once for every tile (``anchor``, ``low``, ``high``)."""
-
-    def pack(texts: pa.Array) -> dict:
-        sets = shingle_sets(texts, width)
-        edges = offsets_of([shingles.nbytes for shingles in sets])
-        packed = as_binaries(np.concatenate(sets), edges)
-        return {"fingerprint": fingerprints(sets), "shingles": packed}
-
-    shingles = (
-        rows_in(docs, members)
-        .select(per_text("text", "fingerprint binary, shingles binary", lambda: pack).alias("set"))
-        .select(F.inline(F.array("set")))
-        .dropDuplicates(["fingerprint"])
-    )
-    placed = members.select("*", F.posexplode("anchors").alias("place", "anchor"))
-    load = F.greatest(F.count("*") / slice_sets, F.sum("n_shingles") / SLICE_SHINGLES)
-    slices = materialize(placed.groupBy("anchor").agg(F.ceil(load).alias("slices")))
-    return (
-        placed.join(slices, "anchor")
-        .select(
-            *_SET_COLUMNS,
-            "anchor",
-            "slices",
-            F.slice("anchors", 1, F.col("place")).alias("earlier_anchors"),
-            F.pmod(F.xxhash64("set_id"), "slices").alias("slice"),
-        )
-        .join(shingles, "fingerprint")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("content", "fingerprint", "slices", "other")
-    )

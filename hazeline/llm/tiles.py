@@ -10,6 +10,8 @@ import pyarrow as pa
 from hazeline.llm.batches import offsets_of
 from hazeline.llm.shingles import Threshold
 
+# What a tile needs of each set. Sets with one ``root`` are known to be connected.
+TILE_COLUMNS = ("set_id", "root", "slice", "earlier_anchors", "copies", "n_shingles", "shingles")
 LINK_FIELDS = "node long, parent long, n_links long"
 
 
@@ -41,8 +43,8 @@ def _own_pairs(tile: pa.Table) -> np.ndarray:
     A pair belongs to the smallest anchor that both have. A tile of two slices has the pairs
     across them.
     """
-    slices = tile["slice"].to_numpy()
-    pairs = np.triu(np.ones((len(tile), len(tile)), bool), 1)
+    slices, roots = tile["slice"].to_numpy(), tile["root"].to_numpy()
+    pairs = np.triu(roots[:, None] != roots)
     if tile["low"][0] != tile["high"][0]:
         pairs &= slices[:, None] != slices
     met_earlier = defaultdict(list)
@@ -54,11 +56,12 @@ def _own_pairs(tile: pa.Table) -> np.ndarray:
     return pairs
 
 
-def link_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
+def link_tile(tile: pa.Table, threshold: Threshold, count_links: bool) -> pa.Table:
     """One row for each set that has links here, so pairs never leave the task.
 
     ``parent`` is the smallest set that it reaches inside the tile, and ``n_links`` the number of
-    documents with a set that it links to.
+    documents with a set that it links to. Without ``count_links``, sets that already reach each
+    other are not compared.
     """
     ids, copies, sizes = (tile[name].to_numpy() for name in ("set_id", "copies", "n_shingles"))
     sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
@@ -67,7 +70,7 @@ def link_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
 
     parents, links = ids.copy(), np.zeros(len(ids), np.int64)
     for row in np.flatnonzero(pairs.any(axis=1)):
-        others = np.flatnonzero(pairs[row])
+        others = np.flatnonzero(pairs[row] & (count_links | (parents != parents[row])))
         both = sizes[row] + sizes[others]
         bounds = overlap_bounds(signatures[row], signatures[others], both)
         others = others[threshold.is_reached(bounds, both)]

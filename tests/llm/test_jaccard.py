@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from hazeline.llm import jobs, jobs_sql, tiles
+from hazeline.llm import jaccard, jobs, jobs_sql, tiles
 from hazeline.llm.components import connected_components
 from hazeline.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.texts import ODD_ROWS, edited, prose, spaced_words, unordered
@@ -47,16 +47,35 @@ def mixed_corpus():
 @pytest.mark.parametrize(("width", "similarity", "slice_sets"), [(4, "0.85", 7), (2, "0.5", 256)])
 def test_links_and_components_are_those_of_all_pairs(documents, width, similarity, slice_sets):
     rows = mixed_corpus()
-    found = jaccard_join(
-        documents(rows), width=width, similarity=float(similarity), slice_sets=slice_sets
-    )
+    settings = {"width": width, "similarity": float(similarity), "slice_sets": slice_sets}
+    found = jaccard_join(documents(rows), count_links=True, **settings)
     assert unordered(found.collect()) == brute_force(rows, width, similarity)
 
 
+def test_components_lose_no_link_when_slices_are_tiny(documents):
+    rows = mixed_corpus()
+    found = jaccard_join(documents(rows), width=4, similarity=0.85, slice_sets=1)
+    assert unordered(found.collect()) == unordered(row[:3] for row in brute_force(rows, 4, "0.85"))
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, documents, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *settings):
+        sent.add(len(tile))
+        return tiles.link_tile(tile, *settings)
+
+    monkeypatch.setattr(jaccard, "link_tile", counting)
+    rows = [(n, f"{prose('template', 120)} number{n}") for n in range(2_000)]
+    found = jaccard_join(documents(rows), slice_sets=20).collect()
+    assert {row.component_id for row in found} == {0}
+    assert len(rows) <= sent.value <= 3 * len(rows)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(documents):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
-    found = jaccard_join(documents(rows), width=1, similarity=0.85)
+    found = jaccard_join(documents(rows), width=1, similarity=0.85, count_links=True)
     assert unordered(found.collect()) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)]
 
 
