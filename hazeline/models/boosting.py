@@ -83,7 +83,7 @@ class _Bins:
 def _sum_of_trees(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
     descent, values, total = Descent(nodes), nodes["value"].astype(float), np.zeros(len(x))
     for _, reached in descent.leaves(range(len(descent.roots)), x):
-        total += values.take(reached)
+        total += values[reached]
     return total
 
 
@@ -102,12 +102,12 @@ def _histograms(
 ) -> np.ndarray:
     """For each bin in every leaf of the growing trees, the sum of the residuals and their count."""
     is_leaf = _joined(growing)["child"] == 0
-    sums, bins = np.zeros(is_leaf.sum() * n_bins, complex), block.x.T.astype(int)
+    sums, bins = np.zeros(is_leaf.sum() * n_bins, complex), block.x.T.astype(int, "C")
     starts = np.split((np.cumsum(is_leaf) - 1) * n_bins, np.cumsum(list(map(len, growing))))
     for nodes, start_of, residuals in zip(growing, starts, _after(finished, block).y.T):
         descent, terms = Descent(nodes), residuals + 1j
         for _, reached in descent.leaves(range(len(descent.roots)), block.x):
-            start = start_of.take(reached)
+            start = start_of[reached]
             for own in bins:
                 np.add.at(sums, start + own, terms)
     return sums.view(float)

@@ -79,7 +79,7 @@ class _Ballot:
         for tree, reached in self.descent.leaves(self.trees, as_single(x)):
             for total, settings, values in zip(sums, self.grid, self.values):
                 if tree < settings.trees:
-                    total += values.take(reached)
+                    total += values[reached]
         return sums.T
 
 
@@ -144,7 +144,7 @@ class Forests:
             descent, trees = Descent(top), range(max(settings.trees for settings in grid))
             for batch in batches:
                 descents = descent.leaves(trees, as_single(to_matrix(batch[VECTOR])))
-                wanted = ((np.arange(len(batch)), groves.take(reached)) for _, reached in descents)
+                wanted = ((np.arange(len(batch)), groves[reached]) for _, reached in descents)
                 for grove, own in rows_by_grove(wanted, len(batch)):
                     yield batch.take(own).append_column(PART, pa.array(np.full(len(own), grove)))
 

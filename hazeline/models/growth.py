@@ -68,19 +68,19 @@ class _Frontier:
         place_of = np.full(len(self.top), -1)
         place_of[self.leaves] = np.arange(len(self.leaves))
         for tree, reached in Descent(self.top).leaves(np.unique(self.trees), as_single(block.x)):
-            places, (weights,) = place_of.take(reached), self.rule.weights([tree], block.draws)
+            places, (weights,) = place_of[reached], self.rule.weights([tree], block.draws)
             rows = np.flatnonzero((places >= 0) & (weights > 0))
             if len(rows):
-                yield rows, weights.take(rows), places.take(rows)
+                yield rows, weights[rows], places[rows]
 
     def held(self, block: Block) -> Iterator[tuple[np.ndarray, HeldRows]]:
         """Per tree, the places of the leaves that have rows in the block, and those rows."""
         columns = as_columns(block)
         for rows, weights, places in self.members(block):
-            places, order = np.divmod(np.sort(places << 32 | np.arange(len(rows))), 2**32)
-            starts = np.flatnonzero(np.diff(places, prepend=-1))
-            own = columns.take(rows.take(order), axis=1), weights.take(order)
-            yield places[starts], HeldRows(*own, np.diff(starts, append=len(rows)))
+            order = np.argsort(places.astype(np.min_scalar_type(len(self.leaves))), kind="stable")
+            starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+            own = columns.take(rows[order], axis=1, mode="wrap"), weights[order]
+            yield places[order[starts]], HeldRows(*own, np.diff(starts, append=len(rows)))
 
 
 class _SpreadRows:
@@ -126,7 +126,7 @@ class _SpreadRows:
         def measure(places: np.ndarray, rows: HeldRows) -> list[np.ndarray]:
             sums, cells = rows.histograms(cuts.take(places))
             feature, cell = np.nonzero(sums)
-            node, sums = cells.node[cell], sums[feature, cell]
+            node, sums = cells.nodes()[cell], sums[feature, cell]
             return [places[node], feature, cell - cells.starts[node], sums.real, sums.imag]
 
         left = Window.partitionBy("node", "feature").orderBy("cut")
@@ -181,7 +181,7 @@ def _crowns(
         frontier = _Frontier(rule, top, stems["node"], stems["tree"])
         for block in enlarged(blocks_in(batches)):
             block = block._replace(x=as_single(block.x))
-            wanted = ((rows, grove_of.take(places)) for rows, _, places in frontier.members(block))
+            wanted = ((rows, grove_of[places]) for rows, _, places in frontier.members(block))
             for grove, rows in rows_by_grove(wanted, len(block.y)):
                 own = {"grove": pa.array([grove], pa.int32()), "packed": [pack(block.take(rows))]}
                 yield pa.record_batch(own)

@@ -80,8 +80,8 @@ class Cuts(NamedTuple):
     def take(self, nodes: np.ndarray) -> Cuts:
         return Cuts(*(values.take(nodes, axis=-1) for values in self))
 
-    def cells(self, feature: int, node: np.ndarray, values: np.ndarray) -> np.ndarray:
-        low, scale, shift = (each[feature].take(node) for each in self[1:])
+    def cells(self, feature: int, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        low, scale, shift = (each[feature].repeat(sizes) for each in self[1:])
         return ((values - low) * scale + shift).astype(np.int32)
 
     def thresholds(self, feature: np.ndarray, cut: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -111,7 +111,12 @@ class _Runs:
 
     def __init__(self, sizes: np.ndarray):
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
-        self.node = np.repeat(np.arange(len(sizes)), sizes)
+
+    def each(self, per_node: np.ndarray) -> np.ndarray:
+        return per_node.repeat(self.sizes)
+
+    def nodes(self) -> np.ndarray:
+        return self.each(np.arange(len(self.sizes)))
 
     def fold(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
         return how.reduceat(values, self.starts, axis=-1)
@@ -131,7 +136,8 @@ class HeldRows:
         self.terms = (columns[-1].astype(float) + 1j) * weights
 
     def _reorder(self, rows: np.ndarray, sizes: np.ndarray) -> None:
-        self.columns, self.terms = self.columns.take(rows, axis=1), self.terms.take(rows)
+        # No index ever wraps; that mode merely skips the slow check of the bounds.
+        self.columns, self.terms = self.columns.take(rows, axis=1, mode="wrap"), self.terms[rows]
         self.runs = _Runs(sizes)
 
     def summarize(self) -> Summary:
@@ -142,31 +148,34 @@ class HeldRows:
     def keep(self, nodes: np.ndarray) -> None:
         if len(nodes) < len(self.runs.sizes):
             is_kept = np.bincount(nodes, minlength=len(self.runs.sizes)) > 0
-            self._reorder(np.flatnonzero(is_kept.take(self.runs.node)), self.runs.sizes[nodes])
+            self._reorder(np.flatnonzero(self.runs.each(is_kept)), self.runs.sizes[nodes])
 
     def histograms(self, cuts: Cuts) -> tuple[np.ndarray, _Runs]:
         """Per feature, the sums in the cells of all nodes, and which cells belong to which node."""
-        cells, node = _Runs(cuts.count + 1), self.runs.node
-        sums, first = np.zeros((len(cuts.low), len(cells.node)), complex), cells.starts.take(node)
+        cells = _Runs(cuts.count + 1)
+        sums = np.zeros((len(cuts.low), cells.sizes.sum()), complex)
+        first = self.runs.each(cells.starts.astype(np.int32))
         for feature, values in enumerate(self.columns[:-1]):
-            np.add.at(sums[feature], first + cuts.cells(feature, node, values), self.terms)
+            own = first + cuts.cells(feature, self.runs.sizes, values)
+            np.add.at(sums[feature], own.astype(int), self.terms)
         return sums, cells
 
     def best_cuts(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
         sums, cells = self.histograms(cuts)
-        whole = cells.fold(np.add, sums[0])
+        whole, width = cells.fold(np.add, sums[0]), sums.shape[1]
+        # Taking each node's total off the next one's first cell restarts the running sum.
         sums[:, cells.starts[1:]] -= whole[:-1]
-        mean, weight = (whole.real / whole.imag).take(cells.node), whole.imag[cells.node]
+        mean, weight = cells.each(whole.real / whole.imag), cells.each(whole.imag)
         found = gains(sums.cumsum(axis=1, out=sums), mean, weight)
-        peaks = found == cells.fold(np.maximum, found.max(axis=0)).take(cells.node)
+        peaks = np.flatnonzero(found == cells.each(cells.fold(np.maximum, found.max(axis=0))))
         first_peak = np.full(len(whole), found.size)
-        places = np.flatnonzero(peaks)
-        np.minimum.at(first_peak, cells.node.take(places % len(cells.node)), places)
-        return first_peak // len(cells.node), first_peak % len(cells.node) - cells.starts
+        np.minimum.at(first_peak, cells.nodes()[peaks % width], peaks)
+        return first_peak // width, first_peak % width - cells.starts
 
     def split(self, feature: np.ndarray, threshold: np.ndarray) -> None:
-        node, order = self.runs.node, np.arange(len(self.terms))
-        exceeds = self.columns.take(feature.take(node) * len(node) + order) > threshold.take(node)
+        order = np.arange(len(self.terms))
+        values = self.columns.ravel()[self.runs.each(feature * len(order)) + order]
+        exceeds = values > self.runs.each(threshold)
         n_right = self.runs.fold(np.add, exceeds)
         sizes = np.column_stack([self.runs.sizes - n_right, n_right]).ravel()
         is_right = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)

@@ -89,7 +89,7 @@ def pruned_values(nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarr
     answering = np.arange(len(nodes))
     answering[children] = parents
     for _ in range(int(nodes["depth"].max()).bit_length()):
-        answering = answering.take(answering)
+        answering = answering[answering]
     return nodes["value"][answering].astype(float)
 
 
@@ -98,7 +98,8 @@ class Descent:
 
     def __init__(self, nodes: np.ndarray):
         self.roots = np.flatnonzero(nodes["depth"] == 0)
-        self.is_split = nodes["child"] > 0
+        # Rows that have arrived are set aside only after so many steps.
+        self.is_split, self.stride = nodes["child"] > 0, min(nodes["depth"].max(initial=0), 5)
         self.left = np.arange(len(nodes)) + nodes["child"]
         self.feature, self.threshold = nodes["feature"].astype(int), nodes["threshold"].copy()
 
@@ -110,14 +111,13 @@ class Descent:
             yield from zip(some, self._descend(self.roots[some], x))
 
     def _descend(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
-        reached = np.repeat(roots, len(x))
+        reached, values = np.repeat(roots, len(x)), x.ravel()
         moving, at = np.arange(len(reached)), reached
         start = np.tile(np.arange(len(x)) * x.shape[1], len(roots))
         while len(moving):
-            for _ in range(3):
-                exceeds = x.take(start + self.feature.take(at)) > self.threshold.take(at)
-                at = self.left.take(at) + exceeds
+            for _ in range(self.stride):
+                at = self.left[at] + (values[start + self.feature[at]] > self.threshold[at])
             reached[moving] = at
-            onward = np.flatnonzero(self.is_split.take(at))
-            moving, at, start = moving.take(onward), at.take(onward), start.take(onward)
+            onward = np.flatnonzero(self.is_split[at])
+            moving, at, start = moving[onward], at[onward], start[onward]
         return reached.reshape(len(roots), len(x))
