@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.columns import KEY, MEASURES
+from hazeline.columns import KEY, MEASURES, STATION
 from hazeline.functions.clock import instant
 from hazeline.operators.cleaning import nans_to_nulls
 from hazeline.operators.dedup import keep_first, with_new_keys
 from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.monthly import MonthlyTable, months_of
 from hazeline.sources.tables import MEASURE_FIELDS
+from hazeline.sources.versioned import Table
 
 # Where a row came from: the initial history, the queue, the backlog collector or a CSV archive.
 STORED, INCOMING, COLLECTED, ARCHIVED = "stored", "incoming", "collected", "archived"
@@ -22,6 +23,7 @@ _SCHEMA = (
     f"origin string, source_id bigint, station_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}, "
     "added_at timestamp_ntz, commit_no int"
 )
+_ENDS_SCHEMA = "station_id bigint, ts timestamp_ntz, n_readings bigint"
 
 
 class _ByStation(MonthlyTable):
@@ -40,6 +42,7 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = _ByStation(spark, path, _SCHEMA)
+        self.saved_ends = Table(spark, f"{path}/ends", _ENDS_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,8 +53,21 @@ class ObservationStore:
 
     def added_since(self, commit_no: int) -> DataFrame:
         """The readings of later commits. The initial history is not among them, even after 0."""
-        later = [commit for commit in self.table.commits() if commit.number > commit_no]
-        return self.table.scan(later).where(F.col("origin") != STORED).where("ts IS NOT NULL")
+        return self._after(commit_no).where(F.col("origin") != STORED).where("ts IS NOT NULL")
+
+    def _after(self, commit_no: int) -> DataFrame:
+        return self.table.scan([c for c in self.table.commits() if c.number > commit_no])
+
+    def series_ends(self) -> DataFrame:
+        """Each station's latest ``ts`` and ``n_readings``, from the last save and later rows."""
+        later = self._after(self.saved_ends.last_commit()).selectExpr(*KEY, "int(ts IS NOT NULL)")
+        both = self.saved_ends.read().union(later).groupBy(STATION)
+        return both.agg(F.max("ts").alias("ts"), F.sum("n_readings").alias("n_readings"))
+
+    def save_series_ends(self) -> None:
+        """Write the :meth:`series_ends`, unless they are saved as they are."""
+        if self.saved_ends.last_commit() < self.table.last_commit():
+            self.saved_ends.replace(self.series_ends(), self.table.last_commit())
 
     def create_from(self, observations: DataFrame) -> None:
         """Start a store that does not exist yet with this history."""

@@ -89,7 +89,8 @@ class Workspace:
 
         of_streams = inside(inside([self.path("streams")]))
         named = inside([self.path("models"), self.path("tables"), *inside([self.path("features")])])
-        tables = self.path("observations"), *named, *of_streams, *inside(of_streams)
+        store = self.observation_store()
+        tables = store.table.path, store.saved_ends.path, *named, *of_streams, *inside(of_streams)
         superseded = [VersionedFolder(self.spark, path).obsolete() for path in tables]
         for archive in inside([self.path(_ARCHIVE)]):
             superseded.append([p for p in inside([archive]) if p.rpartition("/")[2].isdigit()])

@@ -133,6 +133,9 @@ def test_collecting_resumes_where_the_store_ends(spark, odd_dir, work_dir):
     assert collect().isEmpty()
     assert files_under(work_dir) == files
 
+    marks = collection.station_high_water_marks(spark, odd_dir, work_dir=work_dir)
+    assert not [name for name in marks.inputFiles() if "ts_month" in name]
+
 
 def test_the_feature_table_is_documented_and_guards_its_key(spark, odd_dir, work_dir):
     expected = run_sql(odd_dir, FEATURE_ROWS)
