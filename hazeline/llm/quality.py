@@ -1,4 +1,4 @@
-"""Judging the quality of texts by the votes of the nearest labelled ones in a latent space.
+"""Rating the quality of texts by the votes of the nearest labelled ones in a latent space.
 
 A text is a bag of terms: its words, and their *shapes*, which keep case and punctuation but not
 the letters, and so carry over between languages. A word that repeats the one before it counts as
@@ -142,10 +142,10 @@ def quality_of(spark: SparkSession, model: QualityModel, text: Column | str = "t
     """The score of a text, from 0 to 1; null and wordless texts resemble no example."""
     shared = share(spark, model)
 
-    def judge(texts: pa.Array) -> dict:
+    def rate(texts: pa.Array) -> dict:
         return {"score": shared.value.votes(latent_vectors(texts, shared.value.basis))}
 
-    return per_text(text, "score double", lambda: judge)["score"]
+    return per_text(text, "score double", lambda: rate)["score"]
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -170,7 +170,7 @@ class ToxicityModel:
         weights = np.append((1 + np.log(counts)) * self.idf[list(terms)], 1)
         return np.array([*terms, len(self.terms)]), weights / math.sqrt(weights @ weights)
 
-    def judge(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[tuple]]:
+    def rate(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[tuple]]:
         """The score of a text with these terms, and its nearest examples."""
         if self.index is None:
             return 0.5, []
@@ -261,17 +261,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = share(docs.sparkSession, model)
 
-    def judge_all(texts: pa.Array) -> dict:
+    def rate_all(texts: pa.Array) -> dict:
         own, numbers = shared.value, {}
         found = term_counts(texts, own.terms)
         bags = zip(*(map(tuple, column.to_pylist()) for column in found.values()))
         places = [numbers.setdefault(bag, len(numbers)) for bag in bags]
-        scores, evidence = zip(*(own.judge(*bag) for bag in numbers))
+        scores, evidence = zip(*(own.rate(*bag) for bag in numbers))
         return {
             "score": np.array(scores)[places],
             "terms": as_lists(own.terms.take(found["terms"].values), found["terms"].offsets),
             "evidence": pa.array(evidence, _EVIDENCE_TYPE).take(places),
         }
 
-    verdict = per_text("text", _FIELDS, lambda: judge_all).alias("verdict")
+    verdict = per_text("text", _FIELDS, lambda: rate_all).alias("verdict")
     return id_and_text(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
