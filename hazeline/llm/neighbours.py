@@ -3,6 +3,9 @@
 Every vector is filed in a cell, and cells are laid out in shards of bounded size; a crowded cell
 spreads over several. A query visits cells, nearest first, until they hold its budget of entries.
 It is then sent to the shards of those cells, whose entries are reranked on the original vectors.
+
+Equal vectors tie for every query, and ties go to the smaller id. So a search for ``k`` neighbours
+need not rerank more than ``k + 1`` of them, however many copies there are.
 """
 
 from __future__ import annotations
@@ -14,17 +17,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import as_lists, offsets_of, share
 from hazeline.llm.codebooks import Codebooks
+from hazeline.operators.dedup import top_rows
 from hazeline.sources.folders import materialize
+from hazeline.sources.sizes import broadcast_if_small
 
+SHARD_ROWS = 8_192
 # Codebooks are sized for about this many entries per cell, up to this many centroids each.
 _CELL_ROWS, _MAX_CENTROIDS = 32, 1_024
 # A task reranks for about this many queries, and multiplies so many of them at once.
 _TASK_QUERIES, _BLOCK_QUERIES = 4_096, 128
+# Where there is too little work to fill the cores, tasks are made smaller, down to so many rows.
+_MIN_TASK_ROWS = 256
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -50,6 +58,12 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
+def _task_rows(table: DataFrame, n_rows: int, most: int) -> int:
+    """How many of a table's ``n_rows`` a task should get, for work that is heavy per row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(most, max(_MIN_TASK_ROWS, math.ceil(n_rows / (2 * cores))))
+
+
 def _hash_sample(vectors: DataFrame, n_rows: int, size: int) -> pa.Table:
     """At most ``size`` of the ``n_rows`` vectors; few more than that are sorted to find them."""
     place = F.pmod(F.xxhash64("vec_id"), F.lit(2**48)) / 2**48
@@ -134,15 +148,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """A written table of ``entries``, with ``vec_id``, ``embedding``, ``cell`` and ``shard``."""
+    """A written table of ``entries``, with ``vec_id``, ``embedding`` and ``cell``."""
 
     entries: DataFrame
-    layout: Layout
+    codebooks: Codebooks
+    width: int
 
     @classmethod
-    def build(
-        cls, embeddings: DataFrame, *, sample_rows: int = 16_384, shard_rows: int = 8_192
-    ) -> MultiIndex:
+    def build(cls, embeddings: DataFrame, *, sample_rows: int = 16_384) -> MultiIndex:
         """Index all :func:`usable_vectors`, with codebooks fitted on at most ``sample_rows``.
 
         Shorter vectors count as padded with zeros. An empty table gives an empty index.
@@ -160,22 +173,17 @@ class MultiIndex:
                 cells = shared.value.cells_of(_matrix(batch, width))
                 yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
-        filed = materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, cell int"))
-        counted = filed.groupBy("cell").count().toArrow()
-        sizes = np.zeros(codebooks.n_cells, np.int64)
-        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        edges = share(embeddings.sparkSession, offsets_of(sizes))
-
-        @F.arrow_udf("long")
-        def shard_of(cells: pa.Array, salts: pa.Array) -> pa.Array:
-            first, beyond = edges.value[cells.to_numpy()], edges.value[cells.to_numpy() + 1]
-            return pa.array((first + salts.to_numpy() % (beyond - first)) // shard_rows)
-
-        entries = filed.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-        return cls(entries, Layout(codebooks, width, offsets_of(sizes), shard_rows))
+        filed = vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, cell int")
+        return cls(materialize(filed), codebooks, width)
 
     def search(
-        self, queries: DataFrame, k: int, *, recall: float = 0.97, trial_queries: int = 200
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        recall: float = 0.97,
+        trial_queries: int = 200,
+        shard_rows: int = SHARD_ROWS,
     ) -> DataFrame:
         """The ``k`` nearest entries found for each usable query, leaving out its own id.
 
@@ -183,12 +191,43 @@ class MultiIndex:
         precision. Ties go to the smaller id. The budget is the smallest with which a sample of at
         most ``trial_queries`` finds the share ``recall`` of its brute-force neighbours.
         """
+        shards, queries = self.shards(k, shard_rows), materialize(usable_vectors(queries))
+        trial = _hash_sample(queries, queries.count(), trial_queries)
+        return shards.search(queries, shards.budget_for(trial, recall))
+
+    def shards(self, k: int, shard_rows: int = SHARD_ROWS) -> Shards:
+        """Every entry that can be among ``k`` nearest, in shards of up to about ``shard_rows``."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = materialize(usable_vectors(queries))
-        trial = _hash_sample(queries, queries.count(), trial_queries)
-        budget, width = self.budget_for(trial, k, recall), self.layout.width
-        layout = share(queries.sparkSession, self.layout)
+        first_copies = top_rows(self.entries, ["cell", "embedding"], ["vec_id"], k + 1)
+        entries = materialize(first_copies.drop("place"))
+        counted = entries.groupBy("cell").count().toArrow()
+        sizes = np.zeros(self.codebooks.n_cells, np.int64)
+        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        edges = share(entries.sparkSession, offsets_of(sizes))
+        shard_rows = _task_rows(entries, sizes.sum(), shard_rows)
+
+        @F.arrow_udf("long")
+        def shard_of(cells: pa.Array, salts: pa.Array) -> pa.Array:
+            first, beyond = edges.value[cells.to_numpy()], edges.value[cells.to_numpy() + 1]
+            return pa.array((first + salts.to_numpy() % (beyond - first)) // shard_rows)
+
+        layout = Layout(self.codebooks, self.width, offsets_of(sizes), shard_rows)
+        placed = entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
+        return Shards(placed, layout, k)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """The ``entries`` of an index with their ``shard``, ready for searches of ``k`` neighbours."""
+
+    entries: DataFrame
+    layout: Layout
+    k: int
+
+    def search(self, queries: DataFrame, budget: int) -> DataFrame:
+        """Each query's nearest among the ``budget`` or more entries of its nearest cells."""
+        layout, width, k = share(queries.sparkSession, self.layout), self.layout.width, self.k
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -200,21 +239,25 @@ class MultiIndex:
             return pa.Table.from_batches(found, _FOUND_SCHEMA)
 
         fields = f"{queries.schema.toDDL()}, shard long, cells array<int>"
-        requests = materialize(queries.mapInArrow(route, fields))
+        n_queries = queries.count()
+        dealt = queries.repartition(n_queries // _task_rows(queries, n_queries, _TASK_QUERIES) + 1)
+        requests = materialize(dealt.mapInArrow(route, fields))
         tasks = F.ceil(F.count("*") / _TASK_QUERIES).alias("tasks")
         load = materialize(requests.groupBy("shard").agg(tasks))
-        own_task = F.pmod(F.xxhash64("vec_id"), "tasks")
-        asked = requests.join(load, "shard").withColumn("task", own_task)
-        every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
-        offered = self.entries.join(load, "shard").withColumn("task", every_task)
-        met = asked.drop("tasks").groupBy("shard", "task").cogroup(
-            offered.drop("tasks").groupBy("shard", "task")
-        )
-        return _ranked(met.applyInArrow(answer, _FOUND), k)
+        (n_tasks,) = load.agg(F.sum("tasks")).first()
+
+        def by_task(rows: DataFrame, task: Column) -> GroupedData:
+            placed = rows.join(broadcast_if_small(load), "shard").withColumn("task", task)
+            spread = placed.drop("tasks").repartition(2 * (n_tasks or 1), "shard", "task")
+            return spread.groupBy("shard", "task")
+
+        asked = by_task(requests, F.pmod(F.xxhash64("vec_id"), "tasks"))
+        offered = by_task(self.entries, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        return _ranked(asked.cogroup(offered).applyInArrow(answer, _FOUND), k)
 
-    def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
+    def brute_force(self, queries: pa.Table) -> DataFrame:
         """The true neighbours of a few queries, in the form of :meth:`search`."""
-        shared, width = share(self.entries.sparkSession, queries), self.layout.width
+        shared, width, k = share(self.entries.sparkSession, queries), self.layout.width, self.k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -222,9 +265,9 @@ class MultiIndex:
 
         return _ranked(self.entries.drop("shard").mapInArrow(scan, _FOUND), k)
 
-    def budget_for(self, queries: pa.Table, k: int, recall: float) -> int:
+    def budget_for(self, queries: pa.Table, recall: float) -> int:
         """How many entries these queries must visit to find this share of their true neighbours."""
-        true = F.broadcast(self.brute_force(queries, k))
+        true = F.broadcast(self.brute_force(queries))
         homes = self.entries.join(true, "vec_id").select("query_id", "cell").toArrow()
         asking, cells = homes["query_id"].to_numpy(), homes["cell"].to_numpy()
         sizes, needs = np.diff(self.layout.edges), []
@@ -233,4 +276,4 @@ class MultiIndex:
             distances = np.add.outer(*self.layout.codebooks.distances(query)).ravel()
             for home in cells[asking == query_id]:
                 needs.append(sizes @ (distances <= distances[home]) - sizes[home] + 1)
-        return max(int(np.quantile(needs or [0], recall, method="higher")), k + 1)
+        return max(int(np.quantile(needs or [0], recall, method="higher")), self.k + 1)

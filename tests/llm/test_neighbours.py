@@ -41,21 +41,23 @@ def test_clustered_vectors_of_any_length_need_only_part_of_the_index(frame):
     points = (points + 0.2 * draw.normal(size=points.shape)) * draw.uniform(0.5, 2, (6_000, 1))
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     table = frame(vectors.items(), VECTORS)
-    index, queries = MultiIndex.build(table, shard_rows=500), table.where("vec_id % 10 = 0")
+    index, queries = MultiIndex.build(table), table.where("vec_id % 10 = 0")
     expected = brute_force(vectors, range(0, 6_000, 10), 10)
-    assert recall(index.search(queries, 10).collect(), expected) >= 0.9
-    assert index.budget_for(queries.toArrow(), 10, 0.97) < 1_500
+    assert recall(index.search(queries, 10, shard_rows=500).collect(), expected) >= 0.9
+    assert index.shards(10).budget_for(queries.toArrow(), 0.97) < 1_500
 
 
-def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(frame, monkeypatch):
+@pytest.mark.parametrize(("noise", "reranked"), [(0, 406), (1e-3, 600)])
+def test_copies_crowd_no_shard_and_ties_go_to_the_smaller_id(frame, monkeypatch, noise, reranked):
     monkeypatch.setattr(neighbours, "_TASK_QUERIES", 16)
     points = np.random.default_rng(2).normal(size=(600, 9)).astype(np.float32)
-    points[::3] = 2 * points[0]
+    points[::3] = 2 * points[0] + noise * points[::3]
     vectors = dict(enumerate(points.tolist()))
     table = frame(vectors.items(), VECTORS)
-    index = MultiIndex.build(table, shard_rows=40)
-    assert max(row["count"] for row in index.entries.groupBy("shard").count().collect()) < 80
-    found = index.search(table.where("vec_id % 10 = 0"), 5, recall=1).collect()
+    index = MultiIndex.build(table)
+    sizes = [size for _, size in index.shards(5, 40).entries.groupBy("shard").count().collect()]
+    assert max(sizes) < 80 and sum(sizes) == reranked and index.entries.count() == 600
+    found = index.search(table.where("vec_id % 10 = 0"), 5, recall=1, shard_rows=40).collect()
     assert unordered(found) == unordered(brute_force(vectors, range(0, 600, 10), 5))
 
 
