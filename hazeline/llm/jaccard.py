@@ -3,7 +3,7 @@
 1. Documents with equal sets are folded into one set with a number of copies.
 2. Each set is filed under its rarest shingles, enough of them that linked sets share several.
    Sets that share too few keys with anyone, which is most of a corpus, are done here.
-3. The sets of one key and size band form a block. Blocks with the same smallest set, their
+3. The sets of one key and size band form a block. Blocks with the same first set, their
    *anchor*, are merged, so that a set travels once per group it resembles and not once per key.
 4. An anchor's sets are cut into tiles of bounded size. In a tile, bitmap signatures bound each
    overlap from above, and the pairs that remain are intersected exactly.
@@ -106,7 +106,8 @@ class _Join:
         Unless links are counted, ``n_links`` has only those that it took to find the components.
         """
         rows = _fold_copies(_sketched_rows(self.docs, self.width, self.threshold))
-        members = _with_anchors(_candidates(rows.where("row_id = set_id AND n_shingles > 0")))
+        candidates = _candidates(rows.where("row_id = set_id AND n_shingles > 0"))
+        members = _with_anchors(candidates, self.threshold)
         links, roots = self._links_and_roots(members)
         linked_sets = materialize(
             links.groupBy("node")
@@ -261,41 +262,49 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
     Linked sets have ``least_keys`` or more in common. So a set can give up that many, less one,
     of its most frequent keys: the rarest one that it shares with a partner is never among them.
+    No partner has the shingles before its first shared key, which leaves ``most_shared``.
     """
-    postings = sets.select("set_id", F.explode("keys").alias("key"))
+    postings = sets.select("set_id", F.posexplode("keys").alias("place", "key"))
     shared = materialize(postings.groupBy("key").count().where("count > 1"))
     rarest_first = (
         postings.join(shared, "key")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared"),
+            F.min("place").alias("unshared"),
+        )
     )
     needed = (F.size("shared") - F.col("least_keys") + 1).cast("int")
+    most_shared = (F.col("n_shingles") - F.col("unshared")).alias("most_shared")
     return materialize(
         sets.join(rarest_first, "set_id")
         .where(needed > 0)
-        .select(*_SET_COLUMNS, "band", F.slice("shared", 1, needed).alias("keys"))
+        .select(*_SET_COLUMNS, "band", most_shared, F.slice("shared", 1, needed).alias("keys"))
     )
 
 
-def _with_anchors(candidates: DataFrame) -> DataFrame:
+def _with_anchors(candidates: DataFrame, threshold: Threshold) -> DataFrame:
     """The candidates that share a block, with the ``anchors`` of their blocks.
 
-    A set is at home in its own size band and visits the one below. A block's anchor is its
-    smallest set at home.
+    A set is at home in its own size band and visits the one below. A block's anchor is the lowest
+    id at home. A set stays out of a block if it has too much of its own to link even to the
+    smallest set there, as do pages that share a long template but are no near copies.
     """
-    filed = candidates.select(
-        "set_id", "keys", F.posexplode(F.array("band", F.col("band") - 1)).alias("away", "band")
-    ).select("set_id", "away", "band", F.explode("keys").alias("key"))
+    bands = F.posexplode(F.array("band", F.col("band") - 1)).alias("away", "band")
+    filed = candidates.select("set_id", "n_shingles", "most_shared", "keys", bands)
+    filed = filed.withColumn("key", F.explode("keys"))
     blocks = materialize(
         filed.groupBy("key", "band")
         .agg(
             F.min(F.when(F.col("away") == 0, F.col("set_id"))).alias("anchor"),
+            F.min("n_shingles").alias("smallest"),
             F.count("*").alias("sets"),
         )
         .where("sets > 1 AND anchor IS NOT NULL")
     )
     anchors = (
         filed.join(blocks, ["key", "band"])
+        .where(threshold.is_reached(F.col("most_shared"), F.col("n_shingles") + F.col("smallest")))
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
     )

@@ -58,7 +58,10 @@ def test_components_lose_no_link_when_slices_are_tiny(documents):
     assert unordered(found.collect()) == unordered(row[:3] for row in brute_force(rows, 4, "0.85"))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, documents, monkeypatch):
+@pytest.mark.parametrize(("own_words", "components", "tiles_per_set"), [(1, 1, 3), (20, 2_000, 0)])
+def test_many_pages_of_one_template_take_linear_work(
+    spark, documents, monkeypatch, own_words, components, tiles_per_set
+):
     sent = spark.sparkContext.accumulator(0)
 
     def counting(tile, *settings):
@@ -66,10 +69,11 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, documents, monkey
         return tiles.link_tile(tile, *settings)
 
     monkeypatch.setattr(jaccard, "link_tile", counting)
-    rows = [(n, f"{prose('template', 120)} number{n}") for n in range(2_000)]
-    found = jaccard_join(documents(rows), slice_sets=20).collect()
-    assert {row.component_id for row in found} == {0}
-    assert len(rows) <= sent.value <= 3 * len(rows)
+    ends = (" ".join(f"{n}-{word}" for word in range(own_words)) for n in range(2_000))
+    pages = documents(enumerate(f"{prose('template', 120)} {end}" for end in ends))
+    found = jaccard_join(pages, slice_sets=20).collect()
+    assert len({row.component_id for row in found}) == components
+    assert 2_000 - components <= sent.value <= 2_000 * tiles_per_set
 
 
 def test_a_similarity_exactly_at_the_threshold_links(documents):
