@@ -40,7 +40,7 @@ GROUP_ROWS = Limit("spark.hazeline.groupRows", 50_000)
 # A written table of at most this many bytes is broadcast to the rows that look something up in it.
 BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 8 * 2**20)
 # A forest's node with at most this many rows is grown on by one task. The trees stay the same.
-TREE_NODE_ROWS = Limit("spark.hazeline.treeNodeRows", 65_536)
+TREE_NODE_ROWS = Limit("spark.hazeline.treeNodeRows", 131_072)
 # The most train points among which one task searches for neighbours.
 NEIGHBOR_REGION_ROWS = Limit("spark.hazeline.neighborRegionRows", 8_192)
 # About the most rows of a stored table that are replayed through a stream in one batch.
