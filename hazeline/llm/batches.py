@@ -16,13 +16,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A chunk holds at most this much text, unless one text alone is longer, and this many rows.
-CHUNK_BYTES, CHUNK_ROWS = 2**21, 2_048
+CHUNK_BYTES, CHUNK_ROWS = 2**20, 2_048
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 # The largest model that is sent to every executor.
 MAX_MODEL_BYTES = 256 * 2**20
 
 
-def text_or_empty(text: Column | str = "text") -> Column:
-    """The text as valid UTF-8, with null as the empty string."""
+def text_for_python(text: Column | str = "text") -> Column:
+    """The text as valid UTF-8, with null as the empty string, to be sent in small batches.
+
+    Every task holds several copies of an Arrow batch outside the heap. So this lowers the
+    session's limit on their size, unless the session has chosen its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -53,7 +61,7 @@ def per_text(
         for texts in chunks(batches):
             yield pa.record_batch(of_chunk(texts)).to_struct_array()
 
-    return compute(text_or_empty(text))
+    return compute(text_for_python(text))
 
 
 @dataclass(frozen=True)

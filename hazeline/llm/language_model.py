@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_or_empty
+from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_for_python
 from hazeline.llm.lattice import Pieces
 from hazeline.llm.rows import id_and_text
 from hazeline.llm.vocabularies import read_piece_scores
@@ -49,7 +49,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield from added_up(held)
 
-    partial = id_and_text(docs).select(text_or_empty()).mapInArrow(count, "word string, n_sum long")
+    texts = id_and_text(docs).select(text_for_python())
+    partial = texts.mapInArrow(count, "word string, n_sum long")
     return partial.groupBy("word").agg(F.sum("n_sum").alias("count"))
 
 

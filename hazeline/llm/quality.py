@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Words, chunks, hashes_of, per_text, share, text_or_empty
+from hazeline.llm.batches import Words, chunks, hashes_of, per_text, share, text_for_python
 from hazeline.llm.rows import id_and_text, labelled_sample
 
 # Terms are hashed into columns: so many for words, so many for shapes, and one for repeats.
@@ -68,7 +68,7 @@ def _latent_basis(examples: DataFrame, dimensions: int) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "product": sums.ravel()[cells]})
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    texts = examples.select(text_or_empty()).coalesce(cores)
+    texts = examples.select(text_for_python()).coalesce(cores)
     partial = texts.mapInArrow(cross_products, "cell long, product double")
     sums = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     lower = np.bincount(sums["cell"].to_numpy(), sums["product"].to_numpy(), _COLUMNS**2)

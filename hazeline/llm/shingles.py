@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from hazeline.llm.batches import Words, as_binaries, chunks, hashes_of, offsets_of, text_or_empty
+from hazeline.llm.batches import Words, as_binaries, chunks, hashes_of, offsets_of, text_for_python
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The frequency sketch has 2**_SKETCH_BITS counters, which are summed in this many slices.
@@ -74,7 +74,7 @@ def frequency_sketch(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"slice": [part], "counts": [counts.tobytes()]})
 
     schema = "slice long, counts binary"
-    partial = docs.select(text_or_empty()).mapInArrow(count, schema)
+    partial = docs.select(text_for_python()).mapInArrow(count, schema)
     sketch = np.zeros((_SKETCH_SLICES, 2**_SKETCH_BITS // _SKETCH_SLICES), np.int64)
     for part, counts in partial.repartition("slice").mapInArrow(add_up, schema).collect():
         sketch[part] = np.frombuffer(counts, np.int64)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_or_empty
+from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_for_python
 from hazeline.llm.block_max import BlockMaxIndex
 from hazeline.llm.rows import id_and_text, labelled_sample
 
@@ -96,7 +96,7 @@ def _shortlist(sample: DataFrame, toxic_share: float) -> pa.Array:
                     yield pa.record_batch({"term": terms.dictionary, **by_label})
 
     listed = (
-        sample.select(text_or_empty(), "label")
+        sample.select(text_for_python(), "label")
         .mapInArrow(count, "term string, toxic long, clean long")
         .where("term != ''")
         .groupBy("term")
