@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_for_python
 from hazeline.llm.block_max import BlockMaxIndex
 from hazeline.llm.rows import id_and_text, labelled_sample
+from hazeline.sources.folders import materialize
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
 # A word also counts under its first so many letters.
 _STEM_LETTERS = (4, 5, 6, 7)
-# The terms of a model are chosen among this many, the most significant.
-_SHORTLIST = 4_096
 # A term is kept if chance would make it this unlikely, as a natural logarithm.
 _MIN_EVIDENCE = 6.0
 # The share of toxic texts that is expected among those with a telling term. It leaves room for
@@ -79,8 +78,8 @@ def _evidence(toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
     return toxic * math.log(for_toxic) + clean * math.log(min(for_clean, 1))
 
 
-def _shortlist(sample: DataFrame, toxic_share: float) -> pa.Array:
-    """The terms that go most significantly with the toxic label, most significant first."""
+def _significant_terms(sample: DataFrame, toxic_share: float) -> pa.Array:
+    """All terms that go significantly with the toxic label, most significant first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +101,10 @@ def _shortlist(sample: DataFrame, toxic_share: float) -> pa.Array:
         .groupBy("term")
         .agg(_evidence(F.sum("toxic"), F.sum("clean"), toxic_share).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .take(_SHORTLIST)
+        .toArrow()
     )
-    return pa.array([row["term"] for row in listed], pa.string())
+    ranked = listed.sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks()
 
 
 def _telling_terms(examples: pa.Table, n_terms: int) -> np.ndarray:
@@ -195,8 +194,10 @@ def fit_toxicity(
 
     The terms' document frequencies are counted over all of ``docs``. The votes are calibrated on
     those that each example gets from the others. Without any example, every text scores one half.
+    Equal texts with the same label count once.
     """
-    sample = labelled_sample(docs, labels, max_examples)
+    copies = labelled_sample(docs, labels, max_examples).groupBy("text", "label")
+    sample = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
     n_toxic, n_examples = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     toxic_share = (n_toxic + 0.5) / (n_examples + 1)
 
@@ -204,7 +205,7 @@ def fit_toxicity(
         bags = sample.select("doc_id", "label", _bag(terms).alias("bag"))
         return bags.select("doc_id", "label", "bag.*").toArrow().sort_by("doc_id")
 
-    listed = _shortlist(sample, toxic_share)
+    listed = _significant_terms(sample, toxic_share)
     terms = listed.take(_telling_terms(counted(listed), len(listed)))
     return _indexed(terms, _idf(docs, terms), counted(terms), neighbours)
 

@@ -11,7 +11,7 @@ from hazeline.llm.block_max import BlockMaxIndex
 from hazeline.llm.quality import QualityModel, fit_quality, score_quality
 from hazeline.llm.rows import labelled_sample
 from hazeline.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.texts import ODD_ROWS, edited, prose, unordered
+from tests.llm.texts import ODD_ROWS, digest, edited, prose, unordered
 
 LABELS = "doc_id long, label int"
 ODD_LABELS = [(9_001, 0), (9_002, 0), (9_003, None), (None, 1), (9_004, 0), (9_004, 0), (77_777, 1)]
@@ -46,6 +46,21 @@ def test_toxicity_rests_on_the_insults_and_not_on_their_company(documents, frame
         assert (row.evidence[0].doc_id % 8 == 0) == bool(row.terms) == (row.doc_id in (1, 2))
 
 
+@pytest.mark.parametrize("edits", [0, 5])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(documents, frame, edits):
+    # Made-up words that share hardly any stems, so that the text has thousands of terms.
+    carrier = " ".join(digest(str(n))[:10] for n in range(1_500))
+    rows = [(n, f"{prose(n, 150)} {INSULTS[n % 3] * (n % 8 == 0)}") for n in range(600)]
+    rows += [(600 + 8 * n, f"{edited(carrier, n, edits)} {INSULTS[0]}") for n in range(300)]
+    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows]
+    model = fit_toxicity(documents(rows), frame(labels, LABELS))
+
+    unseen = [*(f"{prose(insult, 150)} {insult}" for insult in INSULTS), carrier, prose(-1, 150)]
+    scored = sorted(score_toxicity(documents(list(enumerate(unseen))), model).collect())
+    assert all(row.score > 0.9 for row in scored[:3])
+    assert all(row.score < 0.1 and not row.terms for row in scored[3:])
+
+
 def test_quality_votes_are_those_of_the_nearest_vectors():
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(3_000, 6)).astype(np.float32)
