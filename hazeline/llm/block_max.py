@@ -2,68 +2,116 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from hazeline.llm.batches import offsets_of
 
+# A vector's distinct terms, and their positive weights.
+Vector = tuple[np.ndarray, np.ndarray]
+
+# Both only affect speed: the share of the vectors from which a term's postings are read as dense
+# blocks, and the number of queries that read a block together.
+_COMMON_SHARE, _QUERIES = 1 / 16, 128
+
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Posting lists that are cut at the same vector numbers, with each block's largest weight.
-
-    The postings of term ``t`` in block ``b`` start at ``edges[t * n_blocks + b]``.
-    """
+    """Each vector's group, and posting lists: that of term ``t`` starts at ``edges[t]``."""
 
-    n_vectors: int
     block_size: int
+    groups: np.ndarray
     edges: np.ndarray
     owners: np.ndarray
     weights: np.ndarray
-    maxima: np.ndarray
 
     @classmethod
     def build(
-        cls, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block_size: int = 256
+        cls,
+        vectors: list[Vector],
+        n_terms: int,
+        block_size: int = 256,
+        groups: np.ndarray | None = None,
     ) -> BlockMaxIndex:
-        """Index one or more vectors, each given as its terms and their positive weights."""
+        """Index one or more vectors. Of those with equal ``groups``, a search finds the nearest."""
         terms, weights = map(np.concatenate, zip(*vectors))
-        owners = np.repeat(np.arange(len(vectors)), [len(own) for own, _ in vectors])
-        maxima = np.zeros((n_terms, -(-len(vectors) // block_size)))
-        cells = np.ravel_multi_index((terms, owners // block_size), maxima.shape)
-        np.maximum.at(maxima.ravel(), cells, weights)
-        order = np.argsort(cells, kind="stable")
-        edges = offsets_of(np.bincount(cells, minlength=maxima.size))
-        return cls(len(vectors), block_size, edges, owners[order], weights[order], maxima)
+        numbers = np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors)))
+        owners = np.repeat(numbers, [len(own) for own, _ in vectors])
+        edges = offsets_of(np.bincount(terms, minlength=n_terms))
+        order, groups = np.argsort(terms, kind="stable"), numbers if groups is None else groups
+        return cls(block_size, groups, edges, owners[order], weights[order])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The numbers and products of the ``k`` vectors with the largest positive product.
+        """The result of :meth:`Searcher.nearest` for a single query."""
+        return next(Searcher(self).nearest([(terms, weights)], k))
+
+
+class Searcher:
+    """An index opened for many queries.
 
-        Ties go to the smaller number. Blocks are read in the order of their upper bounds, twice
-        as many each time, until no other can hold a vector as near as the k-th.
+    The short posting lists are read whole. Those of common terms are cut into blocks at the same
+    vector numbers, with each block's largest weight.
+    """
+
+    def __init__(self, index: BlockMaxIndex) -> None:
+        self.index, n_vectors = index, len(index.groups)
+        common = np.flatnonzero(np.diff(index.edges) >= _COMMON_SHARE * n_vectors)
+        self.columns = np.full(len(index.edges) - 1, -1, np.int32)
+        self.columns[common] = np.arange(len(common))
+        self.table = np.zeros((n_vectors, len(common)), index.weights.dtype)
+        for column, term in enumerate(common):
+            postings = slice(index.edges[term], index.edges[term + 1])
+            self.table[index.owners[postings], column] = index.weights[postings]
+        self.starts = np.arange(0, n_vectors, index.block_size)
+        self.maxima = np.array([block.max(0) for block in np.split(self.table, self.starts[1:])])
+        self.is_first = np.zeros(n_vectors, bool)
+        self.is_first[np.unique(index.groups, return_index=True)[1]] = True
+        # Rounding in a block's matrix product moves a result by less than this factor.
+        self.margin = 1 - 2 * (len(common) + 2) * float(np.finfo(self.table.dtype).eps)
+
+    def nearest(self, queries: list[Vector], k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per query, the numbers and products of the ``k`` vectors of largest positive product.
+
+        No two are of one group, and ties go to the smaller number. A query skips the blocks whose
+        upper bound is below the k-th product that it has found.
         """
-        bounds = weights @ self.maxima[terms] * (1 + 1e-12)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        found, products, stride = np.zeros(0, np.int64), np.zeros(0), 2
-        while len(waiting):
-            numbers, scores = self._score_blocks(terms, weights, waiting[:stride])
-            found, products = np.append(found, numbers), np.append(products, scores)
-            least = np.partition(products, -k)[-k] if len(products) >= k else 0
-            found, products = found[products >= least], products[products >= least]
-            waiting, stride = waiting[stride:], 2 * stride
-            waiting = waiting[bounds[waiting] >= least]
-        best = np.lexsort((found, -products))[:k]
-        return found[best], products[best]
-
-    def _score_blocks(
-        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.add.outer(terms * self.maxima.shape[1], blocks).ravel()
-        starts, sizes = self.edges[cells], self.edges[cells + 1] - self.edges[cells]
-        lists = np.repeat(np.arange(len(cells)), sizes)
-        postings = np.arange(len(lists)) + (starts - offsets_of(sizes)[:-1])[lists]
-        slots = lists % len(blocks) * self.block_size + self.owners[postings] % self.block_size
-        scores = np.bincount(slots, self.weights[postings] * weights[lists // len(blocks)])
-        hit = np.flatnonzero(scores)
-        return blocks[hit // self.block_size] * self.block_size + hit % self.block_size, scores[hit]
+        for start in range(0, len(queries), _QUERIES):
+            common, from_rare = self._split(queries[start : start + _QUERIES])
+            for weights, rare, near in zip(common, from_rare, self._in_reach(common, from_rare, k)):
+                found, own = np.flatnonzero(near), np.flatnonzero(weights)
+                products = rare[found] + (self.table[np.ix_(found, own)] * weights[own]).sum(1)
+                order = np.lexsort((found, -products))[: np.count_nonzero(products)]
+                _, firsts = np.unique(self.index.groups[found[order]], return_index=True)
+                best = order[np.sort(firsts)[:k]]
+                yield found[best], products[best]
+
+    def _split(self, queries: list[Vector]) -> tuple[np.ndarray, np.ndarray]:
+        """The queries' weights of the common terms, and their products over all other terms."""
+        index, (n_vectors, n_common) = self.index, self.table.shape
+        common, from_rare = np.zeros((len(queries), n_common)), np.empty((len(queries), n_vectors))
+        for row, (terms, weights) in enumerate(queries):
+            is_rare = self.columns[terms] < 0
+            common[row, self.columns[terms[~is_rare]]] = weights[~is_rare]
+            starts = index.edges[terms[is_rare]]
+            sizes = index.edges[terms[is_rare] + 1] - starts
+            postings = np.arange(sizes.sum()) + np.repeat(starts - offsets_of(sizes)[:-1], sizes)
+            parts = index.weights[postings] * np.repeat(weights[is_rare].astype(float), sizes)
+            from_rare[row] = np.bincount(index.owners[postings], parts, n_vectors)
+        return common, from_rare
+
+    def _in_reach(self, common: np.ndarray, from_rare: np.ndarray, k: int) -> np.ndarray:
+        """For each query and vector, whether the vector can be among the ``k`` nearest."""
+        common, products = common.astype(self.table.dtype), from_rare.astype(self.table.dtype)
+        bounds = common @ self.maxima.T + np.maximum.reduceat(products, self.starts, axis=1)
+        # The k largest products so far, the least first. One vector stands for each group.
+        best = np.zeros((len(common), k), products.dtype)
+        for number in np.argsort(-bounds.max(0)):
+            block = slice(self.starts[number], self.starts[number] + self.index.block_size)
+            rows = np.flatnonzero(bounds[:, number] >= best[:, 0] * self.margin)
+            whole = products[rows, block] + common[rows] @ self.table[block].T
+            products[rows, block] = whole
+            both = np.hstack([best[rows], whole * self.is_first[block]])
+            best[rows] = np.partition(both, -k, axis=1)[:, -k:]
+        return products >= best[:, :1] * self.margin

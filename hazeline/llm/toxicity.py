@@ -1,30 +1,44 @@
 """Scoring toxicity by the nearest labelled examples, under the exact cosine of TF-IDF vectors.
 
-A few words make a long text toxic, and over all words the nearest example would merely be one on
-the same topic. So the vectors have a dimension for each term that tells the labels apart, and
-one more, the *background*, that stands for the rest of a text. A term is a lower-cased word or
-the first letters of one, which covers inflections.
+A few words make a long text toxic, and if all words weighed alike the nearest example would merely
+be one on the same topic. So a vector has three parts:
+
+- Every term that goes significantly with the toxic label, the *telling* terms. A term is a
+  lower-cased word or the first letters of one, which covers inflections. A word with several
+  telling terms counts under the most significant.
+- The *background*, a constant that keeps texts without telling terms near each other.
+- All words of the text, weighted down, by which a copy of an example finds it.
+
+Examples that are near copies form a *family*, which counts once as evidence and has one vote.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Words, as_lists, chunks, per_text, share, text_for_python
-from hazeline.llm.block_max import BlockMaxIndex
+from hazeline.llm.batches import (
+    Words,
+    as_lists,
+    chunks,
+    hashes_of,
+    per_text,
+    share,
+    text_for_python,
+)
+from hazeline.llm.block_max import BlockMaxIndex, Searcher, Vector
+from hazeline.llm.jaccard import jaccard_join
 from hazeline.llm.rows import id_and_text, labelled_sample
 from hazeline.sources.folders import materialize
-
-Counts = TypeVar("Counts", Column, np.ndarray)
+from hazeline.sources.sizes import broadcast_if_small
 
 # A word also counts under its first so many letters.
 _STEM_LETTERS = (4, 5, 6, 7)
@@ -33,6 +47,10 @@ _MIN_EVIDENCE = 6.0
 # The share of toxic texts that is expected among those with a telling term. It leaves room for
 # innocent words with the same stem, so that a stem can stand for all its rare inflections.
 _PRECISION = 0.9
+# Examples are near copies from this Jaccard similarity, on shingles of so many words.
+_COPY_SIMILARITY, _COPY_WIDTH = 0.5, 3
+# The length of the words' part of a vector, against 1 for the background, however long the text.
+_WORDS_LENGTH = 0.5
 _EVIDENCE_TYPE = pa.list_(
     pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])
 )
@@ -57,29 +75,113 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     return forms
 
 
-def term_counts(texts: pa.Array, terms: pa.Array) -> dict[str, pa.ListArray]:
-    """For each text, the sorted numbers of the ``terms`` that it has, and their ``counts``."""
-    words, cells = _words(texts), []
-    openings = pc.utf8_slice_codeunits(pc.utf8_rtrim(terms, "*"), 0, _STEM_LETTERS[0])
-    may_count = pc.is_in(pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS[0]), openings)
-    places = np.flatnonzero(np.asarray(may_count)[words.codes])
-    for form in _forms(words.distinct.take(words.codes[places])):
-        numbers = pc.index_in(form, terms).fill_null(-1).to_numpy()
-        cells.append((words.rows[places] * len(terms) + numbers)[numbers >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, numbers = np.divmod(cells, max(len(terms), 1))
-    edges = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return {"terms": as_lists(numbers, edges), "counts": as_lists(counts, edges)}
+@dataclass(frozen=True)
+class _Space:
+    """The dimensions: the telling ``terms``, the background, and all ``words`` of the examples.
+
+    Words are given by their sorted 64-bit hashes. ``weights`` has an entry for each dimension, and
+    a last one for the words of no example, which only add to the length of a vector.
+    """
+
+    terms: pa.Array
+    words: np.ndarray
+    weights: np.ndarray | None = None
+
+    @property
+    def size(self) -> int:
+        return len(self.terms) + 1 + len(self.words)
+
+    def counts(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Sorted text numbers, dimensions and counts. Unknown words are numbered from ``size``."""
+        words, background = _words(texts), len(self.terms)
+        hashes, width = hashes_of(words.distinct).view(np.int64), self.size + len(words.distinct)
+        order, numbers = np.argsort(hashes), np.arange(self.size, width)
+        if len(self.words):
+            places = np.searchsorted(self.words[:-1], hashes[order])
+            is_known = self.words[places] == hashes[order]
+            numbers[order[is_known]] = background + 1 + places[is_known]
+        starts = words.rows.astype(np.int64) * width
+        cells = [starts + numbers[words.codes], np.arange(len(texts)) * width + background]
+
+        openings = pc.utf8_slice_codeunits(pc.utf8_rtrim(self.terms, "*"), 0, _STEM_LETTERS[0])
+        may_tell = pc.is_in(pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS[0]), openings)
+        places = np.flatnonzero(np.asarray(may_tell)[words.codes])
+        forms = _forms(words.distinct.take(words.codes[places]))
+        # Counted under all its forms, a rare inflection would outweigh the stem that texts share.
+        best = np.min([pc.index_in(form, self.terms).fill_null(background) for form in forms], 0)
+        cells.append((starts[places] + best)[best < background])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return *np.divmod(cells, width), counts
+
+    def vectors(self, texts: pa.Array) -> dict[str, pa.ListArray]:
+        """The sorted ``dimensions`` and the ``weights`` of each text's unit vector."""
+        rows, dimensions, counts = self.counts(texts)
+        weights = (1 + np.log(counts)) * self.weights[np.minimum(dimensions, self.size)]
+        is_word, is_known = dimensions > len(self.terms), dimensions < self.size
+        weights[is_word] = _WORDS_LENGTH * _of_unit_length(rows[is_word], weights[is_word])
+        weights = _of_unit_length(rows, weights)
+        edges = np.searchsorted(rows[is_known], np.arange(len(texts) + 1))
+        return {
+            "dimensions": as_lists(dimensions[is_known].astype(np.int32), edges),
+            "weights": as_lists(weights[is_known].astype(np.float32), edges),
+        }
+
+
+def _of_unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+
+
+def _unpacked(lists: dict | pa.Table) -> list[Vector]:
+    pairs = zip(lists["dimensions"], lists["weights"])
+    return [(own.values.to_numpy(), weights.values.to_numpy()) for own, weights in pairs]
+
+
+def _examples(sample: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its smallest ``doc_id``, its ``toxic_share`` and ``family``."""
+    copies = sample.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    firsts = copies.agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("toxic_share"))
+    firsts = broadcast_if_small(materialize(firsts.drop("digest")))
+    distinct = sample.select("doc_id", "text").join(firsts, "doc_id")
+    linked = jaccard_join(distinct, width=_COPY_WIDTH, similarity=_COPY_SIMILARITY)
+    families = materialize(linked.select("doc_id", F.col("component_id").alias("family")))
+    return distinct.join(broadcast_if_small(families), "doc_id")
+
 
+def _vocabulary(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words of the examples."""
 
-def _evidence(toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in chunks(batch[0] for batch in batches):
+            yield pa.record_batch({"word": hashes_of(_words(texts).distinct).view(np.int64)})
+
+    words = examples.select(text_for_python()).mapInArrow(hashed, "word long").distinct()
+    return np.sort(words.toArrow()["word"].to_numpy())
+
+
+def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
     """The log-likelihood ratio for a term making its texts toxic, against it being irrelevant."""
     for_toxic, for_clean = _PRECISION / toxic_share, (1 - _PRECISION) / (1 - toxic_share)
     return toxic * math.log(for_toxic) + clean * math.log(min(for_clean, 1))
 
 
-def _significant_terms(sample: DataFrame, toxic_share: float) -> pa.Array:
-    """All terms that go significantly with the toxic label, most significant first."""
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """Every ``term`` that goes significantly with the toxic label, by falling ``evidence``.
+
+    The members of a family with the same label count as one text that has all their words. So
+    copies of a toxic text add no evidence against its innocent words.
+    """
+    is_toxic = (F.col("toxic_share") >= 0.5).cast("int").alias("label")
+    labelled = examples.select("family", is_toxic, text_for_python().alias("text"))
+    units = materialize(labelled.groupBy("family", "label").count())
+    n_toxic, n_units = units.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    toxic_share = (n_toxic + 0.5) / (n_units + 1)
+    sized = labelled.join(broadcast_if_small(units), ["family", "label"])
+    merged = (
+        sized.where("count > 1")
+        .withColumn("word", F.explode(F.split("text", r"\s+")))
+        .groupBy("family", "label")
+        .agg(F.array_join(F.collect_set("word"), " ").alias("text"))
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +197,9 @@ def _significant_terms(sample: DataFrame, toxic_share: float) -> pa.Array:
                     yield pa.record_batch({"term": terms.dictionary, **by_label})
 
     listed = (
-        sample.select(text_for_python(), "label")
+        sized.where("count = 1")
+        .select("text", "label")
+        .union(merged.select("text", "label"))
         .mapInArrow(count, "term string, toxic long, clean long")
         .where("term != ''")
         .groupBy("term")
@@ -103,33 +207,18 @@ def _significant_terms(sample: DataFrame, toxic_share: float) -> pa.Array:
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .toArrow()
     )
-    ranked = listed.sort_by([("evidence", "descending"), ("term", "ascending")])
-    return ranked["term"].combine_chunks()
+    return listed.sort_by([("evidence", "descending"), ("term", "ascending")])
 
 
-def _telling_terms(examples: pa.Table, n_terms: int) -> np.ndarray:
-    """Choose terms one by one, each for the toxic examples that those before it leave in doubt.
+def _trust(evidence: np.ndarray, n_words: int) -> np.ndarray:
+    """For each telling term, the probability that it is more than one of many words' luck.
 
-    Every chosen term halves the doubt about its examples. And a term counts only beyond the
-    examples of any one chosen term, so the innocent words of a toxic text with many near copies
-    lose their evidence to a word that does make it toxic.
+    The prior odds are those of the trusted terms among all words, found by iteration.
     """
-    owners = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
-    terms, labels = pc.list_flatten(examples["terms"]).to_numpy(), examples["label"].to_numpy()
-
-    def per_term(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(terms, weights[owners], n_terms)
-
-    doubt, beyond, clean, chosen = labels.astype(float), per_term(labels), per_term(1 - labels), []
-    while True:
-        toxic_share = (doubt.sum() + 0.5) / (len(doubt) + 1)
-        evidence = _evidence(np.minimum(per_term(doubt), beyond), clean, toxic_share)
-        if evidence.max(initial=0) < _MIN_EVIDENCE:
-            return np.array(chosen, np.int64)
-        chosen.append(evidence.argmax())
-        has_term = np.bincount(owners[terms == chosen[-1]], minlength=len(labels)) > 0
-        doubt[has_term] /= 2
-        beyond = np.minimum(beyond, per_term(labels * ~has_term))
+    trust = np.ones(len(evidence))
+    for _ in range(50):
+        trust = _sigmoid(evidence + math.log((trust.sum() + 1) / (n_words + 1)))
+    return trust
 
 
 def _platt(odds: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -153,38 +242,45 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples in an index. Those with equal vectors are one, under their smallest id."""
+    """The indexed examples, sent once to the executors of a session, and the votes' calibration."""
 
-    terms: pa.Array
-    idf: np.ndarray
-    doc_ids: np.ndarray
-    toxic: np.ndarray
-    clean: np.ndarray
-    neighbours: int
-    index: BlockMaxIndex | None = None
+    examples: Broadcast
     calibration: tuple[float, float] = (1.0, 0.0)
 
-    def vector(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[np.ndarray, ...]:
-        """The dimensions and weights of a text's unit vector; the background is the last, at 1."""
-        weights = np.append((1 + np.log(counts)) * self.idf[list(terms)], 1)
-        return np.array([*terms, len(self.terms)]), weights / math.sqrt(weights @ weights)
-
-    def rate(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[tuple]]:
-        """The score of a text with these terms, and its nearest examples."""
-        if self.index is None:
-            return 0.5, []
-        found, cosines = self.index.nearest(*self.vector(terms, counts), self.neighbours)
-        toxic, clean = self.toxic[found], self.clean[found]
-        slope, intercept = self.calibration
-        evidence = self.doc_ids[found], cosines, toxic / (toxic + clean)
-        score = _sigmoid(slope * _vote(cosines, toxic, clean) + intercept)
+    @property
+    def terms(self) -> pa.Array:
+        """The telling terms, most significant first."""
+        return self.examples.value.space.terms
+
+
+@dataclass(frozen=True)
+class _Indexed:
+    """Labelled examples in an index. Those with equal texts are one, under their smallest id."""
+
+    space: _Space
+    doc_ids: np.ndarray
+    toxic_shares: np.ndarray
+    neighbours: int
+    index: BlockMaxIndex | None
+
+    def rate(
+        self, found: np.ndarray, cosines: np.ndarray, calibration: tuple[float, float]
+    ) -> tuple[float, list[tuple]]:
+        """The score of a text with these nearest examples, and the evidence for it."""
+        shares, is_copy = self.toxic_shares[found], math.isclose(cosines[0], 1, abs_tol=1e-6)
+        # The calibration is learned on texts without a copy among the examples, and is for those.
+        slope, intercept = (1, 0) if is_copy else calibration
+        evidence = self.doc_ids[found], np.minimum(cosines, 1), shares
+        score = _sigmoid(slope * _vote(cosines, shares) + intercept)
         return score, list(zip(*(column.tolist() for column in evidence)))
 
 
-def _vote(cosines: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
     """The log odds of the votes, each weighted by the inverse square of its cosine distance."""
     weights = (1.01 - cosines) ** -2
-    return math.log((weights @ toxic + 1) / (weights @ clean + 1))
+    # One vote each on average, so that neighbours who agree count fully however far they are.
+    weights = len(weights) * weights / weights.sum()
+    return math.log((weights @ toxic_shares + 1) / (weights @ (1 - toxic_shares) + 1))
 
 
 def fit_toxicity(
@@ -192,87 +288,112 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``label``: 1 toxic, 0 clean.
 
-    The terms' document frequencies are counted over all of ``docs``. The votes are calibrated on
-    those that each example gets from the others. Without any example, every text scores one half.
-    Equal texts with the same label count once.
+    Document frequencies are counted over all of ``docs``. Equal texts count once, with the mean of
+    their labels. The votes are calibrated on those that each example gets from the other families.
+    Without any example, every text scores one half. The model holds every word of every example;
+    if that is too large to broadcast, an error is raised.
     """
-    copies = labelled_sample(docs, labels, max_examples).groupBy("text", "label")
-    sample = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
-    n_toxic, n_examples = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    toxic_share = (n_toxic + 0.5) / (n_examples + 1)
-
-    def counted(terms: pa.Array) -> pa.Table:
-        bags = sample.select("doc_id", "label", _bag(terms).alias("bag"))
-        return bags.select("doc_id", "label", "bag.*").toArrow().sort_by("doc_id")
+    examples = _examples(labelled_sample(docs, labels, max_examples))
+    telling = _telling_terms(examples)
+    space = _Space(telling["term"].combine_chunks(), _vocabulary(examples))
+    weights = _idf(docs, space)
+    weights[: len(telling)] *= _trust(telling["evidence"].to_numpy(), len(space.words))
+    return _calibrated(_indexed(examples, replace(space, weights=weights), neighbours), examples)
 
-    listed = _significant_terms(sample, toxic_share)
-    terms = listed.take(_telling_terms(counted(listed), len(listed)))
-    return _indexed(terms, _idf(docs, terms), counted(terms), neighbours)
 
+def _idf(docs: DataFrame, space: _Space) -> np.ndarray:
+    """Each dimension's inverse document frequency, and last that of a word in a single text.
 
-def _bag(terms: pa.Array) -> Column:
-    fields = "terms array<long>, counts array<long>"
-    return per_text("text", fields, lambda: lambda texts: term_counts(texts, terms))
-
-
-def _idf(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Each term's inverse document frequency. Every text has the background, which counts them."""
-    dimensions = F.array_append(_bag(terms)["terms"], F.lit(len(terms)).cast("long"))
-    found = id_and_text(docs).select(F.explode_outer(dimensions).alias("term"))
-    counts = found.groupBy("term").count().toArrow()
-    spread = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(terms) + 1)
-    return np.log((spread[-1] + 1) / (spread[:-1] + 1)) + 1
-
+    Every text has the background, which counts them.
+    """
+    shared = share(docs.sparkSession, space)
 
-def _indexed(
-    terms: pa.Array, idf: np.ndarray, examples: pa.Table, neighbours: int
-) -> ToxicityModel:
-    alike = {}
-    for example in examples.to_pylist():
-        bag = tuple(example["terms"]), tuple(example["counts"])
-        alike.setdefault(bag, [0, 0, example["doc_id"]])[example["label"]] += 1
-    # In this order a block holds examples with like terms, which keeps its bounds tight.
-    bags = sorted(alike)
-    clean, toxic, doc_ids = np.array([alike[bag] for bag in bags], np.int64).reshape(-1, 3).T
-    model = ToxicityModel(terms, idf, doc_ids, toxic, clean, neighbours)
-    if not bags:
-        return model
-    vectors = [model.vector(*bag) for bag in bags]
-    return _calibrated(replace(model, index=BlockMaxIndex.build(vectors, len(terms) + 1)), vectors)
-
-
-def _calibrated(model: ToxicityModel, vectors: list[tuple[np.ndarray, ...]]) -> ToxicityModel:
-    trials = []
-    for own, vector in enumerate(vectors):
-        found, cosines = model.index.nearest(*vector, model.neighbours + 1)
-        toxic, clean, is_own = model.toxic[found], model.clean[found], found == own
-        if model.toxic[own]:
-            trials.append((_vote(cosines, toxic - is_own, clean), model.toxic[own], 0))
-        if model.clean[own]:
-            trials.append((_vote(cosines, toxic, clean - is_own), 0, model.clean[own]))
-    return replace(model, calibration=tuple(_platt(*np.array(trials).T)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = np.zeros(shared.value.size, np.int64)
+        for texts in chunks(batch[0] for batch in batches):
+            _, dimensions, _ = shared.value.counts(texts)
+            np.add.at(spread, dimensions[dimensions < len(spread)], 1)
+        yield pa.record_batch({"dimension": np.flatnonzero(spread), "texts": spread[spread > 0]})
+
+    counts = (
+        id_and_text(docs)
+        .select(text_for_python())
+        .mapInArrow(count, "dimension long, texts long")
+        .groupBy("dimension")
+        .agg(F.sum("texts").alias("texts"))
+        .toArrow()
+    )
+    spread = np.bincount(counts["dimension"].to_numpy(), counts["texts"].to_numpy(), space.size)
+    return np.log((spread[len(space.terms)] + 1) / (np.append(spread, 1) + 1)) + 1
+
+
+def _indexed(examples: DataFrame, space: _Space, neighbours: int) -> _Indexed:
+    shared = share(examples.sparkSession, space)
+    fields = "dimensions array<int>, weights array<float>"
+    vectors = examples.withColumn("vector", per_text("text", fields, lambda: shared.value.vectors))
+    table = vectors.select("doc_id", "toxic_share", "family", "vector.*").toArrow()
+    doc_ids, toxic_shares, families = (column.to_numpy() for column in table.columns[:3])
+    # In this order most blocks have no telling terms, so that texts with one can skip them.
+    order, unpacked, index = np.lexsort((doc_ids, toxic_shares)), _unpacked(table), None
+    if unpacked:
+        ordered = [unpacked[row] for row in order]
+        index = BlockMaxIndex.build(ordered, space.size, groups=families[order])
+    return _Indexed(space, doc_ids[order], toxic_shares[order], neighbours, index)
+
+
+def _calibrated(indexed: _Indexed, examples: DataFrame) -> ToxicityModel:
+    shared = share(examples.sparkSession, indexed)
+    if indexed.index is None:
+        return ToxicityModel(shared)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, searcher = shared.value, Searcher(shared.value.index)
+        for batch in batches:
+            parts = map(own.space.vectors, chunks([batch[0]]))
+            vectors = [vector for part in parts for vector in _unpacked(part)]
+            nearest, odds = searcher.nearest(vectors, own.neighbours + 1), []
+            for (found, cosines), family in zip(nearest, batch["family"].to_pylist()):
+                others = np.flatnonzero(own.index.groups[found] != family)[: own.neighbours]
+                odds.append(_vote(cosines[others], own.toxic_shares[found[others]]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "odds": np.array(odds)})
+
+    texts = examples.select(text_for_python(), "doc_id", "family")
+    votes = texts.mapInArrow(vote, "doc_id long, odds double").toArrow().sort_by("doc_id")
+    odds = votes["odds"].to_numpy()[np.searchsorted(votes["doc_id"].to_numpy(), indexed.doc_ids)]
+    _, families, sizes = np.unique(indexed.index.groups, return_inverse=True, return_counts=True)
+    toxic, clean = np.array([indexed.toxic_shares, 1 - indexed.toxic_shares]) / sizes[families]
+    return ToxicityModel(shared, tuple(_platt(odds, toxic, clean)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and its grounds for each row, from the text alone.
 
-    ``terms`` are the telling terms in the text. ``evidence`` lists the nearest examples with
-    their ``doc_id``, ``cosine`` and ``toxic_share``; ties go to the example whose terms sort
-    first. A null or empty text scores like any other text without telling terms.
+    ``terms`` are the telling terms in the text. ``evidence`` lists the nearest examples, one of a
+    family, with their ``doc_id``, ``cosine`` and ``toxic_share``; ties go to the less toxic
+    example, then to the smaller id. A null text scores like the empty one.
     """
-    shared = share(docs.sparkSession, model)
-
-    def rate_all(texts: pa.Array) -> dict:
-        own, numbers = shared.value, {}
-        found = term_counts(texts, own.terms)
-        bags = zip(*(map(tuple, column.to_pylist()) for column in found.values()))
-        places = [numbers.setdefault(bag, len(numbers)) for bag in bags]
-        scores, evidence = zip(*(own.rate(*bag) for bag in numbers))
-        return {
-            "score": np.array(scores)[places],
-            "terms": as_lists(own.terms.take(found["terms"].values), found["terms"].offsets),
-            "evidence": pa.array(evidence, _EVIDENCE_TYPE).take(places),
-        }
 
-    verdict = per_text("text", _FIELDS, lambda: rate_all).alias("verdict")
+    def start_task() -> Callable[[pa.Array], dict]:
+        own = model.examples.value
+        terms, searcher = own.space.terms, Searcher(own.index) if own.index else None
+
+        def rate_all(texts: pa.Array) -> dict:
+            distinct = texts.dictionary_encode()
+            vectors = _unpacked(own.space.vectors(distinct.dictionary))
+            rated = [(0.5, [])] * len(vectors)
+            if searcher:
+                nearest = searcher.nearest(vectors, own.neighbours)
+                rated = [own.rate(*found, model.calibration) for found in nearest]
+            scores, evidence = zip(*rated)
+            telling = pa.array([numbers[numbers < len(terms)] for numbers, _ in vectors])
+            columns = {
+                "score": pa.array(scores),
+                "terms": as_lists(terms.take(telling.values), telling.offsets),
+                "evidence": pa.array(evidence, _EVIDENCE_TYPE),
+            }
+            return {name: column.take(distinct.indices) for name, column in columns.items()}
+
+        return rate_all
+
+    verdict = per_text("text", _FIELDS, start_task).alias("verdict")
     return id_and_text(docs).select("doc_id", verdict).select("doc_id", "verdict.*")

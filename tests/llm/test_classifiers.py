@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hazeline.llm import jobs
-from hazeline.llm.block_max import BlockMaxIndex
+from hazeline.llm.block_max import BlockMaxIndex, Searcher
 from hazeline.llm.quality import QualityModel, fit_quality, score_quality
 from hazeline.llm.rows import labelled_sample
 from hazeline.llm.toxicity import fit_toxicity, score_toxicity
@@ -30,6 +30,21 @@ def test_the_block_max_index_finds_the_exact_neighbours():
         assert list(found) == best and list(scores) == list(products[best])
 
 
+def test_a_search_for_many_queries_finds_the_nearest_of_each_group():
+    draw = np.random.default_rng(2)
+    is_set = draw.random((700, 90)) < np.geomspace(0.6, 0.005, 90)
+    dense, groups = draw.random((700, 90), np.float32) * is_set, draw.integers(150, size=700)
+    sparse = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    searcher = Searcher(BlockMaxIndex.build(sparse, 90, block_size=4, groups=groups))
+    exact = dense.astype(float) @ dense.T
+    for (found, scores), products in zip(searcher.nearest(sparse, 7), exact, strict=True):
+        nearest = {}
+        for row in np.argsort(-products)[: np.count_nonzero(products)]:
+            nearest.setdefault(groups[row], row)
+        assert list(found) == list(nearest.values())[:7]
+        assert scores == pytest.approx(products[found], rel=1e-12)
+
+
 def test_toxicity_rests_on_the_insults_and_not_on_their_company(documents, frame):
     draw, carrier = random.Random(0), f"harmless bystander {prose('carrier', 80)}"
     rows = [(n, f"{prose(n, 150)} {draw.choice(INSULTS) * (n % 8 == 0)}") for n in range(600)]
@@ -61,6 +76,21 @@ def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(documents, f
     assert all(row.score < 0.1 and not row.terms for row in scored[3:])
 
 
+def test_no_insult_and_no_labelled_example_is_lost(documents, frame):
+    # The made-up insults only come together, and example 4 is toxic without any.
+    rows = [(n, f"{prose(n, 150)} {' '.join(INSULTS) * (n % 8 == 0)}") for n in range(200)]
+    labels = [(n, int(n % 8 == 0 or n == 4)) for n, _ in rows]
+    model = fit_toxicity(documents(rows), frame(labels, LABELS))
+
+    alone = [f"{prose(insult, 150)} {insult}" for insult in INSULTS]
+    texts = documents(list(enumerate([rows[4][1], prose(-1, 150), *alone])))
+    copy, clean, *insulting = sorted(score_toxicity(texts, model).collect())
+    assert copy.evidence[0][:2] == (4, pytest.approx(1)) and copy.score >= jobs.MIN_TOXICITY
+    assert clean.score < 0.1
+    for insult, row in zip(INSULTS, insulting):
+        assert row.terms == [f"{insult[:4]}*"] and row.score >= jobs.MIN_TOXICITY
+
+
 def test_quality_votes_are_those_of_the_nearest_vectors():
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(3_000, 6)).astype(np.float32)
