@@ -46,8 +46,12 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents that are linked by a Jaccard similarity of 0.85 on four-word shingles."""
-    return jaccard_join(read(spark, data_dir, "documents"), width=4, similarity=0.85)
+    """Group documents that are linked by a Jaccard similarity of 0.85 on four-word shingles.
+
+    Each document also gets its exact number of links.
+    """
+    docs = read(spark, data_dir, "documents")
+    return jaccard_join(docs, width=4, similarity=0.85, count_links=True)
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,14 @@ def test_a_long_shuffled_path_is_one_component(frame):
     assert dict(roots.collect()) == {**dict.fromkeys(range(1, 200), 0), 501: 500}
 
 
+def test_the_job_counts_every_link(spark, documents, tmp_path):
+    rows = [(n, f"{prose('template', 120)} number{n % 5}") for n in range(6)]
+    rows += [(6, prose("apart", 120)), (7, None)]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.similar_documents(spark, str(tmp_path)).collect())
+    assert [row.n_links for row in found] == [5, 5, 5, 5, 5, 5, 0, 0]
+
+
 def test_the_job_equals_its_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
