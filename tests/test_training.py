@@ -236,6 +236,15 @@ def test_a_forest_does_not_depend_on_sizes_partitions_or_test_rows(
     assert_same_rows(aggregated.predict(data.rows), expected)
 
 
+def test_a_shallow_forest_on_many_rows_sends_none_and_stays_the_same(spark, configure):
+    data, grid = drawn_rows(spark, 70_000), [ForestSettings(3, 5)]
+    handed_over = Forests.fit(data, grid)
+    configure(TREE_NODE_ROWS.key, 8_000)
+    in_place = Forests.fit(data, grid)
+    assert in_place.crowns.isEmpty() and not handed_over.crowns.isEmpty()
+    np.testing.assert_array_equal(fitted(in_place, data)[2], fitted(handed_over, data)[2])
+
+
 def test_every_tree_has_its_own_root_on_all_rows(spark):
     data, grid = drawn_rows(spark, 70_000), [ForestSettings(30, 1), ForestSettings(1, 1)]
     sampled, randomised = (Forests.fit(data, grid, random_cuts=kind) for kind in (False, True))
