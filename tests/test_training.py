@@ -3,12 +3,13 @@
 import math
 from dataclasses import replace
 from datetime import datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from hazeline.columns import FEATURES, KEY
-from hazeline.models import families, passes, regions
+from hazeline.models import families, passes, regions, svr
 from hazeline.models.boosting import BoostedTrees, BoostingSettings
 from hazeline.models.data import TrainingData
 from hazeline.models.forests import Forests, ForestSettings
@@ -347,6 +348,23 @@ def test_kernel_svr_reaches_the_objective_of_a_solver_on_the_full_kernel(odd):
         assert bound <= objective <= 1.01 * bound
 
 
+def test_costly_normal_equations_give_way_to_gradients_with_as_good_a_fit(spark, monkeypatch):
+    data, s = drawn_rows(spark, 4_000), svr.SvrSettings("radial", 10.0, 0.2, landmarks=24)
+
+    def objective():
+        model = KernelSvr.fit(data, [s])
+        (_, y, predicted), weights = fitted(model, data), model.coefficients[0][1:]
+        norm = weights @ kernel_matrix(s.kernel, model.landmarks, model.landmarks) @ weights
+        return norm / 2 + s.c * np.maximum(np.abs(y - predicted[:, 0]) - s.epsilon, 0).sum()
+
+    by_equations = objective()
+    monkeypatch.setattr(svr, "COSTLY_PRODUCTS", 0)
+    watched = mock.patch.object(passes.Shards, "sum", autospec=True, side_effect=passes.Shards.sum)
+    with watched as sums:
+        assert objective() == pytest.approx(by_equations, rel=1e-3)
+    assert [call.args[1].func for call in sums.call_args_list].count(svr._normal_equations) == 3
+
+
 def test_kernel_svr(usual):
     result = usual.run(training.train_kernel_svr)
     assert list(result.kernel) == ["radial", "cubic", "sigmoid"]
