@@ -5,7 +5,7 @@ import pytest
 
 from hazeline.models.passes import Block, summable
 from hazeline.models.splitting import HeldRows, SplitRule, as_columns
-from hazeline.models.trees import Descent, as_single, prune, pruned_values
+from hazeline.models.trees import Descent, as_single, compress, expand, prune, pruned_values
 
 both_kinds = pytest.mark.parametrize("random_cuts", [False, True])
 
@@ -103,6 +103,16 @@ def test_pruning_gives_the_tree_that_the_stricter_limits_grow(sample, max_depth,
     np.testing.assert_array_equal(values[leaves(full, 2, x)], expected)
 
 
+@pytest.mark.parametrize("n_rows", [1, 60])
+def test_compressed_trees_answer_the_same_in_a_fraction_of_the_bytes(sample, n_rows):
+    x, y = sample
+    weights = 1 + np.random.default_rng(3).poisson(1, (100, n_rows))
+    nodes = np.concatenate([grow(x, y, batch, 10) for batch in np.split(weights, 2)])
+    packed = compress(nodes, 100)
+    assert len(packed) < nodes.nbytes / 8
+    np.testing.assert_array_equal(answers(expand(packed), 100, x), answers(nodes, 100, x))
+
+
 def test_bootstrap_samples_are_independent_poisson_counts_and_never_empty():
     rule, draws = rule_for(50), np.arange(20_000, dtype=np.uint64)
     weights = rule.weights(range(50), draws)
