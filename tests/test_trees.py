@@ -3,9 +3,19 @@
 import numpy as np
 import pytest
 
+from hazeline.models.boosting import _histograms
 from hazeline.models.passes import Block, summable
 from hazeline.models.splitting import HeldRows, SplitRule, as_columns
-from hazeline.models.trees import Descent, as_single, compress, expand, prune, pruned_values
+from hazeline.models.trees import (
+    Descent,
+    as_single,
+    compress,
+    expand,
+    new_leaves,
+    prune,
+    pruned_values,
+    split_leaves,
+)
 
 both_kinds = pytest.mark.parametrize("random_cuts", [False, True])
 
@@ -119,3 +129,11 @@ def test_bootstrap_samples_are_independent_poisson_counts_and_never_empty():
     assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.01)
     assert np.abs(np.corrcoef(weights) - np.eye(50)).max() < 0.04
     assert rule.for_draws(draws[:1]).weights(range(50), draws[:1]).all()
+
+
+def test_boosting_counts_all_blocks_of_a_shard_into_one_histogram():
+    root = new_leaves([0])
+    stump = split_leaves(root, np.array([0]), np.array([0]), np.array([0]))
+    block = Block(np.array([[0], [1], [1]], np.uint16), np.array([[1.0], [2.0], [4.0]]), None)
+    (sums,) = _histograms(2, [new_leaves([])], [[stump, root]], iter([block, block]))
+    assert list(sums.view(complex)) == [2 + 2j, 0, 0, 12 + 4j, 2 + 2j, 12 + 4j]
