@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazeline.operators.skew import shuffle_by
 from hazeline.session import GROUP_ROWS
 from hazeline.sources.folders import materialize
 
@@ -104,7 +105,8 @@ def running_in_slices(
         *(fold.over_window(F.col(n), earlier_slices).alias(f"_carried_{n}") for n in values),
     )
     earlier_rows = ordering.earlier(slice_key, ordering.columns)
-    inside = sliced.withColumns({n: fold.over_window(v, earlier_rows) for n, v in values.items()})
+    placed = shuffle_by(sliced, n_rows, *slice_key)
+    inside = placed.withColumns({n: fold.over_window(v, earlier_rows) for n, v in values.items()})
     return inside.join(carried, slice_key, "left").select(
         *df.columns,
         *(fold.with_carried(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in values),

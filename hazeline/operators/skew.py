@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import STATION
-from hazeline.session import GROUP_ROWS
+from hazeline.session import GROUP_ROWS, TASK_ROWS
 
 # The most busy stations that are listed by id, which bounds every broadcast made for them.
 MAX_LISTED = 4_096
 
 
+def shuffle_by(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
+
+    Spark only merges the session's fixed number of partitions, and judges by compressed size. That
+    is left to it while there is less than a task's worth of rows for each core.
+    """
+    spark = df.sparkSession
+    tasks, cores = math.ceil(n_rows / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return df.repartition(*keys)
+    return df.repartition(math.ceil(tasks / cores) * cores, *keys)
+
+
 @dataclass(frozen=True)
 class BusyStations:
     """The largest stations among those with more rows than one task should get.
 
     ``is_complete`` says that all of them are listed. If not, an unlisted one still holds less
-    than 1/``MAX_LISTED`` of the rows.
+    than 1/``MAX_LISTED`` of the rows. The stations that are not busy have ``other_rows`` in all.
     """
 
     ids: tuple[int, ...]
     is_complete: bool
+    other_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame) -> BusyStations:
         """Count rows per station; this reads the station column only."""
-        sizes = rows.groupBy(STATION).count()
-        busy = sizes.where(F.col("count") > GROUP_ROWS.of(rows.sparkSession))
-        largest = busy.orderBy(F.desc("count"), STATION).take(MAX_LISTED + 1)
-        return cls(tuple(row[STATION] for row in largest[:MAX_LISTED]), len(largest) <= MAX_LISTED)
+        is_busy = F.col("count") > GROUP_ROWS.of(rows.sparkSession)
+        sizes = (
+            rows.groupBy(STATION)
+            .count()
+            .groupBy(is_busy.alias("is_busy"), F.when(is_busy, F.col(STATION)).alias(STATION))
+            .agg(F.sum("count").alias("size"))
+            .orderBy("is_busy", F.desc("size"), STATION)
+            .take(MAX_LISTED + 2)
+        )
+        largest = [row[STATION] for row in sizes if row["is_busy"]]
+        others = sum(row["size"] for row in sizes if not row["is_busy"])
+        return cls(tuple(largest[:MAX_LISTED]), len(largest) <= MAX_LISTED, others)
 
     @property
     def is_listed(self) -> Column:

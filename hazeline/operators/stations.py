@@ -21,7 +21,7 @@ from hazeline.operators.cleaning import named, nans_to_nulls
 from hazeline.operators.dedup import keep_first
 from hazeline.operators.quantiles import QUARTILES, exact_quartiles, quartiles_of
 from hazeline.operators.running import PREVIOUS, SUM, Fold, Ordering, running, running_in_slices
-from hazeline.operators.skew import BusyStations
+from hazeline.operators.skew import BusyStations, shuffle_by
 from hazeline.sources.folders import materialize
 from hazeline.sources.sizes import broadcast_if_small
 
@@ -54,9 +54,17 @@ class Stations(ABC):
     def quartiles_by(self, df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         """Those quartiles as one row per station and ``key``; without finite values maybe none."""
 
+    @abstractmethod
+    def by_key(self, df: DataFrame) -> DataFrame:
+        """The rows laid out so that those of one station and time are together."""
+
+    def with_latest(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name, the latest non-null value among the station's earlier rows."""
+        return self.running(df, _time_order(), PREVIOUS, values)
+
     def with_previous(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value that ``column``, which is never null, has in the station's row before."""
-        return self.running(df, _time_order(), PREVIOUS, {name: F.col(column)})
+        return self.with_latest(df, {name: F.col(column)})
 
     def with_next(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value that ``column``, which is never null, has in the station's row after."""
@@ -74,6 +82,9 @@ class _WholeStations(Stations):
     def running(self, df, ordering, fold, values):
         return running(df, ordering, fold, values)
 
+    def by_key(self, df):
+        return df
+
     def with_next(self, df, column, name):
         # Looking ahead in rising order spares a second sort.
         in_time = Window.partitionBy(STATION).orderBy("ts")
@@ -103,6 +114,9 @@ class _SlicedStations(Stations):
     def running(self, df, ordering, fold, values):
         return running_in_slices(df, ordering, fold, values)
 
+    def by_key(self, df):
+        return shuffle_by(df, df.count(), *KEY)
+
     def with_totals(self, df, aggregates):
         return self._attach(df, lambda rows: rows.groupBy(STATION).agg(*named(aggregates)))
 
@@ -128,10 +142,11 @@ def per_station(rows: DataFrame, job: StationJob, busy: BusyStations | None = No
     """
     busy = busy or BusyStations.find(rows)
     if not busy.ids:
-        return job(rows.repartition(STATION), _WholeStations())
+        return job(shuffle_by(rows, busy.other_rows, STATION), _WholeStations())
     listed, others = job(rows.where(busy.is_listed), _SlicedStations()), rows.where(~busy.is_listed)
     if busy.is_complete:
-        return job(others.repartition(STATION), _WholeStations()).unionByName(listed)
+        whole = shuffle_by(others, busy.other_rows, STATION)
+        return job(whole, _WholeStations()).unionByName(listed)
     return job(others, _SlicedStations()).unionByName(listed)
 
 
@@ -159,4 +174,6 @@ def to_readings(observations: DataFrame) -> DataFrame:
 
 def over_readings(observations: DataFrame, job: StationJob) -> DataFrame:
     """Run a per-station job on the readings among raw observations."""
-    return per_station(observations, lambda rows, stations: job(to_readings(rows), stations))
+    return per_station(
+        observations, lambda rows, stations: job(to_readings(stations.by_key(rows)), stations)
+    )

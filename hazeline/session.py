@@ -37,6 +37,8 @@ class Limit:
 
 # A key with more rows than this is spread over several tasks.
 GROUP_ROWS = Limit("spark.hazeline.groupRows", 50_000)
+# A large shuffle gets one partition for about this many rows, which bounds a task's memory.
+TASK_ROWS = Limit("spark.hazeline.taskRows", 250_000)
 # A written table of at most this many bytes is broadcast to the rows that look something up in it.
 BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 8 * 2**20)
 # A forest's node with at most this many rows is grown on by one task. The trees stay the same.

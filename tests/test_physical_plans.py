@@ -10,7 +10,7 @@ from hazeline.operators.forecast import outlook
 from hazeline.operators.running import MAX, running_in_slices
 from hazeline.operators.stations import of_touched_stations
 from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
-from hazeline.session import BROADCAST_BYTES, GROUP_ROWS
+from hazeline.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
 from hazeline.sources import sizes
 from hazeline.sources.folders import materialize
 from hazeline.sources.tables import read_table
@@ -96,6 +96,16 @@ def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     assert largest_task(job(spark, tables(observations=rows))) < len(rows) / 3
 
 
+@each(series.rolling_three_day_means)
+def test_more_rows_make_more_tasks_than_the_session_has_partitions(spark, tables, configure, job):
+    configure(TASK_ROWS.key, 100)
+    configure("spark.sql.shuffle.partitions", 2)
+    start = datetime(2024, 1, 1)
+    rows = [(n, n % 400, start + timedelta(hours=n), 1, 9, 9, n % 30, 50, 2) for n in range(2_000)]
+    result = job(spark, tables(observations=rows))
+    assert largest_task(result) < result.count() / 8
+
+
 def test_readings_that_arrive_at_once_are_spread_over_tasks(spark, configure):
     configure(GROUP_ROWS.key, 50)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
