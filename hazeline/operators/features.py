@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from hazeline.columns import CHANGES, FEATURES, KEY, LABEL, MEASURES, POLLUTANTS, STATION, WEATHER
 from hazeline.functions.aqi import air_quality_index, change_features
 from hazeline.functions.clock import DAY, calendar_features, shift
-from hazeline.operators.capping import capped_values, with_limits
+from hazeline.functions.numeric import clip
+from hazeline.operators.capping import (
+    FENCED,
+    capped_values,
+    clipped_concentrations,
+    lower_limit,
+    upper_limit,
+    with_fences,
+    with_limits,
+)
 from hazeline.operators.cleaning import fill_with_zero, nans_to_nulls
 from hazeline.operators.dedup import keep_last, top_rows
 from hazeline.operators.stations import Stations
@@ -36,6 +45,33 @@ def model_features(readings: DataFrame, stations: Stations, *keep: str) -> DataF
     return fill_with_zero(derived, [*POLLUTANTS, *WEATHER]).select(*KEY, LABEL, *FEATURES, *keep)
 
 
+def changed_features(readings: DataFrame, stations: Stations) -> DataFrame:
+    """The rows of :func:`model_features` that the readings marked ``is_new`` add or alter.
+
+    An older row alters by moved fences or by a new predecessor. Its former values are derived
+    beside the present ones, so the two need not be joined.
+    """
+    former = {name: f"former_{name}" for name in (*FENCED, *CHANGES)}
+    fenced, is_old = [*FENCED, *(former[name] for name in FENCED)], ~F.col("is_new")
+    doubled = readings.withColumns({former[name]: F.when(is_old, F.col(name)) for name in FENCED})
+    kept = [*KEY, *POLLUTANTS, *WEATHER, *(former[name] for name in FENCED), "is_new"]
+    indexed = (
+        with_fences(doubled.select(kept), stations, fenced)
+        .withColumns({name: clip(name, lower_limit(name), upper_limit(name)) for name in fenced})
+        .withColumns(clipped_concentrations())
+        .select(*kept, air_quality_index().alias(LABEL))
+    )
+    before = {"previous": F.col(LABEL), "former_previous": F.when(is_old, F.col(LABEL))}
+    former_changes = change_features(LABEL, "former_previous")
+    rows = stations.with_latest(indexed, before).withColumns(
+        {**change_features(LABEL, "previous"), **{former[n]: former_changes[n] for n in CHANGES}}
+    )
+    differs = F.array(*former) != F.array(*former.values())
+    filled = fill_with_zero(rows, [*POLLUTANTS, *WEATHER, *fenced])
+    changed = filled.where(F.col("is_new") | differs).withColumns(calendar_features("ts"))
+    return changed.select(*KEY, LABEL, *FEATURES)
+
+
 def history_and_queue(observations: DataFrame, records: DataFrame) -> DataFrame:
     """The observations and the queued records that have a time, the latter marked ``is_new``."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +12,17 @@ from hazeline.functions.aqi import air_quality_index
 from hazeline.models.data import TrainingData
 from hazeline.operators.capping import clipped_concentrations
 from hazeline.operators.cleaning import aggregate_and_stack
-from hazeline.operators.features import future_features, model_features, raw_features
-from hazeline.operators.scoring import TEST, TRAIN, split_at_random
-from hazeline.operators.stations import (
-    of_touched_stations,
-    over_readings,
-    per_touched_station,
-    to_readings,
+from hazeline.operators.features import (
+    changed_features,
+    future_features,
+    model_features,
+    raw_features,
 )
+from hazeline.operators.scoring import TEST, TRAIN, split_at_random
+from hazeline.operators.stations import over_readings, per_touched_station, to_readings
 from hazeline.sources.feature_table import FeatureTable
 from hazeline.sources.folders import materialize, short_lived_tables
-from hazeline.sources.observation_store import INCOMING
+from hazeline.sources.observation_store import INCOMING, is_added_since
 from hazeline.sources.tables import read_table, small_table
 from hazeline.sources.workspace import Workspace, read_history
 
@@ -41,9 +43,8 @@ def current_features(workspace: Workspace, data_dir: str) -> FeatureTable:
     if not table.exists():
         table.replace(feature_rows(workspace, data_dir))
     elif (seen := table.properties()["store_commit"]) < table.store_commit:
-        added = store.added_since(seen)
-        redone = per_touched_station(store.readings(), added, model_features)
-        table.upsert(redone.join(of_touched_stations(table.read(), added), redone.columns, "anti"))
+        marked = store.readings().withColumn("is_new", is_added_since(seen))
+        table.upsert(per_touched_station(marked, store.added_since(seen), changed_features))
     return table
 
 
@@ -93,7 +94,8 @@ def upsert_feature_table(
     table = current_features(workspace, data_dir)
     queued = store.read().where(F.col("origin") == INCOMING)
     new_keys = queued.select(*KEY, F.lit(True).alias("is_new"))
-    return table.read().join(new_keys, list(KEY), "left").fillna({"is_new": False})
+    marked = (part.join(new_keys, list(KEY), "left") for part in table.parts())
+    return reduce(DataFrame.union, marked).fillna({"is_new": False})
 
 
 def feature_catalog(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import KEY, STATION
 from hazeline.functions.clock import RECENT, shift
-from hazeline.sources.folders import materialize, read_json, write_json
+from hazeline.sources.folders import materialize, read_json, short_lived_tables, write_json
 from hazeline.sources.monthly import MonthlyTable, months_of
 from hazeline.sources.sizes import broadcast_if_small
 from hazeline.sources.versioned import KeyedTable
@@ -77,17 +77,16 @@ class FeatureTable(MonthlyTable, KeyedTable):
         dated = rows.join(broadcast_if_small(ends), STATION)
         return dated.where(F.col("ts") > since).drop("last_ts")
 
+    @short_lived_tables()
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*COLUMNS).persist()
-        try:
-            check_primary_key(rows)
-            documented = [
-                F.col(name).cast(kind).alias(name, metadata={"comment": meaning})
-                for name, (kind, meaning) in COLUMNS.items()
-            ]
-            super()._write(rows.select(documented), folder)
-        finally:
-            rows.unpersist()
+        # Unlike a cache, this merges the partitions by size, so that each month gets few files.
+        rows = materialize(rows.select(*COLUMNS))
+        check_primary_key(rows)
+        documented = [
+            F.col(name).cast(kind).alias(name, metadata={"comment": meaning})
+            for name, (kind, meaning) in COLUMNS.items()
+        ]
+        super()._write(rows.select(documented), folder)
         properties = {
             "name": NAME,
             "version": self.version,

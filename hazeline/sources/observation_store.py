@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.columns import KEY, MEASURES, STATION
 from hazeline.functions.clock import instant
 from hazeline.operators.cleaning import nans_to_nulls
-from hazeline.operators.dedup import keep_first, with_new_keys
+from hazeline.operators.dedup import keep_first, top_rows, with_new_keys
 from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.monthly import MonthlyTable, months_of
 from hazeline.sources.tables import MEASURE_FIELDS
@@ -29,7 +29,14 @@ _ENDS_SCHEMA = "station_id bigint, ts timestamp_ntz, n_readings bigint"
 class _ByStation(MonthlyTable):
     def _arranged(self, rows: DataFrame, month: str) -> DataFrame:
         # Ranges give few files of similar size, whose statistics let a scan skip other stations.
-        return rows.repartitionByRange(month, *KEY).sortWithinPartitions(month, *KEY)
+        ranged = rows.repartitionByRange(month, *KEY)
+        firsts = top_rows(ranged, [month, *KEY], [F.asc_nulls_last("source_id")], 1)
+        return firsts.select(rows.columns).sortWithinPartitions(month, *KEY)
+
+
+def is_added_since(commit_no: int) -> Column:
+    """Whether a stored row came with a later commit, and not with the initial history."""
+    return (F.col("commit_no") > commit_no) & (F.col("origin") != STORED)
 
 
 class ObservationStore:
@@ -53,7 +60,7 @@ class ObservationStore:
 
     def added_since(self, commit_no: int) -> DataFrame:
         """The readings of later commits. The initial history is not among them, even after 0."""
-        return self._after(commit_no).where(F.col("origin") != STORED).where("ts IS NOT NULL")
+        return self._after(commit_no).where(is_added_since(commit_no)).where("ts IS NOT NULL")
 
     def _after(self, commit_no: int) -> DataFrame:
         return self.table.scan([c for c in self.table.commits() if c.number > commit_no])
@@ -71,6 +78,7 @@ class ObservationStore:
 
     def create_from(self, observations: DataFrame) -> None:
         """Start a store that does not exist yet with this history."""
+        # Repeated keys are resolved as the table is written, in the shuffle that it needs anyway.
         self.table.append(self._as_rows(observations, STORED, "obs_id", None))
 
     @short_lived_tables()
@@ -81,7 +89,8 @@ class ObservationStore:
 
         Adding the same records again changes nothing, so a stopped run can simply be repeated.
         """
-        candidates = materialize(self._as_rows(records, origin, id_column, added_at))
+        firsts = keep_first(records.select(id_column, *KEY, *MEASURES), KEY, id_column)
+        candidates = materialize(self._as_rows(firsts, origin, id_column, added_at))
         stored = self.table.in_months(months_of(candidates, "ts")).read()
         fresh = with_new_keys(candidates, stored).persist()
         try:
@@ -92,9 +101,8 @@ class ObservationStore:
     def _as_rows(
         self, records: DataFrame, origin: str, id_column: str, added_at: datetime | None
     ) -> DataFrame:
-        firsts = keep_first(records.select(id_column, *KEY, *MEASURES), KEY, id_column)
         when = instant(added_at) if added_at else F.lit(None).cast("timestamp_ntz")
-        return nans_to_nulls(firsts).select(
+        return nans_to_nulls(records.select(id_column, *KEY, *MEASURES)).select(
             F.lit(origin).alias("origin"),
             F.col(id_column).alias("source_id"),
             *KEY,

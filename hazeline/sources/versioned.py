@@ -133,9 +133,13 @@ class KeyedTable(Table):
             self.replace(self.read(), commits[-1].number)
 
     def read(self, before: int | None = None) -> DataFrame:
+        return reduce(DataFrame.union, self.parts(before))
+
+    def parts(self, before: int | None = None) -> list[DataFrame]:
+        """The unchanged and the changed rows. Joined by key one by one, they are shuffled once."""
         commits = self.commits(before)
         if len(commits) < 2:
-            return self.scan(commits)
+            return [self.scan(commits)]
         base, *deltas = commits
         changed = self.scan(deltas)
         if len(deltas) > 1:
@@ -143,7 +147,7 @@ class KeyedTable(Table):
             changed = keep_last(reduce(DataFrame.union, numbered), self.key, "_commit")
         rows = self.scan([base])
         unchanged = rows.join(self.scan(deltas), self.key, "left_anti")
-        return unchanged.select(rows.columns).union(changed.select(rows.columns))
+        return [unchanged.select(rows.columns), changed.select(rows.columns)]
 
 
 class AggregateTable(KeyedTable):

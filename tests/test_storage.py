@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazeline.plans import archive, archive_sql, collection, collection_sql, dashboard, features
 from hazeline.plans.features_sql import FEATURE_ROWS, UPSERTED_FEATURE_ROWS
 from hazeline.sources import versioned
-from hazeline.sources.feature_table import PrimaryKeyError
+from hazeline.sources.feature_table import FeatureTable, PrimaryKeyError
 from hazeline.sources.folders import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -167,6 +167,17 @@ def test_an_upsert_completes_after_a_stop_and_then_changes_nothing(spark, odd_di
     assert files_under(work_dir) == files
 
 
+def test_an_upsert_writes_just_the_changes_without_reading_the_table(spark, odd_dir, work_dir):
+    workspace = Workspace(spark, work_dir)
+    before = set(features.current_features(workspace, odd_dir).read().collect())
+    collection.append_records(spark, odd_dir, work_dir=work_dir)
+    with mock.patch.object(FeatureTable, "scan", side_effect=AssertionError("the table was read")):
+        table = features.current_features(workspace, odd_dir)
+    written = table.scan(table.commits()[1:]).collect()
+    assert written and set(written) == set(table.read().collect()) - before
+    assert_same_rows(table.read(), run_sql(odd_dir, UPSERTED_FEATURE_ROWS).drop_columns("is_new"))
+
+
 def test_exported_lines(spark, tables, work_dir):
     rows = [
         (1, 2, datetime(2023, 3, 12, 2, 30), 3, nan, inf, -0.1, None, 1 / 3),
