@@ -3,7 +3,6 @@
 import math
 from dataclasses import replace
 from datetime import datetime, timedelta
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -357,12 +356,15 @@ def test_costly_normal_equations_give_way_to_gradients_with_as_good_a_fit(spark,
         norm = weights @ kernel_matrix(s.kernel, model.landmarks, model.landmarks) @ weights
         return norm / 2 + s.c * np.maximum(np.abs(y - predicted[:, 0]) - s.epsilon, 0).sum()
 
-    by_equations = objective()
+    def recorded(shards, contribute):
+        summed.append(contribute.func)
+        return plain_sum(shards, contribute)
+
+    by_equations, plain_sum, summed = objective(), passes.Shards.sum, []
     monkeypatch.setattr(svr, "COSTLY_PRODUCTS", 0)
-    watched = mock.patch.object(passes.Shards, "sum", autospec=True, side_effect=passes.Shards.sum)
-    with watched as sums:
-        assert objective() == pytest.approx(by_equations, rel=1e-3)
-    assert [call.args[1].func for call in sums.call_args_list].count(svr._normal_equations) == 3
+    monkeypatch.setattr(passes.Shards, "sum", recorded)
+    assert objective() == pytest.approx(by_equations, rel=1e-3)
+    assert summed.count(svr._normal_equations) == 3
 
 
 def test_kernel_svr(usual):
