@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from hazeline.operators.forecast import outlook
 from hazeline.operators.running import MAX, running_in_slices
 from hazeline.operators.stations import of_touched_stations
-from hazeline.plans import collection, evaluation, features, index, outliers, quality, series
+from hazeline.plans import (
+    collection,
+    evaluation,
+    features,
+    index,
+    outliers,
+    profiling,
+    quality,
+    series,
+)
 from hazeline.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
 from hazeline.sources import sizes
 from hazeline.sources.folders import materialize
@@ -96,7 +105,10 @@ def test_a_busy_station_is_spread_over_tasks(spark, tables, configure, job):
     assert largest_task(job(spark, tables(observations=rows))) < len(rows) / 3
 
 
-@each(series.rolling_three_day_means)
+@each(
+    series.rolling_three_day_means,
+    outliers.boxplot_before_after,
+)
 def test_more_rows_make_more_tasks_than_the_session_has_partitions(spark, tables, configure, job):
     configure(TASK_ROWS.key, 100)
     configure("spark.sql.shuffle.partitions", 2)
