@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ from hazeline.models.passes import (
     with_draws,
 )
 from hazeline.models.splitting import (
+    CACHED_ROWS,
     ENOUGH_DRAWS,
     Cuts,
     HeldRows,
@@ -56,8 +57,10 @@ MAX_TOP_NODES, MAX_GROVE_ROWS = 2**21, 2**21
 # A forest that cannot have more nodes than this is all top once there are rows for so many stems:
 # its few passes then cost less than sending every row to the groves of all trees.
 _SHALLOW_NODES, _SHALLOW_STEMS = 2**18, 8
-# So many rows stay in the processor's cache, and so many are dealt out to groves at a time.
-_PIECE_ROWS, _SENT_ROWS = 2**13, 2**16
+# So many rows are dealt out to groves at a time.
+_SENT_ROWS = 2**16
+# So many rows are compared side by side for their extremes.
+_ROWS_ABREAST = 64
 # A task adds up the histograms of about so many nodes.
 _NODES_PER_TASK = 1_024
 
@@ -74,6 +77,7 @@ class _Frontier:
     leaves: np.ndarray
     trees: np.ndarray
 
+    @cached_property
     def _is_on_the_way(self) -> np.ndarray:
         """For each node of the top, whether it is one of the leaves or lies above one."""
         found = np.bincount(self.leaves, minlength=len(self.top)) > 0
@@ -83,90 +87,99 @@ class _Frontier:
             found[parents] = found[left] | found[left + 1]
         return found
 
-    def shares(self, blocks: Sequence[Block]) -> Iterator[dict[int, _Share]]:
-        """Per tree, the rows that each of its leaves has in the blocks, by place in ``leaves``."""
-        columns = np.hstack(list(map(as_columns, blocks)))
-        draws = list(_pieces(np.concatenate([block.draws for block in blocks]), LARGE_BLOCK_ROWS))
-        low, high, is_wanted = columns.min(axis=1), columns.max(axis=1), self._is_on_the_way()
+    def shares(self, shard: _Shard) -> Iterator[dict[int, _Share]]:
+        """Per tree, the rows that each of its leaves has in the shard, by place in ``leaves``."""
+        is_wanted = self._is_on_the_way
         child, feature, threshold = (self.top[name] for name in ("child", "feature", "threshold"))
         for tree in np.unique(self.trees):
-            weights = np.concatenate([self.rule.weights([tree], own)[0] for own in draws])
+            pieces = _pieces(shard.draws, LARGE_BLOCK_ROWS)
+            weights = np.concatenate([self.rule.weights([tree], own)[0] for own in pieces])
             pending, shares = [(tree, np.flatnonzero(weights > 0))], {}
             while pending:
                 node, rows = pending.pop()
-                if not (len(rows) and is_wanted[node]):
-                    continue
-                left, by, limit = node + child[node], feature[node], threshold[node]
+                left = node + child[node]
                 if left == node:
-                    shares[int(self.leaves.searchsorted(node))] = _Share(columns, weights, rows)
-                elif high[by] <= limit or low[by] > limit:
-                    pending.append((left + (low[by] > limit), rows))
-                else:
-                    exceeds = columns[by].take(rows, mode="wrap") > limit
-                    for side, goes in ((left, ~exceeds), (left + 1, exceeds)):
-                        if is_wanted[side]:
-                            pending.append((side, rows if goes.all() else rows[goes]))
-            if shares:
+                    shares[int(self.leaves.searchsorted(node))] = _Share(shard, weights, rows)
+                    continue
+                sides = enumerate(shard.sides(rows, feature[node], threshold[node]), left)
+                pending += [(side, own) for side, own in sides if len(own) and is_wanted[side]]
+            if any(len(share.rows) for share in shares.values()):
                 yield dict(sorted(shares.items()))
 
-    def held(self, blocks: Sequence[Block]) -> Iterator[tuple[list[int], HeldRows]]:
-        """Per tree, the places of the leaves that have rows in the blocks, and those rows."""
-        for shares in self.shares(blocks):
-            (columns, *_), (weights, *_), parts = zip(*shares.values())
+    def held(self, shard: _Shard) -> Iterator[tuple[list[int], HeldRows]]:
+        """Per tree, the places of the leaves that have rows in the shard, and those rows."""
+        for shares in self.shares(shard):
+            _, (weights, *_), parts = zip(*shares.values())
             rows, sizes = np.concatenate(parts), np.array(list(map(len, parts)))
-            own = columns.take(rows, axis=1, mode="wrap"), weights[rows]
+            own = shard.columns.take(rows, axis=1, mode="wrap"), weights[rows]
             yield list(shares), HeldRows(*own, sizes)
 
 
-def _pieces(values: np.ndarray, size: int = _PIECE_ROWS) -> Iterator[np.ndarray]:
+def _pieces(values: np.ndarray, size: int = CACHED_ROWS) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
+class _Shard:
+    """The rows of one task: by column for sending them down a tree, by row for measuring a node."""
+
+    def __init__(self, blocks: Sequence[Block]):
+        self.columns = np.hstack(list(map(as_columns, blocks)))
+        self.draws = np.concatenate([block.draws for block in blocks])
+        self.low, self.high = self.columns.min(axis=1), self.columns.max(axis=1)
+        self.is_rising = [(column[:-1] <= column[1:]).all() for column in self.columns]
+
+    @cached_property
+    def records(self) -> np.ndarray:
+        """A node's rows lie scattered. Here each costs one read of memory, not one per column."""
+        return np.ascontiguousarray(self.columns.T)
+
+    def sides(self, rows: np.ndarray, feature: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the rising ``rows`` whose feature is within the limit, and the others."""
+        column = self.columns[feature]
+        if self.high[feature] <= limit:
+            return rows, rows[:0]
+        if self.low[feature] > limit:
+            return rows[:0], rows
+        if self.is_rising[feature]:
+            n_left = rows.searchsorted(column.searchsorted(limit, "right"))
+            return rows[:n_left], rows[n_left:]
+        exceeds = column.take(rows, mode="wrap") > limit
+        return tuple(rows if goes.all() else rows[goes] for goes in (~exceeds, exceeds))
+
+
 class _Share(NamedTuple):
-    """The ``rows`` that one node has in a shard, with the shard's columns and weights."""
+    """The ``rows`` that one node has in a shard, with its tree's weights for the whole shard."""
 
-    columns: np.ndarray
+    shard: _Shard
     weights: np.ndarray
     rows: np.ndarray
 
     def summary(self) -> np.ndarray:
         """The fields of a :class:`Summary`, one after the other."""
-        weight, total, low, high = 0.0, 0.0, np.inf, -np.inf
+        weight, total, extremes = 0.0, 0.0, []
         for rows in _pieces(self.rows):
             own, weights = self._gathered(rows)
-            weight, total = weight + weights.sum(), total + (own[-1] * weights).sum()
-            low, high = np.minimum(low, own.min(axis=1)), np.maximum(high, own.max(axis=1))
-        return np.concatenate([[len(self.rows), weight, total], low, high])
+            weight, total = weight + weights.sum(), total + (own[:, -1] * weights).sum()
+            n_odd = len(own) % _ROWS_ABREAST
+            extremes.append(own[:n_odd].flatten())
+            if n_odd < len(own):
+                abreast = own[n_odd:].reshape(-1, _ROWS_ABREAST * own.shape[1])
+                extremes += [abreast.min(axis=0), abreast.max(axis=0)]
+        found = np.concatenate(extremes).reshape(-1, len(self.shard.columns)).T.copy()
+        return np.concatenate([[len(self.rows), weight, total], found.min(1), found.max(1)])
 
     def histogram(self, cuts: Cuts, node: int) -> np.ndarray:
-        """Per feature and cell, the sum of the weighted labels, with the weight as imaginary part.
-
-        Many rows are counted for two features at once, in a square of cells, at half the cost.
-        """
-        width, n_features = int(cuts.count[node]) + 1, len(cuts.low)
-        low, scale, shift = (each[:, node, None] for each in cuts[1:])
-        in_pairs = len(self.rows) > width**2 and n_features % 2 == 0
-        sums = np.zeros((n_features // 2, width**2) if in_pairs else (n_features, width), complex)
-        for rows in _pieces(self.rows):
-            own, weights = self._gathered(rows)
-            terms, values = np.empty(len(rows), complex), own[:-1]
-            terms.real, terms.imag = own[-1] * weights, weights
-            values -= low
-            values *= scale
-            values += shift
-            cells = values.astype(np.int32)
-            if in_pairs:
-                cells = cells[::2] * width + cells[1::2]
-            for of_feature, its_cells in zip(sums, cells):
-                np.add.at(of_feature, its_cells.astype(int), terms)
-        if in_pairs:
-            squares = sums.reshape(-1, width, width)
-            sums = np.hstack([squares.sum(axis=2), squares.sum(axis=1)])
-        return sums.reshape(n_features, width)
+        """Per feature and cell, the sum of weighted labels, with the weight as imaginary part."""
+        return cuts.histogram(node, len(self.rows), map(self._with_terms, _pieces(self.rows)))
+
+    def _with_terms(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (own, weights), terms = self._gathered(rows), np.empty(len(rows), complex)
+        terms.real, terms.imag = own[:, -1] * weights, weights
+        return own.T[:-1], terms
 
     def _gathered(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = self.weights.take(rows, mode="wrap").astype(float)
-        return self.columns.take(rows, axis=1, mode="wrap"), weights
+        return self.shard.records.take(rows, axis=0, mode="wrap"), weights
 
 
 def _choose_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +211,7 @@ class _SpreadRows:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if blocks := list(blocks_in(batches)):
-                for shares in frontier.shares(blocks):
+                for shares in frontier.shares(_Shard(blocks)):
                     yield pa.record_batch([list(shares), *measure(shares)], names)
 
         return self.shards.blocks.mapInArrow(apply, f"node long, {fields}")
@@ -265,7 +278,7 @@ def _crowns(
         frontier = _Frontier(rule, top, stems["node"], stems["tree"])
         for block in enlarged(blocks_in(batches), _SENT_ROWS):
             wanted = defaultdict(partial(np.zeros, len(block.y), bool))
-            for shares in frontier.shares([block]):
+            for shares in frontier.shares(_Shard([block])):
                 for place, share in shares.items():
                     wanted[int(grove_of[place])][share.rows] = True
             for grove, is_wanted in wanted.items():
@@ -276,7 +289,7 @@ def _crowns(
         grove, grown = sent["grove"][0].as_py(), []
         own = stems[grove_of == grove]
         frontier = _Frontier(rule, top, own["node"], own["tree"])
-        for places, rows in frontier.held(list(blocks_in(sent.to_batches()))):
+        for places, rows in frontier.held(_Shard(list(blocks_in(sent.to_batches())))):
             nodes, _ = rule.grow(rows, own[places])
             about = {"grove": grove, "tree": own["tree"][places[0]], "stems": own["node"][places]}
             grown.append({**about, "nodes": nodes.tobytes()})

@@ -10,7 +10,7 @@ across the cluster or one task holds them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -26,21 +26,32 @@ ROWS_PER_CUT, MIN_CUTS, MAX_CUTS = 4, 3, 64
 BUD = np.dtype([("tree", "i8"), ("depth", "i8"), ("node", "i8"), ("seed", "u8")])
 # A sample misses so many rows together with a chance of less than 1e-27.
 ENOUGH_DRAWS = 64
+# So many rows stay in the processor's cache.
+CACHED_ROWS = 2**13
 # A narrower range counts as a single value.
 _MIN_RANGE = np.float32(1e-30)
 _POISSON_STEPS = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(8)])
 
+# A node's rows, some at a time: their features by column, and their weighted labels and weights.
+Pieces = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of each value."""
-    values = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """In place, all steps of :func:`_mix` that bear on the upper 31 bits."""
+    values += np.uint64(0x9E3779B97F4A7C15)
+    shifted = np.empty_like(values)
     for bits, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(bits)
+        values ^= np.right_shift(values, np.uint64(bits), out=shifted)
         values *= np.uint64(factor)
-    values ^= values >> np.uint64(31)
     return values
 
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of each value."""
+    values = _scramble(values.astype(np.uint64))
+    return values ^ values >> np.uint64(31)
+
+
 def gain(
     left_total: np.ndarray, left_weight: np.ndarray, mean: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
@@ -85,6 +96,30 @@ class Cuts(NamedTuple):
         low, scale, shift = (each[feature].repeat(sizes) for each in self[1:])
         return ((values - low) * scale + shift).astype(np.int32)
 
+    def histogram(self, node: int, n_rows: int, pieces: Pieces) -> np.ndarray:
+        """Per feature and cell of one node, the sum of the terms of its ``n_rows`` rows.
+
+        Many rows are counted for two features at once, in a square of cells, at half the cost.
+        """
+        width, n_features = int(self.count[node]) + 1, len(self.low)
+        low, scale, shift = (each[:, node, None] for each in self[1:])
+        half, in_pairs = n_features // 2, width**2 < n_rows and n_features % 2 == 0
+        sums = np.zeros((half, width**2) if in_pairs else (n_features, width), complex)
+        for values, terms in pieces:
+            places = values.copy()
+            places -= low
+            places *= scale
+            places += shift
+            cells = places.astype(np.int32)
+            if in_pairs:
+                cells = cells[:half] * width + cells[half:]
+            for of_feature, its_cells in zip(sums, cells):
+                np.add.at(of_feature, its_cells.astype(int), terms)
+        if in_pairs:
+            squares = sums.reshape(-1, width, width)
+            sums = np.vstack([squares.sum(axis=2), squares.sum(axis=1)])
+        return sums
+
     def thresholds(self, feature: np.ndarray, cut: np.ndarray, high: np.ndarray) -> np.ndarray:
         at = feature, np.arange(len(feature))
         placed = self.low[at] + ((cut + 1 - self.shift[at]) / self.scale[at]).astype(np.float32)
@@ -212,7 +247,7 @@ class SplitRule:
         """How often each tree takes each row: once, or a Poisson count from a hash of the two."""
         if self.random_cuts:
             return np.ones((len(trees), len(draws)), np.uint8)
-        hashes = _mix(draws ^ _mix(self.samples[trees])[:, None])
+        hashes = _scramble(draws ^ _mix(self.samples[trees])[:, None])
         chance = (hashes >> np.uint64(48)).astype(np.uint16)
         return sum((chance >= int(step)).view(np.uint8) for step in _POISSON_STEPS)
 
