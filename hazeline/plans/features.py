@@ -52,10 +52,11 @@ def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
     """The split rows of the current feature table, or of the history if none is written yet."""
     table = workspace.feature_table()
     if table.exists():
-        rows = split_at_random(current_features(workspace, data_dir).read())
+        rows = current_features(workspace, data_dir).read()
     else:
-        rows = materialize(split_at_random(feature_rows(workspace, data_dir)))
-    return TrainingData.of(rows, table.store_commit)
+        rows = feature_rows(workspace, data_dir)
+    # Fitting reads the rows several times, and a row's digest costs more than reading it.
+    return TrainingData.of(materialize(split_at_random(rows)), table.store_commit)
 
 
 def training_data_of(history: DataFrame, store_commit: int = 0) -> TrainingData:

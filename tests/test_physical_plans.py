@@ -128,3 +128,11 @@ def test_readings_that_arrive_at_once_are_spread_over_tasks(spark, configure):
     rows = running_in_slices(readings, arrival_order(readings), MAX, {"top": F.col("reading_id")})
     assert largest_task(rows) < 1_000
     assert rows.where("top = reading_id - 1").count() == 2_999
+
+
+def test_reading_the_train_rows_does_not_draw_the_split_again(spark, odd_dir, work_dir):
+    features.build_feature_table(spark, odd_dir, work_dir=work_dir)
+    data = features.training_data(Workspace(spark, work_dir), odd_dir)
+    assert "md5(" not in plan_of(data.train)
+    split = features.holdout_split(spark, odd_dir, work_dir=work_dir)
+    assert data.train_rows == split.where("data_split = 'train'").count() > 0
