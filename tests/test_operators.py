@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.quantiles import exact_quartiles
 from hazeline.operators.running import MAX, PREVIOUS, SUM, Ordering, running_in_slices
+from hazeline.operators.stations import per_station
 from hazeline.operators.statistics import cross_products
 from hazeline.plans import index_sql, outliers, profiling, quality_sql
 from hazeline.session import GROUP_ROWS
@@ -116,3 +117,19 @@ def test_sketches_of_nothing(spark, empty_dir):
     profile = profiling.profile_approx(spark, empty_dir).drop("measure").distinct().collect()
     assert profile == [(0, 0, None, None, None, None, None)]
     assert outliers.cap_outliers_approx(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("group_rows", [20, 50_000])
+def test_quartiles_so_far_cover_all_earlier_steps(spark, configure, group_rows):
+    configure(GROUP_ROWS.key, group_rows)
+    rows = [(1, (0, 0, 1, 4)[n % 4], n * 7 % 11 / 3) for n in range(30)]
+    rows += [(1, 2, inf), (2, 1, None), (2, 3, 5.0), (2, 5, 8.0), (3, 0, nan)]
+    table = spark.createDataFrame(rows, "station_id bigint, step bigint, x double")
+    found = per_station(table, lambda df, stations: stations.quartiles_so_far(df, "step", 5, ["x"]))
+
+    expected = {}
+    for station, step in np.ndindex(4, 6):
+        known = np.array([x for own, at, x in rows if own == station and at <= step], float)
+        if len(values := known[np.isfinite(known)]):
+            expected[station, step] = pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
+    assert {(station, step): own for station, step, own in found.collect() if own} == expected
