@@ -137,3 +137,22 @@ def test_boosting_counts_all_blocks_of_a_shard_into_one_histogram():
     block = Block(np.array([[0], [1], [1]], np.uint16), np.array([[1.0], [2.0], [4.0]]), None)
     (sums,) = _histograms(2, [new_leaves([])], [[stump, root]], iter([block, block]))
     assert list(sums.view(complex)) == [2 + 2j, 0, 0, 12 + 4j, 2 + 2j, 12 + 4j]
+
+
+def test_dropping_a_node_copies_no_rows_and_the_next_split_leaves_its_rows_out():
+    columns = np.float32([[1, 2, 3, 4, 5, 6], [10, 10, 30, 40, 50, 60]])
+    rows = HeldRows(columns, np.ones(6), np.array([2, 4]))
+    rows.keep(np.array([1]))
+    assert rows.columns is columns
+    rows.split(np.array([0]), np.float32([3.5]))
+    assert list(rows.summarize().total) == [30, 150]
+
+
+@both_kinds
+def test_counting_large_nodes_on_their_own_gives_the_same_trees(monkeypatch, random_cuts):
+    rng = np.random.default_rng(4)
+    x, weights = rng.normal(size=(40_000, 4)), rng.poisson(1, (2, 40_000))
+    y = summable(np.where(x[:, 0] > 1, 9, x[:, 1] * x[:, 2] + x[:, 0]))
+    alone = grow(x, y, weights, 8, 2, random_cuts)
+    monkeypatch.setattr("hazeline.models.splitting._ALONE_ROWS", (np.inf, np.inf))
+    np.testing.assert_array_equal(alone, grow(x, y, weights, 8, 2, random_cuts))
