@@ -156,3 +156,15 @@ def test_counting_large_nodes_on_their_own_gives_the_same_trees(monkeypatch, ran
     alone = grow(x, y, weights, 8, 2, random_cuts)
     monkeypatch.setattr("hazeline.models.splitting._ALONE_ROWS", (np.inf, np.inf))
     np.testing.assert_array_equal(alone, grow(x, y, weights, 8, 2, random_cuts))
+
+
+def test_a_large_node_with_single_cuts_is_not_counted_row_by_row(monkeypatch):
+    x, rule = np.random.default_rng(4).normal(size=(9_000, 4)), rule_for(1, random_cuts=True)
+    rows = HeldRows(as_columns(Block(x, x[:, 0], None)), np.ones(9_000), np.array([9_000]))
+    cuts = rule._cuts(rule.roots["seed"], rows.summarize())
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "add")
+        sums, _ = rows.histograms(cuts)
+    for feature, found in enumerate(sums):
+        cells = cuts.cells(feature, rows.runs.sizes, rows.columns[feature])
+        assert list(found) == [rows.terms[cells == cell].sum() for cell in (0, 1)]
