@@ -27,3 +27,15 @@ def test_a_region_whose_points_are_out_of_reach_is_not_visited(spark, configure,
     (found,) = index.search(points(spark, 1, "0", "5000"), 3).collect()
     assert [neighbor.station_id for neighbor in found.neighbors] == [0, 1, 2]
     assert sum(asked) == 1
+
+
+def test_only_rows_with_many_equals_are_ranked_for_the_index(spark, monkeypatch):
+    def recorded(rows, *others):
+        ranked.append(rows.count())
+        return plain(rows, *others)
+
+    ranked, plain = [], neighbors.top_rows
+    monkeypatch.setattr(neighbors, "top_rows", recorded)
+    index = NeighborIndex.build(points(spark, 100, "least(id, 90)"), 3, by_station=False)
+    assert sorted(row.station_id for row in index.points.collect()) == list(range(93))
+    assert ranked == [10]
