@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES, LABEL
 from hazeline.models.passes import (
-    LARGE_BLOCK_ROWS,
     PACKED,
     Block,
     Shards,
@@ -38,6 +38,7 @@ from hazeline.models.splitting import (
     ENOUGH_DRAWS,
     Cuts,
     HeldRows,
+    Sample,
     SplitRule,
     Summary,
     as_columns,
@@ -59,14 +60,28 @@ MAX_TOP_NODES, MAX_GROVE_ROWS = 2**21, 2**21
 _SHALLOW_NODES, _SHALLOW_STEMS = 2**18, 8
 # So many rows are dealt out to groves at a time.
 _SENT_ROWS = 2**16
-# So many rows are compared side by side for their extremes.
-_ROWS_ABREAST = 64
-# A task adds up the histograms of about so many nodes.
-_NODES_PER_TASK = 1_024
-
+# So many adjacent rows make a *tile*, which goes down a tree as one until a cut runs through it.
+_TILE_ROWS = 64
+# So few tiles are quicker to read than to keep track of, and so many are read at once.
+_FEW_TILES, _CACHED_TILES = 32, 192
+# Features with few values are counted together, in a table of at most so many combinations.
+_FEW_VALUES, _COMBINATIONS = 128, 2**12
+# From so many rows on, such tables save a node more than it costs to clear and to fold them.
+_TABLED_ROWS = 2**12
+# A tree's nodes with fewer rows than this in a shard are measured together.
+_BATCHED_ROWS = 2**11
+# NumPy is quick with records of so many numbers, if so many of them are laid side by side.
+_LANES, _ROWS_ABREAST = 8, 128
+# A task adds up the histograms of a number of nodes that lies about between these.
+_NODES_PER_TASK = 256, 4_096
+
+_NONE = np.zeros(0, int)
 _SUMS = ("size", "weight", "total")
 _LOWS, _HIGHS = ([f"{side}_{name}" for name in (*FEATURES, LABEL)] for side in ("low", "high"))
 
+# Rows of a shard, and how often a tree takes each.
+_Taken = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Frontier:
@@ -92,98 +107,264 @@ class _Frontier:
         is_wanted = self._is_on_the_way
         child, feature, threshold = (self.top[name] for name in ("child", "feature", "threshold"))
         for tree in np.unique(self.trees):
-            pieces = _pieces(shard.draws, LARGE_BLOCK_ROWS)
-            weights = np.concatenate([self.rule.weights([tree], own)[0] for own in pieces])
-            pending, shares = [(tree, np.flatnonzero(weights > 0))], {}
+            pending, shares = [(tree, _Share.of_root(shard, self.rule.sample(tree)))], {}
             while pending:
-                node, rows = pending.pop()
-                left = node + child[node]
-                if left == node:
-                    shares[int(self.leaves.searchsorted(node))] = _Share(shard, weights, rows)
-                    continue
-                sides = enumerate(shard.sides(rows, feature[node], threshold[node]), left)
-                pending += [(side, own) for side, own in sides if len(own) and is_wanted[side]]
-            if any(len(share.rows) for share in shares.values()):
+                node, share = pending.pop()
+                if (left := node + child[node]) > node:
+                    sides = enumerate(share.sides(feature[node], threshold[node]), left)
+                    pending += [(to, own) for to, own in sides if own.extent and is_wanted[to]]
+                elif share.extent:
+                    shares[int(self.leaves.searchsorted(node))] = share
+            if shares:
                 yield dict(sorted(shares.items()))
 
     def held(self, shard: _Shard) -> Iterator[tuple[list[int], HeldRows]]:
         """Per tree, the places of the leaves that have rows in the shard, and those rows."""
         for shares in self.shares(shard):
-            _, (weights, *_), parts = zip(*shares.values())
-            rows, sizes = np.concatenate(parts), np.array(list(map(len, parts)))
-            own = shard.columns.take(rows, axis=1, mode="wrap"), weights[rows]
-            yield list(shares), HeldRows(*own, sizes)
+            yield from _held(shard, shares)
 
 
 def _pieces(values: np.ndarray, size: int = CACHED_ROWS) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
+class _Combination(NamedTuple):
+    """Features with few ``values`` each, and for every row the number of its combination."""
+
+    features: list[int]
+    values: list[np.ndarray]
+    codes: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return math.prod(map(len, self.values))
+
+    def joined(self, feature: int, coded: pa.DictionaryArray) -> _Combination:
+        codes = coded.indices.to_numpy().astype(np.uint16) * self.size + self.codes
+        values = coded.dictionary.to_numpy()
+        return _Combination([feature, *self.features], [values, *self.values], codes)
+
+    def fold(self, table: np.ndarray, cuts: Cuts, sums: np.ndarray) -> None:
+        """Add a ``table`` of sums per combination to the ``sums`` in the cells of a single node."""
+        for feature, values in zip(self.features, self.values):
+            table = table.reshape(len(values), -1)
+            by_value, table = table.sum(axis=1), table.sum(axis=0)
+            (found,) = by_value.nonzero()
+            cells = cuts.cells(feature, len(found), values[found])
+            np.add.at(sums[feature], cells, by_value[found])
+
+
+class _Tally:
+    """A shard's rows in the form in which each is counted with the fewest additions.
+
+    Features with few values are counted by combination, and the others in pairs of cells. Those
+    lie in records that end with the label, so a row costs one read of memory, not one per column.
+    """
+
+    def __init__(self, columns: np.ndarray):
+        self.combinations = self._combine(columns[:-1])
+        combined = [feature for each in self.combinations for feature in each.features]
+        others = np.setdiff1d(np.arange(len(columns) - 1), combined)
+        self.pairs = np.resize(others, (2, math.ceil(len(others) / 2))).T
+        self.n_spare = _LANES - self.pairs.size % _LANES
+        lanes = [*self.pairs.flat, *[-1] * self.n_spare]
+        self.records = np.empty((columns.shape[1], len(lanes)), np.float32)
+        for records, rows in zip(_pieces(self.records), _pieces(columns.T)):
+            records[:] = rows[:, lanes]
+
+    @staticmethod
+    def _combine(features: np.ndarray) -> list[_Combination]:
+        coded, combinations = {}, []
+        for feature, column in enumerate(features):
+            # A glance at some rows rules out most of the features that have too many values.
+            if len(np.unique(column[::_TILE_ROWS])) <= _FEW_VALUES:
+                coded[feature] = pa.array(column).dictionary_encode()
+        for n_values, feature in sorted((len(own.dictionary), f) for f, own in coded.items()):
+            if n_values <= _FEW_VALUES:
+                if not combinations or combinations[-1].size * n_values > _COMBINATIONS:
+                    combinations.append(_Combination([], [], np.zeros(1, np.uint16)))
+                combinations[-1] = combinations[-1].joined(feature, coded[feature])
+        return combinations
+
+    def histogram(self, cuts: Cuts, pieces: Iterator[_Taken]) -> np.ndarray:
+        """What :meth:`Cuts.histogram` gives for the rows of a single node."""
+        width, sums = int(cuts.count[0]) + 1, partial(np.zeros, dtype=complex)
+        squares = sums((len(self.pairs), width**2))
+        tables = [sums(each.size) for each in self.combinations]
+        by_lane = np.zeros((3, self.records.shape[1]), np.float32)
+        by_lane[:, : -self.n_spare] = [each[self.pairs.ravel(), 0] for each in cuts[1:]]
+        low, scale, shift = np.tile(by_lane, _ROWS_ABREAST)
+        for rows, weights in pieces:
+            padded = np.concatenate([rows, rows[:1].repeat(-len(rows) % _ROWS_ABREAST)])
+            own = self.records.take(padded, axis=0, mode="wrap")
+            terms = np.empty(len(rows), complex)
+            terms.imag = weights
+            np.multiply(own[: len(rows), -1], terms.imag, out=terms.real)
+            places = own.reshape(-1, len(low))
+            places -= low
+            places *= scale
+            places += shift
+            # Two cells of a byte each are read as one number, which is then put to base ``width``.
+            cells = own[: len(rows)].astype(np.uint8).view("<u2")
+            cells -= (cells >> 8) * (2**8 - width)
+            for square, its_cells in zip(squares, cells.T):
+                np.add.at(square, its_cells.astype(int), terms)
+            for table, each in zip(tables, self.combinations):
+                np.add.at(table, each.codes.take(rows, mode="wrap").astype(int), terms)
+        found, squares = sums((len(cuts.low), width)), squares.reshape(-1, width, width)
+        found[self.pairs[:, 0]], found[self.pairs[:, 1]] = squares.sum(axis=1), squares.sum(axis=2)
+        for table, each in zip(tables, self.combinations):
+            each.fold(table, cuts, found)
+        return found
+
+
 class _Shard:
-    """The rows of one task: by column for sending them down a tree, by row for measuring a node."""
+    """The rows of one task, by column, with the extremes of each tile."""
 
     def __init__(self, blocks: Sequence[Block]):
         self.columns = np.hstack(list(map(as_columns, blocks)))
         self.draws = np.concatenate([block.draws for block in blocks])
-        self.low, self.high = self.columns.min(axis=1), self.columns.max(axis=1)
+        n_tiles, starts = len(self.draws) // _TILE_ROWS, np.arange(0, len(self.draws), _TILE_ROWS)
+        self.tiled_draws = self.draws[: n_tiles * _TILE_ROWS].reshape(n_tiles, _TILE_ROWS)
+        self.lows = np.minimum.reduceat(self.columns, starts, axis=1)
+        self.highs = np.maximum.reduceat(self.columns, starts, axis=1)
+        self.low, self.high = self.lows.min(axis=1), self.highs.max(axis=1)
         self.is_rising = [(column[:-1] <= column[1:]).all() for column in self.columns]
 
     @cached_property
-    def records(self) -> np.ndarray:
-        """A node's rows lie scattered. Here each costs one read of memory, not one per column."""
-        return np.ascontiguousarray(self.columns.T)
+    def bounds(self) -> np.ndarray:
+        """The tiles' lows and negated highs, so that each extreme is a minimum."""
+        return np.vstack([self.lows, -self.highs])
+
+    @cached_property
+    def tally(self) -> _Tally:
+        return _Tally(self.columns)
 
     def sides(self, rows: np.ndarray, feature: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
         """Those of the rising ``rows`` whose feature is within the limit, and the others."""
         column = self.columns[feature]
-        if self.high[feature] <= limit:
-            return rows, rows[:0]
-        if self.low[feature] > limit:
-            return rows[:0], rows
         if self.is_rising[feature]:
             n_left = rows.searchsorted(column.searchsorted(limit, "right"))
             return rows[:n_left], rows[n_left:]
         exceeds = column.take(rows, mode="wrap") > limit
-        return tuple(rows if goes.all() else rows[goes] for goes in (~exceeds, exceeds))
+        return rows.compress(~exceeds), rows.compress(exceeds)
 
 
 class _Share(NamedTuple):
-    """The ``rows`` that one node has in a shard, with its tree's weights for the whole shard."""
+    """What one node has in a shard: single ``rows``, and what its ``sample`` takes of ``tiles``.
+
+    Both rise. ``weights`` has a place for every row of the shard, but is known for single rows
+    only. A tile's are drawn when it is read, so a tile that is not read costs next to nothing.
+    """
 
     shard: _Shard
     weights: np.ndarray
     rows: np.ndarray
-
-    def summary(self) -> np.ndarray:
-        """The fields of a :class:`Summary`, one after the other."""
-        weight, total, extremes = 0.0, 0.0, []
-        for rows in _pieces(self.rows):
-            own, weights = self._gathered(rows)
-            weight, total = weight + weights.sum(), total + (own[:, -1] * weights).sum()
-            n_odd = len(own) % _ROWS_ABREAST
-            extremes.append(own[:n_odd].flatten())
-            if n_odd < len(own):
-                abreast = own[n_odd:].reshape(-1, _ROWS_ABREAST * own.shape[1])
-                extremes += [abreast.min(axis=0), abreast.max(axis=0)]
-        found = np.concatenate(extremes).reshape(-1, len(self.shard.columns)).T.copy()
-        return np.concatenate([[len(self.rows), weight, total], found.min(1), found.max(1)])
+    tiles: np.ndarray = _NONE
+    sample: Sample | None = None
+
+    @classmethod
+    def of_root(cls, shard: _Shard, sample: Sample) -> _Share:
+        weights, n_tiled = np.empty(len(shard.draws), np.uint8), shard.tiled_draws.size
+        weights[n_tiled:] = sample(shard.draws[n_tiled:])
+        rest = n_tiled + np.flatnonzero(weights[n_tiled:])
+        return cls(shard, weights, rest, np.arange(len(shard.tiled_draws)), sample)
+
+    @property
+    def extent(self) -> int:
+        """The most rows that it can have."""
+        return len(self.rows) + len(self.tiles) * _TILE_ROWS
+
+    def sides(self, feature: int, limit: float) -> list[_Share]:
+        """The children's shares. Tiles are broken up if the cut meets them or few are left."""
+        shard, weights, rows, tiles, sample = self
+        if shard.high[feature] <= limit:
+            return [self, _Share(shard, weights, _NONE)]
+        if shard.low[feature] > limit:
+            return [_Share(shard, weights, _NONE), self]
+        left = right = _NONE
+        if len(tiles) > _FEW_TILES:
+            is_left = shard.highs[feature][tiles] <= limit
+            is_right = shard.lows[feature][tiles] > limit
+            left, right, tiles = tiles[is_left], tiles[is_right], tiles[is_left == is_right]
+        if len(tiles):
+            freed = list(map(self._read, _pieces(tiles, _CACHED_TILES)))
+            for own, its_weights in freed:
+                weights[own] = its_weights
+            rows = np.concatenate([rows, *(own for own, _ in freed)])
+            rows.sort(kind="stable")
+        parts = zip(shard.sides(rows, feature, limit), (left, right))
+        return [_Share(shard, weights, *own, sample) for own in parts]
+
+    def taken(self, tiles: np.ndarray) -> _Taken:
+        """The single rows, followed by those of these tiles."""
+        single = self.rows, self.weights.take(self.rows, mode="wrap")
+        parts = zip(single, *map(self._read, _pieces(tiles, _CACHED_TILES)))
+        return tuple(map(np.concatenate, parts)) if len(tiles) else single
+
+    def summary(self, with_sums: bool = True) -> np.ndarray:
+        """The fields of a :class:`Summary`, one after the other. Sums that are left out are 0."""
+        sums, labels = np.zeros(len(_SUMS)), self.shard.columns[-1]
+        for rows, counts in self._in_pieces(self.tiles) if with_sums else ():
+            weights = counts.astype(float)
+            sums += len(rows), weights.sum(), (labels.take(rows, mode="wrap") * weights).sum()
+        return np.concatenate([sums, *self._extremes()])
 
     def histogram(self, cuts: Cuts, node: int) -> np.ndarray:
         """Per feature and cell, the sum of weighted labels, with the weight as imaginary part."""
-        return cuts.histogram(node, len(self.rows), map(self._with_terms, _pieces(self.rows)))
-
-    def _with_terms(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        (own, weights), terms = self._gathered(rows), np.empty(len(rows), complex)
-        terms.real, terms.imag = own[:, -1] * weights, weights
-        return own.T[:-1], terms
-
-    def _gathered(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = self.weights.take(rows, mode="wrap").astype(float)
-        return self.shard.records.take(rows, axis=0, mode="wrap"), weights
+        pieces = self._in_pieces(self.tiles)
+        if self.extent >= _TABLED_ROWS:
+            return self.shard.tally.histogram(cuts.take([node]), pieces)
+        return cuts.histogram(node, self.extent, starmap(self._with_terms, pieces))
+
+    def _read(self, tiles: np.ndarray) -> _Taken:
+        weights = self.sample(self.shard.tiled_draws.take(tiles, axis=0).ravel())
+        (places,) = (weights > 0).nonzero()
+        rows = ((tiles - np.arange(len(tiles))) * _TILE_ROWS).repeat(_TILE_ROWS)[places]
+        rows += places
+        return rows, weights.take(places, mode="wrap")
+
+    def _in_pieces(self, tiles: np.ndarray) -> Iterator[_Taken]:
+        first, later = self.taken(tiles[:_FEW_TILES]), _pieces(tiles[_FEW_TILES:], _CACHED_TILES)
+        return chain(zip(*map(_pieces, first)), map(self._read, later))
+
+    def _with_terms(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = self.shard.columns.take(rows, axis=1, mode="wrap")
+        return own[:-1], (own[-1].astype(float) + 1j) * weights
+
+    def _extremes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Tiles are read, the outermost first, for as long as one reaches beyond what was found."""
+        columns, tiles = self.shard.columns, self.tiles
+        found = np.full(2 * len(columns), np.inf, np.float32)
+
+        def widen(rows: np.ndarray) -> None:
+            if len(rows):
+                own = columns.take(rows, axis=1, mode="wrap")
+                np.minimum(found, np.concatenate([own.min(axis=1), -own.max(axis=1)]), out=found)
+
+        while len(tiles) > _FEW_TILES:
+            bounds = self.shard.bounds.take(tiles, axis=1, mode="wrap")
+            is_read = np.zeros(len(tiles), bool)
+            is_read[bounds.argmin(axis=1)] = True
+            widen(self._read(tiles[is_read])[0])
+            tiles = tiles[(bounds < found[:, None]).any(axis=0) & ~is_read]
+        for rows, _ in self._in_pieces(tiles):
+            widen(rows)
+        return found[: len(columns)], -found[len(columns) :]
+
+
+def _held(shard: _Shard, shares: dict[int, _Share]) -> Iterator[tuple[list[int], HeldRows]]:
+    """The places of those shares that have rows, if any do, and their rows one after the other."""
+    found = ((place, *share.taken(share.tiles)) for place, share in shares.items())
+    if filled := [(place, rows, weights) for place, rows, weights in found if len(rows)]:
+        places, rows, weights = zip(*filled)
+        columns = shard.columns.take(np.concatenate(rows), axis=1, mode="wrap")
+        sizes = np.array(list(map(len, rows)))
+        yield list(places), HeldRows(columns, np.concatenate(weights), sizes)
 
 
 def _choose_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' histograms of each node, and name its best cut."""
+    """Add up the shards' histograms of each node, and name its best cut and lighter side."""
     whole, best = {}, []
     for batch in batches:
         for node, packed in zip(batch["node"].to_pylist(), batch["sums"]):
@@ -192,61 +373,100 @@ def _choose_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = sums.reshape(len(FEATURES), -1).cumsum(axis=1)
         total = left[0, -1]
         found = gains(left, total.real / total.imag, total.imag)
-        best.append((node, *divmod(int(found.argmax()), left.shape[1])))
+        cut = divmod(int(found.argmax()), left.shape[1])
+        best.append((node, *cut, int(2 * left[cut].imag > total.imag)))
     if best:
-        yield pa.record_batch(list(map(pa.array, zip(*best))), ["node", "feature", "cut"])
+        names = ["node", "feature", "cut", "lighter"]
+        yield pa.record_batch(list(map(pa.array, zip(*best))), names)
 
 
 class _SpreadRows:
-    """The ``NodeRows`` of nodes of any size, measured by aggregating over all partitions."""
+    """The ``NodeRows`` of nodes of any size, measured by aggregating over all partitions.
+
+    Sums are exact, so only the lighter of two children is added up. The other has what is left.
+    """
 
     def __init__(self, shards: Shards, rule: SplitRule):
         self.shards, self.rule, self.top = shards, rule, new_leaves(rule.roots["depth"])
         self.leaves = self.trees = np.arange(len(self.top))
-
-    def _measured(self, measure: Callable[[dict[int, _Share]], list], fields: str) -> DataFrame:
-        """One row for each node and each shard in which it has rows."""
+        # The sums of the nodes that were measured last, and the place of each one's heavier child.
+        self.sums, self.heavier = [_NONE] * len(_SUMS), _NONE
+
+    def _measured(
+        self,
+        alone: Callable[[dict[int, _Share]], list],
+        together: Callable[[list[int], HeldRows], list],
+        fields: str,
+    ) -> DataFrame:
+        """One row for each node and each shard in which it has rows, be they many or few."""
         frontier = _Frontier(self.rule, self.top, self.leaves, self.trees)
         names = ["node", *(field.split()[0] for field in fields.split(","))]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if blocks := list(blocks_in(batches)):
-                for shares in frontier.shares(_Shard(blocks)):
-                    yield pa.record_batch([list(shares), *measure(shares)], names)
+            if not (blocks := list(blocks_in(batches))):
+                return
+            for shares in frontier.shares(shard := _Shard(blocks)):
+                few = [node for node, share in shares.items() if share.extent < _BATCHED_ROWS]
+                for nodes, rows in _held(shard, {node: shares.pop(node) for node in few}):
+                    yield pa.record_batch([nodes, *together(nodes, rows)], names)
+                if shares:
+                    yield pa.record_batch([list(shares), *alone(shares)], names)
 
         return self.shards.blocks.mapInArrow(apply, f"node long, {fields}")
 
     def summarize(self) -> Summary:
-        def measure(shares: dict[int, _Share]) -> list[np.ndarray]:
-            size, weight, total, *extremes = np.column_stack([s.summary() for s in shares.values()])
+        is_added = np.bincount(self.heavier, minlength=len(self.leaves)) == 0
+
+        def as_fields(summaries: np.ndarray) -> list[np.ndarray]:
+            size, weight, total, *extremes = summaries
             return [size.astype(int), weight, total, *np.array(extremes, np.float32)]
 
+        def alone(shares: dict[int, _Share]) -> list[np.ndarray]:
+            return as_fields(np.column_stack([s.summary(is_added[n]) for n, s in shares.items()]))
+
+        def together(nodes: list[int], rows: HeldRows) -> list[np.ndarray]:
+            summaries = np.vstack(rows.summarize())
+            summaries[: len(_SUMS)] *= is_added[nodes]
+            return as_fields(summaries)
+
         extremes = ", ".join(f"{name} float" for name in (*_LOWS, *_HIGHS))
         folds = (F.sum, _SUMS), (F.min, _LOWS), (F.max, _HIGHS)
         found = (
-            self._measured(measure, f"size long, weight double, total double, {extremes}")
+            self._measured(alone, together, f"size long, weight double, total double, {extremes}")
             .groupBy("node")
             .agg(*(fold(name).alias(name) for fold, names in folds for name in names))
             .toArrow()
             .sort_by("node")
         )
         sums, low, high = ([found[name].to_numpy() for name in names] for _, names in folds)
-        return Summary(*sums, np.array(low), np.array(high))
+        of_parents, self.sums = self.sums, [values.copy() for values in sums]
+        for values, whole in zip(self.sums, of_parents):
+            values[self.heavier] = whole - values[self.heavier ^ 1]
+        return Summary(*self.sums, np.array(low), np.array(high))
 
     def keep(self, nodes: np.ndarray) -> None:
         self.leaves, self.trees = self.leaves[nodes], self.trees[nodes]
+        self.sums = [values[nodes] for values in self.sums]
 
     def best_cuts(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
-        def measure(shares: dict[int, _Share]) -> list[list[bytes]]:
+        def alone(shares: dict[int, _Share]) -> list[list[bytes]]:
             return [[share.histogram(cuts, node).tobytes() for node, share in shares.items()]]
 
+        def together(nodes: list[int], rows: HeldRows) -> list[list[bytes]]:
+            sums, cells = rows.histograms(cuts.take(nodes))
+            return [[own.tobytes() for own in np.split(sums, cells.starts[1:], axis=1)]]
+
+        # Adding up is spread over the cores as soon as there are nodes enough for them.
+        cores = self.shards.blocks.sparkSession.sparkContext.defaultParallelism
+        most, fewest = (math.ceil(len(self.leaves) / nodes) for nodes in _NODES_PER_TASK)
         best = (
-            self._measured(measure, "sums binary")
-            .repartition(math.ceil(len(self.leaves) / _NODES_PER_TASK), "node")
-            .mapInArrow(_choose_cuts, "node long, feature long, cut long")
+            self._measured(alone, together, "sums binary")
+            .repartition(min(most, math.ceil(fewest / cores) * cores), "node")
+            .mapInArrow(_choose_cuts, "node long, feature long, cut long, lighter long")
             .toArrow()
             .sort_by("node")
         )
+        self.heavier = 2 * np.arange(len(best)) + 1 - best["lighter"].to_numpy()
         return best["feature"].to_numpy(), best["cut"].to_numpy()
 
     def split(self, feature: np.ndarray, threshold: np.ndarray) -> None:
@@ -280,7 +500,7 @@ def _crowns(
             wanted = defaultdict(partial(np.zeros, len(block.y), bool))
             for shares in frontier.shares(_Shard([block])):
                 for place, share in shares.items():
-                    wanted[int(grove_of[place])][share.rows] = True
+                    wanted[int(grove_of[place])][share.taken(share.tiles)[0]] = True
             for grove, is_wanted in wanted.items():
                 packed = pack(block.take(np.flatnonzero(is_wanted)))
                 yield pa.record_batch({"grove": pa.array([grove], pa.int32()), "packed": [packed]})

@@ -30,6 +30,8 @@ FAN_IN = 32
 BLOCK_ROWS, LARGE_BLOCK_ROWS = 1_024, 2**15
 # A shard is worth a task of its own from the first size, and is split beyond the second.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 5_000, 1_000_000
+# Rows in the order of their labels are sorted further, and then packed, so many at a time.
+_SORTED_ROWS, _PACKED_ROWS = 2**18, 2**13
 PACKED = "packed binary"
 
 
@@ -179,16 +181,22 @@ def cached_shards(train: DataFrame, n_rows: int) -> AbstractContextManager[Shard
 def shards_by_label(train: DataFrame, n_rows: int) -> AbstractContextManager[Shards]:
     """Like :func:`cached_shards`, but in single precision and in the order of the labels.
 
-    The rows of a tree's node have like labels, so they lie close together and in few shards.
+    The rows of a tree's node have like labels, so they lie close together and in few shards. Equal
+    labels are ordered by the two concentrations, so that few cuts run between adjacent rows.
     """
 
+    def block_of(rows: pa.RecordBatch) -> Block:
+        draws = rows["draw"].to_numpy().view(np.uint64)
+        return Block(as_single(to_matrix(rows[VECTOR])), rows[LABEL].to_numpy(), draws)
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            draws = rows["draw"].to_numpy().view(np.uint64)
-            block = Block(as_single(to_matrix(rows[VECTOR])), rows[LABEL].to_numpy(), draws)
-            in_order = block.take(np.lexsort((block.x[:, 0], block.y)))
-            yield pa.record_batch({"packed": [pack(in_order)]})
+        for block in enlarged(map(block_of, batches), _SORTED_ROWS):
+            order = np.lexsort((block.x[:, 1], block.x[:, 0], block.y))
+            for rows in np.array_split(order, math.ceil(len(order) / _PACKED_ROWS)):
+                yield pa.record_batch({"packed": [pack(block.take(rows))]})
 
     count = _shard_count(train, n_rows)
-    rows = with_draws(train).select(VECTOR, LABEL, "draw").repartitionByRange(count, LABEL, "draw")
+    # High labels are rare and fall into the most nodes, so their slower tasks start first.
+    rows = with_draws(train).select(VECTOR, LABEL, "draw")
+    rows = rows.repartitionByRange(count, F.desc(LABEL), "draw")
     return _cached(rows.sortWithinPartitions(LABEL).mapInArrow(packed, PACKED), count)

@@ -10,8 +10,9 @@ across the cluster or one task holds them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -33,9 +34,13 @@ _MIN_RANGE = np.float32(1e-30)
 # From so many rows on, a node with a single cut, or with more, is quicker to count on its own.
 _ALONE_ROWS = 2**10, 2**13
 _POISSON_STEPS = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(8)])
+# The Poisson count that the upper 16 bits of a hash stand for.
+_POISSON_COUNTS = _POISSON_STEPS.astype(int).searchsorted(np.arange(2**16), "right").astype("u1")
 
 # A node's rows, some at a time: their features by column, and their weighted labels and weights.
 Pieces = Iterator[tuple[np.ndarray, np.ndarray]]
+# How often one tree takes the rows with these draws.
+Sample = Callable[[np.ndarray], np.ndarray]
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -94,7 +99,7 @@ class Cuts(NamedTuple):
     def take(self, nodes: np.ndarray) -> Cuts:
         return Cuts(*(values.take(nodes, axis=-1) for values in self))
 
-    def cells(self, feature: int, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def cells(self, feature: int, sizes: np.ndarray | int, values: np.ndarray) -> np.ndarray:
         low, scale, shift = (each[feature].repeat(sizes) for each in self[1:])
         return ((values - low) * scale + shift).astype(np.int32)
 
@@ -109,8 +114,7 @@ class Cuts(NamedTuple):
         half, in_pairs = n_features // 2, 4 < width**2 < n_rows and n_features % 2 == 0
         sums = np.zeros((half, width**2) if in_pairs else (n_features, width), complex)
         for values, terms in pieces:
-            places = values.copy()
-            places -= low
+            places = values - low
             places *= scale
             places += shift
             if width == 2:
@@ -169,7 +173,7 @@ class _Runs:
 
 def as_columns(block: Block) -> np.ndarray:
     """The features and then the label of a block, one array each."""
-    return as_single(np.vstack([block.x.T, summable(block.y)]))
+    return np.vstack([as_single(block.x.T), as_single(summable(block.y))])
 
 
 class HeldRows:
@@ -269,11 +273,18 @@ class SplitRule:
 
     def weights(self, trees: Sequence[int], draws: np.ndarray) -> np.ndarray:
         """How often each tree takes each row: once, or a Poisson count from a hash of the two."""
+        return self._counts(_mix(self.samples[trees])[:, None], draws)
+
+    def sample(self, tree: int) -> Sample:
+        """The :meth:`weights` of one tree, for drawing them a few rows at a time."""
+        return partial(self._counts, _mix(self.samples[[tree]])[0])
+
+    def _counts(self, seeds: np.ndarray, draws: np.ndarray) -> np.ndarray:
         if self.random_cuts:
-            return np.ones((len(trees), len(draws)), np.uint8)
-        hashes = _scramble(draws ^ _mix(self.samples[trees])[:, None])
-        chance = (hashes >> np.uint64(48)).astype(np.uint16)
-        return sum((chance >= int(step)).view(np.uint8) for step in _POISSON_STEPS)
+            return np.ones(np.broadcast(seeds, draws).shape, np.uint8)
+        hashes = _scramble(draws ^ seeds)
+        hashes >>= np.uint64(48)
+        return _POISSON_COUNTS.take(hashes.view(np.int64), mode="wrap")
 
     def _cuts(self, seeds: np.ndarray, summary: Summary) -> Cuts:
         limits = (1, 1) if self.random_cuts else (MIN_CUTS, MAX_CUTS)

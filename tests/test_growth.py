@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from hazeline.models.growth import _Shard, _Share
+from hazeline.models import splitting
+from hazeline.models.growth import _Frontier, _Shard, _Share
 from hazeline.models.passes import Block, summable
 from hazeline.models.splitting import HeldRows
+from hazeline.models.trees import new_leaves, split_leaves
 from tests.test_trees import rule_for
 
 
@@ -37,3 +39,46 @@ def test_scattered_rows_are_measured_like_adjacent_ones(shard, n_rows):
     np.testing.assert_array_equal(share.summary(), np.concatenate(summary, axis=None))
     cuts = rule_for(1)._cuts(rule_for(1).roots["seed"], summary)
     np.testing.assert_array_equal(share.histogram(cuts, 0), held.histograms(cuts)[0])
+
+
+def shares_below(shard, rule, feature, limit):
+    """What the two leaves of a tree with this single cut have in the shard."""
+    top = split_leaves(new_leaves([0]), np.array([0]), np.array([feature]), np.float32([limit]))
+    (shares,) = _Frontier(rule, top, np.array([1, 2]), np.array([0, 0])).shares(shard)
+    return list(shares.values())
+
+
+def test_rows_far_from_a_cut_go_down_a_tree_without_being_read(shard, monkeypatch):
+    hashed, scramble = [], splitting._scramble
+
+    def counting(values):
+        hashed.append(values.size)
+        return scramble(values)
+
+    monkeypatch.setattr(splitting, "_scramble", counting)
+    shares = shares_below(shard, rule_for(1), 0, 0.3)
+    assert sum(hashed) < 200
+    for share in shares:
+        share.summary(with_sums=False)
+    assert sum(hashed) < 30_000 / 4
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+@pytest.mark.parametrize("feature", [0, 1])
+@pytest.mark.parametrize(
+    "n_values", [(900, 900, 900), (5, 2, 100, 100), (900, 7, 24, 129, 1, 31, *[5_000] * 6)]
+)
+def test_tiles_and_combined_features_give_the_sums_of_single_rows(n_values, feature, random_cuts):
+    rng, rule = np.random.default_rng(3), rule_for(1, random_cuts=random_cuts)
+    x = rng.integers(0, n_values, (40_001, len(n_values))) / 7 - 3
+    x[:, 0].sort()
+    shard = _Shard([Block(x, x.sum(axis=1), np.arange(len(x), dtype=np.uint64))])
+    limit, (weights,) = np.float32(x[:, feature].mean()), rule.weights([0], shard.draws)
+    exceeds = shard.columns[feature] > limit
+    for share, side in zip(shares_below(shard, rule, feature, limit), (~exceeds, exceeds)):
+        rows = np.flatnonzero(side & (weights > 0))
+        held = HeldRows(shard.columns.take(rows, axis=1), weights[rows], np.array([len(rows)]))
+        summary = held.summarize()
+        np.testing.assert_array_equal(share.summary(), np.concatenate(summary, axis=None))
+        cuts = rule._cuts(rule.roots["seed"], summary)
+        np.testing.assert_array_equal(share.histogram(cuts, 0), held.histograms(cuts)[0])
