@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hazeline.columns import FEATURES, KEY
-from hazeline.models import families, passes, regions, svr
+from hazeline.models import boosting, families, passes, regions, svr
 from hazeline.models.boosting import BoostedTrees, BoostingSettings
 from hazeline.models.data import TrainingData
 from hazeline.models.forests import Forests, ForestSettings
@@ -475,3 +475,25 @@ def test_backtest_equals_a_plain_ridge_per_station(spark, odd_dir, configure, gr
         parts = errors[:n], errors[n:], np.diff(rows.aqi)[n:]
         assert (train_rows, test_rows, test_from) == (n, len(y) - n, rows.ts.iloc[n])
         assert reported == pytest.approx([np.sqrt(np.mean(e**2)) for e in parts], 1e-6, 1e-6)
+
+
+def test_each_boosting_task_holds_a_range_of_labels_in_full_precision(spark, monkeypatch):
+    def recorded(shards, *arguments):
+        blocks.extend(passes.blocks_in(shards.blocks.toArrow().to_batches()))
+        boost(shards, *arguments)
+
+    blocks, boost, data = [], boosting._boost, drawn_rows(spark, 4_000)
+    monkeypatch.setattr(passes, "MAX_SHARD_ROWS", 1_000)
+    monkeypatch.setattr(boosting, "_boost", recorded)
+    BoostedTrees.fit(data, [BoostingSettings(1, 1.0, 1)])
+    x, y, _ = passes.Block.joined(reversed(blocks))
+    assert len(blocks) >= 4 and x.dtype == np.float64
+    assert list(y) == sorted(to_pandas(data.train).aqi)
+
+
+def test_rows_with_one_label_are_divided_among_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(passes, "MAX_SHARD_ROWS", 1_000)
+    train = drawn_rows(spark, 4_000).train
+    with passes.shards_by_label(train.withColumn("aqi", train.aqi * 0), 4_000) as shards:
+        sizes = [len(block.y) for block in passes.blocks_in(shards.blocks.toArrow().to_batches())]
+    assert sum(sizes) == 4_000 and sizes[0] < max(sizes) < 1_200
