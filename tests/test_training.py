@@ -497,3 +497,17 @@ def test_rows_with_one_label_are_divided_among_the_shards(spark, monkeypatch):
     with passes.shards_by_label(train.withColumn("aqi", train.aqi * 0), 4_000) as shards:
         sizes = [len(block.y) for block in passes.blocks_in(shards.blocks.toArrow().to_batches())]
     assert sum(sizes) == 4_000 and sizes[0] < max(sizes) < 1_200
+
+
+def test_rows_travel_to_groves_in_single_precision(spark, configure, monkeypatch):
+    def recorded(queries, *arguments):
+        widths.extend(queries.selectExpr("octet_length(features)").distinct().collect())
+        return regions.by_region(queries, *arguments)
+
+    data, widths = drawn_rows(spark, 2_000), []
+    model = Forests.fit(data, [ForestSettings(3, 8)])
+    expected = model.predict(data.rows).toArrow()
+    configure(BROADCAST_BYTES.key, 0)
+    monkeypatch.setattr("hazeline.models.forests.by_region", recorded)
+    assert_same_rows(model.predict(data.rows), expected)
+    assert widths == [(4 * len(FEATURES),)]
