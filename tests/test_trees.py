@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hazeline.models.boosting import _histograms
+from hazeline.models.forests import ForestSettings, _Ballot
 from hazeline.models.passes import Block, summable
 from hazeline.models.splitting import HeldRows, SplitRule, as_columns
 from hazeline.models.trees import (
@@ -168,3 +169,16 @@ def test_a_large_node_with_single_cuts_is_not_counted_row_by_row(monkeypatch):
     for feature, found in enumerate(sums):
         cells = cuts.cells(feature, rows.runs.sizes, rows.columns[feature])
         assert list(found) == [rows.terms[cells == cell].sum() for cell in (0, 1)]
+
+
+def test_many_rows_are_voted_on_a_few_at_a_time(sample, monkeypatch):
+    def recorded(descent, trees, rows):
+        sizes.append(len(rows))
+        return plain(descent, trees, rows)
+
+    x, y = sample
+    nodes, many = grow(x, y, np.ones((2, len(y))), 5), np.tile(x, (30, 1))
+    expected, plain, sizes = answers(nodes, 2, many).sum(axis=0, dtype=float), Descent.leaves, []
+    monkeypatch.setattr(Descent, "leaves", recorded)
+    np.testing.assert_array_equal(_Ballot([ForestSettings(2, 5)], nodes)(many)[:, 0], expected)
+    assert max(sizes) <= 2**13
