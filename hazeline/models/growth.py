@@ -5,6 +5,10 @@ are and Spark adds up their histograms, for one level of all trees at a time (Pa
 These nodes make the *top*. A node that has become small, a *stem*, gets its rows sent to one task,
 which grows the *crown* below it by the same rule. Crowns are held as a table, since a deep forest
 has more nodes than there are rows. A shallow forest on many rows has none, and sends no rows.
+
+Rows with a label near their node's mean can sway a cut but little, so in large nodes they are only
+*skimmed*: counted for the two concentrations alone. Unless a limit then proves that no other
+feature can win, the node is counted again in full. The trees are the same either way.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ from hazeline.models.splitting import (
     SplitRule,
     Summary,
     as_columns,
+    gain_limit,
     gains,
 )
 from hazeline.models.trees import new_leaves, split_leaves
@@ -74,8 +79,13 @@ _BATCHED_ROWS = 2**11
 _LANES, _ROWS_ABREAST = 8, 128
 # A task adds up the histograms of a number of nodes that lies about between these.
 _NODES_PER_TASK = 256, 4_096
+# Skimming pays from so many rows in a level of all trees, in a node, and in its share of a shard.
+_SKIMMED_LEVEL, _SKIMMED_NODE, _SKIMMED_SHARE = 2**26, 2**13, 2**12
+# It reaches from a node's mean for so many times the root of what the parent's cut gained.
+_REACH = 0.8
 
 _NONE = np.zeros(0, int)
+_BEST_CUT = "node long, feature long, cut long, lighter long, gain double"
 _SUMS = ("size", "weight", "total")
 _LOWS, _HIGHS = ([f"{side}_{name}" for name in (*FEATURES, LABEL)] for side in ("low", "high"))
 
@@ -317,6 +327,44 @@ class _Share(NamedTuple):
             return self.shard.tally.histogram(cuts.take([node]), pieces)
         return cuts.histogram(node, self.extent, starmap(self._with_terms, pieces))
 
+    def skim(self, cuts: Cuts, node: int, mean: float, reach: float) -> tuple[np.ndarray, float]:
+        """A :meth:`histogram` in which tiles within reach of the mean count for two features only.
+
+        It comes with the most by which their weighted labels above the mean exceed it.
+        """
+        low, high = (ends[-1][self.tiles] - mean for ends in (self.shard.lows, self.shard.highs))
+        is_near = (-reach < low) & (high < reach)
+        if np.count_nonzero(is_near) * _TILE_ROWS < _SKIMMED_SHARE:
+            return self.histogram(cuts, node), 0.0
+        sums = self._replace(tiles=self.tiles[~is_near]).histogram(cuts, node)
+        square, weights = self._square(self.tiles[is_near], cuts, node)
+        sums[:2] += square.sum(axis=1), square.sum(axis=0)
+        return sums, (weights * high[is_near].clip(0)).sum()
+
+    def _square(self, tiles: np.ndarray, cuts: Cuts, node: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of these tiles by the cells of the first two features, and each one's weight.
+
+        A tile that lies within one cell of both is added as a whole.
+        """
+        shard, draws, width = self.shard, self.shard.tiled_draws, int(cuts.count[node]) + 1
+        first, second, *_, labels = shard.columns[:, : draws.size].reshape(-1, *draws.shape)
+        low, high = (cuts.square_cells(node, *end[:2, tiles]) for end in (shard.lows, shard.highs))
+        square, sums = np.zeros(width**2, complex), np.zeros(len(tiles), complex)
+        whole, crossed = np.flatnonzero(low == high), np.flatnonzero(low != high)
+        for own in chain(_pieces(whole, _CACHED_TILES), _pieces(crossed, _CACHED_TILES)):
+            read = partial(np.take, indices=tiles[own], axis=0)
+            weights, totals = self.sample(read(draws)).astype(float), read(labels).astype(float)
+            sums.imag[own] = np.einsum("ij->i", weights)
+            if low[own[0]] == high[own[0]]:
+                sums.real[own] = np.einsum("ij,ij->i", totals, weights)
+                continue
+            terms = np.empty(weights.shape, complex)
+            terms.real, terms.imag = np.multiply(totals, weights, out=totals), weights
+            cells = cuts.square_cells(node, read(first), read(second))
+            np.add.at(square, cells.ravel(), terms.ravel())
+        np.add.at(square, low[whole], sums[whole])
+        return square.reshape(width, width), sums.imag
+
     def _read(self, tiles: np.ndarray) -> _Taken:
         weights = self.sample(self.shard.tiled_draws.take(tiles, axis=0).ravel())
         (places,) = (weights > 0).nonzero()
@@ -363,21 +411,32 @@ def _held(shard: _Shard, shares: dict[int, _Share]) -> Iterator[tuple[list[int],
         yield list(places), HeldRows(columns, np.concatenate(weights), sizes)
 
 
-def _choose_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' histograms of each node, and name its best cut and lighter side."""
-    whole, best = {}, []
+def _choose_cuts(reach: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the shards' histograms of each node, and name its best cut and lighter side.
+
+    A node is left out if its skimmed rows could make another feature the best.
+    """
+    whole, surplus, best = {}, defaultdict(float), []
     for batch in batches:
-        for node, packed in zip(batch["node"].to_pylist(), batch["sums"]):
+        for node, packed, own in zip(batch["node"].to_pylist(), batch["sums"], batch["surplus"]):
             whole[node] = whole.get(node, 0) + np.frombuffer(packed.as_buffer(), complex)
+            surplus[node] += own.as_py()
     for node, sums in whole.items():
         left = sums.reshape(len(FEATURES), -1).cumsum(axis=1)
         total = left[0, -1]
-        found = gains(left, total.real / total.imag, total.imag)
+        skimmed = total - left[-1, -1]
+        found = gains(left[:2] if skimmed else left, total.real / total.imag, total.imag)
         cut = divmod(int(found.argmax()), left.shape[1])
-        best.append((node, *cut, int(2 * left[cut].imag > total.imag)))
+        limit = gain_limit(left[2:], total, skimmed, surplus[node], reach[node]) if skimmed else -1
+        # The margin is far wider than any error of rounding.
+        if found[cut] > 1.001 * limit:
+            best.append((node, *cut, int(2 * left[cut].imag > total.imag), found[cut]))
     if best:
-        names = ["node", "feature", "cut", "lighter"]
-        yield pa.record_batch(list(map(pa.array, zip(*best))), names)
+        yield pa.record_batch(list(map(pa.array, zip(*best))), _names(_BEST_CUT))
+
+
+def _names(fields: str) -> list[str]:
+    return [field.split()[0] for field in fields.split(",")]
 
 
 class _SpreadRows:
@@ -391,16 +450,19 @@ class _SpreadRows:
         self.leaves = self.trees = np.arange(len(self.top))
         # The sums of the nodes that were measured last, and the place of each one's heavier child.
         self.sums, self.heavier = [_NONE] * len(_SUMS), _NONE
+        # How far from each node's mean its rows may be skimmed.
+        self.reach = np.zeros(len(self.top))
 
     def _measured(
         self,
         alone: Callable[[dict[int, _Share]], list],
         together: Callable[[list[int], HeldRows], list],
         fields: str,
+        chosen: np.ndarray | slice = slice(None),
     ) -> DataFrame:
-        """One row for each node and each shard in which it has rows, be they many or few."""
-        frontier = _Frontier(self.rule, self.top, self.leaves, self.trees)
-        names = ["node", *(field.split()[0] for field in fields.split(","))]
+        """One row for each chosen node and each shard in which it has rows, be they many or few."""
+        frontier = _Frontier(self.rule, self.top, self.leaves[chosen], self.trees[chosen])
+        names = ["node", *_names(fields)]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (blocks := list(blocks_in(batches))):
@@ -446,28 +508,44 @@ class _SpreadRows:
 
     def keep(self, nodes: np.ndarray) -> None:
         self.leaves, self.trees = self.leaves[nodes], self.trees[nodes]
-        self.sums = [values[nodes] for values in self.sums]
+        self.sums, self.reach = [values[nodes] for values in self.sums], self.reach[nodes]
 
-    def best_cuts(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
-        def alone(shares: dict[int, _Share]) -> list[list[bytes]]:
-            return [[share.histogram(cuts, node).tobytes() for node, share in shares.items()]]
+    def _proven_cuts(self, chosen: np.ndarray, cuts: Cuts, reach: np.ndarray) -> pa.Table:
+        """The best cuts of those chosen nodes that skimming leaves in no doubt."""
+        _, weight, total = self.sums
+        cuts, means, reach = cuts.take(chosen), (total / weight)[chosen], reach[chosen]
+
+        def alone(shares: dict[int, _Share]) -> list[list]:
+            sums, surplus = zip(*(s.skim(cuts, n, means[n], reach[n]) for n, s in shares.items()))
+            return [[own.tobytes() for own in sums], list(surplus)]
 
-        def together(nodes: list[int], rows: HeldRows) -> list[list[bytes]]:
+        def together(nodes: list[int], rows: HeldRows) -> list[list]:
             sums, cells = rows.histograms(cuts.take(nodes))
-            return [[own.tobytes() for own in np.split(sums, cells.starts[1:], axis=1)]]
+            each = np.split(sums, cells.starts[1:], axis=1)
+            return [[own.tobytes() for own in each], [0.0] * len(nodes)]
 
         # Adding up is spread over the cores as soon as there are nodes enough for them.
         cores = self.shards.blocks.sparkSession.sparkContext.defaultParallelism
-        most, fewest = (math.ceil(len(self.leaves) / nodes) for nodes in _NODES_PER_TASK)
+        most, fewest = (math.ceil(len(chosen) / nodes) for nodes in _NODES_PER_TASK)
         best = (
-            self._measured(alone, together, "sums binary")
+            self._measured(alone, together, "sums binary, surplus double", chosen)
             .repartition(min(most, math.ceil(fewest / cores) * cores), "node")
-            .mapInArrow(_choose_cuts, "node long, feature long, cut long, lighter long")
+            .mapInArrow(partial(_choose_cuts, reach), _BEST_CUT)
             .toArrow()
-            .sort_by("node")
         )
-        self.heavier = 2 * np.arange(len(best)) + 1 - best["lighter"].to_numpy()
-        return best["feature"].to_numpy(), best["cut"].to_numpy()
+        return best.set_column(0, "node", [chosen[best["node"].to_numpy()]])
+
+    def best_cuts(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
+        nodes, sizes = np.arange(len(self.leaves)), self.sums[0]
+        # What a single random cut gained says too little about the next.
+        pays = sizes.sum() >= _SKIMMED_LEVEL and not self.rule.random_cuts
+        best = self._proven_cuts(nodes, cuts, self.reach * (sizes >= _SKIMMED_NODE) * pays)
+        if len(in_doubt := np.setdiff1d(nodes, best["node"])):
+            best = pa.concat_tables([best, self._proven_cuts(in_doubt, cuts, np.zeros(len(nodes)))])
+        _, feature, cut, lighter, gained = (own.to_numpy() for own in best.sort_by("node").columns)
+        self.heavier = 2 * nodes + 1 - lighter
+        self.reach = _REACH * np.sqrt(gained.clip(0)).repeat(2)
+        return feature, cut
 
     def split(self, feature: np.ndarray, threshold: np.ndarray) -> None:
         first, self.top = len(self.top), split_leaves(self.top, self.leaves, feature, threshold)
@@ -535,8 +613,8 @@ def grow_forest(
     train: DataFrame, n_rows: int, rule: SplitRule
 ) -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """The top of a forest on the ``n_rows`` train rows, the grove of each node, and the crowns."""
-    lowest = with_draws(train).select("draw").orderBy("draw").limit(ENOUGH_DRAWS).toArrow()
-    rule = rule.for_draws(lowest["draw"].to_numpy().view(np.uint64))
+    draws = with_draws(train).select("draw").take(ENOUGH_DRAWS)
+    rule = rule.for_draws(np.array(draws, np.int64).ravel().view(np.uint64))
     spark, roots = train.sparkSession, rule.roots
     # Cuts are uneven, so a top has up to some eight nodes for every full stem's worth of rows.
     fitting = math.ceil(8 * n_rows * len(roots) / MAX_TOP_NODES)

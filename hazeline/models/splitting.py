@@ -75,6 +75,24 @@ def gains(left: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return found
 
 
+def gain_limit(
+    left: np.ndarray, whole: complex, unplaced: complex, surplus: float, reach: float
+) -> float:
+    """The most that any cut can gain, whichever side each of some further rows falls on.
+
+    Those rows have the sums ``unplaced``. Their labels lie within ``reach`` of the node's mean, and
+    those above it exceed it by at most ``surplus`` in all. So the sums of any part of them lie in a
+    hexagon, and the gain, which is convex, peaks at one of its corners.
+    """
+    mean = whole.real / whole.imag
+    excess = unplaced.real - mean * unplaced.imag
+    surplus = min(surplus, (reach * unplaced.imag + excess) / 2)
+    above = surplus / reach * (mean + reach + 1j)
+    below = (surplus - excess) / reach * (mean - reach + 1j)
+    corners = np.array([0, above, below, unplaced - above, unplaced - below, unplaced])
+    return gains(left[..., None] + corners, mean, whole.imag).max()
+
+
 class Summary(NamedTuple):
     """Per node: rows, weight, sum of weighted labels, and the extremes of features and label."""
 
@@ -103,6 +121,16 @@ class Cuts(NamedTuple):
         low, scale, shift = (each[feature].repeat(sizes) for each in self[1:])
         return ((values - low) * scale + shift).astype(np.int32)
 
+    def square_cells(self, node: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """One node's cells of the first two features as one number; the nearest for outsiders."""
+        count, found = int(self.count[node]), 0
+        for feature, values in enumerate((first, second)):
+            low, scale, shift = (each[feature, node] for each in self[1:])
+            with np.errstate(over="ignore"):
+                places = (values - low) * scale + shift
+            found = found * (count + 1) + places.clip(0, count, out=places).astype(np.int32)
+        return found.astype(int)
+
     def histogram(self, node: int, n_rows: int, pieces: Pieces) -> np.ndarray:
         """Per feature and cell of one node, the sum of the terms of its ``n_rows`` rows.
 
@@ -257,7 +285,7 @@ class SplitRule:
     random_cuts: bool
 
     def for_draws(self, draws: np.ndarray) -> SplitRule:
-        """The rule with every sample drawn again until it is not empty; ``draws`` rise."""
+        """The rule with every sample drawn again until it takes one of the first ``draws``."""
         rule, trees = self, range(len(self.samples))
         while not (is_filled := rule.weights(trees, draws[:ENOUGH_DRAWS]).any(axis=1)).all():
             rule = replace(rule, samples=rule.samples + len(trees) * ~is_filled)

@@ -82,3 +82,27 @@ def test_tiles_and_combined_features_give_the_sums_of_single_rows(n_values, feat
         np.testing.assert_array_equal(share.summary(), np.concatenate(summary, axis=None))
         cuts = rule._cuts(rule.roots["seed"], summary)
         np.testing.assert_array_equal(share.histogram(cuts, 0), held.histograms(cuts)[0])
+
+
+@pytest.mark.parametrize("spread", [0.01, 1])
+def test_skimming_counts_two_features_in_full_and_limits_the_gain_of_the_others(spread):
+    rng, rule = np.random.default_rng(5), rule_for(1)
+    y = np.sort(summable(rng.normal(size=40_001)))
+    x = y[:, None] + rng.normal(size=(len(y), 4)) * [spread, spread, 9, 0]
+    draws = np.arange(len(y), dtype=np.uint64)
+    x[np.flatnonzero(rule.sample(0)(draws) == 0)[::500], :2] = 1e30, -1e30
+    share = _Share.of_root(_Shard([Block(x, y, draws)]), rule.sample(0))
+    summary = HeldRows(share.shard.columns, rule.sample(0)(draws), np.array([len(y)])).summarize()
+    low, high = np.split(np.float32(share.summary()[3:, None]), 2)
+    cuts = rule._cuts(rule.roots["seed"], summary._replace(low=low, high=high))
+    exact = share.histogram(cuts, 0).cumsum(axis=1)
+    whole = exact[0, -1]
+    mean = whole.real / whole.imag
+
+    sums, surplus = share.skim(cuts, 0, mean, 1.0)
+    left = sums.cumsum(axis=1)
+    np.testing.assert_array_equal(left[:2], exact[:2])
+    assert left[2, -1].imag < 0.4 * whole.imag
+    limits = [splitting.gain_limit(own, whole, whole - own[-1], surplus, 1.0) for own in left[2:]]
+    best = splitting.gains(exact, mean, whole.imag).max(axis=1)
+    assert best[2] <= limits[0] < best[3] <= limits[1]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hazeline.columns import FEATURES, KEY
-from hazeline.models import boosting, families, passes, regions, svr
+from hazeline.models import boosting, families, growth, passes, regions, svr
 from hazeline.models.boosting import BoostedTrees, BoostingSettings
 from hazeline.models.data import TrainingData
 from hazeline.models.forests import Forests, ForestSettings
@@ -511,3 +511,23 @@ def test_rows_travel_to_groves_in_single_precision(spark, configure, monkeypatch
     monkeypatch.setattr("hazeline.models.forests.by_region", recorded)
     assert_same_rows(model.predict(data.rows), expected)
     assert widths == [(4 * len(FEATURES),)]
+
+
+def test_a_forest_is_the_same_whether_or_not_its_nodes_are_skimmed(spark, configure, monkeypatch):
+    def recorded(rows, chosen, cuts, reach):
+        best = proven_cuts(rows, chosen, cuts, reach)
+        if reach.any():
+            outcomes.update(np.isin(chosen[reach > 0], best["node"]))
+        return best
+
+    label = "if(pm2_5 < 0.5, 50 * wind_speed, 200 + 50 * pm10) AS aqi"
+    table = drawn_rows(spark, 70_000, values=12).table
+    data = TrainingData.of(table.drop("aqi").selectExpr("*", label))
+    grid, proven_cuts, outcomes = [ForestSettings(3, 4)], growth._SpreadRows._proven_cuts, set()
+    configure(TREE_NODE_ROWS.key, 8_000)
+    counted = Forests.fit(data, grid)
+    for name in ("_SKIMMED_LEVEL", "_SKIMMED_NODE", "_SKIMMED_SHARE"):
+        monkeypatch.setattr(growth, name, 1)
+    monkeypatch.setattr(growth._SpreadRows, "_proven_cuts", recorded)
+    np.testing.assert_array_equal(Forests.fit(data, grid).top, counted.top)
+    assert outcomes == {False, True}
