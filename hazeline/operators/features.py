@@ -11,12 +11,11 @@ from hazeline.functions.clock import DAY, calendar_features, shift
 from hazeline.functions.numeric import clip
 from hazeline.operators.capping import (
     FENCED,
-    capped_values,
     clipped_concentrations,
+    fence_limits,
     lower_limit,
     upper_limit,
     with_fences,
-    with_limits,
 )
 from hazeline.operators.cleaning import fill_with_zero, nans_to_nulls
 from hazeline.operators.dedup import keep_last, top_rows
@@ -38,11 +37,26 @@ def raw_features(readings: DataFrame, stations: Stations) -> DataFrame:
     return with_derived(readings, stations, fill=False).select(*KEY, LABEL, *FEATURES)
 
 
+def _indexed(readings: DataFrame, stations: Stations, *keep: str) -> DataFrame:
+    """The readings with clipped concentrations, their index, and the quartiles for the fences."""
+    clipped = readings.withColumns(clipped_concentrations())
+    indexed = clipped.select(*KEY, *POLLUTANTS, *WEATHER, *keep, air_quality_index().alias(LABEL))
+    return stations.with_quartiles(indexed, FENCED)
+
+
+def _completed(indexed: DataFrame, stations: Stations, *keep: str) -> DataFrame:
+    # With nothing derived between them, Spark evaluates a station's windows in a single pass.
+    rows = stations.with_previous(indexed, LABEL, "previous_aqi")
+    capped = {name: clip(name, lower_limit(name), upper_limit(name)) for name in FENCED}
+    derived = rows.withColumns(fence_limits(FENCED)).withColumns(
+        {**capped, **calendar_features("ts"), **change_features(LABEL, "previous_aqi")}
+    )
+    return fill_with_zero(derived, [*POLLUTANTS, *WEATHER]).select(*KEY, LABEL, *FEATURES, *keep)
+
+
 def model_features(readings: DataFrame, stations: Stations, *keep: str) -> DataFrame:
     """Complete feature rows: capped first, then derived from, with what is still missing as 0."""
-    capped = with_limits(readings, stations).withColumns(capped_values())
-    derived = with_derived(capped.select(*KEY, *POLLUTANTS, *WEATHER, *keep), stations, fill=True)
-    return fill_with_zero(derived, [*POLLUTANTS, *WEATHER]).select(*KEY, LABEL, *FEATURES, *keep)
+    return _completed(_indexed(readings, stations, *keep), stations, *keep)
 
 
 def changed_features(readings: DataFrame, stations: Stations) -> DataFrame:

@@ -136,3 +136,7 @@ def test_reading_the_train_rows_does_not_draw_the_split_again(spark, odd_dir, wo
     assert "md5(" not in plan_of(data.train)
     split = features.holdout_split(spark, odd_dir, work_dir=work_dir)
     assert data.train_rows == split.where("data_split = 'train'").count() > 0
+
+
+def test_fences_and_previous_index_come_from_one_window(spark, small_dir):
+    assert operators(features.feature_rows(Workspace(spark), small_dir)).count("Window") == 1
