@@ -12,9 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazeline.columns import STATION
 from hazeline.functions.clock import DEFAULT_NOW, instant
 from hazeline.models.saved import SavedModel
-from hazeline.operators.features import model_features
 from hazeline.operators.forecast import for_coming_days, forecast_lines, three_day_outlook
-from hazeline.operators.stations import Stations, per_station, per_touched_station
+from hazeline.operators.stations import per_station, per_touched_station
 from hazeline.plans.forecasting import model_before_queue
 from hazeline.sources.folders import short_lived_tables
 from hazeline.sources.forecast_files import ForecastFiles
@@ -23,10 +22,6 @@ from hazeline.sources.workspace import Workspace
 from hazeline.streaming.replay import StreamJob
 
 
-def _outlooks(readings: DataFrame, stations: Stations) -> DataFrame:
-    return three_day_outlook(model_features(readings, stations), stations)
-
-
 def forecast_writer(
     store: ObservationStore,
     forecast: ForecastFiles,
@@ -44,7 +39,7 @@ def forecast_writer(
     def refresh(batch: DataFrame, _: int) -> None:
         timed = batch.where("ts IS NOT NULL")
         store.add(timed, INCOMING, "record_id")
-        outlooks = per_touched_station(store.readings(), timed, _outlooks)
+        outlooks = per_touched_station(store.readings(), timed, three_day_outlook)
         forecast.upsert(forecast_lines(for_coming_days(outlooks, instant(now)), model))
 
     return records.writeStream.foreachBatch(refresh)
@@ -69,7 +64,7 @@ def stream_refresh_forecast(
     job, forecast = StreamJob(workspace, "refresh_forecast"), workspace.forecast_files()
     forecast.resume()
     if not forecast.exists():
-        outlooks = per_station(store.readings(), _outlooks)
+        outlooks = per_station(store.readings(), three_day_outlook)
         forecast.replace(forecast_lines(for_coming_days(outlooks, instant(now)), model))
     define = partial(forecast_writer, store, forecast, model, now)
     job.replay(data_dir, {"incoming_records": F.col("record_id")}, define)

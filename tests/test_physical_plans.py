@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.operators.forecast import outlook
+from hazeline.operators.forecast import outlook, three_day_outlook
 from hazeline.operators.running import MAX, running_in_slices
-from hazeline.operators.stations import of_touched_stations
+from hazeline.operators.stations import of_touched_stations, over_readings
 from hazeline.plans import (
     collection,
     evaluation,
@@ -140,3 +140,9 @@ def test_reading_the_train_rows_does_not_draw_the_split_again(spark, odd_dir, wo
 
 def test_fences_and_previous_index_come_from_one_window(spark, small_dir):
     assert operators(features.feature_rows(Workspace(spark), small_dir)).count("Window") == 1
+
+
+def test_an_outlook_from_readings_takes_one_shuffle_and_one_window(spark, small_dir):
+    observations = read_table(spark, small_dir, "observations")
+    found = operators(over_readings(observations, three_day_outlook))
+    assert (found.count("Exchange"), found.count("Window")) == (1, 1)
