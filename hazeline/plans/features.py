@@ -20,6 +20,7 @@ from hazeline.operators.features import (
 )
 from hazeline.operators.scoring import TEST, TRAIN, split_at_random
 from hazeline.operators.stations import over_readings, per_touched_station, to_readings
+from hazeline.session import TASK_ROWS
 from hazeline.sources.feature_table import FeatureTable
 from hazeline.sources.folders import materialize, short_lived_tables
 from hazeline.sources.observation_store import INCOMING, is_added_since
@@ -48,6 +49,14 @@ def current_features(workspace: Workspace, data_dir: str) -> FeatureTable:
     return table
 
 
+def split_once(rows: DataFrame) -> DataFrame:
+    """The rows with their split, written down because a row's digest costs more than reading it.
+
+    Files of bounded length let later scans divide evenly, however unevenly the rows came in.
+    """
+    return materialize(split_at_random(rows), maxRecordsPerFile=TASK_ROWS.of(rows.sparkSession))
+
+
 def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
     """The split rows of the current feature table, or of the history if none is written yet."""
     table = workspace.feature_table()
@@ -55,14 +64,12 @@ def training_data(workspace: Workspace, data_dir: str) -> TrainingData:
         rows = current_features(workspace, data_dir).read()
     else:
         rows = feature_rows(workspace, data_dir)
-    # Fitting reads the rows several times, and a row's digest costs more than reading it.
-    return TrainingData.of(materialize(split_at_random(rows)), table.store_commit)
+    return TrainingData.of(split_once(rows), table.store_commit)
 
 
 def training_data_of(history: DataFrame, store_commit: int = 0) -> TrainingData:
     """The split feature rows of just these observations."""
-    rows = split_at_random(over_readings(history, model_features))
-    return TrainingData.of(materialize(rows), store_commit)
+    return TrainingData.of(split_once(over_readings(history, model_features)), store_commit)
 
 
 def exploration_features(

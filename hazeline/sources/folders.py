@@ -51,13 +51,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: Any) -> DataFrame:
     """Compute ``df`` once, into a Parquet table in the shared folder, and read it from there.
 
-    This cuts the lineage in a way that outlives executors, and makes the table's size known.
+    This cuts the lineage in a way that outlives executors, and makes the table's size known. The
+    ``options`` are those of Spark's writer.
     """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     _short_lived.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

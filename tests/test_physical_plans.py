@@ -146,3 +146,11 @@ def test_an_outlook_from_readings_takes_one_shuffle_and_one_window(spark, small_
     observations = read_table(spark, small_dir, "observations")
     found = operators(over_readings(observations, three_day_outlook))
     assert (found.count("Exchange"), found.count("Window")) == (1, 1)
+
+
+def test_training_rows_lie_in_files_of_bounded_length(spark, small_dir, configure):
+    workspace = Workspace(spark)
+    features.current_features(workspace, small_dir)
+    configure(TASK_ROWS.key, 100)
+    table = features.training_data(workspace, small_dir).table
+    assert to_pandas(table.select(F.input_file_name())).value_counts().max() == 100
